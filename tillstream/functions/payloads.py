@@ -15,9 +15,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WIRE_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
-_TO_SECOND = _TO_MINUTE + r":\d\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_FULL_TIME = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
+_ANY_TIME = rf"\A({_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?){_ZONE}?\z"
+# Supplies what a shorter time leaves out. By itself it is no valid time.
+_MIDNIGHT = "0000-00-00T00:00:00"
 
 
 def json_object(payload: Column, schema: str) -> Column:
@@ -37,10 +39,9 @@ def only_object(parsed: Column) -> Column:
     return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
 
 
-def number_text(value: Column) -> Column:
-    """The digits of a VARIANT that holds a JSON number; null for all else, quoted numbers too."""
-    text = F.to_json(value)
-    return F.when(F.ascii(text).between(ord("-"), ord("9")), text)
+def number_text(json_text: Column) -> Column:
+    """The text of a JSON value if it is a number; null for all else, quoted numbers too."""
+    return F.when(F.ascii(json_text).between(ord("-"), ord("9")), json_text)
 
 
 def iso_instant(text: Column) -> Column:
@@ -48,18 +49,11 @@ def iso_instant(text: Column) -> Column:
 
     A plain cast would also accept "2025" or "12:30" and apply the session's time zone.
     """
-
-    def shaped(pattern: str) -> Column:
-        return text.rlike(rf"\A{pattern}\z")
-
-    complete = (
-        F.when(shaped(_TO_SECOND + _ZONE), text)
-        .when(shaped(_TO_SECOND), F.concat(text, F.lit("Z")))
-        .when(shaped(_TO_MINUTE + _ZONE), F.regexp_replace(text, _TO_MINUTE, "$0:00"))
-        .when(shaped(_TO_MINUTE), F.concat(text, F.lit(":00Z")))
-        .when(shaped(_DATE), F.concat(text, F.lit("T00:00:00Z")))
+    local, zone = (F.regexp_extract(text, _ANY_TIME, group) for group in (1, 2))
+    completed = F.concat(
+        F.overlay(F.lit(_MIDNIGHT), local, 1), F.when(zone == "", "Z").otherwise(zone)
     )
-    return complete.try_cast("timestamp")
+    return F.when(text.rlike(_FULL_TIME), text).otherwise(completed).try_cast("timestamp")
 
 
 def may_mention(payload: Column, words: Iterable[str]) -> Column:

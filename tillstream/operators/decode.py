@@ -28,13 +28,16 @@ def decode(records: DataFrame, fields: Iterable[str] = EVENT) -> DataFrame:
     parsed = with_costly_columns(
         records, {"_parsed": payloads.json_object(F.col("payload"), f"struct<{schema}>")}
     )
-    event = payloads.only_object(F.col("_parsed"))
-    columns = {name: event[WIRE_NAMES[name]] for name in fields}
-    if "price" in columns:
-        columns["price_text"] = payloads.number_text(columns.pop("price"))
-    if "event_time" in columns:
-        columns["event_time"] = payloads.iso_instant(columns["event_time"])
-    return with_costly_columns(parsed, columns).drop("_parsed")
+    events = parsed.withColumn("_event", payloads.only_object(F.col("_parsed"))).select(
+        *records.columns, *[F.col("_event")[WIRE_NAMES[name]].alias(name) for name in fields]
+    )
+    checked = {}
+    if "price" in fields:
+        events = events.withColumn("price_text", F.to_json("price")).drop("price")
+        checked["price_text"] = payloads.number_text(F.col("price_text"))
+    if "event_time" in fields:
+        checked["event_time"] = payloads.iso_instant(F.col("event_time"))
+    return with_costly_columns(events, checked) if checked else events
 
 
 def decode_types(
@@ -61,7 +64,7 @@ def validate(records: DataFrame) -> DataFrame:
 
     `price` is in whole cents, as the log stores it. Only refused records keep their payload.
     """
-    priced = with_costly_columns(decode(records), {"price": to_cents(F.col("price_text"), 10)})
+    priced = decode(records).withColumn("price", to_cents(F.col("price_text"), 10))
     checked = with_costly_columns(priced, {"reasons": reasons_not_to_store()})
     return checked.withColumn("payload", F.when(~is_valid(), F.col("payload"))).drop("price_text")
 

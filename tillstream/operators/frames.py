@@ -25,12 +25,14 @@ def fan_out(variants: Iterable[Mapping[str, Any]]) -> Column:
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns that are computed once per row, however many filters use them later.
+    """Add or replace columns that are computed once per row, however many filters use them later.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which would repeat a JSON parse for each condition. It can't do so with a generator's output.
     """
-    return rows.select("*", fan_out([columns]))
+    others = [name for name in rows.columns if name not in columns]
+    computed = fan_out([{name: F.col(name) for name in columns}])
+    return rows.withColumns(dict(columns)).select(*others, computed)
 
 
 def with_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
