@@ -11,7 +11,7 @@ from tillstream.functions.times import HOUR, MINUTE
 from tillstream.operators.frames import with_range
 from tillstream.operators.percentiles import exact_percentiles
 from tillstream.operators.sequences import Sequences, previous
-from tillstream.scratch import materialize
+from tillstream.scratch import materialize_and_measure
 
 RATE_RANGE = 5 * MINUTE
 BASELINE_DAYS = 7
@@ -42,7 +42,7 @@ def request_rate(
         .select(*_SERIES, scraped_at, total)
         .distinct()
     )
-    steps = Sequences.by_key(materialize(samples), _SERIES, ["scraped_at"]).scan(
+    steps = Sequences.by_key(samples, _SERIES, ["scraped_at"], is_costly=True).scan(
         before=previous(F.struct(scraped_at, total))
     )
     before = F.col("before")
@@ -91,8 +91,9 @@ def traffic_anomalies(events: DataFrame) -> DataFrame:
     gets none is silent with a silent baseline, so no grid of types and hours is needed.
     """
     hour = times.slot_of("event_time", HOUR).alias("hour")
-    counts = materialize(events.groupBy("event_type", hour).count())
-    first_hour, last_hour = counts.agg(F.min("hour"), F.max("hour")).first()
+    counts, first_hour, last_hour = materialize_and_measure(
+        events.groupBy("event_type", hour).count(), F.min("hour"), F.max("hour")
+    )
 
     days_ago, count = F.col("days_ago"), F.col("count")
     week = F.sort_array(F.collect_list(F.when(days_ago > 0, count)), asc=False)

@@ -14,19 +14,16 @@ def navigation_rank(events: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the viewed products, linked by consecutive views within a session."""
     source, target = F.col("source"), F.col("target")
     views = session_sequences(events.where(is_view()), F.col("product_id").alias("source"))
-    moves = materialize(
-        views.scan(target=following(source))
-        .rows.groupBy(source, target)
-        .agg(F.count("*").alias("weight"))
+    moves = materialize(views.scan(target=following(source)).rows.groupBy(source, target).count())
+    is_link = source != target
+    products = materialize(
+        moves.groupBy(source).agg(F.sum(F.when(is_link, F.col("count"))).alias("move_count"))
     )
-    links = moves.where(source != target)
-    incoming = links.groupBy(target.alias("node")).agg(F.sum("weight").alias("weight"))
-    return (
-        page_rank(moves.select(source.alias("node")).distinct(), links, iterations)
-        .join(incoming, "node", "left")
-        .select(
-            F.col("node").alias("product_id"), "score", F.zeroifnull("weight").alias("in_weight")
-        )
+    links = moves.where(is_link)
+    scores = page_rank(products.select(source.alias("node")), _shares(links, products), iterations)
+    incoming = links.groupBy(target.alias("node")).agg(F.sum("count").alias("weight"))
+    return scores.join(incoming, "node", "left").select(
+        F.col("node").alias("product_id"), "score", F.zeroifnull("weight").alias("in_weight")
     )
 
 
@@ -42,7 +39,7 @@ def purchase_reach(events: DataFrame, steps: int = 15) -> DataFrame:
         purchases=running_sum(F.col("is_purchase").cast("int")),
         next=following(F.struct(F.col("source").alias("target"), "is_purchase")),
     )
-    counts = materialize(
+    moves = materialize(
         trail.rows.where("purchases = 0")
         .select("source", "next.*")
         .groupBy("source", "target", "is_purchase")
@@ -50,23 +47,24 @@ def purchase_reach(events: DataFrame, steps: int = 15) -> DataFrame:
     )
     bought = F.zeroifnull(F.sum(F.when(F.col("is_purchase"), F.col("count"))))
     pages = materialize(
-        counts.groupBy("source").agg(
+        moves.groupBy("source").agg(
             F.sum("count").alias("move_count"),
             (bought / F.sum("count")).alias("direct_probability"),
         )
     )
-    moves = materialize(
-        counts.where(F.isnotnull("target"))
-        .join(pages, "source")
-        .select("source", "target", (F.col("count") / F.col("move_count")).alias("share"))
-    )
     direct = pages.select(
         F.col("source").alias("node"), F.col("direct_probability").alias("chance")
     )
-    reach = absorption_chance(direct, moves, steps)
+    reach = absorption_chance(direct, _shares(moves.where(F.isnotnull("target")), pages), steps)
     return pages.join(reach, F.col("source") == F.col("node")).select(
         F.col("source").alias("product_id"),
         "move_count",
         "direct_probability",
         F.least("chance", F.lit(1.0)).alias("reach_probability"),
     )
+
+
+def _shares(moves: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each kind of move with its `share` of the `move_count` of its source."""
+    share = (F.col("count") / F.col("move_count")).alias("share")
+    return materialize(moves.join(totals, "source").select("source", "target", share))

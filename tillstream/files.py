@@ -1,5 +1,6 @@
 """The few folder operations the library needs, on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,11 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_plain_disk(self) -> bool:
+        """Whether this is a mounted file system rather than HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -20,6 +26,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def size(self, folder: str) -> int:
+        """Bytes in all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -47,17 +57,17 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Returns False if someone else made it first."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
+    def create_with_folder(self, path: str, text: str) -> bool:
+        """Make a file and its new folder appear at once. Returns False if someone else was first.
+
+        A rename can silently replace a file, but never a folder that holds one.
+        """
+        folder, name = posixpath.split(path)
+        draft = f"{folder}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(f"{draft}/{name}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.move(draft, path):
-            return True
-        self.discard_draft(draft)
-        if not self.exists(path):
-            raise OSError(f"could not create {path}")
-        return False
+        self.move(draft, folder)
+        return self.read_text(path) == text

@@ -30,6 +30,10 @@ def from_micros(instant: int) -> datetime:
     return _EPOCH + instant * MICROSECOND
 
 
+def to_micros(moment: datetime) -> int:
+    return micros(as_utc(moment) - _EPOCH)
+
+
 def micros(span: timedelta) -> int:
     return span // MICROSECOND
 

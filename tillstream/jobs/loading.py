@@ -27,7 +27,7 @@ def import_tables(
     copies = {store.window_tables[table]: source.windows(table) for table in tables}
     if with_log:
         copies[store.log] = source.events()
-    unwritten = [table for table in copies if not table.snapshot().version]
+    unwritten = [table for table in copies if not table.manifest().version]
     concurrently(store.spark, lambda table: table.replace(copies[table]), unwritten)
 
 
@@ -52,10 +52,10 @@ def merge_records(store: Store, records: DataFrame) -> DataFrame:
     Returns each storable id with its number of `deliveries`, its row in the log afterwards, and
     its `outcome`: inserted or already_stored. Stored rows never change.
     """
-    last_serial = store.log.snapshot().last_serial
+    last_serial = store.log.manifest().last_serial
     with cached(validate(records)) as validated:
         store.quarantine.upsert(refused(validated))
-        store.insert_events(first_deliveries(storable(validated)))
+        store.log.insert(first_deliveries(storable(validated)))
         deliveries = materialize(
             storable(validated).groupBy("event_id").agg(F.count("*").alias("deliveries"))
         )
@@ -88,4 +88,5 @@ def backfill_windows(
     window: timedelta = WINDOW_LENGTH,
 ) -> None:
     """Rebuild window tables from logged events in one scan, with exact unique sessions."""
-    store.replace_windows(window_figures(events, tables, window, exact_sessions=True), tables)
+    figures = materialize(window_figures(events, tables, window, exact_sessions=True))
+    store.replace_windows(figures, tables)

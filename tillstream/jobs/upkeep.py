@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import DAY, as_utc
 from tillstream.operators.frames import union_all
 from tillstream.session import concurrently
+from tillstream.sinks.manifest import until_committed
 from tillstream.sinks.store import Store
-from tillstream.sinks.table import Table
 
 RETENTION_DAYS = 30
 
@@ -29,7 +29,7 @@ def purge_expired(
 
     def purge(name: str) -> DataFrame:
         table = tables[name]
-        deleted = table.drop_before(cutoff)
+        deleted = until_committed(lambda: table.drop_before(cutoff))
         return table.read().agg(
             F.lit(name).alias("table_name"),
             F.lit(deleted).cast("bigint").alias("deleted_rows"),
@@ -42,4 +42,5 @@ def purge_expired(
 
 def compact(store: Store) -> None:
     """Fold each table's many small writes together, so that reads need no shuffle."""
-    concurrently(store.spark, Table.compact, [*store.served_tables().values(), store.quarantine])
+    tables = [*store.served_tables().values(), store.quarantine]
+    concurrently(store.spark, until_committed, [table.compact for table in tables])

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _RANGE_CHUNK = 10_000
@@ -24,6 +24,11 @@ def fan_out(variants: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A frame of a few constant rows. Unlike `createDataFrame`, it starts no Python worker."""
+    return spark.range(1, numPartitions=1).select(fan_out(rows))
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace columns that are computed once per row, however many filters use them later.
 

@@ -1,18 +1,22 @@
 """Graph algorithms as repeated joins and aggregates.
 
 Neighbours are only ever aggregated, never collected, so a hub costs no more than its edges.
-Lineage is cut in the shared folder, so a lost executor repeats one step at most a few.
+Lineage is cut in the shared folder, so a lost executor repeats a few steps at most.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import fan_out, union_all
-from tillstream.scratch import materialize
+from tillstream.operators.frames import fan_out
+from tillstream.scratch import cached, materialize, materialize_and_measure
 
-_STEPS_PER_CUT = 5
+EDGES_PER_BLOCK = 20_000
+
+_STEPS_PER_CUT = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,24 +27,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pass, even along a chain, and finished components drop out of it.
     """
     source, target = F.col("source"), F.col("target")
-    edges = materialize(edges.where(source != target).select(source, target))
-    merges = []
-    for salt in count():
-        ends = fan_out([{"node": source, "other": target}, {"node": target, "other": source}])
-        candidates = [
-            F.struct(F.xxhash64(name, F.lit(salt)).alias("hash"), F.col(name).alias("id"))
-            for name in ("node", "other")
-        ]
-        least = F.min(F.least(*candidates))["id"].alias("component")
-        merges.append(materialize(edges.select(ends).groupBy("node").agg(least)))
-        edges = materialize(
-            _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
-            .where(source != target)
-            .select(F.least(source, target).alias("source"), F.greatest(source, target).alias("target"))
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
+    in_order = [F.least(source, target).alias("source"), F.greatest(source, target).alias("target")]
+
+    def without_loops(pairs: DataFrame) -> tuple[DataFrame, int]:
+        distinct = pairs.where(source != target).select(*in_order).distinct()
+        return materialize_and_measure(distinct, F.count("*"))
+
+    edges, edges_left = without_loops(edges)
+    merges: list[DataFrame] = []
+    while edges_left or not merges:
+        merge = materialize(_least_neighbours(edges, salt=len(merges)))
+        merges.append(merge)
+        contracted = _relabel(_relabel(edges, "source", merge), "target", merge)
+        edges, edges_left = without_loops(contracted)
 
     labels = merges.pop()
     for step, merge in enumerate(reversed(merges), start=1):
@@ -55,32 +54,24 @@ def page_rank(
 ) -> DataFrame:
     """The `score` of each `node` after a fixed number of PageRank iterations.
 
-    `links` has one row per `source` and `target`, with a `weight`. A node without links spreads
-    its score evenly, so the scores always sum to 1.
+    `links` holds the `share` of its `source` that goes to each `target`. A node without links
+    spreads its score evenly, so the scores always sum to 1.
     """
-    totals = materialize(links.groupBy("source").agg(F.sum("weight").alias("total")))
-    shares = materialize(
-        links.join(totals, "source").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("total")).alias("share"),
-        )
+    edges = links.select(
+        F.col("source").alias("sender"),
+        F.col("target").alias("receiver"),
+        (damping * F.col("share")).alias("share"),
     )
-    nodes = materialize(nodes.select("node", F.lit(0.0).alias("received")))
-    node_count = max(nodes.count(), 1)
-
-    # A score is what the node received over links plus an even part of all that is left.
-    received, even_part = nodes, 1 / node_count
-    for _ in range(iterations):
-        passed = shares.join(received, "node").select(
-            F.col("target").alias("node"),
-            (F.col("share") * (F.col("received") + even_part)).alias("received"),
-        )
-        received = materialize(
-            union_all([nodes, passed]).groupBy("node").agg(F.sum("received").alias("received"))
-        )
-        even_part = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / node_count
-    return received.select("node", (F.col("received") + even_part).alias("score"))
+    with _network(nodes.select("node", F.lit(0.0).alias("value")), edges) as network:
+        # A score is what the node received over links plus an even part of all that is left.
+        def scores(received: DataFrame, total: float | None) -> DataFrame:
+            even_part = (1 - (total or 0)) / max(network.node_count, 1)
+            return received.withColumn("value", F.col("value") + even_part)
+
+        values = scores(network.nodes, 0)
+        for _ in range(iterations):
+            values = scores(*materialize_and_measure(network.pass_on(values), F.sum("value")))
+    return values.select("node", F.col("value").alias("score"))
 
 
 def absorption_chance(direct: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
@@ -89,15 +80,66 @@ def absorption_chance(direct: DataFrame, moves: DataFrame, steps: int) -> DataFr
     `direct` holds each node's `chance` of reaching the goal in one move, and `moves` the `share`
     of walkers that go from `source` to `target`.
     """
-    reach = direct
-    for step in range(2, steps + 1):
-        onward = moves.join(reach.withColumnRenamed("node", "target"), "target").select(
-            F.col("source").alias("node"), (F.col("share") * F.col("chance")).alias("chance")
+    edges = moves.withColumnsRenamed({"target": "sender", "source": "receiver"})
+    with _network(direct.withColumnRenamed("chance", "value"), edges) as network:
+        values = network.nodes
+        for steps_left in reversed(range(steps - 1)):
+            values = network.pass_on(values)
+            if steps_left % _STEPS_PER_CUT == 0:
+                values = materialize(values)
+    return values.select("node", F.col("value").alias("chance"))
+
+
+@dataclass(frozen=True)
+class _Network:
+    nodes: DataFrame
+    node_count: int
+    edges: DataFrame
+
+    def pass_on(self, values: DataFrame) -> DataFrame:
+        """Each node's own `value` plus its shares of the `values` of the nodes that send to it."""
+        sent = values.selectExpr("node as sender", "value", "explode(sequence(1, blocks)) as block")
+        passed = self.edges.join(sent, ["sender", "block"]).selectExpr(
+            "receiver as node", "share * value as value", "null as blocks"
         )
-        reach = union_all([direct, onward]).groupBy("node").agg(F.sum("chance").alias("chance"))
-        if step % _STEPS_PER_CUT == 0:
-            reach = materialize(reach)
-    return reach
+        return (
+            self.nodes.unionByName(passed)
+            .groupBy("node")
+            .agg(F.sum("value").alias("value"), F.max("blocks").alias("blocks"))
+        )
+
+
+@contextmanager
+def _network(nodes: DataFrame, edges: DataFrame) -> Iterator[_Network]:
+    """Keep edges partitioned and sorted by `sender`, so that no step shuffles them again.
+
+    The edges of a hub are split into blocks, each of which gets its own copy of the hub's value.
+    """
+    sizes = edges.groupBy(F.col("sender").alias("node")).agg(
+        F.ceil(F.count("*") / EDGES_PER_BLOCK).alias("blocks")
+    )
+    nodes, node_count = materialize_and_measure(nodes.join(sizes, "node", "left"), F.count("*"))
+    block = (F.pmod(F.xxhash64("receiver"), F.col("blocks")) + 1).alias("block")
+    placed = (
+        edges.join(nodes, F.col("sender") == F.col("node"))
+        .select("sender", block, "receiver", "share")
+        .repartition("sender", "block")
+        .sortWithinPartitions("sender", "block")
+    )
+    with cached(placed):
+        yield _Network(nodes, node_count, placed)
+
+
+def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
+    """For each `node`, the `component`: of itself and its neighbours, that with the least hash."""
+    source, target = F.col("source"), F.col("target")
+    ends = fan_out([{"node": source, "other": target}, {"node": target, "other": source}])
+    candidates = [
+        F.struct(F.xxhash64(name, F.lit(salt)).alias("hash"), F.col(name).alias("id"))
+        for name in ("node", "other")
+    ]
+    least = F.min(F.least(*candidates))["id"]
+    return edges.select(ends).groupBy("node").agg(least.alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

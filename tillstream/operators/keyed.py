@@ -44,10 +44,11 @@ def look_up(
 ) -> DataFrame:
     """Join `rows` to a `table` that has unique ids and may be far larger.
 
-    If `rows` is counted to be small, its ids are sent to the tasks that scan `table`, and `table`
-    is never shuffled. `rows` is evaluated several times, so it should be cached or cheap.
+    If `rows` is counted to be small, the 8-byte hashes of its ids are sent to the tasks that scan
+    `table`, which is then never shuffled. `rows` is read several times, so it should be cached.
     """
     if rows.count() <= max_broadcast:
-        ids = F.broadcast(rows.select(id_column))
-        table = F.broadcast(table.join(ids, id_column, "left_semi"))
+        id_hash = F.xxhash64(id_column)
+        wanted = F.broadcast(rows.select(id_hash.alias("_wanted")))
+        table = F.broadcast(table.join(wanted, id_hash == F.col("_wanted"), "left_semi"))
     return rows.join(table, id_column, how)

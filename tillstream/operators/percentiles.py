@@ -48,7 +48,7 @@ def exact_percentiles(
     )
 
     counts = binned.join(wanted, bin_keys, "left_semi").groupBy(*bin_keys, value).count()
-    ranked = Sequences.by_key(materialize(counts), bin_keys, [value]).scan(
+    ranked = Sequences.by_key(counts, bin_keys, [value], is_costly=True).scan(
         _up_to=running_sum(F.col("count"))
     )
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import with_costly_columns
-from tillstream.scratch import materialize
+from tillstream.scratch import materialize_and_measure
 
 SLICE = "_slice"
 IS_SLICED = "_is_sliced"
@@ -106,9 +106,18 @@ class Sequences:
     has_hot_keys: bool
 
     @classmethod
-    def by_key(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Find the hot keys and slice them. `rows` is read again, so it should be cheap to scan."""
-        cuts, most_cuts = _choose_cuts(rows, keys, order)
+    def by_key(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_costly: bool = False
+    ) -> "Sequences":
+        """Find the hot keys and slice them.
+
+        `rows` is read several times, so it is written down first if it `is_costly` to compute.
+        """
+        if is_costly:
+            rows, row_count = materialize_and_measure(rows, F.count("*"))
+        else:
+            row_count = rows.count()
+        cuts, most_cuts = _choose_cuts(rows, row_count, keys, order)
         if most_cuts:
             return cls(_slice(rows, keys, order, cuts, most_cuts), keys, order, True)
         return cls(rows.withColumns({SLICE: F.lit(0), IS_SLICED: F.lit(False)}), keys, order, False)
@@ -116,7 +125,7 @@ class Sequences:
     @classmethod
     def whole(cls, rows: DataFrame, order: Sequence[str]) -> "Sequences":
         """All rows as one sequence, which is sliced like any hot key once it is large enough."""
-        return cls.by_key(materialize(rows.withColumn("_all", F.lit(0))), ["_all"], order)
+        return cls.by_key(rows.withColumn("_all", F.lit(0)), ["_all"], order, is_costly=True)
 
     def scan(self, **scans: Scan) -> "Sequences":
         """Add one column per scan. Scans that are chained share a single shuffle."""
@@ -185,19 +194,19 @@ def _ordered(window: WindowSpec, order: Sequence[str], descending: bool) -> Wind
 
 
 def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame | None, int]:
     """Per hot key the ascending positions at which a new slice starts, and the most of any key."""
     min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    row_count = rows.count()
     if row_count <= min_rows:
         return None, 0
     fraction = min(1.0, _SAMPLES_PER_SLICE / min_rows, _MAX_SAMPLE_ROWS / row_count)
     positions = F.sort_array(F.collect_list(F.struct(*order)))
     spaced = F.filter(positions, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     sampled = rows.select(*keys, *order).sample(fraction, seed=0)
-    cuts = materialize(sampled.groupBy(*keys).agg(spaced.alias("_cuts")).where("size(_cuts) > 0"))
-    return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    cuts = sampled.groupBy(*keys).agg(spaced.alias("_cuts")).where("size(_cuts) > 0")
+    cuts, most_cuts = materialize_and_measure(cuts, F.max(F.size("_cuts")))
+    return cuts, most_cuts or 0
 
 
 def _slice(

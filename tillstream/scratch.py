@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstream.files import Files
 
@@ -50,6 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The materialized `rows`, followed by aggregates of them that are taken during the write."""
+    seen = Observation()
+    named = [aggregate.alias(f"_{place}") for place, aggregate in enumerate(aggregates)]
+    return (materialize(rows.observe(seen, *named)), *seen.get.values())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during a block. Lost parts are recomputed from their lineage."""

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording each column's Python call site takes ten extra round trips to the JVM, per batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

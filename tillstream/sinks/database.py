@@ -5,14 +5,17 @@ table in a single transaction, so readers see all of a batch or none, and no row
 this process. Repeating a batch changes nothing.
 """
 
+import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.times import as_utc
 from tillstream.schemas import Columns
 from tillstream.scratch import is_local
 
@@ -37,13 +40,14 @@ class Target:
     """A table of the database.
 
     Without `version`, a stored key keeps its row (insert if absent). With it, a row is replaced by
-    one whose `version` column is greater (upsert).
+    one whose `version` column is greater (upsert). The columns it is `searched_by` get an index.
     """
 
     name: str
     columns: Columns
     keys: Sequence[str]
     version: str | None = None
+    searched_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -67,17 +71,33 @@ class Database:
         return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
 
     def ensure_table(self, target: Target) -> None:
-        """Create the table with an index on its keys, unless it exists."""
+        """Create the table with its indexes, unless it exists."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
-            stored_name = target.name.upper() if catalog.storesUpperCaseIdentifiers() else target.name
-            with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as found:
+            name = target.name.upper() if catalog.storesUpperCaseIdentifiers() else target.name
+            with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
                 if found.next():
                     return
         self._transact(create_statements(target, self.dialect))
 
+    def greatest(self, target: Target, column: str) -> int:
+        """The greatest value of an integer column; 0 if the table is empty."""
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            found = statement.executeQuery(f'SELECT MAX("{column}") FROM {target.name}')
+            found.next()
+            return found.getLong(1)
+
+    def delete_before(self, target: Target, column: str, cutoff: datetime) -> int:
+        """Delete the rows whose `column` lies before `cutoff` and return their number."""
+        java = self.spark._jvm.java
+        instant = java.time.Instant.parse(as_utc(cutoff).isoformat())
+        text = f'DELETE FROM {target.name} WHERE "{column}" < ?'
+        with self._connection() as connection, closing(connection.prepareStatement(text)) as delete:
+            delete.setTimestamp(1, getattr(java.sql.Timestamp, "from")(instant))
+            return delete.executeLargeUpdate()
+
     def deliver(self, rows: DataFrame, target: Target) -> int:
-        """Apply a batch that holds each key once. Returns how many rows were inserted or replaced."""
+        """Apply a batch that holds each key once. Returns how many rows it inserted or replaced."""
         staging = f"staging_{uuid.uuid4().hex}"
         self._transact([_create_table(staging, target.columns, self.dialect)])
         try:
@@ -110,11 +130,15 @@ class Database:
 
 
 def create_statements(target: Target, dialect: Dialect) -> list[str]:
-    """The table and the index on its keys, which is unique where text compares exactly."""
+    """The table and its indexes. That on its keys is unique where text compares exactly."""
     kind = "INDEX" if dialect.pads_text else "UNIQUE INDEX"
     return [
         _create_table(target.name, target.columns, dialect),
         f"CREATE {kind} {target.name}_key ON {target.name} ({_listed(target.keys)})",
+        *[
+            f'CREATE INDEX {target.name}_{column} ON {target.name} ("{column}")'
+            for column in target.searched_by
+        ],
     ]
 
 
@@ -157,11 +181,14 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         raise ValueError("an embedded database needs a local session; give a JDBC URL instead")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    try:
-        yield Database(spark, url)
-    finally:
-        # Derby reports even a successful drop as an error.
-        with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+    java.lang.System.setProperty("derby.system.durability", "test")
+    java.lang.System.setProperty("derby.storage.pageCacheSize", "16384")
+    with tempfile.TemporaryDirectory(prefix="tillstream-database-") as folder:
+        url = f"jdbc:derby:{folder}/trial"
+        java.sql.DriverManager.getConnection(f"{url};create=true").close()
+        try:
+            yield Database(spark, url)
+        finally:
+            # Derby reports even a successful shutdown as an error.
+            with suppress(Py4JJavaError):
+                java.sql.DriverManager.getConnection(f"{url};shutdown=true")

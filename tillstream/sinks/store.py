@@ -1,6 +1,6 @@
 """The shop's stored tables: the event log, the quarantine and the four window tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions.times import WEEK
-from tillstream.operators.keyed import look_up
 from tillstream.operators.windows import table_rows
 from tillstream.schemas import EVENTS, QUARANTINE, WINDOW_TABLES, WindowTable
-from tillstream.scratch import cached
 from tillstream.session import concurrently
-from tillstream.sinks.table import Batch, ConcurrentChange, Table, TableSpec
+from tillstream.sinks.event_log import EventLog
+from tillstream.sinks.table import Table, TableSpec
 
-_INSERT_ATTEMPTS = 5
-
-_LOG_SPEC = TableSpec(schemas.EVENT_LOG, time_column="event_time", serial_column="log_id")
 _QUARANTINE_SPEC = TableSpec(schemas.QUARANTINED_RECORD, schemas.ARRIVAL_ORDER, "appended_at")
 
 
@@ -27,7 +23,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = self.table(EVENTS, _LOG_SPEC)
+        self.log = EventLog(spark, f"{self.root}/{EVENTS}")
         self.quarantine = self.table(QUARANTINE, _QUARANTINE_SPEC)
         self.window_tables = {
             table: self.table(
@@ -54,57 +50,28 @@ class Store:
     def windows(self, table: WindowTable, since: datetime | None = None) -> DataFrame:
         return self.window_tables[table].read(since)
 
-    def insert_events(
-        self, events: DataFrame, batch: Batch | None = None, new_to_stream: bool = False
-    ) -> None:
-        """Add the events, one per id, that the log lacks; stamp `log_id` and `ingested_at`.
+    def upsert_windows(
+        self, figures: DataFrame, tables: Sequence[WindowTable]
+    ) -> dict[WindowTable, DataFrame]:
+        """Upsert the output of `window_figures`, which is read once per table; stamp `updated_at`.
 
-        Ids are looked up in the whole log, however old. If the stream of `batch` knows that it
-        has never written these ids (`new_to_stream`), only what others wrote is searched.
+        Returns the rows written, for each table that got any.
         """
-        events = events.withColumn("ingested_at", F.current_timestamp())
-        for attempts_left in reversed(range(_INSERT_ATTEMPTS)):
-            try:
-                return self._insert_absent(events, batch, new_to_stream)
-            except ConcurrentChange:
-                if not attempts_left:
-                    raise
-
-    def upsert_windows(self, figures: DataFrame, tables: Sequence[WindowTable]) -> None:
-        """Upsert the output of `window_figures` into its tables and stamp `updated_at`."""
-        self._write_windows(figures, tables, Table.upsert)
+        written = concurrently(
+            self.spark,
+            lambda table: self.window_tables[table].upsert(_stamped_rows(figures, table)),
+            tables,
+        )
+        return {table: rows for table, rows in zip(tables, written) if rows is not None}
 
     def replace_windows(self, figures: DataFrame, tables: Sequence[WindowTable]) -> None:
-        """Make the output of `window_figures` the whole content of its tables."""
-        self._write_windows(figures, tables, Table.replace)
-
-    def _insert_absent(self, events: DataFrame, batch: Batch | None, new_to_stream: bool) -> None:
-        snapshot = self.log.snapshot()
-        if batch and snapshot.includes(batch):
-            return
-        to_search = [
-            folder
-            for folder in snapshot.folders
-            if not (new_to_stream and folder.stream == batch.stream)
-        ]
-        if not to_search:
-            return self.log.append(events, snapshot, batch)
-        stored_ids = self.log.read_folders(to_search).select("event_id")
-        with cached(events):
-            self.log.append(look_up(events, stored_ids, "event_id", "left_anti"), snapshot, batch)
-
-    def _write_windows(
-        self,
-        figures: DataFrame,
-        tables: Sequence[WindowTable],
-        write: Callable[[Table, DataFrame], None],
-    ) -> None:
-        def write_share(table: WindowTable) -> None:
-            rows = table_rows(figures, table).withColumn("updated_at", F.current_timestamp())
-            write(self.window_tables[table], rows)
-
-        if len(tables) == 1:
-            return write_share(tables[0])
-        with cached(figures):
-            if figures.count():
-                concurrently(self.spark, write_share, tables)
+        """Like `upsert_windows`, but the figures become the whole content of their tables."""
+        concurrently(
+            self.spark,
+            lambda table: self.window_tables[table].replace(_stamped_rows(figures, table)),
+            tables,
+        )
+
+
+def _stamped_rows(figures: DataFrame, table: WindowTable) -> DataFrame:
+    return table_rows(figures, table).withColumn("updated_at", F.now())

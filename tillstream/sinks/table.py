@@ -1,36 +1,30 @@
-"""Parquet tables that change in atomic steps.
+"""Parquet tables with upserts, compaction and retention, each of them one Spark job.
 
-Spark writes every change to a new folder, partitioned by time. A small numbered commit file then
-lists the folders that make up the table. Readers see a change whole or not at all, and a job that
-stops early has changed nothing. An upsert writes only its own rows; the newest row of a key wins
-when the table is read or compacted.
-
-No data file is ever overwritten or deleted, so running readers are safe. `retired_folders` names
-what the storage's own clean-up may remove.
+An upsert writes only its own rows, as a new folder; the newest row of a key wins on reading.
+Compaction files such batches under their day or week. No data file is ever overwritten or deleted,
+so running readers are safe; `retired_folders` names what the storage's own clean-up may remove.
 """
 
-import json
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date, datetime, timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.files import Files
-from tillstream.functions.times import DAY, MICROSECOND, as_utc, floor_time, utc_date
+from tillstream.functions.times import DAY, as_utc, floor_time, micros, slot_of, to_micros
 from tillstream.operators.frames import union_all
 from tillstream.operators.keyed import first_per_key
 from tillstream.schemas import Columns, ddl
+from tillstream.sinks.manifest import Batch, ConcurrentChange, Folder, Manifest, Manifests
 
-FOLDERS_PER_MERGE = 16
-
+MAX_LOOSE_BATCHES = 60
+SMALL_FOLDER_BYTES = 32 * 2**20
 
-class ConcurrentChange(RuntimeError):
-    """Another writer changed what this change was based on. Nothing was committed."""
+_PERIOD = "epoch_day"
 
 
 @dataclass(frozen=True)
@@ -38,8 +32,8 @@ class TableSpec:
     """What a table holds.
 
     `time_column` files each row under a `period`, a day or a week; with `keys` it must be one of
-    them. `serial_column` is numbered on append. An upserted row that meets the SQL condition
-    `removed_when` removes its key.
+    them. The table keeps track of the greatest value of `serial_column`. An upserted row that meets
+    the SQL condition `removed_when` removes its key.
     """
 
     columns: Columns
@@ -47,44 +41,7 @@ class TableSpec:
     time_column: str | None = None
     period: timedelta = DAY
     serial_column: str | None = None
-    removed_when: str | None = None
-
-
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch of one stream. A table remembers it, so that a replay can be recognised."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Folder:
-    """The files of one write for the period that starts on `day`.
-
-    `stream` is set if a single stream appended all its rows. None of them has a serial number
-    above `last_serial`.
-    """
-
-    path: str
-    day: str
-    times_merged: int = 0
-    stream: str | None = None
-    last_serial: int = 0
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """A table as of one commit."""
-
-    version: int = 0
-    folders: Sequence[Folder] = ()
-    retired: Sequence[str] = ()
-    last_batches: Mapping[str, int] = field(default_factory=dict)
-    last_serial: int = 0
-
-    def includes(self, batch: Batch) -> bool:
-        return self.last_batches.get(batch.stream, -1) >= batch.number
+    removed_when: str = "false"
 
 
 class Table:
@@ -95,110 +52,81 @@ class Table:
         self.path = path.rstrip("/")
         self.spec = spec
         self._files = Files(spark, self.path)
-        self._latest = Snapshot()
+        self._manifests = Manifests(self._files, f"{self.path}/manifests")
+        self._stored_columns = {**spec.columns, **({"_version": "bigint"} if spec.keys else {})}
         # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
-    def snapshot(self) -> Snapshot:
-        """The latest commit. Versions have no gaps, so it is found without listing them all."""
-        version, step = self._latest.version, 1
-        while step:
-            if self._files.exists(self._commit_path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._latest.version:
-            self._latest = self._load(version)
-        return self._latest
+    def manifest(self) -> Manifest:
+        return self._manifests.latest()
 
     def read(self, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
-        """The current rows, optionally within a time range. Other periods aren't even listed."""
-        return self._read_range(self.snapshot(), since, before)
+        """The current rows, optionally within a time range. Other folders aren't even listed."""
+        return self._current(self.manifest().folders, since, before)
 
-    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
-        """The current rows of some folders of a snapshot."""
-        return self._without_removed(self._latest_writes(folders)).select(*self.spec.columns)
-
-    def read_appended(self, after_serial: int, snapshot: Snapshot) -> DataFrame:
-        """The rows of a snapshot that were appended after a serial number had been given out."""
-        folders = [folder for folder in snapshot.folders if folder.last_serial > after_serial]
-        return self.read_folders(folders).where(F.col(self.spec.serial_column) > after_serial)
-
-    def append(
-        self, rows: DataFrame, based_on: Snapshot | None = None, batch: Batch | None = None
-    ) -> None:
-        """Add rows. With a serial column, fails if others were appended after `based_on`."""
-        base = based_on or self.snapshot()
-        first_serial = base.last_serial + 1 if self.spec.serial_column else None
-        added = self._write(rows, first_serial=first_serial, stream=batch and batch.stream)
-        if added:
-            self._commit(added, batch=batch, serials=self._serial_step(base, added))
-            self._merge_small_folders()
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert or replace rows by key. `rows` must hold each key once."""
-        added = self._write(self._versioned(rows, self.snapshot()))
-        if added:
-            self._commit(added, batch=batch)
-            self._merge_small_folders()
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame | None:
+        """Insert or replace rows, which must hold each key once. Returns what was written."""
+        folder = self._write_batch(self._versioned(rows).hint("rebalance", *self.spec.keys))
+        if folder is None:
+            return None
+        self._commit_batch(folder, batch)
+        return self._scan([folder]).drop("_version")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        base = self.snapshot()
-        added = self._write(self._versioned(rows, base))
-        self._commit(added, removed=base.folders, serials=self._serial_step(base, added))
+        base = self.manifest()
+        added = self._write_periods(self._versioned(rows))
+        self._manifests.commit(added, removed=base.folders, after_serial=base.last_serial)
 
     def compact(self) -> None:
-        """Rewrite each period that has several folders as one, with one row per key."""
-        folders = _sharing_a_day(self.snapshot().folders)
-        if folders:
-            rows = self._without_removed(self._latest_writes(folders))
-            times_merged = 1 + max(folder.times_merged for folder in folders)
-            self._commit(self._write(rows, times_merged, _common_stream(folders)), removed=folders)
+        """File all batches under their periods, each key once, so that reads need no shuffle."""
+        folders = self.manifest().folders
+        self._refile(_scraps(folders) | self._contested(folders), keep=self._is_present())
 
     def drop_before(self, cutoff: datetime) -> int:
         """Remove the rows older than `cutoff` and return their number.
 
-        Whole periods just leave the commit. Only the period that holds the cutoff is rewritten.
+        Whole periods just leave the manifest. Only folders that span the cutoff are rewritten.
         """
-        base = self.snapshot()
-        expired = self._read_range(base, before=cutoff).count()
+        affected = _within(self.manifest().folders, before=cutoff)
+        expired = self._current(affected, before=cutoff).count()
         if expired:
-            affected = self._overlapping(base.folders, before=cutoff)
-            boundary = self._overlapping(affected, since=cutoff)
-            kept = self._latest_writes(boundary).where(self._in_range(since=cutoff))
-            added = self._write(kept, stream=_common_stream(boundary)) if boundary else []
-            self._commit(added, removed=affected)
+            kept = self._copy(_within(affected, since=cutoff), self._in_range(since=cutoff))
+            self._manifests.commit(kept, removed=affected)
         return expired
 
     def retired_folders(self, after_version: int = 0) -> list[str]:
-        """Folders that commits after `after_version` took out of the table."""
-        versions = range(after_version + 1, self.snapshot().version + 1)
-        return [f"{self.path}/{path}" for number in versions for path in self._load(number).retired]
-
-    @property
-    def _stored_columns(self) -> Columns:
-        return {**self.spec.columns, "_version": "bigint"} if self.spec.keys else self.spec.columns
+        """Folders that the changes after `after_version` took out of the table."""
+        later = map(self._manifests.load, range(after_version + 1, self.manifest().version + 1))
+        return [f"{self.path}/{path}" for manifest in later for path in manifest.retired]
 
-    def _read_range(
-        self, snapshot: Snapshot, since: datetime | None = None, before: datetime | None = None
-    ) -> DataFrame:
-        folders = self._overlapping(snapshot.folders, since, before)
-        return self.read_folders(folders).where(self._in_range(since, before))
-
-    def _overlapping(
+    def _current(
         self,
-        folders: Sequence[Folder],
+        folders: Collection[Folder],
         since: datetime | None = None,
         before: datetime | None = None,
-    ) -> Sequence[Folder]:
-        if since is not None:
-            too_old = (as_utc(since) - self.spec.period).date().isoformat()
-            folders = [folder for folder in folders if folder.day > too_old]
-        if before is not None:
-            newest = (as_utc(before) - MICROSECOND).date().isoformat()
-            folders = [folder for folder in folders if folder.day <= newest]
-        return folders
+    ) -> DataFrame:
+        rows = self._latest_writes(_within(folders, since, before))
+        return rows.where(self._is_present() & self._in_range(since, before)).drop("_version")
+
+    def _latest_writes(self, folders: Collection[Folder]) -> DataFrame:
+        """The last write of each key. Only folders that overlap in time need a shuffle."""
+        contested = self._contested(folders)
+        if not contested:
+            return self._scan(folders)
+        latest = first_per_key(self._scan(contested), self.spec.keys, [F.desc("_version")])
+        settled = set(folders) - contested
+        return union_all([latest, self._scan(settled)]) if settled else latest
+
+    def _contested(self, folders: Collection[Folder]) -> set[Folder]:
+        return _overlapping(folders) if self.spec.keys else set()
+
+    def _scan(self, folders: Collection[Folder]) -> DataFrame:
+        paths = sorted(f"{self.path}/{folder.path}" for folder in folders)
+        return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
+
+    def _is_present(self) -> Column:
+        return F.expr(f"not ({self.spec.removed_when})")
 
     def _in_range(self, since: datetime | None = None, before: datetime | None = None) -> Column:
         condition = F.lit(True)
@@ -208,126 +136,101 @@ class Table:
             condition &= F.col(self.spec.time_column) < as_utc(before)
         return condition
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        paths = [f"{self.path}/{folder.path}" for folder in folders]
-        return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_version", F.lit(self.manifest().version + 1))
 
-    def _latest_writes(self, folders: Sequence[Folder]) -> DataFrame:
-        """The last write of each key. Only periods with several folders need a shuffle."""
-        contested = _sharing_a_day(folders) if self.spec.keys else []
-        if not contested:
-            return self._scan(folders)
-        latest = first_per_key(self._scan(contested), self.spec.keys, [F.desc("_version")])
-        settled = [folder for folder in folders if folder not in contested]
-        return union_all([latest, self._scan(settled)]) if settled else latest
-
-    def _without_removed(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"not ({self.spec.removed_when})") if self.spec.removed_when else rows
-
-    def _versioned(self, rows: DataFrame, base: Snapshot) -> DataFrame:
-        return rows.withColumn("_version", F.lit(base.version + 1))
-
-    def _write(
-        self,
-        rows: DataFrame,
-        times_merged: int = 0,
-        stream: str | None = None,
-        first_serial: int | None = None,
-    ) -> list[Folder]:
-        """Write rows where no reader looks yet. Evaluates `rows` exactly once."""
-        # Rebalancing gathers a quiet period into one file and splits a busy one over many tasks.
-        if self.spec.time_column:
-            day = utc_date(floor_time(self.spec.time_column, self.spec.period))
-            day = F.least(F.greatest(day, F.lit(date(1900, 1, 1))), F.lit(date(9999, 1, 1)))
-            rows = rows.withColumn("day", day).hint("rebalance", "day")
-            rows = rows.sortWithinPartitions("day", self.spec.time_column)
-        else:
-            rows = rows.hint("rebalance", *self.spec.keys).withColumn("day", F.lit("any"))
-        if first_serial is not None:
-            rows = _numbered(rows, self.spec.serial_column, first_serial)
-        stored = [F.col(name).cast(kind) for name, kind in self._stored_columns.items()]
-
-        new_folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{new_folder}"
-        rows.select(*stored, "day").write.partitionBy("day").parquet(target)
-        days = [name for name in self._files.names(target) if name.startswith("day=")]
-        if not days:
-            self._files.discard_draft(target)
-        return [
-            Folder(f"{new_folder}/{name}", name.removeprefix("day="), times_merged, stream)
-            for name in days
-        ]
-
-    def _serial_step(self, base: Snapshot, added: Sequence[Folder]) -> tuple[int, int] | None:
-        """The highest serial number before and after adding some folders."""
-        if not (self.spec.serial_column and added):
-            return None
-        highest = self._scan(added).agg(F.max(self.spec.serial_column)).first()[0]
-        return base.last_serial, max(base.last_serial, highest)
-
-    def _merge_small_folders(self) -> None:
-        """Merge folders of like size, so that a stream leaves few and rewrites each row rarely."""
-        tiers = defaultdict(list)
-        for folder in self._latest.folders:
-            tiers[folder.day, folder.times_merged, folder.stream].append(folder)
-        for (_, times_merged, stream), folders in tiers.items():
-            if len(folders) >= FOLDERS_PER_MERGE:
-                merged = self._write(self._latest_writes(folders), times_merged + 1, stream)
-                with suppress(ConcurrentChange):
-                    self._commit(merged, removed=folders)
-
-    def _commit(
-        self,
-        added: Sequence[Folder],
-        removed: Sequence[Folder] = (),
-        batch: Batch | None = None,
-        serials: tuple[int, int] | None = None,
+    def _commit_batch(
+        self, folder: Folder, batch: Batch | None, after_serial: int | None = None
     ) -> None:
-        """Apply a change on top of whatever other writers have committed in the meantime."""
-        gone = set(removed)
-        progress = {batch.stream: batch.number} if batch else {}
-        while True:
-            base = self.snapshot()
-            expected_serial, last_serial = serials or (base.last_serial, base.last_serial)
-            if expected_serial != base.last_serial or not gone <= set(base.folders):
-                raise ConcurrentChange(f"{self.path} was changed by another writer")
-            kept = [folder for folder in base.folders if folder not in gone]
-            snapshot = Snapshot(
-                version=base.version + 1,
-                folders=kept + [replace(folder, last_serial=last_serial) for folder in added],
-                retired=[folder.path for folder in removed],
-                last_batches={**base.last_batches, **progress},
-                last_serial=last_serial,
-            )
-            text = json.dumps(asdict(snapshot))
-            if self._files.create_text(self._commit_path(snapshot.version), text):
-                self._latest = snapshot
-                return
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:012d}.json"
-
-    def _load(self, version: int) -> Snapshot:
-        fields = json.loads(self._files.read_text(self._commit_path(version)))
-        return Snapshot(**{**fields, "folders": [Folder(**entry) for entry in fields["folders"]]})
-
-
-def _sharing_a_day(folders: Sequence[Folder]) -> list[Folder]:
-    folders_per_day = Counter(folder.day for folder in folders)
-    return [folder for folder in folders if folders_per_day[folder.day] > 1]
-
-
-def _common_stream(folders: Sequence[Folder]) -> str | None:
-    streams = {folder.stream for folder in folders}
-    return streams.pop() if len(streams) == 1 else None
-
-
-def _numbered(rows: DataFrame, name: str, first: int) -> DataFrame:
-    """Give each row its own number, with gaps: the Cantor pairing of its task and its place there.
-
-    `monotonically_increasing_id` alone would use up 2^33 numbers per task and batch.
-    """
-    rows = rows.withColumn(name, F.monotonically_increasing_id())
-    task, place = F.shiftright(name, 33), F.col(name).bitwiseAND(2**33 - 1)
-    diagonal = task + place
-    return rows.withColumn(name, first + F.shiftright(diagonal * (diagonal + 1), 1) + task)
+        """Add a batch. Now and then, gather what a stream has left; large folders stay as is."""
+        self._manifests.commit([folder], batch=batch, after_serial=after_serial)
+        folders = self.manifest().folders
+        if sum(folder.is_batch for folder in folders) >= MAX_LOOSE_BATCHES:
+            with suppress(ConcurrentChange):
+                self._refile(_scraps(folders), keep=F.lit(True))
+
+    def _refile(self, folders: Collection[Folder], keep: Column) -> None:
+        if folders:
+            self._manifests.commit(self._copy(folders, keep), removed=folders)
+
+    def _copy(self, folders: Collection[Folder], keep: Column) -> list[Folder]:
+        """Write the rows to `keep` anew, by period. Those of different streams stay apart."""
+        copies = []
+        for stream in {folder.stream for folder in folders}:
+            rows = self._latest_writes([folder for folder in folders if folder.stream == stream])
+            copies += self._write_periods(rows.where(keep), stream)
+        return copies
+
+    def _write_batch(self, rows: DataFrame, stream: str | None = None) -> Folder | None:
+        """Write rows as they are partitioned. None if there are no rows."""
+        path, seen = self._write(rows)
+        if not seen.pop("row_count"):
+            self._files.discard_draft(f"{self.path}/{path}")
+            return None
+        return Folder(path, self._size(path), is_batch=True, stream=stream, **seen)
+
+    def _write_periods(self, rows: DataFrame, stream: str | None = None) -> list[Folder]:
+        """Write one folder per period. Rebalancing splits a busy period over many tasks."""
+        time = self.spec.time_column
+        first_day = slot_of(floor_time(time, self.spec.period), DAY) if time else F.lit(0)
+        spread_by = [_PERIOD] if time else self.spec.keys
+        rows = rows.withColumn(_PERIOD, first_day).hint("rebalance", *spread_by)
+        parent, seen = self._write(rows, [_PERIOD])
+
+        def folder(name: str) -> Folder:
+            path = f"{parent}/{name}"
+            start = micros(int(name.removeprefix(f"{_PERIOD}=")) * DAY)
+            end = start + micros(self.spec.period) - 1
+            return Folder(path, self._size(path), start, end, False, stream, seen["last_serial"])
+
+        names = self._files.names(f"{self.path}/{parent}")
+        return [folder(name) for name in names if name.startswith(_PERIOD)]
+
+    def _write(self, rows: DataFrame, split_by: Sequence[str] = ()) -> tuple[str, dict[str, int]]:
+        """Evaluate `rows` once, into a new folder. Returns its path and what was seen to pass."""
+        time, serial = self.spec.time_column, self.spec.serial_column
+        instant = F.unix_micros(time) if time else F.lit(0)
+        typed = [f"cast({name} as {kind}) as {name}" for name, kind in self._stored_columns.items()]
+        seen = Observation()
+        rows = rows.selectExpr(*typed, *split_by).observe(
+            seen,
+            F.count("*").alias("row_count"),
+            F.min(instant).alias("first_time"),
+            F.max(instant).alias("last_time"),
+            F.max(serial or F.lit(0)).alias("last_serial"),
+        )
+        if time:
+            rows = rows.sortWithinPartitions(*split_by, time)
+        path = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{path}", partitionBy=split_by or None)
+        return path, seen.get
+
+    def _size(self, path: str) -> int:
+        return self._files.size(f"{self.path}/{path}")
+
+
+def _within(
+    folders: Collection[Folder], since: datetime | None = None, before: datetime | None = None
+) -> list[Folder]:
+    return [
+        folder
+        for folder in folders
+        if (since is None or folder.last_time >= to_micros(since))
+        and (before is None or folder.first_time < to_micros(before))
+    ]
+
+
+def _overlapping(folders: Collection[Folder]) -> set[Folder]:
+    """The folders whose time range meets that of another."""
+    return {
+        folder
+        for folder in folders
+        if any(other is not folder and other.overlaps(folder) for other in folders)
+    }
+
+
+def _scraps(folders: Collection[Folder]) -> set[Folder]:
+    """All batches, and the small folders that can be merged with them or with each other."""
+    batches = {folder for folder in folders if folder.is_batch}
+    small = {folder for folder in folders if folder.size < SMALL_FOLDER_BYTES}
+    return batches | _overlapping(batches | small)

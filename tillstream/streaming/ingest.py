@@ -8,28 +8,34 @@ a key, and is the only one that drops late records.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.jobs.sync import Mirror
 from tillstream.operators.decode import first_deliveries, refused, storable, validate
 from tillstream.operators.frames import union_all
 from tillstream.operators.windows import WINDOW_LENGTH, decode_for, window_figures
 from tillstream.schemas import EVENTS, QUARANTINE, WINDOW_TABLES, WindowTable
-from tillstream.scratch import cached
+from tillstream.session import concurrently
+from tillstream.sinks.manifest import Batch
 from tillstream.sinks.store import Store
-from tillstream.sinks.table import Batch
 from tillstream.sources.records import RecordSource
 from tillstream.streaming import runner
 from tillstream.streaming.runner import LIVE, Pace
 
+# Forgetting old ids can wait for the next records, so the log needs no batches without any.
+_LOG_SETTINGS = {**runner.LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class Ingest:
     """Settings and streams of the ingest. Run again on the same store, it resumes.
 
     `followers` are called after each batch of the log, to update tables that derive from it.
+    With a `mirror`, each batch also reaches the serving database before it counts as done.
     """
 
     source: RecordSource
@@ -38,6 +44,7 @@ class Ingest:
     window: timedelta = WINDOW_LENGTH
     tables: Sequence[WindowTable] = WINDOW_TABLES
     followers: Sequence[Callable[[], None]] = ()
+    mirror: Mirror | None = None
 
     def run(self) -> None:
         """Keep all outputs up to date. If one fails, all stop."""
@@ -56,30 +63,36 @@ class Ingest:
             new_ids = runner.without_repeats(storable(rows).select("event_id"), self.pace)
             rows = union_all([rows, new_ids])
         checkpoint = self.store.checkpoint(EVENTS)
-        return runner.start(rows, self._write_log, checkpoint, self.pace, large_state=True)
+        return runner.start(rows, self._write_log, checkpoint, self.pace, _LOG_SETTINGS)
 
     def start_windows(self) -> StreamingQuery:
         """Upsert the windows that each batch changes. Rows carry full figures, never increments."""
         events = decode_for(self.source.stream(self.store.spark), self.tables)
-        return runner.start(
-            window_figures(runner.bound_lateness(events, self.pace), self.tables, self.window),
-            lambda figures, _: self.store.upsert_windows(figures, self.tables),
-            self.store.checkpoint("-".join(table.name for table in self.tables)),
-            self.pace,
-        )
+        figures = window_figures(runner.bound_lateness(events, self.pace), self.tables, self.window)
+        checkpoint = self.store.checkpoint("-".join(table.name for table in self.tables))
+        return runner.start(figures, self._write_windows, checkpoint, self.pace)
 
     def _write_log(self, rows: DataFrame, batch: Batch) -> None:
         remembers_ids = self.pace.memory is not None
-        with cached(rows):
-            self.store.quarantine.upsert(refused(rows))
-            events = first_deliveries(storable(rows))
-            if remembers_ids:
-                new_ids = rows.where(F.isnull("reasons")).select("event_id")
-                events = events.join(new_ids, "event_id", "left_semi")
-            self.store.insert_events(events, batch, new_to_stream=remembers_ids)
+        events = first_deliveries(storable(rows))
+        if remembers_ids:
+            new_ids = rows.where(F.isnull("reasons")).select("event_id")
+            events = events.join(new_ids, "event_id", "left_semi")
+        writes = [
+            lambda: self.store.log.insert(events, batch, new_to_stream=remembers_ids),
+            lambda: self.store.quarantine.upsert(refused(rows)),
+        ]
+        concurrently(self.store.spark, call, writes)
+        if self.mirror:
+            self.mirror.follow_log(self.store.log)
         for follower in self.followers:
             follower()
 
+    def _write_windows(self, figures: DataFrame, _: Batch) -> None:
+        written = self.store.upsert_windows(figures, self.tables)
+        if self.mirror:
+            self.mirror.upsert_windows(written)
+
 
 def table_sizes(store: Store) -> DataFrame:
     """Per table of the ingest, its rows and the number of records that they stand for."""

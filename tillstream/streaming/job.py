@@ -9,8 +9,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.sinks.manifest import Batch
 from tillstream.sinks.store import Store
-from tillstream.sinks.table import Batch, Table, TableSpec
+from tillstream.sinks.table import Table, TableSpec
 from tillstream.sources.records import RecordSource
 from tillstream.streaming import runner
 from tillstream.streaming.runner import LIVE, Pace
@@ -53,5 +54,5 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start `stream`. Unless `sink` is given, each batch's rows are upserted as they are."""
         checkpoint = self.store.checkpoint(self.name)
-        sink = sink or self.table.upsert
-        return runner.start(stream, sink, checkpoint, self.pace, self.has_large_state)
+        settings = runner.LARGE_STATE if self.has_large_state else None
+        return runner.start(stream, sink or self.table.upsert, checkpoint, self.pace, settings)

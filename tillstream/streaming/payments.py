@@ -12,7 +12,8 @@ from tillstream.operators.decode import decode_types
 from tillstream.operators.frames import fan_out
 from tillstream.operators.sequences import Sequences, remaining_min, running_sum
 from tillstream.scratch import cached
-from tillstream.sinks.table import Batch, TableSpec
+from tillstream.sinks.manifest import Batch
+from tillstream.sinks.table import TableSpec
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.runner import bound_lateness
 
@@ -59,17 +60,13 @@ class CheckoutPayments(StreamJob):
 
     def _update(self, new_steps: DataFrame, batch: Batch) -> None:
         steps = self.store.table("checkout_steps", _STEPS_SPEC)
+        steps.upsert(new_steps)
         instant = F.unix_micros("event_time")
-        with cached(new_steps):
-            span = new_steps.agg(F.min(instant), F.max(instant)).first()
-            if span[0] is None:
-                return
-            first, last = map(from_micros, span)
-            steps.upsert(new_steps)
-            nearby = steps.read(first - self.wait, last + self.wait + MICROSECOND)
-            with cached(nearby.join(new_steps, "session_id", "left_semi")) as affected:
-                matches = match_payments(affected, self.wait)
-                self.table.upsert(matches.where(F.col("checkout_at") <= last), batch)
+        first, last = map(from_micros, new_steps.agg(F.min(instant), F.max(instant)).first())
+        nearby = steps.read(first - self.wait, last + self.wait + MICROSECOND)
+        with cached(nearby.join(new_steps, "session_id", "left_semi")) as affected:
+            matches = match_payments(affected, self.wait)
+            self.table.upsert(matches.where(F.col("checkout_at") <= last), batch)
 
 
 def match_payments(steps: DataFrame, wait: timedelta) -> DataFrame:

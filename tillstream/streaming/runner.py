@@ -1,29 +1,36 @@
 """Starting streams and ending them together."""
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+import logging
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.files import Files
 from tillstream.functions.times import DAY, MINUTE, SECOND, interval
+from tillstream.scratch import cached, is_local
 from tillstream.session import temporary_settings
-from tillstream.sinks.table import Batch
+from tillstream.sinks.manifest import Batch
 
 _POLL_SECONDS = 0.2
 
 # State that grows with the traffic is kept on disk, and each batch uploads only its changes.
-_LARGE_STATE = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so only one may start at a time.
+_starting = threading.Lock()
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -66,34 +73,34 @@ def without_repeats(rows: DataFrame, pace: Pace) -> DataFrame:
 
 def start(
     stream: DataFrame,
-    sink: Callable[[DataFrame, Batch], None],
+    sink: Callable[[DataFrame, Batch], object],
     checkpoint: str,
     pace: Pace,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Pass each batch's new and changed rows to `sink`, saving progress under `checkpoint`.
 
-    After a failure the last batch comes again, so `sink` must be safe to repeat.
+    The rows come cached, and an empty batch doesn't come at all. After a failure the last batch
+    comes again, so `sink` must be safe to repeat. `settings` apply to this stream alone.
     """
     spark = stream.sparkSession
-    view = f"batch_{uuid.uuid4().hex}"
 
     def deliver(rows: DataFrame, number: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # A stateful stream's own session has adaptive execution off. The sink needs it for file
-        # sizes and skewed joins, so the rows cross over to the caller's session.
-        rows.createOrReplaceGlobalTempView(view)
-        try:
-            sink(spark.table(f"global_temp.{view}"), Batch(stream_id, number))
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        with cached(rows):
+            if row_count := rows.count():
+                # A stateful stream turns adaptive execution off; sinks need it for file sizes.
+                with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    sink(rows, batch)
+                _log.info("%s: batch %d had %d rows", checkpoint, number, row_count)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
     if pace.trigger is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(pace.trigger))
-    with temporary_settings(spark, _LARGE_STATE if large_state else {}):
+    settings = {**_single_machine_settings(spark, checkpoint), **(settings or {})}
+    with _starting, temporary_settings(spark, settings):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -120,3 +127,21 @@ def run(*starters: Callable[[], StreamingQuery]) -> None:
     """Run streams to their end. If one fails, the others are stopped and its error is raised."""
     with running(*starters) as queries:
         await_all(queries)
+
+
+def _single_machine_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Spare each batch of a local session the work that only pays off on a cluster.
+
+    More state stores than cores gain nothing, and a local disk has its own checksums and renames.
+    """
+    if not (is_local(spark) and Files(spark, checkpoint).is_plain_disk):
+        return {}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.shuffle.partitions": str(min(partitions, spark.sparkContext.defaultParallelism)),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }

@@ -14,7 +14,8 @@ from tillstream.operators.frames import union_all
 from tillstream.operators.keyed import look_up
 from tillstream.operators.windows import WINDOW_LENGTH, exact_total, sales_figures
 from tillstream.scratch import cached, materialize
-from tillstream.sinks.table import Batch, Table, TableSpec
+from tillstream.sinks.manifest import Batch
+from tillstream.sinks.table import Table, TableSpec
 from tillstream.streaming.ingest import Ingest
 from tillstream.streaming.job import StreamJob
 
@@ -48,12 +49,12 @@ class DeduplicatedSales(StreamJob):
 
     def follow_log(self) -> None:
         """Add what the log has gained. Sums and the place in the log are committed together."""
-        log, table = self.store.log.snapshot(), self.table
-        counted_up_to = table.snapshot().last_batches.get("log", 0)
+        log, table = self.store.log.manifest(), self.table
+        counted_up_to = table.manifest().last_batches.get("log", 0)
         if log.last_serial <= counted_up_to:
             return
         increments = (
-            self.store.log.read_appended(counted_up_to, log)
+            self.store.log.read_after(counted_up_to, log)
             .where(money.is_purchase())
             .groupBy(floor_time("event_time", self.window).alias("window_start"), "category")
             .agg(money.total(money.line_value()).alias("revenue"), F.count("*").alias("orders"))
@@ -150,10 +151,10 @@ def _totals(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _add_to_totals(table: Table, increments: DataFrame, batch: Batch) -> None:
     """Add one row of increments per key to a table of sums, unless `batch` is in it already."""
-    snapshot = table.snapshot()
-    if snapshot.includes(batch):
+    manifest = table.manifest()
+    if manifest.includes(batch):
         return
-    if not snapshot.folders:
+    if not manifest.folders:
         return table.upsert(increments, batch)
     with cached(increments):
         stored = table.read().join(increments, list(table.spec.keys), "left_semi")
