@@ -146,7 +146,8 @@ def _records(rng: random.Random) -> list[dict]:
             content = rng.choice(sent)["payload"]
         else:
             content = _payload(rng, appended_at)
-        sent.append(dict(zip(schemas.RECORD, (*partition, offsets[partition], appended_at, content))))
+        record = (*partition, offsets[partition], appended_at, content)
+        sent.append(dict(zip(schemas.RECORD, record)))
     return sent
 
 

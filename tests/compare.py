@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tests.awkward import COLUMNS
@@ -18,19 +21,45 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    """An exported table as plain Python values, with times in UTC."""
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    return [dict(zip(rows.column_names, row)) for row in tuples(rows)]
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows, in the order they come, with times in UTC."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return [tuple(map(_in_utc, row.values())) for row in table.to_pylist()]
+    return [tuple(map(_in_utc, row.values())) for row in _as_arrow(table).to_pylist()]
 
 
 def sorted_tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(tuples(table), key=_sort_key)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, ordered: bool = False) -> None:
+def by_key(rows: DataFrame, key: str, value: str) -> dict:
+    """One column by another, which must hold each value once."""
+    pairs = tuples(rows.select(key, value))
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def parsing_steps(rows: DataFrame) -> list[int]:
+    """For each step of the plan that parses JSON, how many of its expressions do."""
+    counts = (step.count("from_json(") for step in physical_plan(rows).splitlines())
+    return [count for count in counts if count]
+
+
+def assert_same_table(
+    actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, ordered: bool = False
+) -> None:
     """Same names, types and rows. Floats may differ in their last digits."""
-    actual = actual.toArrow()
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert _signature(actual) == _signature(expected)
     as_rows = tuples if ordered else sorted_tuples
     actual_rows, expected_rows = as_rows(actual), as_rows(expected)
@@ -46,6 +75,10 @@ def assert_close_counts(pairs: Iterable[tuple[int, int]]) -> None:
     assert sum(error <= max(0.15 * true, 2) for error, true in errors) >= 0.98 * len(errors)
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _in_utc(value):
     return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
 

@@ -4,19 +4,26 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
+from tests.rows import Inbox
 from tillstream.operators.sequences import MIN_SLICE_ROWS_SETTING
 from tillstream.session import build_session, temporary_settings
 from tillstream.sinks.store import Store
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("session")
     session = build_session(
         "tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run many tiny jobs, for which the JVM's optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -57,6 +64,11 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def inbox(tmp_path) -> Inbox:
+    return Inbox(tmp_path / "inbox")
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Treat keys with a few dozen rows as hot, so that small inputs get sliced."""

@@ -91,6 +91,10 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], columns: Columns) -> Dat
     return spark.createDataFrame(arrow_table(rows, columns))
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], **columns: str) -> DataFrame:
+    return frame(spark, [dict(zip(columns, row)) for row in rows], columns)
+
+
 def log_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, rows, schemas.EVENT_LOG)
 

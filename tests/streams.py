@@ -1,0 +1,27 @@
+"""Faults for stream tests."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tillstream.streaming import runner
+
+
+@contextmanager
+def crash_after_writing() -> Iterator[None]:
+    """Make streams fail when a batch is written but not yet marked done, so that it is replayed."""
+    start = runner.start
+
+    def start_failing(stream, sink, *arguments):
+        def write_and_fail(rows, batch):
+            sink(rows, batch)
+            raise RuntimeError("planned crash")
+
+        return start(stream, write_and_fail, *arguments)
+
+    with patch.object(runner, "start", start_failing):
+        with pytest.raises(StreamingQueryException, match="planned crash"):
+            yield

@@ -1,8 +1,14 @@
 """Every plan with an exact result equals its SQL statement, on usual, awkward and empty tables."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, physical_plan, run_sql
+from tillstream.operators.sequences import MIN_SLICE_ROWS_SETTING
 from tillstream.plans import sql
 from tillstream.plans.catalog import all_plans
 from tillstream.session import temporary_settings
@@ -19,24 +25,44 @@ ORDERED = {
     "revenue_over_time",
     "events_per_minute",
 }
+# The awkward rows are read in a far time zone, and with their hot keys cut into many slices.
+SETTINGS = {
+    "export_dir": {},
+    "awkward_dir": {"spark.sql.session.timeZone": "Pacific/Chatham", MIN_SLICE_ROWS_SETTING: "16"},
+    "empty_dir": {},
+}
+DOES_NOT_SCALE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((\w+#\d+L? (A|DE)SC|spec)"
+)
 
 pytestmark = pytest.mark.parametrize("name", sql.names())
 
 
-def check(spark, name: str, data_dir: str) -> int:
-    expected = run_sql(sql.statement(name), data_dir)
-    assert_same_table(PLANS[name](spark, data_dir), expected, ordered=name in ORDERED)
-    return expected.num_rows
+class Outcome(NamedTuple):
+    actual: pa.Table
+    expected: pa.Table
+    plan: str
+    may_be_empty: bool
 
 
-def test_on_the_export(spark, export_dir, name):
-    assert check(spark, name, export_dir) > 0
+@pytest.fixture(scope="module", params=list(SETTINGS))
+def outcomes(request, spark):
+    """The selected plans, run a few at a time since none of them fills the machine."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def run(name: str) -> Outcome:
+        rows, expected = PLANS[name](spark, data_dir), run_sql(sql.statement(name), data_dir)
+        return Outcome(rows.toArrow(), expected, physical_plan(rows), request.param == "empty_dir")
 
-def test_on_awkward_rows_with_hot_keys_in_a_far_time_zone(spark, awkward_dir, tiny_slices, name):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert check(spark, name, awkward_dir) > 0
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = sorted({item.callspec.params["name"] for item in tests})
+    with temporary_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_plan_gives_the_rows_of_its_statement_and_stays_distributed(outcomes, name):
+    outcome = outcomes[name].result()
+    assert_same_table(outcome.actual, outcome.expected, ordered=name in ORDERED)
+    assert outcome.expected.num_rows > 0 or outcome.may_be_empty
+    assert not DOES_NOT_SCALE.search(outcome.plan)

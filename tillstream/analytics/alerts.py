@@ -23,7 +23,7 @@ from tillstream.functions.times import (
     slot_start,
 )
 from tillstream.operators import sequences
-from tillstream.operators.frames import fan_out, union_all, with_range
+from tillstream.operators.frames import fan_out, literal_rows, union_all, with_range
 from tillstream.operators.sequences import Sequences
 from tillstream.sources.dataset import Tables
 
@@ -40,24 +40,24 @@ def no_new_events(tables: Tables, as_of: datetime | None = None) -> DataFrame:
 
     The log is read right away. If that fails, the row is alerting and has no count.
     """
-    as_of = as_utc(as_of)
+    as_of = as_utc(as_of or tables.now())
     try:
         event_count = tables.events(as_of - LOOKBACK_MINUTES * MINUTE).count()
     except (PySparkException, Py4JJavaError, OSError, ValueError):
         _log.exception("the event log can't be read")
         event_count = None
-    return tables.spark.range(1, numPartitions=1).select(
-        F.lit(as_of).alias("evaluated_at"),
-        F.lit(event_count).cast("double").alias("event_count"),
-        F.lit(not event_count).alias("alerting"),
-    )
+    row = {
+        "evaluated_at": as_of,
+        "event_count": F.lit(event_count).cast("double"),
+        "alerting": not event_count,
+    }
+    return literal_rows(tables.spark, [row])
 
 
 def event_freshness(tables: Tables, as_of: datetime | None = None) -> DataFrame:
     """Age of the newest logged event per topic. A subscribed topic without events isn't fresh."""
-    topics = F.explode(F.lit(list(TOPICS))).alias("kafka_topic")
-    subscribed = tables.spark.range(1, numPartitions=1).select(topics)
-    age = seconds_between("latest_event_time", F.lit(as_utc(as_of)))
+    subscribed = literal_rows(tables.spark, [{"kafka_topic": topic} for topic in TOPICS])
+    age = seconds_between("latest_event_time", F.lit(as_utc(as_of or tables.now())))
     return (
         union_all([tables.events().select("kafka_topic", "event_time"), subscribed])
         .groupBy("kafka_topic")
@@ -138,6 +138,27 @@ def api_down_timeline(scrapes: DataFrame, job: str = "api") -> DataFrame:
     )
 
 
+def incidents(events: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """One row for each time that either alert fired, which is each time that someone was paged.
+
+    Breaches that ended within their hold are left out. The freshness alert has no instance.
+    """
+    timelines = [
+        no_new_events_timeline(events).withColumn("alert_name", F.lit("no_new_events")),
+        api_down_timeline(scrapes).withColumn("alert_name", F.lit("api_down")),
+    ]
+    return (
+        union_all(timelines)
+        .where(F.col("alert_state") == "firing")
+        .groupBy("alert_name", "instance_name", "breach_since")
+        .agg(
+            F.min("evaluated_at").alias("fired_at"),
+            F.max("evaluated_at").alias("last_firing_at"),
+            F.count("*").alias("firing_minutes"),
+        )
+    )
+
+
 def _alert_columns(breach_since: Column, hold_minutes: int) -> list[Column]:
     """`breach_since` and `alert_state` of the row's `minute`, given when its breach began."""
     state = (

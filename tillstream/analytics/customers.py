@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.analytics.sessions import is_view
 from tillstream.functions import money, times
+from tillstream.functions.events import is_purchase, is_view
 from tillstream.functions.times import DAY, MICROSECOND, MINUTE, WEEK
 from tillstream.operators.frames import fan_out, with_range
 from tillstream.operators.graphs import connected_components
@@ -27,24 +27,22 @@ def last_view_before_purchase(events: DataFrame, within: timedelta = WEEK) -> Da
 
     This as-of join is one ordered scan over views and purchases together, so it forms no pairs.
     """
-    touches = events.where(is_view() | money.is_purchase()).select(
+    touches = events.where(is_view() | is_purchase()).select(
         "customer_id",
         "product_id",
         "event_time",
-        money.is_purchase().alias("is_purchase"),
+        is_purchase().alias("is_purchase"),
         "log_id",
         "event_id",
         "session_id",
         "device",
     )
-    is_purchase = F.col("is_purchase")
+    seen = F.struct("event_id", "event_time", "session_id", "device")
     scanned = Sequences.by_key(
         touches, ["customer_id", "product_id"], ["event_time", "is_purchase", "log_id"]
-    ).scan(
-        view=latest(F.when(~is_purchase, F.struct("event_id", "event_time", "session_id", "device")))
-    )
+    ).scan(view=latest(F.when(~F.col("is_purchase"), seen)))
     view = F.when(F.col("view.event_time") >= times.shift("event_time", -within), F.col("view"))
-    return scanned.rows.where(is_purchase).select(
+    return scanned.rows.where("is_purchase").select(
         "event_id",
         "customer_id",
         "product_id",
@@ -96,7 +94,7 @@ def rfm_scores(events: DataFrame) -> DataFrame:
     score alike. Only the four boundaries of each measure are needed, not a ranking of everyone.
     """
     buyers = materialize(
-        events.where(money.is_purchase())
+        events.where(is_purchase())
         .groupBy("customer_id")
         .agg(
             F.max("event_time").alias("last_order_at"),

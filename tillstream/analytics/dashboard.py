@@ -18,7 +18,7 @@ TREND_LOOKBACK = 6 * HOUR
 
 def headline_stats(tables: Tables, as_of: datetime | None = None) -> DataFrame:
     """One row: the last hour's revenue, orders and logged events, each 0 if there are none."""
-    since = as_utc(as_of) - LOOKBACK
+    since = as_utc(as_of or tables.now()) - LOOKBACK
     sales = tables.windows(SALES_BY_CATEGORY, since).select("total_revenue", "order_count")
     events = tables.events(since).select(F.lit(True).alias("is_event"))
     return union_all([sales, events]).agg(
@@ -31,7 +31,7 @@ def headline_stats(tables: Tables, as_of: datetime | None = None) -> DataFrame:
 def revenue_by_key(tables: Tables, table: WindowTable, as_of: datetime | None = None) -> DataFrame:
     """The last hour's revenue per key of a sales table, largest first."""
     return (
-        tables.windows(table, as_utc(as_of) - LOOKBACK)
+        tables.windows(table, as_utc(as_of or tables.now()) - LOOKBACK)
         .groupBy(table.key)
         .agg(money.total("total_revenue").alias("revenue"))
         .orderBy(F.desc("revenue"), table.key)
@@ -47,7 +47,7 @@ def revenue_over_time(
         for length in bucket_minutes
     )
     return (
-        tables.windows(SALES_BY_CATEGORY, as_utc(as_of) - TREND_LOOKBACK)
+        tables.windows(SALES_BY_CATEGORY, as_utc(as_of or tables.now()) - TREND_LOOKBACK)
         .select(buckets, "total_revenue")
         .groupBy("bucket_minutes", "bucket_start")
         .agg(money.total("total_revenue").alias("revenue"))
@@ -57,7 +57,7 @@ def revenue_over_time(
 
 def events_per_minute(tables: Tables, as_of: datetime | None = None) -> DataFrame:
     """The last hour's logged events per minute, oldest first. Gaps aren't filled."""
-    return _minute_counts(tables, as_utc(as_of) - LOOKBACK).orderBy("minute_start")
+    return _minute_counts(tables, as_utc(as_of or tables.now()) - LOOKBACK).orderBy("minute_start")
 
 
 def refresh(tables: Tables, as_of: datetime | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def refresh(tables: Tables, as_of: datetime | None = None) -> DataFrame:
     A row is one `figure` of one `panel`. `group_value` is empty where a panel has no keys, and
     `bucket_start` is `as_of` where it has no time axis.
     """
-    as_of = as_utc(as_of)
+    as_of = as_utc(as_of or tables.now())
     since = as_of - LOOKBACK
 
     def cell(

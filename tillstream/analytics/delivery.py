@@ -1,13 +1,22 @@
 """Audits of what the broker delivered: losses, repeats, late records and drifting payloads."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import payloads
 from tillstream.functions.rules import is_valid
-from tillstream.functions.times import MINUTE, SECOND, floor_time, shift, slot_of
+from tillstream.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    micros,
+    micros_between,
+    shift,
+    slot_of,
+)
 from tillstream.operators.decode import decode, validate
 from tillstream.operators.frames import union_all, with_costly_columns
 from tillstream.operators.keyed import first_per_key
@@ -15,6 +24,9 @@ from tillstream.operators.sequences import Sequences, previous, running_max
 from tillstream.operators.windows import WINDOW_LENGTH
 from tillstream.schemas import ARRIVAL_ORDER, WIRE_NAMES
 from tillstream.scratch import materialize
+from tillstream.streaming.runner import LIVE
+
+LATENESS_CHOICES = (0, 1, 2, 5, 10, 30, 60, 1440)
 
 _PARTITION = ("topic", "partition_id")
 _POSITION = (*_PARTITION, "record_offset")
@@ -46,10 +58,29 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(records: DataFrame, trigger: timedelta = LIVE.trigger) -> DataFrame:
+    """Per broker partition: its records and bytes, its share of the topic, and its largest batch.
+
+    A batch is one `trigger` of broker time. The share is taken over one row per partition.
+    """
+    count = F.col("record_count")
+    return (
+        records.groupBy(*_PARTITION, slot_of("appended_at", trigger))
+        .agg(F.count("*").alias("records"), F.sum(F.length("payload")).alias("bytes"))
+        .groupBy(*_PARTITION)
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.zeroifnull(F.sum("bytes")).alias("payload_bytes"),
+            F.max("records").alias("peak_batch_records"),
+        )
+        .withColumn("topic_share", count / F.sum(count).over(Window.partitionBy("topic")))
+    )
+
+
 def late_records(
     records: DataFrame,
-    lateness: timedelta = 2 * MINUTE,
-    trigger: timedelta = 10 * SECOND,
+    lateness: timedelta = LIVE.lateness,
+    trigger: timedelta = LIVE.trigger,
     window: timedelta = WINDOW_LENGTH,
 ) -> DataFrame:
     """The records that a lateness bound would keep out of the windows.
@@ -57,26 +88,60 @@ def late_records(
     A batch is one `trigger` of broker time. Its mark is the newest event time of all earlier
     batches minus `lateness`, and a record is late if its window ends at or before that mark.
     """
-    timed = materialize(
-        decode(records, ["event_time"])
-        .where(F.isnotnull("event_time"))
-        .select(*_POSITION, "event_time", slot_of("appended_at", trigger).alias("batch"))
-    )
-    batches = timed.groupBy("batch").agg(F.max("event_time").alias("newest"))
-    marks = (
-        Sequences.whole(batches, ["batch"])
-        .scan(newest_so_far=running_max(F.col("newest")))
-        .scan(lateness_mark=previous(shift("newest_so_far", -lateness)))
-        .rows.select("batch", "lateness_mark")
-    )
     return (
-        timed.withColumn("window_end", shift(floor_time("event_time", window), window))
-        .join(marks, "batch")
+        _with_newest_before(records, trigger, window)
+        .withColumn("lateness_mark", shift("newest_before", -lateness))
         .where(F.col("window_end") <= F.col("lateness_mark"))
         .select(*_POSITION, "event_time", "window_end", "lateness_mark")
     )
 
 
+def lateness_tradeoff(
+    records: DataFrame,
+    bounds_in_minutes: Sequence[int] = LATENESS_CHOICES,
+    trigger: timedelta = LIVE.trigger,
+    window: timedelta = WINDOW_LENGTH,
+) -> DataFrame:
+    """Per lateness bound, the number of `late_records` and their share of all with an event time.
+
+    A longer bound drops fewer records but keeps more windows open.
+    """
+    overdue = micros_between("window_end", "newest_before")
+    late_counts = [F.count_if(overdue >= micros(bound * MINUTE)) for bound in bounds_in_minutes]
+    return (
+        _with_newest_before(records, trigger, window)
+        .agg(F.count("*").alias("timed"), F.array(*late_counts).alias("late"))
+        .select("timed", F.posexplode("late").alias("place", "late_records"))
+        .select(
+            F.get(F.lit(list(bounds_in_minutes)), "place").alias("lateness_minutes"),
+            "late_records",
+            F.try_divide("late_records", "timed").alias("late_share"),
+        )
+    )
+
+
+def refusal_trend(records: DataFrame) -> DataFrame:
+    """Per hour of broker time, topic and reason: the records refused, and their share of all.
+
+    A jump in one reason on one topic points to the sender that broke. Records are counted per
+    combination of reasons first, so only those few rows are totalled and taken apart.
+    """
+    keys = ["hour_start", "topic"]
+    return (
+        validate(records)
+        .groupBy(floor_time("appended_at", HOUR).alias("hour_start"), "topic", "reasons")
+        .count()
+        .withColumn("delivered", F.sum("count").over(Window.partitionBy(*keys)))
+        .where(~is_valid())
+        .withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy(*keys, "reason")
+        .agg(
+            F.sum("count").alias("record_count"),
+            (F.sum("count") / F.max("delivered")).alias("record_share"),
+        )
+    )
+
+
 def repeated_deliveries(records: DataFrame) -> DataFrame:
     """Event ids that came more than once, and whether the deliveries differ.
 
@@ -136,10 +201,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
     Senders use few layouts, so records are counted per layout before these are taken apart. Of a
     name that is repeated within an object, the last counts.
     """
-    payload = F.col("payload")
-    parsed = with_costly_columns(
-        records, {"parsed": payloads.json_object(payload, "map<string,variant>")}
-    ).withColumn("members", payloads.only_object(F.col("parsed")))
+    parsed = with_costly_columns(records, {"members": payloads.json_members(F.col("payload"))})
     layouts = (
         parsed.where(F.isnotnull("members"))
         .groupBy(
@@ -165,6 +227,24 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_newest_before(records: DataFrame, trigger: timedelta, window: timedelta) -> DataFrame:
+    """The records that have an event time, each with the newest one of all earlier batches."""
+    timed = materialize(
+        decode(records, ["event_time"])
+        .where(F.isnotnull("event_time"))
+        .select(*_POSITION, "event_time", slot_of("appended_at", trigger).alias("batch"))
+    )
+    batches = timed.groupBy("batch").agg(F.max("event_time").alias("newest"))
+    marks = (
+        Sequences.whole(batches, ["batch"])
+        .scan(newest_so_far=running_max(F.col("newest")))
+        .scan(newest_before=previous(F.col("newest_so_far")))
+        .rows.select("batch", "newest_before")
+    )
+    window_end = shift(floor_time("event_time", window), window)
+    return timed.withColumn("window_end", window_end).join(marks, "batch")
+
+
 def _json_kind(value: Column, place: Column) -> Column:
     """The kind of the payload's member at `place`.
 

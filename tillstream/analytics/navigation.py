@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.analytics.sessions import is_view, session_sequences
-from tillstream.functions.money import is_purchase
+from tillstream.analytics.sessions import session_sequences
+from tillstream.functions.events import is_purchase, is_view
 from tillstream.operators.graphs import absorption_chance, page_rank
 from tillstream.operators.sequences import following, running_sum
 from tillstream.scratch import materialize

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import money
+from tillstream.functions.events import is_purchase
 from tillstream.functions.times import utc_date
 from tillstream.operators.keyed import top_per_key
 from tillstream.operators.pairs import repeated_pairs
@@ -23,7 +24,7 @@ def sales_cube(events: DataFrame) -> DataFrame:
     Orders are first totalled per buyer and combination, so the cube multiplies fewer rows.
     """
     return (
-        events.where(money.is_purchase())
+        events.where(is_purchase())
         .groupBy(*CUBE_DIMENSIONS, "customer_id")
         .agg(F.count("*").alias("orders"), F.sum(money.line_value()).alias("revenue"))
         .cube(*CUBE_DIMENSIONS)
@@ -41,7 +42,7 @@ def sales_cube(events: DataFrame) -> DataFrame:
 def daily_bestsellers(events: DataFrame, count: int = 5) -> DataFrame:
     """Per day and category, the `count` products with the most revenue."""
     sales = (
-        events.where(money.is_purchase())
+        events.where(is_purchase())
         .groupBy(utc_date("event_time").alias("sale_day"), "category", "product_id")
         .agg(
             F.count("*").alias("order_count"),
@@ -59,7 +60,7 @@ def revenue_pareto(events: DataFrame) -> DataFrame:
     """All products with positive revenue, ranked, with running revenue and its share."""
     revenue = F.col("total_revenue")
     products = (
-        events.where(money.is_purchase())
+        events.where(is_purchase())
         .groupBy("product_id")
         .agg(money.total(money.line_value()).alias("total_revenue"))
         .where(revenue > 0)
@@ -79,7 +80,7 @@ def revenue_pareto(events: DataFrame) -> DataFrame:
 def bought_together(events: DataFrame) -> DataFrame:
     """Pairs of products bought in the same session at least twice, with confidence and lift."""
     members = materialize(
-        events.where(money.is_purchase())
+        events.where(is_purchase())
         .select(F.col("session_id").alias("group"), F.col("product_id").alias("item"))
         .distinct()
     )
@@ -123,7 +124,7 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
 def price_history(events: DataFrame) -> DataFrame:
     """Each product's periods of unchanged price, as seen on its events, with the units sold."""
     price = F.col("price")
-    units = F.when(money.is_purchase(), F.col("quantity")).otherwise(0).alias("units")
+    units = F.when(is_purchase(), F.col("quantity")).otherwise(0).alias("units")
     rows = events.select("product_id", *LOG_ORDER, price, units)
     starts_period = ~price.eqNullSafe(F.col("price_before"))
     periods = (

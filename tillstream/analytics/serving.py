@@ -1,7 +1,7 @@
 """The queries behind the reporting API.
 
-Each takes the moment it answers for as `as_of`, which defaults to now. A lookback includes its
-start and has no end, so rows from senders whose clocks run ahead are served too.
+Each answers for the moment `as_of`, by default that at which the tables stand. A lookback includes
+its start and has no end, so rows from senders whose clocks run ahead are served too.
 """
 
 from datetime import datetime
@@ -51,7 +51,7 @@ def windows_since(
     """The windows of the last `minutes`, newest first; sales by revenue within a window."""
     order = ["window_start", "total_revenue"] if table.is_sales else ["window_start"]
     return (
-        tables.windows(table, _lookback_start(minutes, as_of))
+        tables.windows(table, _lookback_start(minutes, as_of or tables.now()))
         .drop("updated_at")
         .orderBy(*map(F.desc, order), table.key)
     )
@@ -62,7 +62,7 @@ def event_funnel(
 ) -> DataFrame:
     """Events per type in the last `minutes`, largest first. Types are counted independently."""
     return (
-        tables.windows(EVENT_TYPE_COUNTS, _lookback_start(minutes, as_of))
+        tables.windows(EVENT_TYPE_COUNTS, _lookback_start(minutes, as_of or tables.now()))
         .groupBy("event_type")
         .agg(F.sum("event_count").alias("event_count"))
         .orderBy(F.desc("event_count"), "event_type")
@@ -76,7 +76,7 @@ def sales_summary(
 
     Totals come from the category windows and are 0 without any; a top is null without windows.
     """
-    since = _lookback_start(minutes, as_of)
+    since = _lookback_start(minutes, as_of or tables.now())
     per_key = (
         stack_tables({table: tables.windows(table, since) for table in SALES_TABLES})
         .groupBy("table_name", "group_value")
@@ -99,7 +99,7 @@ def sales_summary(
     )
 
 
-def _lookback_start(minutes: int, as_of: datetime | None) -> datetime:
+def _lookback_start(minutes: int, as_of: datetime) -> datetime:
     _check_range("minutes", minutes, MAX_MINUTES)
     return as_utc(as_of) - minutes * MINUTE
 

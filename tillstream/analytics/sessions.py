@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import money
+from tillstream.functions.events import is_purchase, is_view
 from tillstream.functions.times import MINUTE, seconds_between, slot_of, slot_start
 from tillstream.operators.frames import fan_out, union_all, with_range
 from tillstream.operators.sequences import (
@@ -30,10 +31,6 @@ def session_sequences(events: DataFrame, *columns: Column | str) -> Sequences:
     return Sequences.by_key(rows, ["session_id"], LOG_ORDER)
 
 
-def is_view() -> Column:
-    return F.col("event_type") == "product_view"
-
-
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """One row per session with its span, entry and exit, breadth and sales.
 
@@ -44,7 +41,7 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
         F.max(F.struct(*LOG_ORDER, "event_type", "customer_id")).alias("exit"),
         F.count("*").alias("event_count"),
         F.count_distinct(F.when(is_view(), F.col("product_id"))).alias("products_viewed"),
-        F.count_if(money.is_purchase()).alias("order_count"),
+        F.count_if(is_purchase()).alias("order_count"),
         money.total(money.purchase_value()).alias("revenue"),
     )
     return sessions.select(

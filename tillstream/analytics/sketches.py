@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import money
+from tillstream.functions.events import is_purchase
 from tillstream.functions.times import DAY, HOUR, floor_time
 from tillstream.operators.frames import fan_out
 from tillstream.scratch import materialize
@@ -18,6 +19,9 @@ _THETA_LOG_SIZE = 14  # 0.8% standard error
 _QUANTILE_ACCURACY = 2_000  # ranks are off by at most n / 2,000
 _TRACKED_VALUES = 10_000  # counts are off by at most 0.03% of the rows
 
+# Up to this quantity, an order's value has at most the 15 digits that a double is sure to keep.
+_BULK_QUANTITY = 100_000
+
 # Per-task sketches are merged in this many groups first, so no task receives all of them.
 _MERGE_GROUPS = 256
 
@@ -50,19 +54,31 @@ def unique_sessions_rollup(events: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Approximate percentiles of the order value per category. Each is a real order's value."""
+    """Approximate percentiles of the order value per category. Each is a real order's value.
+
+    The sketch holds doubles, which lose the cents of huge amounts. Only bulk orders can have those,
+    and their exact values are put back from a scan that skips the files without any.
+    """
+    value = money.line_value()
+    orders = events.where(is_purchase()).withColumn("rounded", value.cast("double"))
+    bulk_values = (
+        orders.where(~F.col("quantity").between(-_BULK_QUANTITY, _BULK_QUANTITY))
+        .groupBy("category", "rounded")
+        .agg(F.min(value).alias("exact"))
+    )
     fractions = [percent / 100 for percent in percents]
-    sketch = F.percentile_approx(money.line_value(), fractions, _QUANTILE_ACCURACY)
+    sketch = F.percentile_approx("rounded", fractions, _QUANTILE_ACCURACY)
     found = fan_out(
-        {"percentile_no": percent, "order_value": F.col("values")[place].cast(money.AMOUNT)}
+        {"percentile_no": percent, "rounded": F.col("values")[place]}
         for place, percent in enumerate(percents)
     )
+    order_value = F.coalesce("exact", money.to_cents(F.col("rounded")))
     return (
-        events.where(money.is_purchase())
-        .groupBy("category")
+        orders.groupBy("category")
         .agg(F.count("*").alias("order_count"), sketch.alias("values"))
         .select("category", "order_count", found)
-        .select("category", "percentile_no", "order_count", "order_value")
+        .join(bulk_values, ["category", "rounded"], "left")
+        .select("category", "percentile_no", "order_count", order_value.alias("order_value"))
     )
 
 

@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.events import is_purchase
+
 AMOUNT = "decimal(38,2)"
 EXACT_AMOUNT = "decimal(38,12)"
 
@@ -12,11 +14,6 @@ EXACT_AMOUNT = "decimal(38,12)"
 _EXACT_PRICE = "decimal(27,12)"
 
 
-def is_purchase() -> Column:
-    """Each purchase event is one order."""
-    return F.col("event_type") == "purchase"
-
-
 def line_value() -> Column:
     """Price times quantity of a logged event."""
     return F.col("price") * F.col("quantity")

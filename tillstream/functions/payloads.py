@@ -1,16 +1,17 @@
 """Reading and writing the JSON payload of a broker record."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.schemas import WIRE_NAMES
+from tillstream.schemas import WIRE_NAMES, Columns, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "~end"
 # Spark's default format stops at milliseconds.
 _WIRE_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -22,21 +23,26 @@ _ANY_TIME = rf"\A({_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?){_ZONE}?\z"
 _MIDNIGHT = "0000-00-00T00:00:00"
 
 
-def json_object(payload: Column, schema: str) -> Column:
-    """Parse bytes that must be exactly one UTF-8 JSON object.
+def json_fields(payload: Column, fields: Columns) -> Column:
+    """Some fields of a payload as a struct; null unless it is exactly one UTF-8 JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. The payload is therefore
-    parsed as the first element of `[payload,null]`, where anything left over is an error.
-    Pass the result to `only_object`.
+    Spark's parser takes a syntax error within a wanted value for a mere unreadable field. The few
+    payloads that come out with a null field are therefore checked again, with no value wanted.
     """
-    text = F.try_validate_utf8(payload.cast("string"))
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(framed, f"array<{schema}>", _STRICT_JSON)
 
+    def parse(wanted: Columns) -> Column:
+        return _only_object(payload, f"struct<{ddl({**wanted, _END_MARK: 'int'})}>")
+
+    def confirmed(found: Column) -> Column:
+        is_complete = reduce(and_, [F.isnotnull(found[name]) for name in fields])
+        return F.when(is_complete | parse({}).isNotNull(), found)
+
+    return _evaluated_once(parse(fields), confirmed)
 
-def only_object(parsed: Column) -> Column:
-    """The object found by `json_object`; null if the payload held anything else."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+
+def json_members(payload: Column) -> Column:
+    """All members of a payload as a map to VARIANT; null unless it is one UTF-8 JSON object."""
+    return _only_object(payload, "map<string,variant>")
 
 
 def number_text(json_text: Column) -> Column:
@@ -72,3 +78,22 @@ def encode_event() -> Column:
     """The twelve event columns as one UTF-8 JSON object."""
     fields = [F.col(name).alias(wire_name) for name, wire_name in WIRE_NAMES.items()]
     return F.to_json(F.struct(*fields), _WIRE_TIME).cast("binary")
+
+
+def _only_object(payload: Column, schema: str) -> Column:
+    """Spark's parser stops after the first value and ignores what follows. The payload is therefore
+    parsed as the first element of an array, where an end mark must come next.
+    """
+    text = F.try_validate_utf8(payload.cast("string"))
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":1}}]'))
+
+    def first_of_two(parsed: Column) -> Column:
+        is_whole = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
+        return F.when(is_whole, F.get(parsed, 0))
+
+    return _evaluated_once(F.from_json(framed, f"array<{schema}>", _STRICT_JSON), first_of_two)
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without computing `value` anew wherever `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -16,7 +16,7 @@ def to_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def publish(events: DataFrame, topics: Topics, rejected_path: str) -> None:
+def publish_events(events: DataFrame, topics: Topics, rejected_path: str) -> None:
     """Send the complete, routable events and append the others, with `reasons`, to a Parquet table.
 
     Repeated rows are sent each time. Nothing is shuffled.

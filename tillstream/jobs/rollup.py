@@ -59,7 +59,8 @@ def roll_up_sales(source: Tables, store: Store) -> DataFrame:
         {"grain": grain, "period_start": floor_time("hour", step)} for grain, step in GRAINS.items()
     )
     average = money.mean_in_cents(F.col("total_revenue"), F.col("order_count"))
-    rollups.replace(_summed(hours.select("*", periods), _KEYS).withColumn("avg_order_value", average))
+    totals = _summed(hours.select("*", periods), _KEYS)
+    rollups.replace(totals.withColumn("avg_order_value", average))
     return rollups.read()
 
 

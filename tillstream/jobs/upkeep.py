@@ -1,31 +1,33 @@
-"""Daily upkeep of a store: retention and compaction. Both can run beside the ingest."""
+"""Daily upkeep of stored tables: retention and compaction. Both can run beside the ingest."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY, as_utc
 from tillstream.operators.frames import union_all
 from tillstream.session import concurrently
 from tillstream.sinks.manifest import until_committed
-from tillstream.sinks.store import Store
+from tillstream.sinks.table import Table
 
 RETENTION_DAYS = 30
 
 
-def purge_expired(
-    store: Store, retention_days: int = RETENTION_DAYS, as_of: datetime | None = None
-) -> DataFrame:
-    """Delete events and windows from before the retention period, and report per table.
+def retention_cutoff(days: int = RETENTION_DAYS, as_of: datetime | None = None) -> datetime:
+    """The time before which rows have expired, as of now unless `as_of` is given."""
+    if days < 0:
+        raise ValueError(f"the retention period must not be negative, but is {days} days")
+    return as_utc(as_of) - days * DAY
+
+
+def purge_expired(spark: SparkSession, tables: Mapping[str, Table], cutoff: datetime) -> DataFrame:
+    """Delete the rows from before `cutoff` and report per table. Undated tables are left out.
 
     Rows exactly on the cutoff stay. Each table changes in one commit, so a run that was stopped
     has lost nothing and can simply be repeated.
     """
-    if retention_days < 0:
-        raise ValueError(f"retention_days must not be negative, but is {retention_days}")
-    cutoff = as_utc(as_of) - retention_days * DAY
-    tables = store.served_tables()
 
     def purge(name: str) -> DataFrame:
         table = tables[name]
@@ -37,10 +39,10 @@ def purge_expired(
             F.min(table.spec.time_column).alias("oldest_kept"),
         )
 
-    return union_all(concurrently(store.spark, purge, tables))
+    dated = [name for name, table in tables.items() if table.spec.time_column]
+    return union_all(concurrently(spark, purge, dated))
 
 
-def compact(store: Store) -> None:
+def compact(spark: SparkSession, tables: Mapping[str, Table]) -> None:
     """Fold each table's many small writes together, so that reads need no shuffle."""
-    tables = [*store.served_tables().values(), store.quarantine]
-    concurrently(store.spark, until_committed, [table.compact for table in tables])
+    concurrently(spark, until_committed, [table.compact for table in tables.values()])

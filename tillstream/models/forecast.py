@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import is_purchase
+from tillstream.functions.events import is_purchase
 from tillstream.functions.times import HOUR, WEEK, as_utc, slot_of, slot_start
 from tillstream.operators.frames import with_range
-from tillstream.scratch import materialize
+from tillstream.scratch import materialize, materialize_and_measure
 
 _HOURS = WEEK // HOUR
 _DAILY_HARMONICS = (1, 2)
@@ -50,12 +50,13 @@ def _hours_of_week(
 ) -> DataFrame:
     """Per country and `hour` of the week: its orders, and those of the same hour in past weeks."""
     offset, hour = F.col("offset"), F.col("hour")
-    hourly = materialize(
+    hourly, earliest = materialize_and_measure(
         events.where(F.col("event_time") < start + WEEK)
         .groupBy("country", (slot_of("event_time", HOUR) - first_slot).alias("offset"))
-        .agg(F.count_if(is_purchase()).alias("orders"))
+        .agg(F.count_if(is_purchase()).alias("orders")),
+        F.min(offset),
     )
-    history_hours = -min(hourly.agg(F.min(offset)).first()[0] or 0, 0)
+    history_hours = -min(earliest or 0, 0)
     counts = hourly.groupBy("country", F.pmod(offset, _HOURS).alias("hour")).agg(
         F.sum(F.when(offset < 0, F.col("orders"))).alias("past_orders"),
         F.sum(F.when(offset >= 0, F.col("orders"))).alias("actual_orders"),

@@ -1,28 +1,34 @@
 """Logistic regression from labelled rows to scored rows."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.scratch import materialize_and_measure
+
 _RIDGE = 0.003
 _MAX_ITERATIONS = 30
 _TOLERANCE = 1e-5
 
 
-def with_probability(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Learn the boolean `label` of `training` and add its `probability` to `rows`.
+def learn_probability(training: DataFrame) -> Column:
+    """Learn the boolean `label` from the array `features`; a row stands for `weight` cases.
 
-    Both have a `features` vector, and a training row stands for `weight` cases. Unless both
-    outcomes occur there is nothing to fit, and every row gets the smoothed base rate.
+    Returns the model as a column that scores any rows with such `features`. Unless both outcomes
+    occur there is nothing to fit, and every row gets the smoothed base rate.
     """
-    weight = F.col("weight")
-    cases, positives = training.agg(
-        F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(F.when(F.col("label"), weight)))
-    ).first()
+    weight, label = F.col("weight"), F.col("label")
+    training, cases, positives = materialize_and_measure(
+        training.select("features", weight, label.cast("int").alias("label")),
+        F.coalesce(F.sum(weight), F.lit(0)),
+        F.coalesce(F.sum(weight * label), F.lit(0)),
+    )
     if not 0 < positives < cases:
-        return rows.withColumn("probability", F.lit((positives + 1) / (cases + 2)))
+        return F.lit((positives + 1) / (cases + 2))
     model = LogisticRegression(
         weightCol="weight", regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    ).fit(training.withColumn("label", F.col("label").cast("double")))
-    return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+    ).fit(training.withColumn("features", array_to_vector("features")))
+    terms = F.zip_with("features", F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-margin))

@@ -1,14 +1,15 @@
 """How likely a session is to end in a purchase, judged by how it opens."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import is_purchase
+from tillstream.functions.events import is_anonymous, is_purchase
+from tillstream.functions.routing import EVENT_TYPES
 from tillstream.functions.times import as_utc
-from tillstream.models.logistic import with_probability
+from tillstream.models.logistic import learn_probability
 from tillstream.operators.keyed import top_per_key
 from tillstream.schemas import LOG_ORDER
 from tillstream.scratch import materialize
@@ -16,8 +17,8 @@ from tillstream.scratch import materialize
 OPENING_EVENTS = 3
 
 _STEPS = [f"type_{place}" for place in range(1, OPENING_EVENTS + 1)]
-_FEATURES = [*_STEPS, "device"]
-_HASHED_FEATURES = 2**12
+_TRAITS = [*_STEPS, "device_bucket", "is_anonymous"]
+_DEVICE_BUCKETS = 16
 
 
 def purchase_propensity(events: DataFrame, learn_before: datetime) -> DataFrame:
@@ -32,14 +33,26 @@ def purchase_propensity(events: DataFrame, learn_before: datetime) -> DataFrame:
     bought_at = F.col("first_purchase_at")
     training = (
         sessions.where(F.col("opened_at") < cut)
-        .groupBy(*_FEATURES, F.coalesce(bought_at < cut, F.lit(False)).alias("label"))
+        .groupBy(*_TRAITS, F.coalesce(bought_at < cut, F.lit(False)).alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    scored = with_probability(
-        hasher.transform(training), hasher.transform(sessions.where(F.col("started_at") >= cut))
+    features = _features()
+    probability = learn_probability(training.withColumn("features", features))
+    later = sessions.where(F.col("started_at") >= cut).withColumn("features", features)
+    return later.select(
+        "session_id", bought_at.isNotNull().alias("purchased"), probability.alias("probability")
+    )
+
+
+def _features() -> Column:
+    def one_hot(name: str, values: Iterable) -> Column:
+        return F.transform(F.lit(list(values)), lambda value: (value == F.col(name)).cast("double"))
+
+    return F.concat(
+        *[one_hot(name, EVENT_TYPES) for name in _STEPS],
+        one_hot("device_bucket", range(_DEVICE_BUCKETS)),
+        one_hot("is_anonymous", [True]),
     )
-    return scored.select("session_id", bought_at.isNotNull().alias("purchased"), "probability")
 
 
 def _openings(events: DataFrame) -> DataFrame:
@@ -52,7 +65,8 @@ def _openings(events: DataFrame) -> DataFrame:
             F.count("*").alias("length"),
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("opened_at"),
-            F.min_by("device", place).alias("device"),
+            F.min_by(F.pmod(F.xxhash64("device"), _DEVICE_BUCKETS), place).alias("device_bucket"),
+            F.max_by(is_anonymous(), place).alias("is_anonymous"),
             *[
                 F.max(F.when(place == number, F.col("event_type"))).alias(name)
                 for number, name in enumerate(_STEPS, start=1)

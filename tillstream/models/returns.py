@@ -2,12 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.events import is_anonymous
 from tillstream.functions.times import DAY, WEEK, as_utc, seconds_between
-from tillstream.models.logistic import with_probability
+from tillstream.models.logistic import learn_probability
 from tillstream.scratch import materialize
 
 
@@ -29,9 +29,12 @@ def return_prediction(events: DataFrame, cut: datetime, horizon: timedelta = WEE
         )
     )
     training = _histories(visits, earlier_cut, horizon, "active_before_cut")
-    known = _histories(visits, cut, horizon, "active_after_cut")
-    return with_probability(materialize(training.withColumn("weight", F.lit(1))), known).select(
-        "customer_id", "past_sessions", F.col("label").alias("came_back"), "probability"
+    probability = learn_probability(training.withColumn("weight", F.lit(1)))
+    return _histories(visits, cut, horizon, "active_after_cut").select(
+        "customer_id",
+        "past_sessions",
+        F.col("label").alias("came_back"),
+        probability.alias("probability"),
     )
 
 
@@ -48,7 +51,7 @@ def _histories(visits: DataFrame, cut: datetime, horizon: timedelta, outcome: st
         F.count_if(past_start >= cut - horizon),
         days_since(F.max(past_start)),
         days_since(F.min(past_start)),
-        F.col("customer_id").startswith("ANON-").cast("int"),
+        is_anonymous().cast("int"),
     ]
     return (
         visits.groupBy("customer_id")
@@ -58,5 +61,4 @@ def _histories(visits: DataFrame, cut: datetime, horizon: timedelta, outcome: st
             F.array(*map(F.log1p, figures)).alias("features"),
         )
         .where("past_sessions > 0")
-        .withColumn("features", array_to_vector("features"))
     )

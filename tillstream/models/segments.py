@@ -3,12 +3,12 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.analytics.sessions import is_view
 from tillstream.functions import money
-from tillstream.scratch import materialize
+from tillstream.functions.events import is_purchase, is_view
+from tillstream.scratch import materialize, materialize_and_measure
 from tillstream.session import concurrently
 
 FIGURES = ("session_count", "view_count", "order_count", "revenue")
@@ -24,18 +24,21 @@ def customer_segments(events: DataFrame, segments: int = 5) -> DataFrame:
 
     Segments are numbered from the least to the most active, so numbers mean the same across runs.
     """
-    customers = materialize(
-        events.groupBy("customer_id").agg(
-            F.count_distinct("session_id").alias("session_count"),
-            F.count_if(is_view()).alias("view_count"),
-            F.count_if(money.is_purchase()).alias("order_count"),
-            money.total(money.purchase_value()).alias("revenue"),
-        )
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FIGURES]
+    customers, customer_count, means, spreads = materialize_and_measure(
+        _figures(events),
+        F.count("*"),
+        F.array(*map(F.avg, logs)),
+        F.array(*map(F.stddev_pop, logs)),
     )
-    point = _standardised_point(customers)
-    points = materialize(customers.groupBy(*FIGURES).count()).withColumn("features", point)
-    if points.isEmpty():
+    if not customer_count:
         return customers.withColumn("segment_no", F.lit(0))
+    coordinates = [
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, mean, spread in zip(logs, means, spreads)
+    ]
+    point = array_to_vector(F.array(*coordinates))
+    points = materialize(customers.groupBy(*FIGURES).count()).withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(
@@ -50,10 +53,10 @@ def customer_segments(events: DataFrame, segments: int = 5) -> DataFrame:
     )
 
 
-def _standardised_point(customers: DataFrame) -> Column:
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FIGURES]
-    moments = customers.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    coordinates = [
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
-    ]
-    return array_to_vector(F.array(*coordinates))
+def _figures(events: DataFrame) -> DataFrame:
+    return events.groupBy("customer_id").agg(
+        F.count_distinct("session_id").alias("session_count"),
+        F.count_if(is_view()).alias("view_count"),
+        F.count_if(is_purchase()).alias("order_count"),
+        money.total(money.purchase_value()).alias("revenue"),
+    )

@@ -24,12 +24,10 @@ def decode(records: DataFrame, fields: Iterable[str] = EVENT) -> DataFrame:
     decides on its precision.
     """
     fields = list(dict.fromkeys(fields))
-    schema = ",".join(f"`{WIRE_NAMES[name]}`:{_PARSED_AS[name]}" for name in fields)
-    parsed = with_costly_columns(
-        records, {"_parsed": payloads.json_object(F.col("payload"), f"struct<{schema}>")}
-    )
-    events = parsed.withColumn("_event", payloads.only_object(F.col("_parsed"))).select(
-        *records.columns, *[F.col("_event")[WIRE_NAMES[name]].alias(name) for name in fields]
+    wanted = {WIRE_NAMES[name]: _PARSED_AS[name] for name in fields}
+    event = payloads.json_fields(F.col("payload"), wanted)
+    events = with_costly_columns(records, {"_event": event}).selectExpr(
+        *records.columns, *[f"_event.{WIRE_NAMES[name]} as {name}" for name in fields]
     )
     checked = {}
     if "price" in fields:

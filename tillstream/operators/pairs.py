@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from tillstream.scratch import materialize
 
-_ITEMS_PER_BLOCK = 256
+ITEMS_PER_BLOCK = 256
 
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
-    """From distinct (`group`, `item`) rows, the pairs `item_a` < `item_b` with `shared` >= 2 groups.
+    """From distinct (`group`, `item`) rows, the pairs `item_a` < `item_b` with `shared` >= 2.
 
     `groups_a` and `groups_b` are the numbers of groups that hold each item. `members` is read
     several times.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    largest_group = F.max(F.struct("size", "group"))["group"]
     items = materialize(
         members.join(sizes, "group")
         .groupBy("item")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group"))["group"].alias("anchor"))
+        .agg(F.count("*").alias("groups"), largest_group.alias("anchor"))
     )
     outside_anchor = materialize(
         members.join(items, "item").where(F.col("group") != F.col("anchor")).select("group", "item")
@@ -56,7 +57,7 @@ def _count_pairs(members: DataFrame) -> DataFrame:
         members.groupBy("group")
         .count()
         .where("count > 1")
-        .select("group", F.ceil(F.col("count") / _ITEMS_PER_BLOCK).alias("blocks"))
+        .select("group", F.ceil(F.col("count") / ITEMS_PER_BLOCK).alias("blocks"))
     )
     members = members.join(blocks, "group")
     own_block = F.pmod(F.xxhash64("item"), F.col("blocks"))

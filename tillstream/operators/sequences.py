@@ -15,7 +15,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import with_costly_columns
 from tillstream.scratch import materialize_and_measure
 
 SLICE = "_slice"
@@ -129,7 +128,9 @@ class Sequences:
 
     def scan(self, **scans: Scan) -> "Sequences":
         """Add one column per scan. Scans that are chained share a single shuffle."""
-        partition = Window.partitionBy(*self.keys, *([SLICE] if self.has_hot_keys else []))
+        # With `IS_SLICED` in the partition, a later scan's summaries read only the hot keys.
+        slices = [SLICE, IS_SLICED] if self.has_hot_keys else []
+        partition = Window.partitionBy(*self.keys, *slices)
         rows = self.rows.withColumns(
             {
                 name: scan.within(_ordered(partition, self.order, scan.descending))
@@ -212,15 +213,18 @@ def _choose_cuts(
 def _slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """Number each row's slice by a binary search of its key's cuts, unrolled into projections."""
-    found = F.col("_found")
-    rows = _attach(rows, cuts, keys).withColumn("_found", F.lit(0))
-    for power in reversed(range(most_cuts.bit_length())):
-        further = found + 2**power
+    """Number each row's slice by a binary search of its key's cuts."""
+
+    def advance(cuts_passed: Column, stride: Column) -> Column:
+        further = cuts_passed + stride
         is_past_cut = F.get("_cuts", further - 1) <= F.struct(*order)
-        rows = rows.withColumn("_found", F.when(is_past_cut, further).otherwise(found))
-    rows = rows.withColumn(IS_SLICED, F.isnotnull("_cuts")).drop("_cuts")
-    return with_costly_columns(rows, {SLICE: found}).drop("_found")
+        return F.when(is_past_cut, further).otherwise(cuts_passed)
+
+    strides = F.lit([2**power for power in reversed(range(most_cuts.bit_length()))])
+    is_sliced = F.isnotnull("_cuts")
+    number = F.when(is_sliced, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+    sliced = _attach(rows, cuts, keys).withColumns({SLICE: number, IS_SLICED: is_sliced})
+    return sliced.drop("_cuts")
 
 
 def _attach(rows: DataFrame, per_cut: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import money
+from tillstream.functions.events import is_purchase
 from tillstream.functions.times import MINUTE, interval
 from tillstream.operators.decode import decode, decode_types
 from tillstream.operators.frames import fan_out, union_all
@@ -118,7 +119,7 @@ def _entry(events: DataFrame, table: WindowTable) -> dict[str, Column]:
             revenue = money.written_value(price, F.col("quantity"))
         else:
             price, revenue = F.col("price"), money.line_value()
-        entry["group_value"] = F.when(money.is_purchase(), F.col(table.key))
-        entry["revenue"] = F.when(money.is_purchase(), revenue)
+        entry["group_value"] = F.when(is_purchase(), F.col(table.key))
+        entry["revenue"] = F.when(is_purchase(), revenue)
         entry["is_priced"] = price.isNotNull() & F.isnotnull("quantity")
     return entry

@@ -1,5 +1,7 @@
-"""Every job and report, ready to run on a folder of exported tables.
+"""Every job and report, ready to run on a folder of tables.
 
-Each plan is a function of `(spark, data_dir)` that returns a DataFrame. Plans that write tables
-take an `output` folder; without one they write to scratch space that lasts as long as the session.
+Each plan is a function of `(spark, data_dir)` that returns a DataFrame. `data_dir` holds exported
+tables; plans that only read the log and the window tables also accept the root of a live store.
+Plans that write tables take an `output` folder; without one they write to scratch space that lasts
+as long as the session.
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import delivery, quality
+from tillstream.plans.defaults import read_log
 from tillstream.schemas import WINDOW_TABLES
 from tillstream.sources.dataset import Dataset
 
@@ -17,6 +18,21 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_records(Dataset(spark, data_dir).records())
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each choice of allowed lateness would keep out of the windows."""
+    return delivery.lateness_tradeoff(Dataset(spark, data_dir).records())
+
+
+def broker_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each broker partition's records, bytes and busiest batch, for sizing topics and batches."""
+    return delivery.partition_load(Dataset(spark, data_dir).records())
+
+
+def quarantine_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and topic, how many records each rule of the event log refuses."""
+    return delivery.refusal_trend(Dataset(spark, data_dir).records())
+
+
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that were delivered more than once."""
     return delivery.repeated_deliveries(Dataset(spark, data_dir).records())
@@ -34,13 +50,13 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged values outside the known vocabularies."""
-    export = Dataset(spark, data_dir)
-    return quality.unknown_values(export.events(), export.known_values())
+    known_values = Dataset(spark, data_dir).known_values()
+    return quality.unknown_values(read_log(spark, data_dir), known_values)
 
 
 def topic_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether logged events came on the topic that their type is routed to."""
-    return quality.topic_routing(Dataset(spark, data_dir).events())
+    return quality.topic_routing(read_log(spark, data_dir))
 
 
 def overwritten_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,59 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import customers, sessions
-from tillstream.sources.dataset import Dataset
+from tillstream.plans.defaults import read_log
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session with its span, entry, exit and sales."""
-    return sessions.summarize_sessions(Dataset(spark, data_dir).events())
+    return sessions.summarize_sessions(read_log(spark, data_dir))
 
 
 def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that pass login, search, cart, checkout and purchase in that order."""
-    return sessions.ordered_funnel(Dataset(spark, data_dir).events())
+    return sessions.ordered_funnel(read_log(spark, data_dir))
 
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which event type follows which within sessions."""
-    return sessions.transitions(Dataset(spark, data_dir).events())
+    return sessions.transitions(read_log(spark, data_dir))
 
 
 def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most common paths through a session."""
-    return sessions.top_paths(Dataset(spark, data_dir).events())
+    return sessions.top_paths(read_log(spark, data_dir))
 
 
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions are open in each minute."""
-    return sessions.concurrency(Dataset(spark, data_dir).events())
+    return sessions.concurrency(read_log(spark, data_dir))
 
 
 def purchase_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the customer's latest view of the product in the week before."""
-    return customers.last_view_before_purchase(Dataset(spark, data_dir).events())
+    return customers.last_view_before_purchase(read_log(spark, data_dir))
 
 
 def payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that are part of a burst by one customer, as in card testing."""
-    return customers.payment_bursts(Dataset(spark, data_dir).events())
+    return customers.payment_bursts(read_log(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's score from 1 to 5 on recency, frequency and revenue."""
-    return customers.rfm_scores(Dataset(spark, data_dir).events())
+    return customers.rfm_scores(read_log(spark, data_dir))
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new customers come back, and what they spend."""
-    return customers.weekly_cohorts(Dataset(spark, data_dir).events())
+    return customers.weekly_cohorts(read_log(spark, data_dir))
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, seven-day and thirty-day active customers."""
-    return customers.rolling_actives(Dataset(spark, data_dir).events())
+    return customers.rolling_actives(read_log(spark, data_dir))
 
 
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customer ids that are linked through shared sessions."""
-    return customers.stitch_identities(Dataset(spark, data_dir).events())
+    return customers.stitch_identities(read_log(spark, data_dir))

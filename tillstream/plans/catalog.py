@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,9 +37,13 @@ MODULES = (
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules, by name."""
+    return {name: plan for module in MODULES for name, plan in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module itself defines, in their order there."""
     return {
         name: member
-        for module in MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

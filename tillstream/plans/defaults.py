@@ -2,10 +2,11 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.scratch import scratch_path
 from tillstream.sinks.store import Store
+from tillstream.sources.dataset import Dataset, Tables
 
 # The moment at which the exported tables stand.
 AS_OF = datetime(2025, 6, 9, tzinfo=timezone.utc)
@@ -18,6 +19,18 @@ LEARN_BEFORE = datetime(2025, 6, 2, tzinfo=timezone.utc)
 FORECAST_FROM = datetime(2025, 6, 1, tzinfo=timezone.utc)
 
 
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The log and the window tables in `data_dir`: a store as of now, or an export at `AS_OF`."""
+    if Store.exists(spark, data_dir):
+        return Store(spark, data_dir)
+    return Dataset(spark, data_dir, AS_OF)
+
+
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole event log of a store or an export."""
+    return open_tables(spark, data_dir).events()
+
+
 def open_store(spark: SparkSession, output: str | None) -> Store:
     """The store under `output`, or a new, empty one in scratch space."""
     return Store(spark, output or scratch_path(spark, "store"))

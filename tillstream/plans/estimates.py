@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import sketches
+from tillstream.plans.defaults import read_log
 from tillstream.sources.dataset import Dataset
 
 
 def approx_unique_sessions_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique sessions per device by hour, by day and overall."""
-    return sketches.unique_sessions_rollup(Dataset(spark, data_dir).events())
+    return sketches.unique_sessions_rollup(read_log(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail order values per category."""
-    return sketches.order_value_quantiles(Dataset(spark, data_dir).events())
+    return sketches.order_value_quantiles(read_log(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and sessions that dominate the traffic."""
-    return sketches.heavy_hitters(Dataset(spark, data_dir).events())
+    return sketches.heavy_hitters(read_log(spark, data_dir))
 
 
 def approx_category_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers each pair of categories shares."""
-    export = Dataset(spark, data_dir)
-    return sketches.audience_overlap(export.events(), export.known_values())
+    known_values = Dataset(spark, data_dir).known_values()
+    return sketches.audience_overlap(read_log(spark, data_dir), known_values)

@@ -3,44 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import navigation, products
-from tillstream.sources.dataset import Dataset
+from tillstream.plans.defaults import read_log
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by category, country, device and payment method, with all subtotals."""
-    return products.sales_cube(Dataset(spark, data_dir).events())
+    return products.sales_cube(read_log(spark, data_dir))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five best-selling products per category."""
-    return products.daily_bestsellers(Dataset(spark, data_dir).events())
+    return products.daily_bestsellers(read_log(spark, data_dir))
 
 
 def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue, with running totals."""
-    return products.revenue_pareto(Dataset(spark, data_dir).events())
+    return products.revenue_pareto(read_log(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought in the same session, with confidence and lift."""
-    return products.bought_together(Dataset(spark, data_dir).events())
+    return products.bought_together(read_log(spark, data_dir))
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how often it is bought, removed or left in the cart."""
-    return products.cart_abandonment(Dataset(spark, data_dir).events())
+    return products.cart_abandonment(read_log(spark, data_dir))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price periods with the units sold in them."""
-    return products.price_history(Dataset(spark, data_dir).events())
+    return products.price_history(read_log(spark, data_dir))
 
 
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by where browsing from view to view leads."""
-    return navigation.navigation_rank(Dataset(spark, data_dir).events())
+    return navigation.navigation_rank(read_log(spark, data_dir))
 
 
 def purchase_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that browsing on from a product's page ends in a purchase."""
-    return navigation.purchase_reach(Dataset(spark, data_dir).events())
+    return navigation.purchase_reach(read_log(spark, data_dir))

@@ -5,18 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import alerts, health
-from tillstream.plans.defaults import AS_OF
+from tillstream.plans.defaults import open_tables, read_log
 from tillstream.sources.dataset import Dataset
 
 
-def no_new_events_alert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def no_new_events_alert(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Whether the log has been silent for five minutes, or can't be read."""
-    return alerts.no_new_events(Dataset(spark, data_dir), as_of)
+    return alerts.no_new_events(open_tables(spark, data_dir), as_of)
 
 
 def no_new_events_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the freshness alert in each minute of the log's history."""
-    return alerts.no_new_events_timeline(Dataset(spark, data_dir).events())
+    return alerts.no_new_events_timeline(read_log(spark, data_dir))
 
 
 def api_down_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,21 +26,29 @@ def api_down_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.api_down_timeline(Dataset(spark, data_dir).scrape_results())
 
 
-def event_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that one of the two alerts fired, and for how long."""
+    return alerts.incidents(read_log(spark, data_dir), Dataset(spark, data_dir).scrape_results())
+
+
+def event_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Age of the newest logged event per topic."""
-    return alerts.event_freshness(Dataset(spark, data_dir), as_of)
+    return alerts.event_freshness(open_tables(spark, data_dir), as_of)
 
 
-def api_request_rate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def api_request_rate(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Requests per second and handler for each minute of the last hour."""
+    as_of = as_of or open_tables(spark, data_dir).now()
     return health.request_rate(Dataset(spark, data_dir).request_counters(), as_of)
 
 
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily percentiles of the delay from event to storage, per topic."""
-    return health.ingest_lag_percentiles(Dataset(spark, data_dir).events())
+    return health.ingest_lag_percentiles(read_log(spark, data_dir))
 
 
 def hourly_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which an event type's volume spiked or dropped."""
-    return health.traffic_anomalies(Dataset(spark, data_dir).events())
+    return health.traffic_anomalies(read_log(spark, data_dir))

@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.analytics import sessions
 from tillstream.models import automation, forecast, propensity, recommendations, returns, segments
-from tillstream.plans.defaults import FORECAST_FROM, LEARN_BEFORE
+from tillstream.plans.defaults import FORECAST_FROM, LEARN_BEFORE, read_log
 from tillstream.sources.dataset import Dataset
 
 
@@ -13,36 +14,43 @@ def purchase_propensity(
     spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE
 ) -> DataFrame:
     """How likely each later session is to lead to a purchase, from its first three events."""
-    return propensity.purchase_propensity(Dataset(spark, data_dir).events(), learn_before)
+    return propensity.purchase_propensity(read_log(spark, data_dir), learn_before)
 
 
 def customer_return_prediction(
     spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE
 ) -> DataFrame:
     """How likely each known customer is to come back within a week."""
-    return returns.return_prediction(Dataset(spark, data_dir).events(), learn_before)
+    return returns.return_prediction(read_log(spark, data_dir), learn_before)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments by activity and spending."""
-    return segments.customer_segments(Dataset(spark, data_dir).events())
+    return segments.customer_segments(read_log(spark, data_dir))
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE
 ) -> DataFrame:
     """Ten products for each customer that they haven't viewed, carted or bought."""
-    return recommendations.recommend_products(Dataset(spark, data_dir).events(), learn_before)
+    return recommendations.recommend_products(read_log(spark, data_dir), learn_before)
 
 
 def hourly_order_forecast(
     spark: SparkSession, data_dir: str, week_start: datetime = FORECAST_FROM
 ) -> DataFrame:
     """A week of hourly orders per country, forecast from the history before it."""
-    export = Dataset(spark, data_dir)
-    return forecast.order_forecast(export.events(), export.known_values(), week_start)
+    known_values = Dataset(spark, data_dir).known_values()
+    return forecast.order_forecast(read_log(spark, data_dir), known_values, week_start)
 
 
 def automated_session_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with a verdict: human, crawler or card tester."""
-    return automation.classify_sessions(Dataset(spark, data_dir).events())
+    return automation.classify_sessions(read_log(spark, data_dir))
+
+
+def human_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered funnel from login to purchase, without crawlers and card testers."""
+    events = read_log(spark, data_dir)
+    verdicts = automation.classify_sessions(events)
+    return sessions.ordered_funnel(automation.human_events(events, verdicts))

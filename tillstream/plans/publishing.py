@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import serving
-from tillstream.jobs.publish import publish
+from tillstream.jobs.publish import publish_events
 from tillstream.operators.decode import decode, typed_events
 from tillstream.plans.defaults import OUTBOX_AS_OF, open_store
 from tillstream.schemas import EVENT, SALES_TABLES
@@ -38,5 +38,6 @@ def outbox_to_summary(
 
 def _publish_outbox(data_dir: str, store: Store) -> RecordFiles:
     topics = TopicFolders(f"{store.root}/topics")
-    publish(Dataset(store.spark, data_dir).outbox(), topics, f"{store.root}/rejected_events")
+    outbox = Dataset(store.spark, data_dir).outbox()
+    publish_events(outbox, topics, f"{store.root}/rejected_events")
     return RecordFiles(topics.path)

@@ -6,78 +6,102 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import dashboard, serving
 from tillstream.analytics.serving import DEFAULT_LIMIT, DEFAULT_MINUTES
-from tillstream.plans.defaults import AS_OF
+from tillstream.plans.defaults import open_tables
 from tillstream.schemas import DEVICE_STATS, SALES_BY_CATEGORY, SALES_BY_COUNTRY
-from tillstream.sources.dataset import Dataset
 
 
 def recent_events(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The latest events of the log, newest first."""
-    return serving.recent_events(Dataset(spark, data_dir), limit)
+    return serving.recent_events(open_tables(spark, data_dir), limit)
 
 
 def sales_by_category_since(
-    spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = DEFAULT_MINUTES,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Recent one-minute sales windows per category."""
-    return serving.windows_since(Dataset(spark, data_dir), SALES_BY_CATEGORY, minutes, as_of)
+    return serving.windows_since(open_tables(spark, data_dir), SALES_BY_CATEGORY, minutes, as_of)
 
 
 def sales_by_country_since(
-    spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = DEFAULT_MINUTES,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Recent one-minute sales windows per country."""
-    return serving.windows_since(Dataset(spark, data_dir), SALES_BY_COUNTRY, minutes, as_of)
+    return serving.windows_since(open_tables(spark, data_dir), SALES_BY_COUNTRY, minutes, as_of)
 
 
 def device_stats_since(
-    spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = DEFAULT_MINUTES,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Recent one-minute activity windows per device."""
-    return serving.windows_since(Dataset(spark, data_dir), DEVICE_STATS, minutes, as_of)
+    return serving.windows_since(open_tables(spark, data_dir), DEVICE_STATS, minutes, as_of)
 
 
 def event_funnel(
-    spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = DEFAULT_MINUTES,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Recent event totals per type, largest first."""
-    return serving.event_funnel(Dataset(spark, data_dir), minutes, as_of)
+    return serving.event_funnel(open_tables(spark, data_dir), minutes, as_of)
 
 
 def sales_summary(
-    spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = DEFAULT_MINUTES,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Recent revenue and orders with the top category and the top country."""
-    return serving.sales_summary(Dataset(spark, data_dir), minutes, as_of)
+    return serving.sales_summary(open_tables(spark, data_dir), minutes, as_of)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """All eight dashboard panels for one moment."""
-    return dashboard.refresh(Dataset(spark, data_dir), as_of)
+    return dashboard.refresh(open_tables(spark, data_dir), as_of)
 
 
 def dashboard_headline_stats(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The last hour's revenue, orders and logged events."""
-    return dashboard.headline_stats(Dataset(spark, data_dir), as_of)
+    return dashboard.headline_stats(open_tables(spark, data_dir), as_of)
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def revenue_by_category(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The last hour's revenue per category, largest first."""
-    return dashboard.revenue_by_key(Dataset(spark, data_dir), SALES_BY_CATEGORY, as_of)
+    return dashboard.revenue_by_key(open_tables(spark, data_dir), SALES_BY_CATEGORY, as_of)
 
 
-def revenue_by_country(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def revenue_by_country(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The last hour's revenue per country, largest first."""
-    return dashboard.revenue_by_key(Dataset(spark, data_dir), SALES_BY_COUNTRY, as_of)
+    return dashboard.revenue_by_key(open_tables(spark, data_dir), SALES_BY_COUNTRY, as_of)
 
 
-def revenue_over_time(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def revenue_over_time(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Six hours of revenue by minute and by five minutes."""
-    return dashboard.revenue_over_time(Dataset(spark, data_dir), as_of)
+    return dashboard.revenue_over_time(open_tables(spark, data_dir), as_of)
 
 
-def events_per_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def events_per_minute(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The last hour's logged events per minute."""
-    return dashboard.events_per_minute(Dataset(spark, data_dir), as_of)
+    return dashboard.events_per_minute(open_tables(spark, data_dir), as_of)

@@ -1,7 +1,7 @@
 """What the plans compute, stated as plain DuckDB SQL over views named after the exported tables.
 
 These statements use the most direct formulation, however slow, and share no logic with the Spark
-code. The tests compare the two. `{{name}}` stands for the statement in `shared/name.sql`.
+code. The tests compare the two. `{{name}}` stands for another statement, here or in `shared`.
 """
 
 import re
@@ -9,9 +9,10 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The SQL for the plan called `name`, with the shared statements filled in."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"({statement('shared/' + match[1])})", text)
+    """The SQL for the plan called `name`, with the statements that it builds on filled in."""
+    folder = files(__name__) if name in names() else files(__name__).joinpath("shared")
+    text = folder.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"({statement(match[1])})", text)
 
 
 def names() -> list[str]:

@@ -4,7 +4,8 @@ WITH samples AS (
     FROM scrape_results WHERE job_name = 'api' AND isfinite(up_value)),
 minutes AS (
     SELECT instance_name,
-           unnest(generate_series(min(seen_from), max(seen_from), INTERVAL 1 MINUTE)) AS evaluated_at
+           unnest(generate_series(min(seen_from), max(seen_from),
+                                  INTERVAL 1 MINUTE)) AS evaluated_at
     FROM samples GROUP BY instance_name),
 seen AS (
     SELECT m.instance_name, evaluated_at, arg_max(up_value, sampled_at) AS up_value

@@ -4,7 +4,8 @@ WITH counts AS (
 hours AS (
     SELECT event_type,
            unnest(generate_series((SELECT min(hour_start) FROM counts),
-                                  (SELECT max(hour_start) FROM counts), INTERVAL 1 HOUR)) AS hour_start
+                                  (SELECT max(hour_start) FROM counts),
+                                  INTERVAL 1 HOUR)) AS hour_start
     FROM (SELECT DISTINCT event_type FROM counts)),
 weeks AS (
     SELECT event_type, hour_start, coalesce(n, 0) AS event_count,

@@ -1,5 +1,6 @@
 WITH merged AS (
-    SELECT event_id, 'already_stored' AS outcome, event_type, customer_id, price, quantity, event_time
+    SELECT event_id, 'already_stored' AS outcome,
+           event_type, customer_id, price, quantity, event_time
     FROM {{events}}
     UNION ALL
     SELECT lower(event_id), 'inserted', event_type, customer_id, price, quantity, event_time

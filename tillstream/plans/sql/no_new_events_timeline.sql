@@ -1,8 +1,10 @@
 WITH stored AS (
-    SELECT event_time, date_trunc('minute', ingested_at + INTERVAL 59999999 MICROSECOND) AS seen_from
+    SELECT event_time,
+           date_trunc('minute', ingested_at + INTERVAL 59999999 MICROSECOND) AS seen_from
     FROM {{events}}),
 minutes AS (
-    SELECT unnest(generate_series(min(seen_from), max(seen_from), INTERVAL 1 MINUTE)) AS evaluated_at
+    SELECT unnest(generate_series(min(seen_from), max(seen_from),
+                                  INTERVAL 1 MINUTE)) AS evaluated_at
     FROM stored),
 sightings AS (
     SELECT unnest(generate_series(seen_from, event_time + INTERVAL 5 MINUTE,

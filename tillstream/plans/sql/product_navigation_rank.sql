@@ -3,7 +3,8 @@ WITH RECURSIVE moves AS (
            lead(product_id) OVER (PARTITION BY session_id ORDER BY event_time, log_id) AS target
     FROM event_log WHERE event_type = 'product_view'),
 links AS (
-    SELECT source, target, count(*) AS weight, count(*) / sum(count(*)) OVER (PARTITION BY source) AS part
+    SELECT source, target, count(*) AS weight,
+           count(*) / sum(count(*)) OVER (PARTITION BY source) AS part
     FROM moves WHERE source <> target GROUP BY source, target),
 products AS (
     SELECT source AS product_id, count(*) OVER () AS n,

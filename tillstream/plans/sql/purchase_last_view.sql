@@ -1,4 +1,5 @@
-SELECT p.event_id, p.customer_id, p.product_id, v.event_id AS view_event_id, v.device AS view_device,
+SELECT p.event_id, p.customer_id, p.product_id,
+       v.event_id AS view_event_id, v.device AS view_device,
        (epoch_us(p.event_time) - epoch_us(v.event_time)) / 1e6 AS seconds_to_purchase,
        p.session_id = v.session_id AS same_session
 FROM (SELECT * FROM {{events}} WHERE event_type = 'purchase') p

@@ -1,5 +1,6 @@
 WITH RECURSIVE moves AS (
-    SELECT product_id AS source, coalesce(lead(event_type) OVER in_session = 'purchase', false) AS buys,
+    SELECT product_id AS source,
+           coalesce(lead(event_type) OVER in_session = 'purchase', false) AS buys,
            lead(CASE WHEN event_type = 'product_view' THEN product_id END) OVER in_session AS target
     FROM event_log WHERE event_type IN ('product_view', 'purchase')
     WINDOW in_session AS (PARTITION BY session_id ORDER BY event_time, log_id)

@@ -1,7 +1,8 @@
 -- Decoded records with the sorted reasons why the event log refuses them.
 SELECT *, TRY_CAST(round(TRY_CAST(price_text AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS price,
        concat_ws(',',
-           CASE WHEN NOT regexp_full_match(event_id, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
+           CASE WHEN NOT regexp_full_match(event_id,
+                                           '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
                 THEN 'bad_uuid' END,
            CASE WHEN category IS NULL THEN 'missing:category' END,
            CASE WHEN country IS NULL THEN 'missing:country' END,

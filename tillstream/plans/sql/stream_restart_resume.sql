@@ -7,5 +7,6 @@ SELECT window_start, window_end, event_type, count(*)::INTEGER AS event_count
 FROM timed
 WHERE event_type IS NOT NULL
   AND (in_first_run OR coalesce(
-      window_end > (SELECT max(event_time) - INTERVAL 2 MINUTE FROM timed WHERE in_first_run), true))
+      window_end > (SELECT max(event_time) - INTERVAL 2 MINUTE FROM timed WHERE in_first_run),
+      true))
 GROUP BY ALL

@@ -60,7 +60,11 @@ def stream_open_carts(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def _run(
-    job: type[StreamJob], spark: SparkSession, data_dir: str, output: str | None, **inputs: DataFrame
+    job: type[StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    **inputs: DataFrame,
 ) -> DataFrame:
     source = Dataset(spark, data_dir).record_source()
     return job(source, open_store(spark, output), BACKLOG, **inputs).run()

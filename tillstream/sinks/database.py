@@ -19,6 +19,8 @@ from tillstream.functions.times import as_utc
 from tillstream.schemas import Columns
 from tillstream.scratch import is_local
 
+SETTINGS_PREFIX = "spark.tillstream.jdbc."
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -144,13 +146,16 @@ def create_statements(target: Target, dialect: Dialect) -> list[str]:
 
 def merge_statements(target: Target, staging: str, dialect: Dialect) -> list[str]:
     """Move staged rows into the target. DISTINCT absorbs what a retried task staged twice."""
-    tests = [f't."{key}" = s."{key}"' for key in target.keys]
-    if dialect.pads_text:
-        texts = [key for key in target.keys if target.columns[key] == "string"]
-        tests += [f'LENGTH(t."{key}") = LENGTH(s."{key}")' for key in texts]
-    same_key, columns = " AND ".join(tests), _listed(target.columns)
+    same_values = [f't."{key}" = s."{key}"' for key in target.keys]
+    columns = distinct = _listed(target.columns)
+    for key in target.keys:
+        if dialect.pads_text and target.columns[key] == "string":
+            same_values.append(f'LENGTH(t."{key}") = LENGTH(s."{key}")')
+            distinct += f', LENGTH("{key}") AS length_of_{key}'
+    same_key = " AND ".join(same_values)
     insert = (
-        f"INSERT INTO {target.name} ({columns}) SELECT DISTINCT {columns} FROM {staging} s "
+        f"INSERT INTO {target.name} ({columns}) "
+        f"SELECT {columns} FROM (SELECT DISTINCT {distinct} FROM {staging}) s "
         f"WHERE NOT EXISTS (SELECT 1 FROM {target.name} t WHERE {same_key})"
     )
     if target.version is None:
@@ -171,6 +176,14 @@ def _listed(columns: Iterable[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 
 
+def configured_database(spark: SparkSession) -> Database | None:
+    """The serving database, if the session names its `url`, and maybe a `user` and `password`."""
+    url = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
+    login = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("user", "password")}
+    properties = {name: value for name, value in login.items() if value is not None}
+    return Database(spark, url, properties) if url else None
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway Derby database inside this process, for trials. It opens no port.
@@ -178,7 +191,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     Executors in other processes can't see it, so it needs a local session.
     """
     if not is_local(spark):
-        raise ValueError("an embedded database needs a local session; give a JDBC URL instead")
+        raise ValueError(f"an embedded database needs a local session; set {SETTINGS_PREFIX}url")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     java.lang.System.setProperty("derby.system.durability", "test")

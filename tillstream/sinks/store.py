@@ -1,18 +1,19 @@
 """The shop's stored tables: the event log, the quarantine and the four window tables."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.files import Files
 from tillstream.functions.times import WEEK
 from tillstream.operators.windows import table_rows
 from tillstream.schemas import EVENTS, QUARANTINE, WINDOW_TABLES, WindowTable
 from tillstream.session import concurrently
 from tillstream.sinks.event_log import EventLog
-from tillstream.sinks.table import Table, TableSpec
+from tillstream.sinks.table import MANIFESTS, Table, TableSpec
 
 _QUARANTINE_SPEC = TableSpec(schemas.QUARANTINED_RECORD, schemas.ARRIVAL_ORDER, "appended_at")
 
@@ -32,6 +33,12 @@ class Store:
             for table in WINDOW_TABLES
         }
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a log or a window table has been written under `root`."""
+        files, names = Files(spark, root), [EVENTS, *[table.name for table in WINDOW_TABLES]]
+        return any(files.exists(f"{root}/{name}/{MANIFESTS}") for name in names)
+
     def table(self, name: str, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/{name}", spec)
 
@@ -44,6 +51,9 @@ class Store:
         """Where a stream that writes to this store saves its progress."""
         return f"{self.root}/checkpoints/{stream_name}"
 
+    def now(self) -> datetime:
+        return datetime.now(timezone.utc)
+
     def events(self, since: datetime | None = None) -> DataFrame:
         return self.log.read(since)
 

@@ -21,6 +21,7 @@ from tillstream.operators.keyed import first_per_key
 from tillstream.schemas import Columns, ddl
 from tillstream.sinks.manifest import Batch, ConcurrentChange, Folder, Manifest, Manifests
 
+MANIFESTS = "manifests"
 MAX_LOOSE_BATCHES = 60
 SMALL_FOLDER_BYTES = 32 * 2**20
 
@@ -52,7 +53,7 @@ class Table:
         self.path = path.rstrip("/")
         self.spec = spec
         self._files = Files(spark, self.path)
-        self._manifests = Manifests(self._files, f"{self.path}/manifests")
+        self._manifests = Manifests(self._files, f"{self.path}/{MANIFESTS}")
         self._stored_columns = {**spec.columns, **({"_version": "bigint"} if spec.keys else {})}
         # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.functions.times import as_utc
 from tillstream.operators.keyed import current_rows
 from tillstream.schemas import Columns, WindowTable, ddl
 from tillstream.sources.records import RecordFiles
@@ -26,6 +27,9 @@ class Tables(Protocol):
 
     spark: SparkSession
 
+    def now(self) -> datetime:
+        """The moment at which the tables stand."""
+
     def events(self, since: datetime | None = None) -> DataFrame:
         """Logged events, or only those with `event_time` at or after `since`."""
 
@@ -39,6 +43,10 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    exported_at: datetime | None = None
+
+    def now(self) -> datetime:
+        return as_utc(self.exported_at)
 
     def events(self, since: datetime | None = None) -> DataFrame:
         log = self._read("event_log", schemas.EVENT_LOG)

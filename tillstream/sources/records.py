@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.routing import TOPICS
 from tillstream.schemas import RECORD, ddl
 
+# Spark puts a column that comes from folder names last, even if those appear only later.
+_FILE_SCHEMA = ddl(dict(sorted(RECORD.items(), key=lambda column: column[0] == "topic")))
+
 
 class RecordSource(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -67,14 +70,14 @@ class RecordFiles:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(ddl(RECORD))
+        reader = spark.readStream.schema(_FILE_SCHEMA)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return self._subscribed(reader.parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that are there now, as a table."""
-        return self._subscribed(spark.read.schema(ddl(RECORD)).parquet(self.path))
+        return self._subscribed(spark.read.schema(_FILE_SCHEMA).parquet(self.path))
 
     def _subscribed(self, records: DataFrame) -> DataFrame:
         records = records.select(*RECORD)

@@ -23,7 +23,8 @@ _STEP = {
     "session_id": "string",
     "event_time": "timestamp",
 }
-_STEPS_SPEC = TableSpec(_STEP, keys=tuple(_STEP), time_column="event_time")
+STEPS = "checkout_steps"
+STEPS_SPEC = TableSpec(_STEP, keys=tuple(_STEP), time_column="event_time")
 
 # At one instant, a checkout's wait opens before payments count and closes after them.
 _WAIT_OPENS, _PAYMENT, _WAIT_CLOSES = range(3)
@@ -59,7 +60,7 @@ class CheckoutPayments(StreamJob):
         return self.start_with(bound_lateness(steps, self.pace).dropDuplicates(), self._update)
 
     def _update(self, new_steps: DataFrame, batch: Batch) -> None:
-        steps = self.store.table("checkout_steps", _STEPS_SPEC)
+        steps = self.store.table(STEPS, STEPS_SPEC)
         steps.upsert(new_steps)
         instant = F.unix_micros("event_time")
         first, last = map(from_micros, new_steps.agg(F.min(instant), F.max(instant)).first())
@@ -92,7 +93,8 @@ def match_payments(steps: DataFrame, wait: timedelta) -> DataFrame:
     payment_count = F.max("paid") - F.min("paid")
     return (
         scanned.rows.where(~is_payment)
-        .groupBy(F.col("event_id").alias("checkout_id"), "session_id", event_time.alias("checkout_at"))
+        .withColumnsRenamed({"event_id": "checkout_id", "event_time": "checkout_at"})
+        .groupBy("checkout_id", "session_id", "checkout_at")
         .agg(
             payment_count.alias("payment_count"),
             F.when(payment_count > 0, F.min("next_payment_at")).alias("first_payment_at"),

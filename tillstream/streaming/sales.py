@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions import money
+from tillstream.functions.events import is_purchase
 from tillstream.functions.times import WEEK, floor_time, shift
 from tillstream.operators.decode import decode_types
 from tillstream.operators.frames import union_all
@@ -55,7 +56,7 @@ class DeduplicatedSales(StreamJob):
             return
         increments = (
             self.store.log.read_after(counted_up_to, log)
-            .where(money.is_purchase())
+            .where(is_purchase())
             .groupBy(floor_time("event_time", self.window).alias("window_start"), "category")
             .agg(money.total(money.line_value()).alias("revenue"), F.count("*").alias("orders"))
         )
@@ -73,15 +74,15 @@ class DeduplicatedSales(StreamJob):
         )
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True)
 class SalesByCustomerStatus(StreamJob):
     """Orders per window, split by whether `history` knows the customer as a buyer or a visitor.
 
-    `history` is read once, when the stream starts. A batch is totalled per customer before the
-    lookup, so a shared account is one row per window there.
+    `history`, by default the store's log, is read once, when the stream starts. A batch is totalled
+    per customer before the lookup, so a shared account is one row per window there.
     """
 
-    history: DataFrame
+    history: DataFrame | None = None
     window: timedelta = WINDOW_LENGTH
 
     name = "sales_by_customer_status"
@@ -98,8 +99,9 @@ class SalesByCustomerStatus(StreamJob):
     )
 
     def start(self) -> StreamingQuery:
+        history = self.store.events() if self.history is None else self.history
         customers = materialize(
-            self.history.groupBy("customer_id").agg(F.bool_or(money.is_purchase()).alias("bought"))
+            history.groupBy("customer_id").agg(F.bool_or(is_purchase()).alias("bought"))
         )
         price, quantity = F.col("price_text"), F.col("quantity")
         fields = ["event_time", "customer_id", "price", "quantity"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.money import is_purchase
+from tillstream.functions.events import is_purchase
 from tillstream.functions.times import MINUTE, interval, shift
 from tillstream.operators.decode import decode
 from tillstream.operators.windows import with_window_bounds
