@@ -5,7 +5,7 @@ import pytest
 
 from tests import awkward
 from tests.rows import Inbox
-from tillstream.operators.sequences import MIN_SLICE_ROWS_SETTING
+from tillstream.operators.groups import HOT_KEY_ROWS_SETTING
 from tillstream.session import build_session, temporary_settings
 from tillstream.sinks.store import Store
 
@@ -72,5 +72,5 @@ def inbox(tmp_path) -> Inbox:
 @pytest.fixture
 def tiny_slices(spark):
     """Treat keys with a few dozen rows as hot, so that small inputs get sliced."""
-    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: "16"}):
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "16"}):
         yield

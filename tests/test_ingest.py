@@ -10,7 +10,6 @@ from tests import awkward
 from tests.compare import by_key, sorted_tuples, tuples
 from tests.rows import at, payload, records, uuid
 from tests.streams import crash_after_writing
-from tillstream.functions.times import MINUTE
 from tillstream.plans.ingest import stream_live_ingest
 from tillstream.schemas import EVENT_TYPE_COUNTS, SALES_BY_CATEGORY
 from tillstream.sources.records import Broker, from_kafka_rows
@@ -94,7 +93,7 @@ def test_the_live_ingest_logs_late_events_but_keeps_them_out_of_the_windows(spar
     late, repeated = payload(2, event_time=at(0)), first[0]["payload"]
     second = records([late, repeated, payload(3, event_type="login", event_time=at(9))], 60)
     export = awkward.write_export(tmp_path, {"topic_records": first + second})
-    assert sorted_tuples(stream_live_ingest(spark, export, stage=MINUTE)) == [
+    assert sorted_tuples(stream_live_ingest(spark, export)) == [
         ("device_stats", 2, 3),
         ("event_type_counts", 2, 3),
         ("events", 3, 3),

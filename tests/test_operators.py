@@ -14,9 +14,11 @@ from tests.compare import assert_same_table, by_key, physical_plan, sorted_tuple
 from tests.rows import table_of
 from tillstream.operators import graphs, pairs, sequences
 from tillstream.operators.frames import with_range
-from tillstream.operators.keyed import look_up, top_per_key
+from tillstream.operators.groups import ROW_COUNT, Groups
+from tillstream.operators.keyed import look_up, narrowed_to, top_per_key
 from tillstream.operators.percentiles import exact_percentiles
 from tillstream.operators.sequences import SLICE, Sequences
+from tillstream.session import temporary_settings
 
 
 @pytest.fixture
@@ -68,6 +70,16 @@ def test_without_hot_keys_a_scan_is_a_plain_window(skewed):
     assert "Join" not in physical_plan(scanned.rows)
 
 
+def test_group_totals_reach_the_rows_of_a_hot_key_where_they_are(spark, skewed, tiny_slices):
+    rows, total = skewed.repartition(8), F.sum("value").alias("total")
+    plain = rows.join(rows.groupBy("key").agg(F.count("*").alias(ROW_COUNT), total), "key")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = Groups.of(rows, ["key"], total).join_to(rows)
+        assert_same_table(joined, plain)
+        per_task = Counter(tuples(joined.select("key", F.spark_partition_id())))
+    assert max(per_task.values()) < rows.where("key = 'hot'").count() / 4
+
+
 def test_the_top_of_a_key_is_taken_before_the_shuffle(skewed):
     plan = physical_plan(top_per_key(skewed, ["key"], ["id"], 3, "place"))
     assert plan.index("Exchange") < plan.index("3, Partial")
@@ -80,6 +92,12 @@ def test_a_lookup_equals_a_join_on_either_side_of_the_broadcast_limit(spark, ske
     assert_same_table(look_up(skewed, table, "key", how, limit), skewed.join(table, "key", how))
 
 
+def test_a_table_is_narrowed_only_by_few_ids(spark, skewed):
+    ids = table_of(spark, [("hot",), ("hot",), ("unused",)], key="string")
+    assert_same_table(narrowed_to(skewed, ids, "key"), skewed.where("key = 'hot'"))
+    assert_same_table(narrowed_to(skewed, ids, "key", limit=2), skewed)
+
+
 def test_ranges_of_any_length_unfold(spark):
     bounds = [(-5, 25_000), (3, 3), (4, 3)]
     rows = table_of(spark, bounds, first="bigint", last="bigint")
@@ -131,9 +149,8 @@ def test_components_are_found_along_a_long_chain_and_around_a_hub(spark):
 
 
 @pytest.fixture
-def shares(monkeypatch) -> np.ndarray:
+def shares(tiny_slices) -> np.ndarray:
     """Moves between 30 nodes. Node 0 is a hub whose edges get split, and node 1 is a dead end."""
-    monkeypatch.setattr(graphs, "EDGES_PER_BLOCK", 5)
     weights = (np.random.default_rng(1).random((30, 30)) < 0.1).astype(float)
     weights[0, :] = weights[:, 0] = 1
     weights /= weights.sum(axis=1, keepdims=True)
@@ -141,24 +158,27 @@ def shares(monkeypatch) -> np.ndarray:
     return weights
 
 
+NODES = ["", "pool", "#pool", *map(str, range(27))]
+
+
 def links_of(spark, shares: np.ndarray):
-    links = [(*pair, share) for pair, share in np.ndenumerate(shares) if share]
-    return table_of(spark, links, source="int", target="int", share="double")
+    links = [(NODES[a], NODES[b], share) for (a, b), share in np.ndenumerate(shares) if share]
+    return table_of(spark, links, source="string", target="string", share="double")
 
 
 def test_page_rank_equals_the_matrix_iteration(spark, shares):
     count = len(shares)
     expected = np.full(count, 1 / count)
-    for _ in range(4):
+    for _ in range(6):
         expected = 0.15 / count + 0.85 * (expected @ shares + expected[1] / count)
-    nodes = table_of(spark, zip(range(count)), node="int")
-    scores = by_key(graphs.page_rank(nodes, links_of(spark, shares), 4), "node", "score")
-    assert scores == pytest.approx(dict(enumerate(expected)))
+    nodes = table_of(spark, zip(NODES), node="string")
+    scores = graphs.page_rank(nodes, links_of(spark, shares), 6)
+    assert by_key(scores, "node", "score") == pytest.approx(dict(zip(NODES, expected)))
 
 
 def test_absorption_equals_the_sum_of_matrix_powers(spark, shares):
     direct, moves = np.linspace(0, 0.3, len(shares)), 0.7 * shares
-    expected = sum(np.linalg.matrix_power(moves, power) for power in range(5)) @ direct
-    nodes = table_of(spark, enumerate(direct), node="int", chance="double")
-    chances = by_key(graphs.absorption_chance(nodes, links_of(spark, moves), 5), "node", "chance")
-    assert chances == pytest.approx(dict(enumerate(expected)))
+    expected = sum(np.linalg.matrix_power(moves, power) for power in range(6)) @ direct
+    nodes = table_of(spark, zip(NODES, direct), node="string", chance="double")
+    chances = graphs.absorption_chance(nodes, links_of(spark, moves), 6)
+    assert by_key(chances, "node", "chance") == pytest.approx(dict(zip(NODES, expected)))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_table, physical_plan, run_sql
-from tillstream.operators.sequences import MIN_SLICE_ROWS_SETTING
+from tillstream.operators.groups import HOT_KEY_ROWS_SETTING
 from tillstream.plans import sql
 from tillstream.plans.catalog import all_plans
 from tillstream.session import temporary_settings
@@ -28,7 +28,7 @@ ORDERED = {
 # The awkward rows are read in a far time zone, and with their hot keys cut into many slices.
 SETTINGS = {
     "export_dir": {},
-    "awkward_dir": {"spark.sql.session.timeZone": "Pacific/Chatham", MIN_SLICE_ROWS_SETTING: "16"},
+    "awkward_dir": {"spark.sql.session.timeZone": "Pacific/Chatham", HOT_KEY_ROWS_SETTING: "16"},
     "empty_dir": {},
 }
 DOES_NOT_SCALE = re.compile(

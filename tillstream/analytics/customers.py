@@ -11,6 +11,7 @@ from tillstream.functions.events import is_purchase, is_view
 from tillstream.functions.times import DAY, MICROSECOND, MINUTE, WEEK
 from tillstream.operators.frames import fan_out, with_range
 from tillstream.operators.graphs import connected_components
+from tillstream.operators.groups import ROW_COUNT, Groups
 from tillstream.operators.percentiles import exact_percentiles
 from tillstream.operators.sequences import (
     Sequences,
@@ -199,20 +200,17 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     Each id of a session is linked to the session's least id, which connects them without pairs.
     """
     visits = materialize(events.select("session_id", "customer_id").distinct())
-    shared = (
-        visits.groupBy("session_id")
-        .agg(F.min("customer_id").alias("target"), F.count("*").alias("ids"))
-        .where("ids > 1")
-    )
-    links = visits.join(shared, "session_id").select(F.col("customer_id").alias("source"), "target")
-    labels = connected_components(links.distinct()).withColumnRenamed("node", "customer_id")
+    sessions = Groups.of(visits, ["session_id"], F.min("customer_id").alias("target"))
+    links = sessions.where(F.col(ROW_COUNT) > 1).join_to(visits)
+    labels = connected_components(links.withColumnRenamed("customer_id", "source"))
     members = materialize(
         visits.select("customer_id")
         .distinct()
-        .join(labels, "customer_id", "left")
+        .join(labels.withColumnRenamed("node", "customer_id"), "customer_id", "left")
         .withColumn("component", F.coalesce("component", "customer_id"))
     )
-    groups = members.groupBy("component").agg(
-        F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
+    return (
+        Groups.of(members, ["component"], F.min("customer_id").alias("group_id"))
+        .join_to(members)
+        .select("customer_id", "group_id", F.col(ROW_COUNT).alias("group_size"))
     )
-    return members.join(materialize(groups), "component").drop("component")

@@ -1,6 +1,7 @@
 """Audits of what the broker delivered: losses, repeats, late records and drifting payloads."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from tillstream.functions.times import (
 )
 from tillstream.operators.decode import decode, validate
 from tillstream.operators.frames import union_all, with_costly_columns
+from tillstream.operators.groups import ROW_COUNT, Groups
 from tillstream.operators.keyed import first_per_key
 from tillstream.operators.sequences import Sequences, previous, running_max
 from tillstream.operators.windows import WINDOW_LENGTH
@@ -234,15 +236,15 @@ def _with_newest_before(records: DataFrame, trigger: timedelta, window: timedelt
         .where(F.isnotnull("event_time"))
         .select(*_POSITION, "event_time", slot_of("appended_at", trigger).alias("batch"))
     )
-    batches = timed.groupBy("batch").agg(F.max("event_time").alias("newest"))
+    batches = Groups.of(timed, ["batch"], F.max("event_time").alias("newest"))
     marks = (
-        Sequences.whole(batches, ["batch"])
+        Sequences.whole(batches.totals, ["batch"])
         .scan(newest_so_far=running_max(F.col("newest")))
         .scan(newest_before=previous(F.col("newest_so_far")))
-        .rows.select("batch", "newest_before")
+        .rows.select("batch", ROW_COUNT, "newest_before")
     )
     window_end = shift(floor_time("event_time", window), window)
-    return timed.withColumn("window_end", window_end).join(marks, "batch")
+    return replace(batches, totals=marks).join_to(timed).withColumn("window_end", window_end)
 
 
 def _json_kind(value: Column, place: Column) -> Column:

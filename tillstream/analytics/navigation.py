@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.analytics.sessions import session_sequences
 from tillstream.functions.events import is_purchase, is_view
 from tillstream.operators.graphs import absorption_chance, page_rank
+from tillstream.operators.groups import Groups
 from tillstream.operators.sequences import following, running_sum
 from tillstream.scratch import materialize
 
@@ -16,11 +17,9 @@ def navigation_rank(events: DataFrame, iterations: int = 20) -> DataFrame:
     views = session_sequences(events.where(is_view()), F.col("product_id").alias("source"))
     moves = materialize(views.scan(target=following(source)).rows.groupBy(source, target).count())
     is_link = source != target
-    products = materialize(
-        moves.groupBy(source).agg(F.sum(F.when(is_link, F.col("count"))).alias("move_count"))
-    )
+    pages = Groups.of(moves, ["source"], F.sum(F.when(is_link, F.col("count"))).alias("move_count"))
     links = moves.where(is_link)
-    scores = page_rank(products.select(source.alias("node")), _shares(links, products), iterations)
+    scores = page_rank(pages.totals.select(source.alias("node")), _shares(links, pages), iterations)
     incoming = links.groupBy(target.alias("node")).agg(F.sum("count").alias("weight"))
     return scores.join(incoming, "node", "left").select(
         F.col("node").alias("product_id"), "score", F.zeroifnull("weight").alias("in_weight")
@@ -46,17 +45,15 @@ def purchase_reach(events: DataFrame, steps: int = 15) -> DataFrame:
         .count()
     )
     bought = F.zeroifnull(F.sum(F.when(F.col("is_purchase"), F.col("count"))))
-    pages = materialize(
-        moves.groupBy("source").agg(
-            F.sum("count").alias("move_count"),
-            (bought / F.sum("count")).alias("direct_probability"),
-        )
-    )
-    direct = pages.select(
-        F.col("source").alias("node"), F.col("direct_probability").alias("chance")
+    pages = Groups.of(
+        moves,
+        ["source"],
+        F.sum("count").alias("move_count"),
+        (bought / F.sum("count")).alias("direct_probability"),
     )
+    direct = pages.totals.selectExpr("source as node", "direct_probability as chance")
     reach = absorption_chance(direct, _shares(moves.where(F.isnotnull("target")), pages), steps)
-    return pages.join(reach, F.col("source") == F.col("node")).select(
+    return pages.totals.join(reach, F.col("source") == F.col("node")).select(
         F.col("source").alias("product_id"),
         "move_count",
         "direct_probability",
@@ -64,7 +61,7 @@ def purchase_reach(events: DataFrame, steps: int = 15) -> DataFrame:
     )
 
 
-def _shares(moves: DataFrame, totals: DataFrame) -> DataFrame:
+def _shares(moves: DataFrame, pages: Groups) -> DataFrame:
     """Each kind of move with its `share` of the `move_count` of its source."""
     share = (F.col("count") / F.col("move_count")).alias("share")
-    return materialize(moves.join(totals, "source").select("source", "target", share))
+    return materialize(pages.join_to(moves).select("source", "target", share))

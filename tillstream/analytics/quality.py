@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.routing import topic_for
+from tillstream.operators.groups import Groups
 from tillstream.operators.windows import stack_tables
 from tillstream.schemas import WindowTable
 
@@ -64,19 +65,18 @@ def overwritten_windows(writes_by_table: Mapping[WindowTable, DataFrame]) -> Dat
     keys = ["table_name", "window_start", "group_value"]
     count, updated_at = F.col("record_count"), F.col("updated_at")
     writes = stack_tables(writes_by_table).select(*keys, count, updated_at)
-    shrunk = (
-        writes.groupBy(*keys)
-        .agg(
-            F.max_by(count, updated_at).alias("current_count"),
-            F.max(count).alias("peak_count"),
-            F.max(F.struct(count, updated_at))["updated_at"].alias("peak_at"),
-        )
-        .where(F.col("current_count") < F.col("peak_count"))
+    windows = Groups.of(
+        writes,
+        keys,
+        F.max_by(count, updated_at).alias("current_count"),
+        F.max(count).alias("peak_count"),
+        F.max(F.struct(count, updated_at))["updated_at"].alias("peak_at"),
     )
     return (
-        writes.join(shrunk, keys)
+        windows.where("current_count < peak_count")
+        .join_to(writes)
         .where(updated_at > F.col("peak_at"))
-        .groupBy(*shrunk.columns)
+        .groupBy(*keys, "current_count", "peak_count", "peak_at")
         .agg(F.min(updated_at).alias("overwritten_at"))
     )
 

@@ -59,30 +59,16 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def ordered_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
+def ordered_funnel(
+    events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES, excluded: DataFrame | None = None
+) -> DataFrame:
     """How many sessions pass the `stages` in order, with any other events between them.
 
-    A slice of a session is reduced to a small table: the stage it leads to from each stage it
-    may be entered at. Following those tables in order gives the stage that the session reaches.
+    Sessions whose `session_id` is in `excluded` count nowhere.
     """
-    if len(set(stages)) != len(stages):
-        raise ValueError("funnel stages must be different event types")
-    stage_no = F.nullif(F.array_position(F.lit(list(stages)), F.col("event_type")), F.lit(0))
-    steps = session_sequences(events, stage_no.cast("int").alias("stage_no"))
-
-    def advance(entered: Column) -> Column:
-        return F.aggregate(
-            "steps", entered, lambda at, step: F.when(step == at + 1, step).otherwise(at)
-        )
-
-    slices = steps.per_slice(in_order(F.col("stage_no"), LOG_ORDER).alias("steps"))
-    if steps.has_hot_keys:
-        tables = in_order(F.transform(F.lit(list(range(len(stages) + 1))), advance), [SLICE])
-        final_stage = F.aggregate(tables, F.lit(0), lambda at, table: table[at])
-        reached = slices.groupBy("session_id").agg(final_stage.alias("reached"))
-    else:
-        reached = slices.select(advance(F.lit(0)).alias("reached"))
-
+    reached = _stages_reached(events, stages)
+    if excluded is not None:
+        reached = reached.join(excluded, "session_id", "left_anti")
     passed = [F.count_if(F.col("reached") >= number) for number in range(len(stages) + 1)]
     counts = F.col("counts")
     return reached.agg(F.array(*passed).alias("counts")).select(
@@ -175,6 +161,30 @@ def concurrency(events: DataFrame) -> DataFrame:
     )
 
 
+def _stages_reached(events: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """Per session, the number of the last stage that it has `reached`.
+
+    A slice of a hot session is reduced to a small table: the stage it leads to from each stage it
+    may be entered at. Following those tables in order gives the stage that the session reaches.
+    """
+    if len(set(stages)) != len(stages):
+        raise ValueError("funnel stages must be different event types")
+    stage_no = F.nullif(F.array_position(F.lit(list(stages)), F.col("event_type")), F.lit(0))
+    steps = session_sequences(events, stage_no.cast("int").alias("stage_no"))
+
+    def advance(entered: Column) -> Column:
+        return F.aggregate(
+            "steps", entered, lambda at, step: F.when(step == at + 1, step).otherwise(at)
+        )
+
+    slices = steps.per_slice(in_order(F.col("stage_no"), LOG_ORDER).alias("steps"))
+    if not steps.has_hot_keys:
+        return slices.select("session_id", advance(F.lit(0)).alias("reached"))
+    tables = in_order(F.transform(F.lit(list(range(len(stages) + 1))), advance), [SLICE])
+    final_stage = F.aggregate(tables, F.lit(0), lambda at, table: table[at])
+    return slices.groupBy("session_id").agg(final_stage.alias("reached"))
+
+
 def _most_common(paths: DataFrame, count: int) -> DataFrame:
     return (
         paths.groupBy("path")

@@ -2,10 +2,19 @@
 
 import posixpath
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Draft(NamedTuple):
+    """A fresh path to write to, and the means to throw away what was written there."""
+
+    path: str
+    discard: Callable[[], object]
+
+
 class Files:
     """The Hadoop file system that holds `root`, with the session's own credentials."""
 
@@ -33,9 +42,14 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_session_folder(self, parent: str, label: str) -> str:
+    def new_draft(self, parent: str) -> Draft:
+        """An unused path under `parent`. No other path can be removed through this class."""
+        path = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+        return Draft(path, discard=lambda: self._system.delete(self._path(path), True))
+
+    def make_session_folder(self, parent: str) -> str:
         """Create a new, uniquely named folder that is removed when the application exits."""
-        path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        path = self.new_draft(parent).path
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
         return path
@@ -46,10 +60,6 @@ class Files:
             self._path(source), self._path(target)
         )
 
-    def discard_draft(self, path: str) -> None:
-        """Remove what the caller has just written under a fresh name and never published."""
-        self._system.delete(self._path(path), True)
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

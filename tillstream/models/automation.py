@@ -57,10 +57,9 @@ def classify_sessions(events: DataFrame, threshold: float = THRESHOLD) -> DataFr
     return sessions.withColumns({"automation_score": score, "verdict": verdict})
 
 
-def human_events(events: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The events of all sessions but the automated ones, for funnels and device figures."""
-    automated = materialize(verdicts.where(F.col("verdict") != "human").select("session_id"))
-    return events.join(automated, "session_id", "left_anti")
+def automated_sessions(events: DataFrame) -> DataFrame:
+    """The ids of the sessions that funnels and device figures should leave out."""
+    return classify_sessions(events).where(F.col("verdict") != "human").select("session_id")
 
 
 def _steps_per_session(events: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.analytics.sessions import session_sequences
 from tillstream.functions.times import as_utc
 from tillstream.operators.frames import fan_out, union_all, with_range
+from tillstream.operators.groups import Groups
 from tillstream.operators.keyed import top_per_key
 from tillstream.operators.sequences import Sequences, previous, running_sum
 from tillstream.scratch import materialize
@@ -85,10 +86,10 @@ def _links(touches: DataFrame) -> DataFrame:
         .groupBy(product, neighbour)
         .count()
     )
-    totals = moves.groupBy(product).agg(F.sum("count").alias("total"))
     strength = F.col("count") / (F.col("total") + _PRIOR_MOVES)
     return (
-        moves.join(totals, "product_id")
+        Groups.of(moves, ["product_id"], F.sum("count").alias("total"))
+        .join_to(moves)
         .where(strength >= _MIN_LINK_STRENGTH)
         .select(product, neighbour, strength.alias("strength"))
     )

@@ -4,19 +4,14 @@ Neighbours are only ever aggregated, never collected, so a hub costs no more tha
 Lineage is cut in the shared folder, so a lost executor repeats a few steps at most.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import fan_out
+from tillstream.operators.groups import ROW_COUNT, Groups, hot_key_rows
 from tillstream.scratch import cached, materialize, materialize_and_measure
 
-EDGES_PER_BLOCK = 20_000
-
-_STEPS_PER_CUT = 3
+_STEPS_PER_CUT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,26 +47,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85
 ) -> DataFrame:
-    """The `score` of each `node` after a fixed number of PageRank iterations.
+    """The `score` of each `node`, a text, after a fixed number of PageRank iterations.
 
-    `links` holds the `share` of its `source` that goes to each `target`. A node without links
-    spreads its score evenly, so the scores always sum to 1.
+    `links` holds the `share` of its `source` that goes to each `target`. A dead end spreads its
+    score evenly. For that, an extra node gets a copy of all that dead ends get and links to every
+    node, so that no iteration has to wait for a global sum.
     """
-    edges = links.select(
-        F.col("source").alias("sender"),
-        F.col("target").alias("receiver"),
-        (damping * F.col("share")).alias("share"),
+    pool = F.lit("pool")
+
+    def tagged(name: str) -> Column:
+        return F.concat(F.lit("#"), name)
+
+    even_share = F.lit(1 / max(nodes.count(), 1)).alias("share")
+    edges = links.select(tagged("source").alias("sender"), tagged("target").alias("node"), "share")
+    edges = edges.union(nodes.select(pool, tagged("node"), even_share))
+    dead_ends = nodes.subtract(links.select("source")).select(tagged("node").alias("node"))
+    into_pool = edges.join(materialize(dead_ends), "node", "left_semi").withColumn("node", pool)
+    edges = materialize(edges.unionByName(into_pool))
+
+    spread_evenly = edges.where(F.col("sender") == pool).groupBy("node")
+    scores = _propagate(
+        spread_evenly.agg(
+            F.sum("share").alias("value"), ((1 - damping) * F.sum("share")).alias("own")
+        ),
+        edges.withColumn("share", damping * F.col("share")),
+        iterations,
     )
-    with _network(nodes.select("node", F.lit(0.0).alias("value")), edges) as network:
-        # A score is what the node received over links plus an even part of all that is left.
-        def scores(received: DataFrame, total: float | None) -> DataFrame:
-            even_part = (1 - (total or 0)) / max(network.node_count, 1)
-            return received.withColumn("value", F.col("value") + even_part)
-
-        values = scores(network.nodes, 0)
-        for _ in range(iterations):
-            values = scores(*materialize_and_measure(network.pass_on(values), F.sum("value")))
-    return values.select("node", F.col("value").alias("score"))
+    return scores.where(F.col("node") != pool).selectExpr("substr(node, 2) node", "value score")
 
 
 def absorption_chance(direct: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
@@ -80,54 +82,41 @@ def absorption_chance(direct: DataFrame, moves: DataFrame, steps: int) -> DataFr
     `direct` holds each node's `chance` of reaching the goal in one move, and `moves` the `share`
     of walkers that go from `source` to `target`.
     """
-    edges = moves.withColumnsRenamed({"target": "sender", "source": "receiver"})
-    with _network(direct.withColumnRenamed("chance", "value"), edges) as network:
-        values = network.nodes
-        for steps_left in reversed(range(steps - 1)):
-            values = network.pass_on(values)
-            if steps_left % _STEPS_PER_CUT == 0:
-                values = materialize(values)
-    return values.select("node", F.col("value").alias("chance"))
+    return _propagate(
+        direct.selectExpr("node", "chance as value", "chance as own"),
+        moves.selectExpr("target as sender", "source as node", "share"),
+        steps - 1,
+    ).withColumnRenamed("value", "chance")
 
 
-@dataclass(frozen=True)
-class _Network:
-    nodes: DataFrame
-    node_count: int
-    edges: DataFrame
+def _propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """In each step, the `value` of a `node` becomes its `own` plus a `share` of each `sender`'s.
 
-    def pass_on(self, values: DataFrame) -> DataFrame:
-        """Each node's own `value` plus its shares of the `values` of the nodes that send to it."""
-        sent = values.selectExpr("node as sender", "value", "explode(sequence(1, blocks)) as block")
-        passed = self.edges.join(sent, ["sender", "block"]).selectExpr(
-            "receiver as node", "share * value as value", "null as blocks"
-        )
-        return (
-            self.nodes.unionByName(passed)
-            .groupBy("node")
-            .agg(F.sum("value").alias("value"), F.max("blocks").alias("blocks"))
-        )
-
-
-@contextmanager
-def _network(nodes: DataFrame, edges: DataFrame) -> Iterator[_Network]:
-    """Keep edges partitioned and sorted by `sender`, so that no step shuffles them again.
-
-    The edges of a hub are split into blocks, each of which gets its own copy of the hub's value.
+    The edges stay partitioned and sorted on the executors, so no step shuffles them again. Those
+    of a hub are split into blocks, each of which is sent its own copy of the hub's value.
     """
-    sizes = edges.groupBy(F.col("sender").alias("node")).agg(
-        F.ceil(F.count("*") / EDGES_PER_BLOCK).alias("blocks")
+    senders = Groups.of(edges, ["sender"])
+    blocks = F.ceil(F.col(ROW_COUNT) / hot_key_rows(edges.sparkSession)).alias("blocks")
+    nodes = materialize(
+        nodes.join(senders.totals.select(F.col("sender").alias("node"), blocks), "node", "left")
     )
-    nodes, node_count = materialize_and_measure(nodes.join(sizes, "node", "left"), F.count("*"))
-    block = (F.pmod(F.xxhash64("receiver"), F.col("blocks")) + 1).alias("block")
-    placed = (
-        edges.join(nodes, F.col("sender") == F.col("node"))
-        .select("sender", block, "receiver", "share")
+    edges = (
+        senders.join_to(edges)
+        .select("sender", (F.pmod(F.xxhash64("node"), blocks) + 1).alias("block"), "node", "share")
         .repartition("sender", "block")
         .sortWithinPartitions("sender", "block")
     )
-    with cached(placed):
-        yield _Network(nodes, node_count, placed)
+    values, own = nodes, nodes.selectExpr("node", "own as value", "blocks")
+    totals = [F.sum("value").alias("value"), F.max("blocks").alias("blocks")]
+    with cached(edges):
+        for steps_left in reversed(range(steps)):
+            sent = values.selectExpr("node sender", "value", "explode(sequence(1, blocks)) block")
+            passed = edges.join(sent, ["sender", "block"])
+            received = own.union(passed.selectExpr("node", "share * value", "null"))
+            values = received.groupBy("node").agg(*totals)
+            if steps_left % _STEPS_PER_CUT == 0:
+                values = materialize(values)
+    return values.select("node", "value")
 
 
 def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:

@@ -36,19 +36,27 @@ def current_rows(writes: DataFrame, keys: Sequence[str], written_at: str) -> Dat
 
 
 def look_up(
-    rows: DataFrame,
-    table: DataFrame,
-    id_column: str,
-    how: str,
-    max_broadcast: int = MAX_BROADCAST_IDS,
+    rows: DataFrame, table: DataFrame, id_column: str, how: str, limit: int = MAX_BROADCAST_IDS
 ) -> DataFrame:
     """Join `rows` to a `table` that has unique ids and may be far larger.
 
-    If `rows` is counted to be small, the 8-byte hashes of its ids are sent to the tasks that scan
-    `table`, which is then never shuffled. `rows` is read several times, so it should be cached.
+    If `rows` is counted to be within `limit`, `table` is filtered where it is scanned and never
+    shuffled. `rows` is read several times, so it should be cached.
     """
-    if rows.count() <= max_broadcast:
-        id_hash = F.xxhash64(id_column)
-        wanted = F.broadcast(rows.select(id_hash.alias("_wanted")))
-        table = F.broadcast(table.join(wanted, id_hash == F.col("_wanted"), "left_semi"))
+    if rows.count() <= limit:
+        table = F.broadcast(_filter_by_broadcast(table, rows, id_column))
     return rows.join(table, id_column, how)
+
+
+def narrowed_to(
+    table: DataFrame, rows: DataFrame, id_column: str, limit: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """At least the rows of `table` whose id is in `rows`. Others go if that needs no shuffle."""
+    return _filter_by_broadcast(table, rows, id_column) if rows.count() <= limit else table
+
+
+def _filter_by_broadcast(table: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
+    """Ids travel as 8-byte hashes, so their number alone bounds the size of the broadcast."""
+    id_hash = F.xxhash64(id_column)
+    wanted = F.broadcast(rows.select(id_hash.alias("_wanted")))
+    return table.join(wanted, id_hash == F.col("_wanted"), "left_semi")

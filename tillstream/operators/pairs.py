@@ -10,10 +10,13 @@ the items that it shares with the giant, and those pairs are all results.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.groups import ROW_COUNT, Groups
 from tillstream.scratch import materialize
 
 ITEMS_PER_BLOCK = 256
 
+_ITEM_COLUMNS = ("item", "groups", "anchor")
+
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
     """From distinct (`group`, `item`) rows, the pairs `item_a` < `item_b` with `shared` >= 2.
@@ -21,21 +24,16 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
     `groups_a` and `groups_b` are the numbers of groups that hold each item. `members` is read
     several times.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    largest_group = F.max(F.struct("size", "group"))["group"]
-    items = materialize(
-        members.join(sizes, "group")
-        .groupBy("item")
-        .agg(F.count("*").alias("groups"), largest_group.alias("anchor"))
-    )
+    sized = Groups.of(members, ["group"]).join_to(members)
+    anchor = F.max(F.struct(ROW_COUNT, "group"))["group"].alias("anchor")
     outside_anchor = materialize(
-        members.join(items, "item").where(F.col("group") != F.col("anchor")).select("group", "item")
+        Groups.of(sized, ["item"], anchor)
+        .join_to(members)
+        .where(F.col("group") != F.col("anchor"))
+        .withColumnRenamed(ROW_COUNT, "groups")
     )
 
     pairs = _count_pairs(outside_anchor)
-    for side in ("a", "b"):
-        renamed = items.select(*[F.col(name).alias(f"{name}_{side}") for name in items.columns])
-        pairs = pairs.join(renamed, f"item_{side}")
     for side, other in (("a", "b"), ("b", "a")):
         held = members.select(
             F.col("group").alias(f"anchor_{side}"),
@@ -46,27 +44,30 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
 
     in_second_anchor = F.when(F.col("anchor_a") != F.col("anchor_b"), F.col("in_anchor_b"))
     shared = F.col("count") + F.zeroifnull("in_anchor_a") + F.zeroifnull(in_second_anchor)
-    return pairs.select(
-        "item_a", "item_b", shared.alias("shared"), "groups_a", "groups_b"
-    ).where("shared >= 2")
+    return (
+        pairs.withColumn("shared", shared)
+        .where("shared >= 2")
+        .select("item_a", "item_b", "shared", "groups_a", "groups_b")
+    )
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
     """Count the groups of each candidate pair. A large group is spread over tasks in blocks."""
-    blocks = (
-        members.groupBy("group")
-        .count()
-        .where("count > 1")
-        .select("group", F.ceil(F.col("count") / ITEMS_PER_BLOCK).alias("blocks"))
+    members = Groups.of(members, ["group"]).where(F.col(ROW_COUNT) > 1).join_to(members)
+    blocks = F.ceil(F.col(ROW_COUNT) / ITEMS_PER_BLOCK)
+    own_block = F.pmod(F.xxhash64("item"), blocks)
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    left, right = (
+        members.select(
+            "group",
+            block.alias("block"),
+            *[F.col(name).alias(f"{name}_{side}") for name in _ITEM_COLUMNS],
+        )
+        for side, block in (("a", own_block), ("b", every_block))
     )
-    members = members.join(blocks, "group")
-    own_block = F.pmod(F.xxhash64("item"), F.col("blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = members.select("group", F.col("item").alias("item_a"), own_block.alias("block"))
-    right = members.select("group", F.col("item").alias("item_b"), every_block.alias("block"))
     return (
         left.join(right, ["group", "block"])
         .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
+        .groupBy(*[f"{name}_{side}" for side in "ab" for name in _ITEM_COLUMNS])
         .count()
     )

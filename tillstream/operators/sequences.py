@@ -15,13 +15,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstream.operators.groups import hot_key_rows
 from tillstream.scratch import materialize_and_measure
 
 SLICE = "_slice"
 IS_SLICED = "_is_sliced"
 
-MIN_SLICE_ROWS_SETTING = "spark.tillstream.minSliceRows"
-_MIN_SLICE_ROWS = 20_000
 # These two bound the number of cuts, and so all that is broadcast, at about 125,000 entries.
 _MAX_SAMPLE_ROWS = 1_000_000
 _SAMPLES_PER_SLICE = 8
@@ -198,7 +197,7 @@ def _choose_cuts(
     rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame | None, int]:
     """Per hot key the ascending positions at which a new slice starts, and the most of any key."""
-    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    min_rows = hot_key_rows(rows.sparkSession)
     if row_count <= min_rows:
         return None, 0
     fraction = min(1.0, _SAMPLES_PER_SLICE / min_rows, _MAX_SAMPLE_ROWS / row_count)

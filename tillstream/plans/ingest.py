@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import HOUR, as_utc, slot_of
+from tillstream.functions.times import as_utc
 from tillstream.operators.decode import decode, refused, typed_events, validate
 from tillstream.plans.defaults import RESTART_AT, open_store
 from tillstream.schemas import (
@@ -94,14 +94,14 @@ def stream_restart_resume(
     return _streamed_table(ingest, EVENT_TYPE_COUNTS)
 
 
-def stream_live_ingest(spark: SparkSession, data_dir: str, stage: timedelta = HOUR) -> DataFrame:
-    """Rehearse the live ingest: feed the running job one `stage` of broker time after another.
+def stream_live_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Rehearse the live ingest: feed all records to the running job, in `batches` by broker time.
 
-    The job is the one that runs without end against a broker, with late records dropped from the
-    windows and event ids kept in state. It just doesn't wait between batches, and is stopped when
-    the records run out. Returns the sizes of the six tables.
+    The job is the one that `tillstream ingest` runs without end against a broker, with late records
+    dropped from the windows and event ids kept in state. It just doesn't wait between batches, and
+    is stopped when the records run out. Returns the sizes of the six tables.
     """
-    replay = Replay(Dataset(spark, data_dir).records(), slot_of("appended_at", stage))
+    replay = Replay.in_equal_spans(Dataset(spark, data_dir).records(), batches)
     ingest = Ingest(replay.source, open_store(spark, None), replace(LIVE, trigger=timedelta(0)))
     with runner.running(ingest.start_log, ingest.start_windows) as queries:
         for _ in replay.release_in_turn():

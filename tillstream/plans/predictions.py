@@ -52,5 +52,4 @@ def automated_session_detection(spark: SparkSession, data_dir: str) -> DataFrame
 def human_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered funnel from login to purchase, without crawlers and card testers."""
     events = read_log(spark, data_dir)
-    verdicts = automation.classify_sessions(events)
-    return sessions.ordered_funnel(automation.human_events(events, verdicts))
+    return sessions.ordered_funnel(events, excluded=automation.automated_sessions(events))

@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
-    return Files(spark, parent).make_session_folder(parent, "tillstream")
+    return Files(spark, parent).make_session_folder(f"{parent.rstrip('/')}/tillstream")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -1,9 +1,11 @@
 """Creating a Spark session and sharing it between jobs."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +23,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting: the caller's value, then those of the blocks that are still open.
+_setting_histories: WeakKeyDictionary[SparkSession, dict[str, list]] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
 
 def build_session(
     name: str = "tillstream", settings: Mapping[str, str] | None = None
@@ -32,18 +38,25 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a block and put the caller's values back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings inside a block. The caller's values return when the last such block ends.
+
+    Blocks may overlap in any order, as they do when jobs run side by side.
+    """
+    with _settings_lock:
+        histories = _setting_histories.setdefault(spark, {})
+        for key, value in settings.items():
+            histories.setdefault(key, [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key, value in settings.items():
+                original, *applied = histories.pop(key)
+                applied.remove(value)
+                if applied:
+                    histories[key] = [original, *applied]
+                _set(spark, key, applied[-1] if applied else original)
 
 
 def concurrently(
@@ -56,3 +69,10 @@ def concurrently(
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _set(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

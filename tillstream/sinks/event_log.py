@@ -51,7 +51,7 @@ class EventLog(Table):
 
     def _append(self, events: DataFrame, base: Manifest, batch: Batch | None) -> None:
         stamped = _with_log_ids(events, base.last_serial + 1).withColumn("ingested_at", F.now())
-        folder = self._write_batch(stamped, stream=batch and batch.stream)
+        folder = self._write(stamped, stream=batch and batch.stream)
         if folder:
             self._commit_batch(folder, batch, after_serial=base.last_serial)
 

@@ -5,10 +5,9 @@ Compaction files such batches under their day or week. No data file is ever over
 so running readers are safe; `retired_folders` names what the storage's own clean-up may remove.
 """
 
-import uuid
 from collections.abc import Collection, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +18,7 @@ from tillstream.functions.times import DAY, as_utc, floor_time, micros, slot_of,
 from tillstream.operators.frames import union_all
 from tillstream.operators.keyed import first_per_key
 from tillstream.schemas import Columns, ddl
+from tillstream.session import temporary_settings
 from tillstream.sinks.manifest import Batch, ConcurrentChange, Folder, Manifest, Manifests
 
 MANIFESTS = "manifests"
@@ -26,6 +26,8 @@ MAX_LOOSE_BATCHES = 60
 SMALL_FOLDER_BYTES = 32 * 2**20
 
 _PERIOD = "epoch_day"
+# Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,6 @@ class Table:
         self._files = Files(spark, self.path)
         self._manifests = Manifests(self._files, f"{self.path}/{MANIFESTS}")
         self._stored_columns = {**spec.columns, **({"_version": "bigint"} if spec.keys else {})}
-        # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
-        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
     def manifest(self) -> Manifest:
         return self._manifests.latest()
@@ -67,7 +67,7 @@ class Table:
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame | None:
         """Insert or replace rows, which must hold each key once. Returns what was written."""
-        folder = self._write_batch(self._versioned(rows).hint("rebalance", *self.spec.keys))
+        folder = self._write(self._versioned(rows).hint("rebalance", *self.spec.keys))
         if folder is None:
             return None
         self._commit_batch(folder, batch)
@@ -162,33 +162,28 @@ class Table:
             copies += self._write_periods(rows.where(keep), stream)
         return copies
 
-    def _write_batch(self, rows: DataFrame, stream: str | None = None) -> Folder | None:
-        """Write rows as they are partitioned. None if there are no rows."""
-        path, seen = self._write(rows)
-        if not seen.pop("row_count"):
-            self._files.discard_draft(f"{self.path}/{path}")
-            return None
-        return Folder(path, self._size(path), is_batch=True, stream=stream, **seen)
-
     def _write_periods(self, rows: DataFrame, stream: str | None = None) -> list[Folder]:
         """Write one folder per period. Rebalancing splits a busy period over many tasks."""
         time = self.spec.time_column
         first_day = slot_of(floor_time(time, self.spec.period), DAY) if time else F.lit(0)
         spread_by = [_PERIOD] if time else self.spec.keys
         rows = rows.withColumn(_PERIOD, first_day).hint("rebalance", *spread_by)
-        parent, seen = self._write(rows, [_PERIOD])
-
-        def folder(name: str) -> Folder:
-            path = f"{parent}/{name}"
-            start = micros(int(name.removeprefix(f"{_PERIOD}=")) * DAY)
-            end = start + micros(self.spec.period) - 1
-            return Folder(path, self._size(path), start, end, False, stream, seen["last_serial"])
-
-        names = self._files.names(f"{self.path}/{parent}")
-        return [folder(name) for name in names if name.startswith(_PERIOD)]
-
-    def _write(self, rows: DataFrame, split_by: Sequence[str] = ()) -> tuple[str, dict[str, int]]:
-        """Evaluate `rows` once, into a new folder. Returns its path and what was seen to pass."""
+        whole = self._write(rows, stream, split_by=[_PERIOD])
+        if whole is None:
+            return []
+
+        def part(name: str) -> Folder:
+            path, start = f"{whole.path}/{name}", micros(int(name.split("=")[1]) * DAY)
+            bounds = {"first_time": start, "last_time": start + micros(self.spec.period) - 1}
+            return replace(whole, path=path, size=self._size(path), is_batch=False, **bounds)
+
+        names = self._files.names(f"{self.path}/{whole.path}")
+        return [part(name) for name in names if name.startswith(_PERIOD)]
+
+    def _write(
+        self, rows: DataFrame, stream: str | None = None, split_by: Sequence[str] = ()
+    ) -> Folder | None:
+        """Evaluate `rows` once, into a new folder that no manifest lists yet. None without rows."""
         time, serial = self.spec.time_column, self.spec.serial_column
         instant = F.unix_micros(time) if time else F.lit(0)
         typed = [f"cast({name} as {kind}) as {name}" for name, kind in self._stored_columns.items()]
@@ -202,9 +197,15 @@ class Table:
         )
         if time:
             rows = rows.sortWithinPartitions(*split_by, time)
-        path = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{path}", partitionBy=split_by or None)
-        return path, seen.get
+        draft = self._files.new_draft(f"{self.path}/data")
+        with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.parquet(draft.path, partitionBy=split_by or None)
+        bounds = seen.get
+        if not bounds.pop("row_count"):
+            draft.discard()
+            return None
+        path = draft.path.removeprefix(f"{self.path}/")
+        return Folder(path, self._size(path), is_batch=True, stream=stream, **bounds)
 
     def _size(self, path: str) -> int:
         return self._files.size(f"{self.path}/{path}")

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.files import Files
 from tillstream.scratch import scratch_path
@@ -21,6 +22,13 @@ class Replay:
         self._files.make_folder(self._arrived)
         self.source = RecordFiles(f"{self._arrived}/*")
 
+    @classmethod
+    def in_equal_spans(cls, records: DataFrame, stages: int) -> "Replay":
+        """Split the broker time that the records cover into equally long stages."""
+        instant = F.unix_micros("appended_at")
+        first, last = records.agg(F.min(instant), F.max(instant) + 1).first()
+        return cls(records, F.width_bucket(instant, F.lit(first), F.lit(last), stages))
+
     def release(self, stage: int) -> None:
         """Let all records of a stage arrive at once. A stage without records adds nothing."""
         waiting = f"{self._waiting}/stage={stage}"

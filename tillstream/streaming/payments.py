@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.times import MICROSECOND, MINUTE, from_micros, shift
 from tillstream.operators.decode import decode_types
 from tillstream.operators.frames import fan_out
+from tillstream.operators.keyed import narrowed_to
 from tillstream.operators.sequences import Sequences, remaining_min, running_sum
 from tillstream.scratch import cached
 from tillstream.sinks.manifest import Batch
@@ -65,7 +66,7 @@ class CheckoutPayments(StreamJob):
         instant = F.unix_micros("event_time")
         first, last = map(from_micros, new_steps.agg(F.min(instant), F.max(instant)).first())
         nearby = steps.read(first - self.wait, last + self.wait + MICROSECOND)
-        with cached(nearby.join(new_steps, "session_id", "left_semi")) as affected:
+        with cached(narrowed_to(nearby, new_steps, "session_id")) as affected:
             matches = match_payments(affected, self.wait)
             self.table.upsert(matches.where(F.col("checkout_at") <= last), batch)
 
