@@ -94,8 +94,8 @@ def test_a_lookup_equals_a_join_on_either_side_of_the_broadcast_limit(spark, ske
 
 def test_a_table_is_narrowed_only_by_few_ids(spark, skewed):
     ids = table_of(spark, [("hot",), ("hot",), ("unused",)], key="string")
-    assert_same_table(narrowed_to(skewed, ids, "key"), skewed.where("key = 'hot'"))
-    assert_same_table(narrowed_to(skewed, ids, "key", limit=2), skewed)
+    assert_same_table(narrowed_to(skewed, ids, ["key"]), skewed.where("key = 'hot'"))
+    assert_same_table(narrowed_to(skewed, ids, ["key"], limit=2), skewed)
 
 
 def test_ranges_of_any_length_unfold(spark):
@@ -137,7 +137,7 @@ def test_repeated_pairs_are_all_found_beside_a_giant_group(spark, monkeypatch):
     )
 
 
-def test_components_are_found_along_a_long_chain_and_around_a_hub(spark):
+def test_components_are_found_along_a_long_chain_and_around_a_hub(spark, tiny_slices):
     chain = [(node, node + 1) for node in range(300)]
     star = [(node, 1000) for node in range(1001, 1200)]
     edges = [*chain, *star, (2000, 2001), (2001, 2000), (2000, 2000)]

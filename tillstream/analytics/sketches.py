@@ -118,9 +118,9 @@ def audience_overlap(events: DataFrame, known_values: DataFrame) -> DataFrame:
     """
     known = known_values.where(F.col("field_name") == "category")
     audiences = materialize(
-        events.join(known, F.col("category") == F.col("known_value"), "left_semi")
-        .groupBy("category")
+        events.groupBy("category")
         .agg(F.theta_sketch_agg(F.xxhash64("customer_id"), _THETA_LOG_SIZE).alias("sketch"))
+        .join(known, F.col("category") == F.col("known_value"), "left_semi")
     )
     later_names = F.filter("names", lambda name: name > F.col("category_a"))
     pairs = (

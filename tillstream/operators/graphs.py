@@ -4,6 +4,8 @@ Neighbours are only ever aggregated, never collected, so a hub costs no more tha
 Lineage is cut in the shared folder, so a lost executor repeats a few steps at most.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize_and_measure(distinct, F.count("*"))
 
     edges, edges_left = without_loops(edges)
-    merges: list[DataFrame] = []
-    while edges_left or not merges:
-        merge = materialize(_least_neighbours(edges, salt=len(merges)))
-        merges.append(merge)
-        contracted = _relabel(_relabel(edges, "source", merge), "target", merge)
+    passes: list[Groups] = []
+    while edges_left or not passes:
+        merges = _least_neighbours(edges, salt=len(passes))
+        passes.append(merges)
+        contracted = _relabel(_relabel(edges, "source", merges), "target", merges)
         edges, edges_left = without_loops(contracted)
 
-    labels = merges.pop()
-    for step, merge in enumerate(reversed(merges), start=1):
-        labels = _relabel(merge, "component", labels)
-        if step % _STEPS_PER_CUT == 0:
-            labels = materialize(labels)
+    # Going back through the passes, a node takes the label of the node that it merged into.
+    labels = passes.pop().totals.select("node", "component")
+    for merges in reversed(passes):
+        later = merges.totals.select("node", ROW_COUNT).join(labels, "node", "left")
+        later = later.withColumn("component", F.coalesce("component", "node"))
+        merged = merges.totals.select("node", "component")
+        labels = materialize(_relabel(merged, "component", replace(merges, totals=later)))
     return labels
 
 
@@ -119,7 +123,7 @@ def _propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     return values.select("node", "value")
 
 
-def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
+def _least_neighbours(edges: DataFrame, salt: int) -> Groups:
     """For each `node`, the `component`: of itself and its neighbours, that with the least hash."""
     source, target = F.col("source"), F.col("target")
     ends = fan_out([{"node": source, "other": target}, {"node": target, "other": source}])
@@ -128,11 +132,11 @@ def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
         for name in ("node", "other")
     ]
     least = F.min(F.least(*candidates))["id"]
-    return edges.select(ends).groupBy("node").agg(least.alias("component"))
+    return Groups.of(edges.select(ends), ["node"], least.alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their `component`, where `labels` has one."""
-    labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(labels, column, "left")
-    return relabelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, column: str, labels: Groups) -> DataFrame:
+    """Replace the nodes in `column` by their `component`."""
+    renamed = labels.totals.selectExpr(f"node as {column}", "component as _label", ROW_COUNT)
+    relabelled = replace(labels, totals=renamed, keys=[column]).join_to(rows)
+    return relabelled.withColumn(column, F.col("_label")).select(*rows.columns)

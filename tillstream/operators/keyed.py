@@ -44,19 +44,19 @@ def look_up(
     shuffled. `rows` is read several times, so it should be cached.
     """
     if rows.count() <= limit:
-        table = F.broadcast(_filter_by_broadcast(table, rows, id_column))
+        table = F.broadcast(_filter_by_broadcast(table, rows, [id_column]))
     return rows.join(table, id_column, how)
 
 
 def narrowed_to(
-    table: DataFrame, rows: DataFrame, id_column: str, limit: int = MAX_BROADCAST_IDS
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_IDS
 ) -> DataFrame:
-    """At least the rows of `table` whose id is in `rows`. Others go if that needs no shuffle."""
-    return _filter_by_broadcast(table, rows, id_column) if rows.count() <= limit else table
+    """At least the rows of `table` whose key is in `rows`. Others go if that needs no shuffle."""
+    return _filter_by_broadcast(table, rows, keys) if rows.count() <= limit else table
 
 
-def _filter_by_broadcast(table: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
-    """Ids travel as 8-byte hashes, so their number alone bounds the size of the broadcast."""
-    id_hash = F.xxhash64(id_column)
-    wanted = F.broadcast(rows.select(id_hash.alias("_wanted")))
-    return table.join(wanted, id_hash == F.col("_wanted"), "left_semi")
+def _filter_by_broadcast(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys travel as 8-byte hashes, so their number alone bounds the size of the broadcast."""
+    key_hash = F.xxhash64(*keys)
+    wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
+    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.keyed import narrowed_to
 from tillstream.operators.sequences import Sequences, running_sum
 from tillstream.scratch import materialize
 
@@ -47,7 +48,7 @@ def exact_percentiles(
         .where(F.col("_place").between(1, F.col("_in_bin")))
     )
 
-    counts = binned.join(wanted, bin_keys, "left_semi").groupBy(*bin_keys, value).count()
+    counts = narrowed_to(binned, wanted, bin_keys).groupBy(*bin_keys, value).count()
     ranked = Sequences.by_key(counts, bin_keys, [value], is_costly=True).scan(
         _up_to=running_sum(F.col("count"))
     )

@@ -66,7 +66,7 @@ class CheckoutPayments(StreamJob):
         instant = F.unix_micros("event_time")
         first, last = map(from_micros, new_steps.agg(F.min(instant), F.max(instant)).first())
         nearby = steps.read(first - self.wait, last + self.wait + MICROSECOND)
-        with cached(narrowed_to(nearby, new_steps, "session_id")) as affected:
+        with cached(narrowed_to(nearby, new_steps, ["session_id"])) as affected:
             matches = match_payments(affected, self.wait)
             self.table.upsert(matches.where(F.col("checkout_at") <= last), batch)
 
