@@ -2,9 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from datetime import datetime, timezone
-from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -44,9 +42,7 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def parsing_steps(rows: DataFrame) -> list[int]:

@@ -10,6 +10,7 @@ from tests.compare import assert_same_table, by_key, tuples
 from tests.rows import at, log_frame, logged, payload, table_of, uuid
 from tests.streams import crash_after_writing
 from tillstream.jobs.sync import LOG_TARGET, WINDOW_TARGETS, Mirror
+from tillstream.plans.maintenance import sync_tables_to_database
 from tillstream.schemas import EVENT_TYPE_COUNTS, WINDOW_TABLES
 from tillstream.session import temporary_settings
 from tillstream.sinks.database import (
@@ -51,10 +52,23 @@ def test_synced_tables_come_back_unchanged_and_a_second_sync_is_idle(spark, data
     assert_mirrors(database, export)
 
 
+def test_a_sync_goes_to_the_configured_database_or_else_is_a_trial(spark, database, store):
+    store.log.replace(log_frame(spark, [logged(1), logged(2, event_time=at(days=9))]))
+
+    def report(**options) -> list[tuple]:
+        return tuples(sync_tables_to_database(spark, store.root, **options).where("sent_rows > 0"))
+
+    assert report() == [("events", 2, 2, 2)]
+    with temporary_settings(spark, {"spark.tillstream.jdbc.url": database.url}):
+        assert report(since=at(days=1)) == [("events", 1, 1, 1)]
+    assert tuples(database.read(LOG_TARGET.name).select("log_id")) == [(2,)]
+
+
 def test_a_delivered_event_is_never_replaced(spark, database):
     database.ensure_table(LOG_TARGET)
     database.deliver(log_frame(spark, [logged(1)]), LOG_TARGET)
-    again = log_frame(spark, [logged(1, quantity=9), logged(2, quantity=9)])
+    repeat = logged(3, event_id=uuid(2))
+    again = log_frame(spark, [logged(1, quantity=9), logged(2, quantity=9), repeat])
     assert database.deliver(again, LOG_TARGET) == 1
     stored = database.read(LOG_TARGET.name)
     assert by_key(stored, "event_id", "quantity") == {uuid(1): 2, uuid(2): 9}

@@ -30,7 +30,7 @@ def test_a_negative_retention_period_is_refused():
 
 
 def test_merging_the_same_records_again_inserts_nothing(spark, store):
-    store.log.replace(log_frame(spark, [logged(1, quantity=7)]))
+    store.log.replace(log_frame(spark, [logged(1, quantity=7), logged(9, event_id=uuid(1))]))
     records = record_frame(spark, [payload(1), payload(2), payload(2, quantity=9), b"{}"])
 
     def merge() -> list[tuple]:
@@ -75,6 +75,15 @@ def test_a_backfill_replaces_earlier_output(spark, store):
     assert tuples(store.windows(DEVICE_STATS).select("device", "event_count")) == [("Mobile", 1)]
 
 
+def test_a_repair_recounts_whole_windows_from_a_time_on(spark, store):
+    events = [logged(number, event_time=at(number / 2)) for number in range(4)]
+    store.log.replace(log_frame(spark, events))
+    loading.backfill_windows(store, log_frame(spark, events[::2]), [DEVICE_STATS])
+    loading.repair_windows(store, since=at(1.25))
+    counts = by_key(store.windows(DEVICE_STATS), "window_start", "event_count")
+    assert counts == {at(0): 1, at(1): 2}
+
+
 def test_rollups_outlive_the_windows_they_come_from(spark, store):
     minutes = [10, 70, 100, 3000]
     events = log_frame(spark, [logged(minute, event_time=at(minute)) for minute in minutes])

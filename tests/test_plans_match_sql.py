@@ -35,8 +35,6 @@ DOES_NOT_SCALE = re.compile(
     r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((\w+#\d+L? (A|DE)SC|spec)"
 )
 
-pytestmark = pytest.mark.parametrize("name", sql.names())
-
 
 class Outcome(NamedTuple):
     actual: pa.Table
@@ -54,15 +52,23 @@ def outcomes(request, spark):
         rows, expected = PLANS[name](spark, data_dir), run_sql(sql.statement(name), data_dir)
         return Outcome(rows.toArrow(), expected, physical_plan(rows), request.param == "empty_dir")
 
-    tests = [item for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
     names = sorted({item.callspec.params["name"] for item in tests})
     with temporary_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("name", sql.names())
 def test_plan_gives_the_rows_of_its_statement_and_stays_distributed(outcomes, name):
     outcome = outcomes[name].result()
     assert_same_table(outcome.actual, outcome.expected, ordered=name in ORDERED)
     assert outcome.expected.num_rows > 0 or outcome.may_be_empty
     assert not DOES_NOT_SCALE.search(outcome.plan)
+
+
+def test_cross_joins_and_unpartitioned_windows_would_be_noticed(spark):
+    rows = spark.range(3)
+    windows = [rows.selectExpr(f"sum(id) over ({order})") for order in ("", "order by id")]
+    for unscalable in (rows.join(rows.toDF("other")), *windows):
+        assert DOES_NOT_SCALE.search(physical_plan(unscalable))

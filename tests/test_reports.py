@@ -4,7 +4,8 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tests.compare import assert_same_table, physical_plan, tuples
+from tests import awkward
+from tests.compare import assert_same_table, physical_plan, sorted_tuples, tuples
 from tests.rows import at, log_frame, logged, uuid
 from tillstream.functions.times import MICROSECOND
 from tillstream.jobs.loading import backfill_windows, import_tables
@@ -65,6 +66,31 @@ def test_a_store_is_looked_at_as_of_now(spark, store):
     assert tuples(reports.recent_events(spark, store.root, 1).select("event_id")) == [(uuid(1),)]
 
 
+def test_alerts_fire_only_after_their_hold(spark, tmp_path):
+    answers = {"steady": [1, 1, 1, 1], "failing": [1, 0, 0, 0], "retired": [1, 0, None]}
+    scrapes = [
+        {"instance_name": name, "job_name": "api", "scraped_at": at(minute), "up_value": value}
+        for name, values in answers.items()
+        for minute, value in enumerate(values)
+    ]
+    export = awkward.write_export(tmp_path, {"event_log": [logged()], "scrape_results": scrapes})
+
+    def breaches(minute: int) -> list[tuple]:
+        status = monitoring.alert_status(spark, export, at(minute))
+        return sorted_tuples(status.where("alert_state != 'normal'"))
+
+    assert breaches(0) == []
+    assert breaches(2) == [("api_down", "failing", "pending")]
+    assert breaches(5) == [("api_down", "failing", "firing")]
+    assert breaches(9) == [("api_down", None, "pending"), ("no_new_events", None, "pending")]
+    assert breaches(11) == [("api_down", None, "firing"), ("no_new_events", None, "firing")]
+
+
+def test_recent_events_reads_only_the_end_of_a_busy_log(spark, export_dir):
+    plan = physical_plan(reports.recent_events(spark, export_dir))
+    assert "GreaterThanOrEqual(event_time" in plan
+
+
 def test_a_log_that_is_missing_or_unreadable_counts_as_alerting(spark, tmp_path):
     assert tuples(monitoring.no_new_events_alert(spark, str(tmp_path))) == [(AS_OF, None, True)]
     (tmp_path / "event_log.parquet").write_text("made up for the test: no Parquet file")

@@ -25,13 +25,17 @@ from tillstream.functions.times import (
 from tillstream.operators import sequences
 from tillstream.operators.frames import fan_out, literal_rows, union_all, with_range
 from tillstream.operators.sequences import Sequences
+from tillstream.schemas import API_JOB
 from tillstream.sources.dataset import Tables
 
+NO_NEW_EVENTS, API_DOWN = "no_new_events", "api_down"
+
 LOOKBACK_MINUTES = 5
 NO_EVENTS_HOLD_MINUTES = 5
 API_DOWN_HOLD_MINUTES = 2
 FRESH_WITHIN_SECONDS = 120
 
+_LOOKBACK = LOOKBACK_MINUTES * MINUTE
 _log = logging.getLogger(__name__)
 
 
@@ -54,6 +58,18 @@ def no_new_events(tables: Tables, as_of: datetime | None = None) -> DataFrame:
     return literal_rows(tables.spark, [row])
 
 
+def status(tables: Tables, scrapes: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The `alert_state` of both rules, holds included, from the last few minutes of data alone.
+
+    The service has a row for each instance that is being sampled, and one without an instance that
+    is in breach while there is none. A null sample retires its instance.
+    """
+    now = as_utc(as_of or tables.now())
+    return union_all([_log_status(tables, now), _service_status(scrapes, now)]).select(
+        "alert_name", "instance_name", _state(F.col("breaches")).alias("alert_state")
+    )
+
+
 def event_freshness(tables: Tables, as_of: datetime | None = None) -> DataFrame:
     """Age of the newest logged event per topic. A subscribed topic without events isn't fresh."""
     subscribed = literal_rows(tables.spark, [{"kafka_topic": topic} for topic in TOPICS])
@@ -107,7 +123,7 @@ def no_new_events_timeline(events: DataFrame) -> DataFrame:
     )
 
 
-def api_down_timeline(scrapes: DataFrame, job: str = "api") -> DataFrame:
+def api_down_timeline(scrapes: DataFrame) -> DataFrame:
     """Replay the service-down alert for each instance and each minute of its life.
 
     A minute takes the latest sample of the five before it. Samples are first reduced to one per
@@ -115,7 +131,7 @@ def api_down_timeline(scrapes: DataFrame, job: str = "api") -> DataFrame:
     """
     sampled, minute, up = F.col("sampled"), F.col("minute"), F.col("up_value")
     per_minute = (
-        scrapes.where((F.col("job_name") == job) & is_finite(up))
+        scrapes.where((F.col("job_name") == API_JOB) & is_finite(up))
         .groupBy("instance_name", slot_from("scraped_at", MINUTE).alias("sampled"))
         .agg(F.max_by(up, "scraped_at").alias("up_value"))
     )
@@ -144,8 +160,8 @@ def incidents(events: DataFrame, scrapes: DataFrame) -> DataFrame:
     Breaches that ended within their hold are left out. The freshness alert has no instance.
     """
     timelines = [
-        no_new_events_timeline(events).withColumn("alert_name", F.lit("no_new_events")),
-        api_down_timeline(scrapes).withColumn("alert_name", F.lit("api_down")),
+        no_new_events_timeline(events).withColumn("alert_name", F.lit(NO_NEW_EVENTS)),
+        api_down_timeline(scrapes).withColumn("alert_name", F.lit(API_DOWN)),
     ]
     return (
         union_all(timelines)
@@ -159,6 +175,45 @@ def incidents(events: DataFrame, scrapes: DataFrame) -> DataFrame:
     )
 
 
+def _log_status(tables: Tables, now: datetime) -> DataFrame:
+    checks = _checks(now, NO_EVENTS_HOLD_MINUTES)
+    breaches = [
+        F.count_if((F.col("ingested_at") <= time) & (F.col("event_time") >= time - _LOOKBACK)) == 0
+        for time in checks
+    ]
+    return tables.events(since=checks[-1] - _LOOKBACK).agg(
+        F.lit(NO_NEW_EVENTS).alias("alert_name"), F.array(*breaches).alias("breaches")
+    )
+
+
+def _service_status(scrapes: DataFrame, now: datetime) -> DataFrame:
+    checks, sampled = _checks(now, API_DOWN_HOLD_MINUTES), F.col("scraped_at")
+    up = F.when(is_finite(F.col("up_value")), F.col("up_value"))
+    latest = [
+        F.max_by(up, F.when((sampled > time - _LOOKBACK) & (sampled <= time), sampled))
+        for time in checks
+    ]
+    instances = (
+        scrapes.where((F.col("job_name") == API_JOB) & (sampled > checks[-1] - _LOOKBACK))
+        .groupBy("instance_name")
+        .agg(F.array(*[value < 1 for value in latest]).alias("breaches"))
+    )
+    answers = [F.col("breaches")[place] for place in range(len(checks))]
+    service = instances.agg(F.array(*[F.count(one) == 0 for one in answers]).alias("breaches"))
+    rows = union_all([instances.where(answers[0].isNotNull()), service])
+    return rows.withColumn("alert_name", F.lit(API_DOWN))
+
+
+def _checks(now: datetime, hold_minutes: int) -> list[datetime]:
+    """The times, latest first, at which a rule must be in breach to fire now."""
+    return [now - minutes * MINUTE for minutes in range(hold_minutes + 1)]
+
+
+def _state(breaches: Column) -> Column:
+    is_held = F.forall(breaches, lambda is_breach: is_breach)
+    return F.when(is_held, "firing").when(breaches[0], "pending").otherwise("normal")
+
+
 def _alert_columns(breach_since: Column, hold_minutes: int) -> list[Column]:
     """`breach_since` and `alert_state` of the row's `minute`, given when its breach began."""
     state = (

@@ -11,6 +11,7 @@ from tillstream.functions.times import HOUR, MINUTE
 from tillstream.operators.frames import with_range
 from tillstream.operators.percentiles import exact_percentiles
 from tillstream.operators.sequences import Sequences, previous
+from tillstream.schemas import API_JOB
 from tillstream.scratch import materialize_and_measure
 
 RATE_RANGE = 5 * MINUTE
@@ -26,7 +27,7 @@ def request_rate(
     counters: DataFrame,
     as_of: datetime | None = None,
     lookback: timedelta = HOUR,
-    job: str = "api",
+    job: str = API_JOB,
 ) -> DataFrame:
     """Requests per second and handler over the trailing five minutes, at each minute of `lookback`.
 

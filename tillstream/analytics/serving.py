@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import money
-from tillstream.functions.times import MINUTE, as_utc, from_micros
+from tillstream.functions.times import DAY, HOUR, MINUTE, as_utc
 from tillstream.operators.windows import stack_tables
 from tillstream.schemas import (
     EVENT_TYPE_COUNTS,
@@ -28,14 +28,13 @@ DEFAULT_LIMIT, MAX_LIMIT = 50, 500
 def recent_events(tables: Tables, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The newest events, newest first; ties go to the smaller id.
 
-    A scan of the time column alone finds how far back they reach. The other columns are then read
-    only from the files that hold such rows.
+    Only the shortest recent stretch of the log that holds enough events is read.
     """
     _check_range("limit", limit, MAX_LIMIT)
-    newest = tables.events().select(F.unix_micros("event_time").alias("at")).orderBy(F.desc("at"))
-    times = newest.take(limit)
+    stretches = (tables.events(since=tables.now() - span) for span in (MINUTE, HOUR, DAY))
+    enough = (events for events in stretches if len(events.select().take(limit)) == limit)
     return (
-        tables.events(since=from_micros(times[-1].at) if times else None)
+        (next(enough, None) or tables.events())
         .select(*[name for name in LOGGED_EVENT if name != "session_id"])
         .orderBy(F.desc("event_time"), "event_id")
         .limit(limit)

@@ -42,21 +42,23 @@ def ingest(
     trigger: timedelta = LIVE.trigger,
     memory: timedelta = LIVE.memory,
     once: bool = False,
+    batch_size: int | None = None,
     also: Sequence[str] = (),
 ) -> DataFrame:
     """Turn broker records into the event log, the quarantine and the four window tables.
 
     Runs without end from the newest offsets, or `once` over all that is there; either way it
-    resumes where the last run stopped. `also` names side streams to run along. If a serving
-    database is configured, each batch is delivered to it too.
+    resumes where the last run stopped. `batch_size` bounds the records of a broker, or the files of
+    a folder, in one batch. `also` names side streams to run along. If a serving database is
+    configured, each batch is delivered to it too.
     """
     _check_one_way(broker, folder)
     if unknown := set(also) - set(SIDE_STREAMS):
         raise ValueError(f"unknown side streams {sorted(unknown)}; there are {list(SIDE_STREAMS)}")
     if broker:
-        source = Broker(broker, topics, starting_offsets="earliest" if once else "latest")
+        source = Broker(broker, topics, "earliest" if once else "latest", batch_size)
     else:
-        source = RecordFiles(folder, topics)
+        source = RecordFiles(folder, topics, batch_size)
     store, database = Store(spark, root), configured_database(spark)
     pace = Pace(None if once else trigger, lateness, memory)
     job = Ingest(source, store, pace, window, mirror=database and Mirror(database))
@@ -110,10 +112,15 @@ def merge(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return merged.groupBy("outcome").count()
 
 
-def backfill(spark: SparkSession, root: str, window: timedelta = WINDOW_LENGTH) -> DataFrame:
-    """Rebuild the window tables from the event log, as after the loss of a checkpoint."""
+def backfill(
+    spark: SparkSession, root: str, since: datetime | None = None, window: timedelta = WINDOW_LENGTH
+) -> DataFrame:
+    """Rebuild the window tables from the event log, whole or from `since` on."""
     store = Store(spark, root)
-    loading.backfill_windows(store, store.events(), window=window)
+    if since:
+        loading.repair_windows(store, since, window)
+    else:
+        loading.backfill_windows(store, store.events(), window=window)
     return table_sizes(store)
 
 

@@ -1,14 +1,15 @@
 """Batch loads into a store: exported tables, missed broker records, and windows from the log."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import from_micros, micros, to_micros
 from tillstream.operators.decode import first_deliveries, refused, storable, validate
 from tillstream.operators.frames import union_all
-from tillstream.operators.keyed import current_rows, look_up
+from tillstream.operators.keyed import current_rows, first_per_key, look_up
 from tillstream.operators.windows import WINDOW_LENGTH, decode_for, window_figures
 from tillstream.schemas import WINDOW_TABLES, WindowTable
 from tillstream.scratch import cached, materialize
@@ -60,7 +61,9 @@ def merge_records(store: Store, records: DataFrame) -> DataFrame:
             storable(validated).groupBy("event_id").agg(F.count("*").alias("deliveries"))
         )
     outcome = F.when(F.col("log_id") > last_serial, "inserted").otherwise("already_stored")
-    return look_up(deliveries, store.events(), "event_id", "inner").withColumn("outcome", outcome)
+    # An imported log may hold an id twice.
+    logged = look_up(deliveries, store.events(), "event_id", "inner")
+    return first_per_key(logged, ["event_id"], ["log_id"]).withColumn("outcome", outcome)
 
 
 def upsert_record_windows(
@@ -90,3 +93,10 @@ def backfill_windows(
     """Rebuild window tables from logged events in one scan, with exact unique sessions."""
     figures = materialize(window_figures(events, tables, window, exact_sessions=True))
     store.replace_windows(figures, tables)
+
+
+def repair_windows(store: Store, since: datetime, window: timedelta = WINDOW_LENGTH) -> None:
+    """Recompute only the windows from the one that holds `since`, and upsert them."""
+    start = from_micros(to_micros(since) // micros(window) * micros(window))
+    figures = window_figures(store.events(start), WINDOW_TABLES, window, exact_sessions=True)
+    store.upsert_windows(materialize(figures), WINDOW_TABLES)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def fan_out(variants: Iterable[Mapping[str, Any]]) -> Column:
     """Generator: one output row per variant, a mapping from column name to column or constant."""
-    structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in variant.items()])
-        for variant in variants
-    ]
+    structs = [F.named_struct(*map(F.lit, chain(*variant.items()))) for variant in variants]
     return F.inline(F.array(*structs))
 
 

@@ -16,6 +16,12 @@ def no_new_events_alert(
     return alerts.no_new_events(open_tables(spark, data_dir), as_of)
 
 
+def alert_status(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Whether each alert is normal, pending or firing now; cheap enough to run every minute."""
+    scrapes = Dataset(spark, data_dir).scrape_results()
+    return alerts.status(open_tables(spark, data_dir), scrapes, as_of)
+
+
 def no_new_events_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the freshness alert in each minute of the log's history."""
     return alerts.no_new_events_timeline(read_log(spark, data_dir))

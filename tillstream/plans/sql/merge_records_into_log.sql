@@ -1,7 +1,7 @@
 WITH merged AS (
     SELECT event_id, 'already_stored' AS outcome,
            event_type, customer_id, price, quantity, event_time
-    FROM {{events}}
+    FROM {{events}} QUALIFY log_id = min(log_id) OVER (PARTITION BY event_id)
     UNION ALL
     SELECT lower(event_id), 'inserted', event_type, customer_id, price, quantity, event_time
     FROM {{logged}} WHERE lower(event_id) NOT IN (SELECT event_id FROM event_log))

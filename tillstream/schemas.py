@@ -99,6 +99,9 @@ EVENT_TYPE_COUNTS = WindowTable("event_type_counts", "event_type", {"event_count
 SALES_TABLES = (SALES_BY_CATEGORY, SALES_BY_COUNTRY)
 WINDOW_TABLES = (*SALES_TABLES, DEVICE_STATS, EVENT_TYPE_COUNTS)
 
+# The `job_name` under which the reporting service is sampled.
+API_JOB = "api"
+
 REQUEST_COUNTER: Columns = {
     "instance_name": "string",
     "job_name": "string",

@@ -20,6 +20,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording each column's Python call site takes ten extra round trips to the JVM, per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep the generated code of all streams, and let them share it, so that no batch compiles any.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

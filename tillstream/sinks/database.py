@@ -16,6 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.times import as_utc
+from tillstream.operators.keyed import first_per_key
 from tillstream.schemas import Columns
 from tillstream.scratch import is_local
 
@@ -99,12 +100,13 @@ class Database:
             return delete.executeLargeUpdate()
 
     def deliver(self, rows: DataFrame, target: Target) -> int:
-        """Apply a batch that holds each key once. Returns how many rows it inserted or replaced."""
+        """Apply a batch, one row per key. Returns how many rows it inserted or replaced."""
         staging = f"staging_{uuid.uuid4().hex}"
         self._transact([_create_table(staging, target.columns, self.dialect)])
         try:
             # Spark would narrow the whole preceding stage to this many tasks, so shuffle instead.
-            batch = rows.select(*target.columns).repartition(self.max_connections, *target.keys)
+            spread = rows.select(*target.columns).repartition(self.max_connections, *target.keys)
+            batch = first_per_key(spread, target.keys, list(target.columns))
             batch.write.jdbc(self.url, staging, "append", dict(self.properties))
             return self._transact(merge_statements(target, staging, self.dialect))
         finally:
