@@ -54,7 +54,7 @@ def test_generated_events_are_ingested_reported_on_and_purged(spark, tmp_path, c
     assert deleted["events"] == 400 and deleted["event_rates"] > 0
     assert deleted["deduplicated_sales"] == deleted["sales_by_category"] > 0
 
-    main(["retired", shop])
+    main(["retired", shop, "--min-age", "0s"])
     assert f"{shop}/events/data/" in capsys.readouterr().out
     main(["run", "no_new_events_alert", shop])
     assert "true" in capsys.readouterr().out

@@ -7,8 +7,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.compare import assert_same_table, by_key, tuples
+from tests.faults import crash_after_writing
 from tests.rows import at, log_frame, logged, payload, table_of, uuid
-from tests.streams import crash_after_writing
 from tillstream.jobs.sync import LOG_TARGET, WINDOW_TARGETS, Mirror
 from tillstream.plans.maintenance import sync_tables_to_database
 from tillstream.schemas import EVENT_TYPE_COUNTS, WINDOW_TABLES

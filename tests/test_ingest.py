@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.compare import by_key, sorted_tuples, tuples
+from tests.faults import crash_after_writing
 from tests.rows import at, payload, records, uuid
-from tests.streams import crash_after_writing
 from tillstream.plans.ingest import stream_live_ingest
 from tillstream.schemas import EVENT_TYPE_COUNTS, SALES_BY_CATEGORY
 from tillstream.sources.records import Broker, from_kafka_rows

@@ -1,14 +1,15 @@
 """The side streams give the same tables however their records are split into runs."""
 
 from dataclasses import replace
+from itertools import product
 from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_table, run_sql, sorted_tuples, tuples
+from tests.faults import crash_after_writing
 from tests.rows import at, payload
-from tests.streams import crash_after_writing
 from tillstream.functions.times import MICROSECOND
 from tillstream.plans import sql
 from tillstream.schemas import ARRIVAL_ORDER
@@ -74,3 +75,12 @@ def test_a_checkout_is_unpaid_until_a_payment_within_ten_minutes_arrives(store,
         (at(0), 1, at(10)),
         (at(9), 2, at(10)),
     ]
+
+
+def test_senders_with_absurd_clocks_stop_no_matching(store, inbox):
+    job = CheckoutPayments(inbox.source, store, BACKLOG)
+    for times in (["0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"], ["1500-01-01T00:00:00Z"]):
+        steps = product(["checkout", "payment"], times)
+        inbox.deliver(*[payload(event_type=kind, event_time=time) for kind, time in steps])
+        job.run()
+    assert tuples(job.read().select("payment_count")) == [(1,)] * 3

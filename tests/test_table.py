@@ -80,7 +80,8 @@ def test_compaction_keeps_the_rows_and_spares_readers_the_shuffle(table, rows):
     table.compact()
     assert sorted_tuples(table.read()) == before
     assert "Exchange" not in physical_plan(table.read())
-    assert len(table.retired_folders()) == 2
+    assert len(list(table.retired_folders(0 * DAY, WEEK))) == 2
+    assert not [*table.retired_folders(DAY, WEEK), *table.retired_folders(0 * DAY, 0 * DAY)]
     version = table.manifest().version
     table.compact()
     assert table.manifest().version == version

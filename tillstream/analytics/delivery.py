@@ -147,7 +147,8 @@ def refusal_trend(records: DataFrame) -> DataFrame:
 def repeated_deliveries(records: DataFrame) -> DataFrame:
     """Event ids that came more than once, and whether the deliveries differ.
 
-    Payloads are compared by their SHA-256 digest, so that none of them is shuffled.
+    Payloads are compared by their SHA-256 digest, so that none of them is shuffled. The broker's
+    few topics go into a set, as a second distinct count would triple the shuffled rows.
     """
     deliveries = decode(records, ["event_id"]).where(F.isnotnull("event_id"))
     return (
@@ -155,7 +156,7 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("deliveries"),
             F.count_distinct(F.unhex(F.sha2("payload", 256))).alias("distinct_payloads"),
-            F.count_distinct("topic").alias("topic_count"),
+            F.size(F.collect_set("topic")).cast("bigint").alias("topic_count"),
             F.min("appended_at").alias("first_appended_at"),
             F.max("appended_at").alias("last_appended_at"),
         )

@@ -14,11 +14,16 @@ VOCABULARY_FIELDS = ("event_type", "category", "country", "device", "payment_met
 
 
 def unknown_values(events: DataFrame, known_values: DataFrame) -> DataFrame:
-    """Logged values outside the known vocabularies, with the spelling that was probably meant."""
+    """Logged values outside the known vocabularies, with the spelling that was probably meant.
+
+    Events are counted per combination of values first, so that few rows are taken apart by field.
+    """
     used = (
-        events.unpivot("event_time", list(VOCABULARY_FIELDS), "field_name", "field_value")
+        events.groupBy(*VOCABULARY_FIELDS)
+        .agg(F.count("*").alias("events"), F.min("event_time").alias("first"))
+        .unpivot(["events", "first"], list(VOCABULARY_FIELDS), "field_name", "field_value")
         .groupBy("field_name", "field_value")
-        .agg(F.count("*").alias("event_count"), F.min("event_time").alias("first_seen"))
+        .agg(F.sum("events").alias("event_count"), F.min("first").alias("first_seen"))
     )
     known = known_values.withColumnRenamed("known_value", "field_value")
     spellings = known.groupBy("field_name", _loosely("field_value")).agg(

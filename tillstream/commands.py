@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.routing import TOPICS
-from tillstream.functions.times import SECOND
+from tillstream.functions.times import DAY, SECOND, WEEK
 from tillstream.jobs import loading, upkeep
 from tillstream.jobs.publish import publish_events, to_messages
 from tillstream.jobs.rollup import roll_up_sales
@@ -146,10 +146,15 @@ def compact(spark: SparkSession, root: str) -> None:
     upkeep.compact(spark, streamed_tables(Store(spark, root)))
 
 
-def retired(spark: SparkSession, root: str) -> None:
-    """List the folders that are no longer part of any table, for the storage's clean-up."""
+def retired(
+    spark: SparkSession, root: str, min_age: timedelta = DAY, max_age: timedelta = WEEK
+) -> None:
+    """List folders that are no longer part of any table, for the storage's clean-up.
+
+    A query may still be reading a folder that left its table less than `min_age` ago.
+    """
     for table in streamed_tables(Store(spark, root)).values():
-        for path in table.retired_folders():
+        for path in table.retired_folders(min_age, max_age):
             print(path)
 
 

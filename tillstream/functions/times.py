@@ -43,6 +43,11 @@ def interval(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
+def time_literal(moment: datetime) -> Column:
+    """Unlike `lit`, this doesn't move times from before 1582 to another calendar."""
+    return F.timestamp_micros(F.lit(to_micros(moment)))
+
+
 def shift(time: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 

@@ -5,7 +5,7 @@ Compaction files such batches under their day or week. No data file is ever over
 so running readers are safe; `retired_folders` names what the storage's own clean-up may remove.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.files import Files
-from tillstream.functions.times import DAY, as_utc, floor_time, micros, slot_of, to_micros
+from tillstream.functions.times import DAY, floor_time, micros, slot_of, time_literal, to_micros
 from tillstream.operators.frames import union_all
 from tillstream.operators.keyed import first_per_key
 from tillstream.schemas import Columns, ddl
@@ -96,10 +96,15 @@ class Table:
             self._manifests.commit(kept, removed=affected)
         return expired
 
-    def retired_folders(self, after_version: int = 0) -> list[str]:
-        """Folders that the changes after `after_version` took out of the table."""
-        later = map(self._manifests.load, range(after_version + 1, self.manifest().version + 1))
-        return [f"{self.path}/{path}" for manifest in later for path in manifest.retired]
+    def retired_folders(self, min_age: timedelta, max_age: timedelta) -> Iterator[str]:
+        """The folders that were taken out of the table between `min_age` and `max_age` ago."""
+        now = datetime.now().timestamp()
+        for manifest in self._manifests.history():
+            age = timedelta(seconds=now - manifest.committed_at)
+            if age > max_age:
+                return
+            if age >= min_age:
+                yield from (f"{self.path}/{path}" for path in manifest.retired)
 
     def _current(
         self,
@@ -132,9 +137,9 @@ class Table:
     def _in_range(self, since: datetime | None = None, before: datetime | None = None) -> Column:
         condition = F.lit(True)
         if since is not None:
-            condition &= F.col(self.spec.time_column) >= as_utc(since)
+            condition &= F.col(self.spec.time_column) >= time_literal(since)
         if before is not None:
-            condition &= F.col(self.spec.time_column) < as_utc(before)
+            condition &= F.col(self.spec.time_column) < time_literal(before)
         return condition
 
     def _versioned(self, rows: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Matching checkouts to the payments that follow them."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import MICROSECOND, MINUTE, from_micros, shift
+from tillstream.functions.times import MINUTE, from_micros, micros, shift
 from tillstream.operators.decode import decode_types
 from tillstream.operators.frames import fan_out
 from tillstream.operators.keyed import narrowed_to
@@ -63,12 +63,12 @@ class CheckoutPayments(StreamJob):
     def _update(self, new_steps: DataFrame, batch: Batch) -> None:
         steps = self.store.table(STEPS, STEPS_SPEC)
         steps.upsert(new_steps)
-        instant = F.unix_micros("event_time")
-        first, last = map(from_micros, new_steps.agg(F.min(instant), F.max(instant)).first())
-        nearby = steps.read(first - self.wait, last + self.wait + MICROSECOND)
+        instant, wait = F.unix_micros("event_time"), micros(self.wait)
+        first, last = new_steps.agg(F.min(instant), F.max(instant)).first()
+        nearby = steps.read(since=_bound(first - wait), before=_bound(last + wait + 1))
         with cached(narrowed_to(nearby, new_steps, ["session_id"])) as affected:
             matches = match_payments(affected, self.wait)
-            self.table.upsert(matches.where(F.col("checkout_at") <= last), batch)
+            self.table.upsert(matches.where(F.unix_micros("checkout_at") <= last), batch)
 
 
 def match_payments(steps: DataFrame, wait: timedelta) -> DataFrame:
@@ -101,3 +101,11 @@ def match_payments(steps: DataFrame, wait: timedelta) -> DataFrame:
             F.when(payment_count > 0, F.min("next_payment_at")).alias("first_payment_at"),
         )
     )
+
+
+def _bound(instant: int) -> datetime | None:
+    """No bound at all beyond the calendar's ends, where a sender's unset clock can lead."""
+    try:
+        return from_micros(instant)
+    except OverflowError:
+        return None

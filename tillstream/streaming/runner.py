@@ -53,7 +53,10 @@ LIVE = Pace(trigger=10 * SECOND, lateness=2 * MINUTE, memory=30 * DAY)
 
 
 def bound_lateness(events: DataFrame, pace: Pace) -> DataFrame:
-    """Let windows over `event_time` close, which drops later arrivals and frees their state."""
+    """Let windows over `event_time` close, which drops later arrivals and frees their state.
+
+    Spark's lateness mark starts at the epoch, so windows from before 1970 are closed at the outset.
+    """
     if pace.lateness is None:
         return events
     return events.withWatermark("event_time", interval(pace.lateness))
