@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from hashlib import sha256
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -82,6 +83,18 @@ def test_a_window_is_replaced_only_by_a_newer_write(spark, database):
     assert by_key(stored, "event_type", "event_count") == {"login": 1, "login ": 5}
 
 
+def test_text_that_no_database_takes_stops_no_delivery(spark, database):
+    # These keys are made up for the test.
+    longest, too_long = "x" * database.dialect.max_key_bytes, "x" * 40_000
+    rows = [(0, key, count, 0) for count, key in enumerate(["a\0b", longest, too_long])]
+    Mirror(database).upsert_windows(counts(spark, *rows))
+    assert by_key(database.read(EVENT_TYPE_COUNTS.name), "event_type", "event_count") == {
+        "a\N{REPLACEMENT CHARACTER}b": 0,
+        longest: 1,
+        f"sha256:{sha256(too_long.encode()).hexdigest()}": 2,
+    }
+
+
 def test_a_batch_that_the_database_refuses_is_rolled_back_whole(spark, database):
     columns = {"name": "string", "amount": "decimal(14,2)", "stamp": "int"}
     target = Target("amounts", columns, ["name"], version="stamp")

@@ -93,6 +93,7 @@ def test_recent_events_reads_only_the_end_of_a_busy_log(spark, export_dir):
 
 def test_a_log_that_is_missing_or_unreadable_counts_as_alerting(spark, tmp_path):
     assert tuples(monitoring.no_new_events_alert(spark, str(tmp_path))) == [(AS_OF, None, True)]
+    assert tuples(monitoring.no_new_events_alert(spark, "gone://x", at())) == [(at(), None, True)]
     (tmp_path / "event_log.parquet").write_text("made up for the test: no Parquet file")
     assert tuples(monitoring.no_new_events_alert(spark, str(tmp_path))) == [(AS_OF, None, True)]
 

@@ -5,11 +5,12 @@ for the rule's hold. Missing data is a breach.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import is_finite
@@ -39,23 +40,26 @@ _LOOKBACK = LOOKBACK_MINUTES * MINUTE
 _log = logging.getLogger(__name__)
 
 
-def no_new_events(tables: Tables, as_of: datetime | None = None) -> DataFrame:
+def no_new_events(
+    spark: SparkSession, open_tables: Callable[[], Tables], as_of: datetime | None = None
+) -> DataFrame:
     """One row that is `alerting` if the log holds no event from the last five minutes.
 
-    The log is read right away. If that fails, the row is alerting and has no count.
+    The log is opened and read right away. If that fails, the row is alerting and has no count.
     """
-    as_of = as_utc(as_of or tables.now())
     try:
-        event_count = tables.events(as_of - LOOKBACK_MINUTES * MINUTE).count()
+        tables = open_tables()
+        as_of = as_of or tables.now()
+        event_count = tables.events(as_utc(as_of) - _LOOKBACK).count()
     except (PySparkException, Py4JJavaError, OSError, ValueError):
         _log.exception("the event log can't be read")
         event_count = None
     row = {
-        "evaluated_at": as_of,
+        "evaluated_at": as_utc(as_of),
         "event_count": F.lit(event_count).cast("double"),
         "alerting": not event_count,
     }
-    return literal_rows(tables.spark, [row])
+    return literal_rows(spark, [row])
 
 
 def status(tables: Tables, scrapes: DataFrame, as_of: datetime | None = None) -> DataFrame:

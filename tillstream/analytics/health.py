@@ -98,7 +98,7 @@ def traffic_anomalies(events: DataFrame) -> DataFrame:
 
     days_ago, count = F.col("days_ago"), F.col("count")
     week = F.sort_array(F.collect_list(F.when(days_ago > 0, count)), asc=False)
-    judged = (
+    compared = (
         counts.withColumn("days_ago", F.explode(F.lit(list(range(BASELINE_DAYS + 1)))))
         .withColumn("hour", F.col("hour") + 24 * days_ago)
         .where(F.col("hour").between(F.lit(first_hour) + 24 * BASELINE_DAYS, F.lit(last_hour)))
@@ -112,4 +112,4 @@ def traffic_anomalies(events: DataFrame) -> DataFrame:
     anomaly = F.when(actual >= ANOMALY_FACTOR * baseline + ANOMALY_MARGIN, "spike").when(
         baseline >= ANOMALY_FACTOR * actual + ANOMALY_MARGIN, "drop"
     )
-    return judged.withColumn("anomaly", anomaly).where(F.isnotnull("anomaly"))
+    return compared.withColumn("anomaly", anomaly).where(F.isnotnull("anomaly"))

@@ -1,4 +1,4 @@
-"""How likely a session is to end in a purchase, judged by how it opens."""
+"""How likely a session is to end in a purchase, going by how it opens."""
 
 from collections.abc import Iterable
 from datetime import datetime

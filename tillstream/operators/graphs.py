@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.frames import fan_out
 from tillstream.operators.groups import ROW_COUNT, Groups, hot_key_rows
 from tillstream.scratch import cached, materialize, materialize_and_measure
+from tillstream.session import shuffle_partitions
 
 _STEPS_PER_CUT = 4
 
@@ -99,15 +100,17 @@ def _propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     The edges stay partitioned and sorted on the executors, so no step shuffles them again. Those
     of a hub are split into blocks, each of which is sent its own copy of the hub's value.
     """
-    senders = Groups.of(edges, ["sender"])
-    blocks = F.ceil(F.col(ROW_COUNT) / hot_key_rows(edges.sparkSession)).alias("blocks")
+    spark = edges.sparkSession
+    senders, block_size = Groups.of(edges, ["sender"]), hot_key_rows(spark)
+    blocks = F.ceil(F.col(ROW_COUNT) / block_size).alias("blocks")
+    partitions = min(senders.all_rows // block_size + 1, shuffle_partitions(spark))
     nodes = materialize(
         nodes.join(senders.totals.select(F.col("sender").alias("node"), blocks), "node", "left")
     )
     edges = (
         senders.join_to(edges)
         .select("sender", (F.pmod(F.xxhash64("node"), blocks) + 1).alias("block"), "node", "share")
-        .repartition("sender", "block")
+        .repartition(partitions, "sender", "block")
         .sortWithinPartitions("sender", "block")
     )
     values, own = nodes, nodes.selectExpr("node", "own as value", "blocks")

@@ -27,11 +27,12 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Groups:
-    """One row of `totals` per key. Keys whose `ROW_COUNT` exceeds `hot_above`, if set, are hot."""
+    """One row of `totals` per key, with its `ROW_COUNT`. No key has more than `most_rows`."""
 
-    totals: DataFrame
     keys: Sequence[str]
-    hot_above: int | None
+    totals: DataFrame
+    all_rows: int
+    most_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> "Groups":
@@ -41,9 +42,7 @@ class Groups:
             F.sum(ROW_COUNT),
             F.max(ROW_COUNT),
         )
-        # Fewer than `_MAX_HOT_KEYS` keys can lie above this, which bounds the broadcast.
-        limit = max(hot_key_rows(rows.sparkSession), (all_rows or 0) // _MAX_HOT_KEYS)
-        return cls(totals, keys, limit if (most_rows or 0) > limit else None)
+        return cls(keys, totals, all_rows or 0, most_rows or 0)
 
     def where(self, condition: Column | str) -> "Groups":
         return replace(self, totals=self.totals.where(condition))
@@ -51,8 +50,10 @@ class Groups:
     def join_to(self, rows: DataFrame) -> DataFrame:
         """Inner-join the totals to the rows that they were taken from, or to some of those."""
         keys = list(self.keys)
-        if self.hot_above is None:
+        # Fewer than `_MAX_HOT_KEYS` keys can lie above this, which bounds the broadcast.
+        hot_above = max(hot_key_rows(rows.sparkSession), self.all_rows // _MAX_HOT_KEYS)
+        if self.most_rows <= hot_above:
             return rows.join(self.totals, keys)
-        hot = F.broadcast(self.totals.where(F.col(ROW_COUNT) > self.hot_above))
+        hot = F.broadcast(self.totals.where(F.col(ROW_COUNT) > hot_above))
         others = rows.join(hot, keys, "left_anti")
         return rows.join(hot, keys).unionByName(others.join(self.totals, keys))

@@ -13,7 +13,7 @@ def no_new_events_alert(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Whether the log has been silent for five minutes, or can't be read."""
-    return alerts.no_new_events(open_tables(spark, data_dir), as_of)
+    return alerts.no_new_events(spark, lambda: open_tables(spark, data_dir), as_of)
 
 
 def alert_status(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:

@@ -9,6 +9,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstream.files import Files
+from tillstream.session import temporary_settings
+
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -60,7 +63,8 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during a block. Lost parts are recomputed from their lineage."""
-    rows.persist()
+    with temporary_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -13,7 +13,8 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.times import as_utc
 from tillstream.operators.keyed import first_per_key
@@ -28,13 +29,14 @@ class Dialect:
     """What differs between databases. Some compare "a" and "a " as equal (`pads_text`)."""
 
     type_names: Mapping[str, str]
+    max_key_bytes: int
     pads_text: bool = False
 
 
 # By the name that follows "jdbc:" in the URL.
 DIALECTS = {
-    "postgresql": Dialect({"string": "TEXT", "timestamp": "TIMESTAMP WITH TIME ZONE"}),
-    "derby": Dialect({"string": "VARCHAR(32672)"}, pads_text=True),
+    "postgresql": Dialect({"string": "TEXT", "timestamp": "TIMESTAMPTZ"}, max_key_bytes=2_000),
+    "derby": Dialect({"string": "VARCHAR(32672)"}, max_key_bytes=8_000, pads_text=True),
 }
 
 
@@ -105,13 +107,29 @@ class Database:
         self._transact([_create_table(staging, target.columns, self.dialect)])
         try:
             # Spark would narrow the whole preceding stage to this many tasks, so shuffle instead.
-            spread = rows.select(*target.columns).repartition(self.max_connections, *target.keys)
+            spread = self._fitted(rows, target).repartition(self.max_connections, *target.keys)
             batch = first_per_key(spread, target.keys, list(target.columns))
             batch.write.jdbc(self.url, staging, "append", dict(self.properties))
             return self._transact(merge_statements(target, staging, self.dialect))
         finally:
             self._transact([f"DROP TABLE {staging}"])
 
+    def _fitted(self, rows: DataFrame, target: Target) -> DataFrame:
+        """Stand-ins for the text that a database refuses, which would fail its batch for ever.
+
+        A NUL becomes the replacement character, and a key too long for an index its SHA-256 digest.
+        """
+
+        def fitted(name: str) -> Column:
+            text = F.replace(name, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}"))
+            if name not in target.keys:
+                return text
+            fits = F.octet_length(text) <= self.dialect.max_key_bytes
+            return F.when(fits, text).otherwise(F.concat(F.lit("sha256:"), F.sha2(name, 256)))
+
+        texts = {name: fitted(name) for name, kind in target.columns.items() if kind == "string"}
+        return rows.select(*target.columns).withColumns(texts)
+
     def _transact(self, statements: Sequence[str]) -> int:
         """Run statements as one transaction and return the row count of the last."""
         with self._connection() as connection:

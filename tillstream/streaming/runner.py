@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.files import Files
 from tillstream.functions.times import DAY, MINUTE, SECOND, interval
 from tillstream.scratch import cached, is_local
-from tillstream.session import temporary_settings
+from tillstream.session import shuffle_partitions, temporary_settings
 from tillstream.sinks.manifest import Batch
 
 _POLL_SECONDS = 0.2
@@ -139,9 +139,9 @@ def _single_machine_settings(spark: SparkSession, checkpoint: str) -> dict[str,
     """
     if not (is_local(spark) and Files(spark, checkpoint).is_plain_disk):
         return {}
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return {
-        "spark.sql.shuffle.partitions": str(min(partitions, spark.sparkContext.defaultParallelism)),
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing"
