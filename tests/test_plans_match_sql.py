@@ -54,7 +54,7 @@ def outcomes(request, spark):
 
     tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
     names = sorted({item.callspec.params["name"] for item in tests})
-    with temporary_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+    with temporary_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 

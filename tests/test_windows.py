@@ -1,13 +1,13 @@
 """The figures of the four window tables."""
 
 import random
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from pyspark.sql import functions as F
 
 from tests.compare import parsing_steps, physical_plan, sorted_tuples, tuples
 from tests.rows import START, at, payload, record_frame
-from tillstream.functions.money import mean_in_cents
+from tillstream.functions.money import EXACT_AMOUNT, mean_in_cents
 from tillstream.functions.times import HOUR, MICROSECOND, MINUTE
 from tillstream.operators.windows import decode_for, table_rows, window_figures
 from tillstream.schemas import (
@@ -72,6 +72,20 @@ def test_amounts_are_rounded_once_at_the_end_and_null_if_too_large(spark):
     ]
 
 
+def test_the_last_digits_of_a_price_decide_a_tie(spark):
+    prices = {
+        b"19.989999999999998": "a",
+        b"1.005": "a",
+        b"0.014999999999999998": "b",
+        b"1000000000.0049999": "c",
+    }
+    events = [
+        payload(category=key, quantity=1).replace(b"10.0", price) for price, key in prices.items()
+    ]
+    totals = [row[1] for row in figures(spark, SALES_BY_CATEGORY, *events)]
+    assert totals == [Decimal("20.99"), Decimal("0.01"), 10**9]
+
+
 def test_a_window_includes_its_start_but_not_its_end(spark):
     events = [payload(event_time=time) for time in (START, at(60) - MICROSECOND, at(60))]
     rows = windows(spark, EVENT_TYPE_COUNTS, *events, length=HOUR).drop("event_type")
@@ -79,16 +93,16 @@ def test_a_window_includes_its_start_but_not_its_end(spark):
 
 
 def test_means_are_those_of_exact_arithmetic_even_a_hair_from_a_tie(spark):
-    rng = random.Random(3)
+    rng, exact = random.Random(3), Context(prec=60)
     cases = []
     for _ in range(500):
         count = rng.choice([1, 3, 7, 10**6 + 3, 2**31 - 1])
         tie = Decimal(rng.randrange(-(10**6), 10**6) * 10 + 5) / 1000 * count
-        cases.append((tie + rng.choice([-1, 0, 1]) * Decimal("1e-12"), count))
-    rows = spark.createDataFrame(cases, "amount decimal(38,12), count bigint")
+        cases.append((exact.add(tie, rng.choice([-1, 0, 1]) * Decimal("1e-18")), count))
+    rows = spark.createDataFrame(cases, f"amount {EXACT_AMOUNT}, count bigint")
     means = rows.withColumn("mean", mean_in_cents(F.col("amount"), F.col("count")))
     for amount, count, mean in tuples(means):
-        assert mean == (amount / count).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert mean == exact.divide(amount, count).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
 def test_all_four_tables_cost_one_parse_and_one_shuffle(spark, export_dir):

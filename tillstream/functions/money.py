@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.events import is_purchase
 
 AMOUNT = "decimal(38,2)"
-EXACT_AMOUNT = "decimal(38,12)"
+EXACT_AMOUNT = "decimal(38,18)"
 
-# The widest price that Spark multiplies by a 32-bit quantity without dropping digits.
-_EXACT_PRICE = "decimal(27,12)"
+# Spark multiplies at most 27 digits by a 32-bit quantity without dropping any. Between them, these
+# types hold all 17 digits that a sender's double can have, from a cent up to 10^20.
+_EXACT_PRICES = ("decimal(27,18)", "decimal(27,7)")
 
 
 def line_value() -> Column:
@@ -25,9 +26,11 @@ def purchase_value() -> Column:
 
 
 def written_value(price_text: Column, quantity: Column) -> Column:
-    """A price as its sender wrote it, times quantity. Null if the price is 10^15 or more."""
+    """A price as its sender wrote it, times quantity. Null if that is 10^20 or more."""
     price = F.when(price_text.isNotNull() & (quantity == 0), F.lit("0")).otherwise(price_text)
-    return price.try_cast(_EXACT_PRICE) * quantity
+    return F.coalesce(
+        *[(price.try_cast(kind) * quantity).try_cast(EXACT_AMOUNT) for kind in _EXACT_PRICES]
+    )
 
 
 def to_cents(amount: Column, digits: int = 38) -> Column:
