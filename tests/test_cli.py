@@ -1,13 +1,30 @@
 """The command line, from generated events to reports and retention."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests import awkward
 from tests.compare import by_key
+from tests.rows import at, event, logged
 from tillstream import commands
 from tillstream.cli import build_parser, main
 from tillstream.functions.times import HOUR, MINUTE, SECOND
 
 
+@pytest.fixture
+def result(spark, tmp_path_factory):
+    """Runs a command and reads back the result that it saved."""
+
+    def run(*arguments: str):
+        path = str(tmp_path_factory.mktemp("command") / "result")
+        main([*arguments, "--save", path])
+        return spark.read.parquet(path)
+
+    return run
+
+
 def test_the_ingest_has_the_usual_settings_unless_told_otherwise():
     options = build_parser().parse_args(["ingest", "shop", "--broker", "broker.invalid:9092"])
     assert (options.window, options.lateness, options.trigger) == (MINUTE, 2 * MINUTE, 10 * SECOND)
@@ -33,14 +50,8 @@ def test_the_ingest_refuses_unclear_settings_before_it_starts(spark, tmp_path, o
     assert not list(tmp_path.iterdir())
 
 
-def test_generated_events_are_ingested_reported_on_and_purged(spark, tmp_path, capsys):
+def test_generated_events_are_ingested_reported_on_and_purged(result, tmp_path, capsys):
     topics, shop = str(tmp_path / "topics"), str(tmp_path / "shop")
-
-    def result(*arguments: str):
-        path = str(tmp_path / f"result-of-{arguments[0]}")
-        main([*arguments, "--save", path])
-        return spark.read.parquet(path)
-
     main(["generate", "--folder", topics, "--count", "400"])
     side_streams = "deduplicated_sales,event_rates"
     sizes = result("ingest", shop, "--folder", topics, "--once", "--also", side_streams)
@@ -58,3 +69,35 @@ def test_generated_events_are_ingested_reported_on_and_purged(spark, tmp_path, c
     assert f"{shop}/events/data/" in capsys.readouterr().out
     main(["run", "no_new_events_alert", shop])
     assert "true" in capsys.readouterr().out
+
+
+def test_an_export_is_imported_rebuilt_and_rolled_up(result, tmp_path):
+    events = [logged(1), logged(2, event_time=at(days=1))]
+    export, shop = awkward.write_export(tmp_path, {"event_log": events}), str(tmp_path / "shop")
+
+    def sales_windows(*arguments: str) -> int:
+        return by_key(result(*arguments), "table_name", "row_count")["sales_by_country"]
+
+    assert sales_windows("import-tables", shop, export) == 0
+    assert sales_windows("backfill", shop, "--since", at(days=1).isoformat()) == 1
+    assert sales_windows("backfill", shop) == 2
+    weeks = result("rollup", shop).where("grain = 'week'")
+    assert by_key(weeks, "group_value", "total_revenue") == {"Books": 40, "France": 40}
+
+
+def test_an_outbox_is_published(spark, tmp_path):
+    export = awkward.write_export(tmp_path, {"outbox_events": [event(1), event(2, price=None)]})
+    topics, rejected = str(tmp_path / "topics"), str(tmp_path / "rejected")
+    main(["publish", f"{export}/outbox_events.parquet", rejected, "--folder", topics])
+    assert (spark.read.parquet(topics).count(), spark.read.parquet(rejected).count()) == (1, 1)
+
+
+def test_the_generator_sends_until_it_is_stopped(spark, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        generator = pool.submit(commands.generate, spark, folder=str(tmp_path))
+        while not (generator.done() or (tmp_path / "_SUCCESS").exists()):
+            time.sleep(0.1)
+        assert not generator.done()
+        [query] = spark.streams.active
+        query.stop()
+    assert spark.read.parquet(str(tmp_path)).count() > 0

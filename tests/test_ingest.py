@@ -57,6 +57,15 @@ def test_windows_carry_on_across_restarts_and_a_replay_changes_no_figure(store,
     assert after["Books"] > before["Books"] and after["Toys"] == before["Toys"]
 
 
+def test_a_sum_that_outgrows_the_stream_state_is_null_and_stops_nothing(store, inbox):
+    ingest = Ingest(inbox.source, store, BACKLOG, tables=[SALES_BY_CATEGORY])
+    for prices in ([9e19], [9e19, 9e19], [1]):
+        inbox.deliver(*[payload(price=price, quantity=1) for price in prices])
+        runner.run(ingest.start_windows)
+    figures = store.windows(SALES_BY_CATEGORY).select(*SALES_BY_CATEGORY.figures)
+    assert tuples(figures) == [(None, 4, None)]
+
+
 def test_a_window_closes_once_it_ends_two_minutes_before_the_newest_event(store, inbox):
     ingest = Ingest(inbox.source, store, LIVE_IN_RUNS, tables=[EVENT_TYPE_COUNTS])
     for minutes in ([2, 3, 5], [2.9, 3, 5]):
