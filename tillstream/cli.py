@@ -93,4 +93,5 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(flag, type=_READERS[get_args(kind)[0]])
     else:
         default = parameter.default
-        parser.add_argument(flag, type=_READERS[kind], default=default, help="default: %(default)s")
+        shown = (",".join(default) or "none") if isinstance(default, tuple) else default
+        parser.add_argument(flag, type=_READERS[kind], default=default, help=f"default: {shown}")
