@@ -67,6 +67,14 @@ class Files:
         finally:
             stream.close()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a file. It is an error if the path is taken."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_with_folder(self, path: str, text: str) -> bool:
         """Make a file and its new folder appear at once. Returns False if someone else was first.
 
@@ -74,10 +82,6 @@ class Files:
         """
         folder, name = posixpath.split(path)
         draft = f"{folder}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._path(f"{draft}/{name}"), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(f"{draft}/{name}", text.encode())
         self.move(draft, folder)
         return self.read_text(path) == text

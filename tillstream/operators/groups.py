@@ -35,12 +35,18 @@ class Groups:
     most_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> "Groups":
-        """Count and aggregate the rows of each key, once."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], *aggregates: Column, having: Column | None = None
+    ) -> "Groups":
+        """Count and aggregate the rows of each key, once. `having` picks the groups to keep."""
+        totals = rows.groupBy(*keys).agg(F.count("*").alias(ROW_COUNT), *aggregates)
+        return cls.counted(totals if having is None else totals.where(having), keys)
+
+    @classmethod
+    def counted(cls, totals: DataFrame, keys: Sequence[str]) -> "Groups":
+        """Groups from `totals` that already hold each key's `ROW_COUNT`."""
         totals, all_rows, most_rows = materialize_and_measure(
-            rows.groupBy(*keys).agg(F.count("*").alias(ROW_COUNT), *aggregates),
-            F.sum(ROW_COUNT),
-            F.max(ROW_COUNT),
+            totals, F.sum(ROW_COUNT), F.max(ROW_COUNT)
         )
         return cls(keys, totals, all_rows or 0, most_rows or 0)
 
