@@ -75,7 +75,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(exact_dedup.normalized(F.col("text")), 256).alias("text_sha256")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", digest)
     marked = exact_dedup.mark_copies(docs)
-    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "identity")
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,27 @@
 
 import json
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, SparkContext
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillstream.llm.tasks import binary_array, bytes_of, numbers
 
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 130
-_WORDS_PER_CALL = 4096
+_MEMO_BYTES = 80 << 20
+# A word that the tokenizer never splits before merging, and a special token that is never cut.
+_SINGLE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_BRACKETED = re.compile(r"[<\[][|/\w]+[>\]]")
+_PUNCTUATION = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
 
 
 def share_tokenizer(context: SparkContext, path: str | None) -> Broadcast:
@@ -37,12 +42,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.is_byte_level = _is_plain_byte_level(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""
@@ -50,31 +52,45 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self.is_byte_level:
-            # Next to visible ASCII, a blank is known to be the first or last of its run.
-            blank, visible = (data == 0x20) | (data == 0x0A), (data > 0x20) & (data < 0x7F)
-            is_cut[1:-2] |= blank[1:-1] & (visible[:-2] | (visible[2:] & ~is_cut[2:-1]))
+            is_cut[1:-1] |= _word_edges(data, is_cut)
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(numbers(words.dictionary).tolist()), pa.large_binary())
-        ids, word_offsets = bytes_of(encoded.take(words.indices))
+        ids, word_offsets = bytes_of(self._recall(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = self._memo[words[place]] = np.array(encoding.ids, ID_TYPE).tobytes()
-                self._memo_bytes += _MEMO_ENTRY_BYTES + len(words[place]) + len(found[place])
-        return found
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words as bytes. Those that the memo lacks are encoded and added."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        places = pc.index_in(self._known_words, words)
+        recalled, known = self._known_ids.filter(places.is_valid()), numbers(places.drop_null())
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        encoded = self._encode_each(words.take(new))
+        self._known_words = pa.chunked_array([*self._known_words.chunks, words.take(new)])
+        self._known_ids = pa.chunked_array([*self._known_ids.chunks, encoded])
+        order = np.argsort(np.concatenate((known, new)))
+        return pa.concat_arrays([*recalled.chunks, encoded]).take(order)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        """Single words go straight to the tokenizer's model, which saves two thirds of the time."""
+        data, offsets = bytes_of(words)
+        raw, merge = data.tobytes(), self.tokenizer.model.tokenize
+        spelled = raw.decode("latin-1").translate(_byte_letters())
+        single = numbers(pc.match_substring_regex(words.cast(pa.large_string()), _SINGLE_WORD))
+        ids, ends = [], [0]
+        for start, end, is_single in zip(offsets.tolist(), offsets[1:].tolist(), single.tolist()):
+            if is_single and self.is_byte_level:
+                ids += [token.id for token in merge(spelled[start:end])]
+            else:
+                ids += self.tokenizer.encode(raw[start:end].decode(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE), np.array(ends) * ID_TYPE.itemsize)
+
+    def _forget(self) -> None:
+        self._known_words = self._known_ids = pa.chunked_array([], pa.large_binary())
 
 
 @lru_cache(maxsize=1)
@@ -83,6 +99,31 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+@lru_cache(maxsize=1)
+def _byte_letters() -> str:
+    """The letter for each byte in such a vocabulary: itself if printable, else the next spare."""
+    alphabet = set(ByteLevel.alphabet())
+    spare = iter(sorted(letter for letter in alphabet if ord(letter) > 0xFF))
+    return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
+
+
+def _word_edges(data: np.ndarray, is_text_edge: np.ndarray) -> np.ndarray:
+    """Between which adjacent bytes the tokenizer is sure to split, going by ASCII alone.
+
+    It splits before the first and the last blank of a run, after a last one that is a line break,
+    and between a letter and punctuation.
+    """
+    visible, newline = (data > 0x20) & (data < 0x7F), data == 0x0A
+    blank, letter = newline | (data == 0x20), ((data | 0x20) >= 0x61) & ((data | 0x20) <= 0x7A)
+    last_blank = blank & np.append(letter[1:], False) & ~is_text_edge[1:]
+    return (
+        (visible[:-1] & blank[1:])
+        | last_blank[1:]
+        | (last_blank & newline)[:-1]
+        | (letter[:-1] & _PUNCTUATION[data[1:]])
+    )
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -90,8 +131,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+        and all(
+            _BRACKETED.fullmatch(token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", [])
         )
     )
