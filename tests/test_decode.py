@@ -1,12 +1,14 @@
 """Decoding and validating payloads. The broken payloads are made up for the tests."""
 
 import json
+import math
 import random
 from datetime import datetime, timezone
 from decimal import Decimal
 
 from tests.compare import parsing_steps, sorted_tuples, tuples
 from tests.rows import START, at, event, payload, record_frame, uuid
+from tillstream.analytics.delivery import schema_drift
 from tillstream.operators.decode import (
     decode,
     decode_types,
@@ -47,6 +49,7 @@ def test_anything_but_one_json_object_gives_a_row_of_nulls(spark):
         *[None, b"", b" ", b"null", b"5", b'"text"', b"\xff\xfe"],
         *[whole[:-1], b"[" + whole + b"]", whole + b"x", whole + whole, whole + b"," + whole],
         *[whole + b"]", whole + b",null]", whole[:-1] + b",}", whole.replace(b'"', b"'")],
+        *[whole + b',{"~end":1}] junk', whole + b',{}] junk'],
         *[whole.replace(b"10.0", b"NaN"), whole.replace(b"Books", b"Bo\xffks")],
         *[whole.replace(b"Books", b"Bo\nks"), whole.replace(b"Books", b"Bo\\qks")],
     ]
@@ -56,6 +59,7 @@ def test_anything_but_one_json_object_gives_a_row_of_nulls(spark):
 
 def test_a_price_is_any_json_number(spark):
     expected = {"10": 10.0, "1.005": 1.005, "-2.5e1": -25.0, "1E-7": 1e-7, "1e30": 1e30}
+    expected |= {"1e400": math.inf, "-1e400": -math.inf, '"Infinity"': None}
     expected |= dict.fromkeys(['"10.0"', '"NaN"', '""', "true", "null", "[1]", '{"a": 1}'])
     assert read_values(spark, "price", "price", expected) == expected
 
@@ -80,10 +84,20 @@ def test_times_are_iso_8601_and_utc_without_a_zone(spark):
         '"2026-01-01T00:00:05"': at(seconds=5),
         '"2026-01-01 00:07"': at(minutes=7),
         '"2026-01-01"': START,
+        '"20260101T000010Z"': at(seconds=10),
+        '"20260101T0130+01"': at(minutes=30),
+        '"2026-01-01T00:00:10,5Z"': at(seconds=10.5),
+        '"2026-01-01T00Z"': START,
+        '"2026-01-01T00.25"': at(minutes=15),
+        '"2026-01-01T00:01,5"': at(seconds=90),
+        '"2025-12-31T24:00:00Z"': START,
+        '"2026-W01-4T00:00Z"': START,
+        '"2026-032"': at(days=31),
         '"1969-12-31T23:59:59Z"': datetime(1969, 12, 31, 23, 59, 59, tzinfo=timezone.utc),
     }
     expected |= dict.fromkeys(
         ['"2026-02-30T00:00:00Z"', '"2026"', '"12:30"', '"now"', '""', "1767225600", "null"]
+        + ['"2026-01-01T24:00:01Z"', '"2026-01-01T00:60"', '"2025-W53-1"', '"2026-366"', "2026001"]
     )
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         assert read_values(spark, "timestamp", "event_time", expected) == expected
@@ -132,6 +146,7 @@ def test_refused_records_keep_their_payload_and_get_all_their_reasons(spark):
         payload(price="10"): "missing:price",
         payload(price=99999999.995): "price_range",
         payload(price=-1e300): "price_range",
+        payload().replace(b"10.0", b"1e400"): "price_range",
     }
     accepted = [
         payload(device="😀" * 32, category="", event_type="unheard_of"),
@@ -151,6 +166,12 @@ def test_the_first_storable_delivery_of_an_id_wins_whatever_its_case(spark):
     assert tuples(first.select("event_id", "price")) == [(uuid(1), Decimal("1.01"))]
 
 
+def test_a_name_repeated_in_a_nested_object_hides_no_member(spark):
+    drift = schema_drift(record_frame(spark, [b'{"x":{"k":1,"k":2},"y":"a","y":1}']))
+    kinds = drift.select("field_name", "json_kind", "record_count")
+    assert sorted_tuples(kinds) == [("x", "object", 1), ("y", "integer", 1)]
+
+
 def test_filters_on_decoded_fields_add_no_parsing(spark, export_dir):
     records = Dataset(spark, export_dir).records()
     filtered = storable(validate(records)).where("device = 'a' and price > 1")

@@ -26,6 +26,7 @@ from tillstream.operators.sequences import Sequences, previous, running_max
 from tillstream.operators.windows import WINDOW_LENGTH
 from tillstream.schemas import ARRIVAL_ORDER, WIRE_NAMES
 from tillstream.scratch import materialize
+from tillstream.session import temporary_settings
 from tillstream.streaming.runner import LIVE
 
 LATENESS_CHOICES = (0, 1, 2, 5, 10, 30, 60, 1440)
@@ -217,6 +218,8 @@ def schema_drift(records: DataFrame) -> DataFrame:
             F.max("appended_at").alias("last_seen"),
         )
     )
+    with temporary_settings(records.sparkSession, payloads.LENIENT_MEMBERS):
+        layouts = materialize(layouts)
     last_place = F.size("names") - F.array_position(F.reverse("names"), F.col("field_name"))
     return (
         layouts.withColumn("field_name", F.explode(F.array_distinct("names")))

@@ -1,26 +1,37 @@
 """Reading and writing the JSON payload of a broker record."""
 
 import re
+import secrets
 from collections.abc import Callable, Iterable
+from datetime import timedelta
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import DAY, HOUR, MINUTE, SECOND, micros
 from tillstream.schemas import WIRE_NAMES, Columns, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "~end"
+# A member name that no sender knows, and so can't forge.
+_END_MARK = f"~{secrets.token_hex(8)}"
 # Spark's default format stops at milliseconds.
 _WIRE_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
-_FULL_TIME = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
-_ANY_TIME = rf"\A({_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?){_ZONE}?\z"
-# Supplies what a shorter time leaves out. By itself it is no valid time.
-_MIDNIGHT = "0000-00-00T00:00:00"
+# `json_members` needs this while it runs, or a name repeated in a nested object fails its payload.
+LENIENT_MEMBERS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+# A calendar, week or ordinal date, then a time of any precision and a zone, basic or extended.
+_ANY_TIME = (
+    r"\A(?!\d{7}\z)(\d{4})-?(?:(\d\d)-?(\d\d)|W(\d\d)-?([1-7])|(\d{3}))"
+    r"(?:[T ](\d\d)(?::?([0-5]\d)(?::?([0-5]\d))?)?(?:[.,](\d{1,18})\d*)?"
+    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?\z"
+)
+_TIME_PARTS = (
+    "year month day week weekday ordinal hour minute second fraction sign zone_hour zone_minute"
+).split()
 
 
 def json_fields(payload: Column, fields: Columns) -> Column:
@@ -45,21 +56,29 @@ def json_members(payload: Column) -> Column:
     return _only_object(payload, "map<string,variant>")
 
 
-def number_text(json_text: Column) -> Column:
-    """The text of a JSON value if it is a number; null for all else, quoted numbers too."""
-    return F.when(F.ascii(json_text).between(ord("-"), ord("9")), json_text)
+def number_text(value: Column) -> Column:
+    """The text of a VARIANT if it is a number; null for all else, quoted numbers too.
+
+    A number beyond the range of doubles has become infinite, and reads as 1E999.
+    """
+    text = F.to_json(value)
+    return F.when(F.ascii(text).between(ord("-"), ord("9")), text).when(
+        F.schema_of_variant(value) == "DOUBLE", F.regexp_replace(text, '"(-?)Infinity"', "$1\\1E999")
+    )
 
 
 def iso_instant(text: Column) -> Column:
     """Read ISO-8601 text as an instant, in UTC if it names no zone; null if it is no such time.
 
-    A plain cast would also accept "2025" or "12:30" and apply the session's time zone.
+    A plain cast reads the usual form. For others it would accept "2025" or "12:30", miss
+    "20250609T00Z", and apply the session's time zone.
     """
-    local, zone = (F.regexp_extract(text, _ANY_TIME, group) for group in (1, 2))
-    completed = F.concat(
-        F.overlay(F.lit(_MIDNIGHT), local, 1), F.when(zone == "", "Z").otherwise(zone)
+    groups = " ".join(f"${number}" for number in range(1, len(_TIME_PARTS) + 1))
+    parts = F.split(F.regexp_replace(text, _ANY_TIME, groups), " ")
+    return F.coalesce(
+        F.when(text.rlike(_USUAL_TIME), text.try_cast("timestamp")),
+        F.when(text.rlike(_ANY_TIME), _evaluated_once(parts, _instant_of)),
     )
-    return F.when(text.rlike(_FULL_TIME), text).otherwise(completed).try_cast("timestamp")
 
 
 def may_mention(payload: Column, words: Iterable[str]) -> Column:
@@ -80,6 +99,31 @@ def encode_event() -> Column:
     return F.to_json(F.struct(*fields), _WIRE_TIME).cast("binary")
 
 
+def _instant_of(parts: Column) -> Column:
+    """The instant that the `_TIME_PARTS` spell. A fraction belongs to the last unit that is given."""
+    text = {name: parts[place] for place, name in enumerate(_TIME_PARTS)}
+    number = {name: part.try_cast("int") for name, part in text.items()}
+
+    def total(**units: timedelta) -> Column:
+        return sum(F.zeroifnull(number[name]).cast("long") * micros(units[name]) for name in units)
+
+    in_week_one = F.make_date(number["year"], F.lit(1), F.lit(4))
+    days = 7 * number["week"] + number["weekday"] - 8 - F.weekday(in_week_one)
+    by_week, by_day = F.date_add(in_week_one, days), F.date_add(in_week_one, number["ordinal"] - 4)
+    date = F.coalesce(
+        F.concat_ws("-", text["year"], text["month"], text["day"]).try_cast("date"),
+        F.when(F.weekofyear(by_week) == number["week"], by_week),
+        F.when(F.year(by_day) == number["year"], by_day),
+    )
+    units = {"second": SECOND, "minute": MINUTE, "hour": HOUR}
+    last_unit = F.coalesce(*[F.when(text[name] != "", micros(units[name])) for name in units])
+    fraction = F.concat(F.lit("0."), text["fraction"]).cast("decimal(18,18)")
+    clock = total(**units) + F.zeroifnull(F.floor(fraction * last_unit).cast("long"))
+    zone = F.when(text["sign"] == "-", -1).otherwise(1) * total(zone_hour=HOUR, zone_minute=MINUTE)
+    instant = F.timestamp_micros(F.unix_date(date) * micros(DAY) + clock - zone)
+    return F.when(clock <= micros(DAY), instant)
+
+
 def _only_object(payload: Column, schema: str) -> Column:
     """Spark's parser stops after the first value and ignores what follows. The payload is therefore
     parsed as the first element of an array, where an end mark must come next.

@@ -1,6 +1,6 @@
 """From broker records to typed events. Works alike on streams and on tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from tillstream.schemas import ARRIVAL_ORDER, EVENT, LOGGED_EVENT, QUARANTINED_R
 _PARSED_AS = {**EVENT, "price": "variant", "event_time": "string"}
 
 
-def decode(records: DataFrame, fields: Iterable[str] = EVENT) -> DataFrame:
+def decode(
+    records: DataFrame, fields: Iterable[str] = EVENT, wire_names: Mapping[str, str] = WIRE_NAMES
+) -> DataFrame:
     """Add the named payload fields as columns, parsing each payload once and losing no record.
 
     A field is null if it is missing or unreadable, and all are null if the payload is not one
@@ -24,14 +26,14 @@ def decode(records: DataFrame, fields: Iterable[str] = EVENT) -> DataFrame:
     decides on its precision.
     """
     fields = list(dict.fromkeys(fields))
-    wanted = {WIRE_NAMES[name]: _PARSED_AS[name] for name in fields}
+    wanted = {wire_names[name]: _PARSED_AS[name] for name in fields}
     event = payloads.json_fields(F.col("payload"), wanted)
     events = with_costly_columns(records, {"_event": event}).selectExpr(
-        *records.columns, *[f"_event.{WIRE_NAMES[name]} as {name}" for name in fields]
+        *records.columns, *[f"_event.`{wire_names[name]}` as {name}" for name in fields]
     )
     checked = {}
     if "price" in fields:
-        events = events.withColumn("price_text", F.to_json("price")).drop("price")
+        events = events.withColumnRenamed("price", "price_text")
         checked["price_text"] = payloads.number_text(F.col("price_text"))
     if "event_time" in fields:
         checked["event_time"] = payloads.iso_instant(F.col("event_time"))
@@ -62,7 +64,12 @@ def validate(records: DataFrame) -> DataFrame:
 
     `price` is in whole cents, as the log stores it. Only refused records keep their payload.
     """
-    priced = decode(records).withColumn("price", to_cents(F.col("price_text"), 10))
+    return check(decode(records))
+
+
+def check(decoded: DataFrame) -> DataFrame:
+    """`validate` for records that are fully decoded already."""
+    priced = decoded.withColumn("price", to_cents(F.col("price_text"), 10))
     checked = with_costly_columns(priced, {"reasons": reasons_not_to_store()})
     return checked.withColumn("payload", F.when(~is_valid(), F.col("payload"))).drop("price_text")
 
