@@ -65,6 +65,20 @@ def test_a_hot_key_is_cut_into_small_slices_even_where_times_tie(skewed, tiny_sl
     assert max(Counter(tuples(rows.select("key", SLICE))).values()) < 50
 
 
+def test_chained_scans_of_hot_keys_read_their_source_twice(spark, skewed, tiny_slices):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    source = skewed.mapInArrow(counting, skewed.schema)
+    scanned = Sequences.by_key(source, ["key"], ["id"]).scan(last=sequences.previous(F.col("id")))
+    assert len(tuples(scanned.scan(total=sequences.running_sum(F.col("last"))).rows)) == 1500
+    assert rows_read.value == 2 * 1500
+
+
 def test_without_hot_keys_a_scan_is_a_plain_window(skewed):
     scanned = Sequences.by_key(skewed, ["key"], ["id"]).scan(last=sequences.previous(F.col("id")))
     assert "Join" not in physical_plan(scanned.rows)

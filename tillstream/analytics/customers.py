@@ -20,7 +20,7 @@ from tillstream.operators.sequences import (
     remaining_max,
     running_sum,
 )
-from tillstream.scratch import materialize
+from tillstream.scratch import materialize, materialize_and_measure
 
 
 def last_view_before_purchase(events: DataFrame, within: timedelta = WEEK) -> DataFrame:
@@ -94,17 +94,19 @@ def rfm_scores(events: DataFrame) -> DataFrame:
     A score rises with the share of buyers that have a strictly smaller value, so equal values
     score alike. Only the four boundaries of each measure are needed, not a ranking of everyone.
     """
-    buyers = materialize(
+    buyers, newest = materialize_and_measure(
         events.where(is_purchase())
         .groupBy("customer_id")
         .agg(
             F.max("event_time").alias("last_order_at"),
             F.count("*").alias("order_count"),
             money.total(money.line_value()).alias("total_revenue"),
-        )
+        ),
+        F.max(F.unix_micros("last_order_at")),
     )
     measures = {
-        "recency_score": F.unix_micros("last_order_at").cast(money.AMOUNT),
+        # Percentile bins are finest near zero, so times are counted from the newest order.
+        "recency_score": (F.unix_micros("last_order_at") - (newest or 0)).cast(money.AMOUNT),
         "frequency_score": F.col("order_count").cast(money.AMOUNT),
         "revenue_score": F.col("total_revenue"),
     }

@@ -1,21 +1,22 @@
 """Product recommendations from the moves that shoppers make between products.
 
-A product's score for a customer is its popularity plus the chance of moving to it from the
-products that this customer has touched. Links too weak to tell from noise are not part of the
-model. A product that no link leads to scores its popularity alone, so only the most popular ones
-can rank. The top of each customer's list is therefore exact over all products, although no customer
-is ever paired with the whole catalogue.
+A product's score for a customer is its popularity plus the best chance of moving to it from a
+product that this customer has touched. Every move is part of the model. Each product lists its
+neighbours by that score, and one more list holds all products by popularity. A customer's best
+products are then among the first untouched ones of their lists, so each list is read only that far.
+The result is exact over all products, although no customer is paired with the whole catalogue.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.sessions import session_sequences
 from tillstream.functions.times import as_utc
-from tillstream.operators.frames import fan_out, union_all, with_range
-from tillstream.operators.groups import Groups
+from tillstream.operators.frames import fan_out, union_all
+from tillstream.operators.groups import ROW_COUNT, Groups
 from tillstream.operators.keyed import top_per_key
 from tillstream.operators.sequences import Sequences, previous, running_sum
 from tillstream.scratch import materialize
@@ -24,9 +25,9 @@ TOUCH_TYPES = ("product_view", "add_to_cart", "purchase")
 
 # A link's strength is its share of a product's moves, shrunk towards 0 by this many unseen moves.
 _PRIOR_MOVES = 10
-_MIN_LINK_STRENGTH = 0.02
-# Popularity weighs as much as this many touched products.
-_POPULARITY_WEIGHT = 2.0
+# Lists are first read this many times as far as needed, and then further by the same factor.
+_READ_AHEAD = 4
+_ALL_PRODUCTS = "all"
 
 
 def recommend_products(events: DataFrame, learn_before: datetime, count: int = 10) -> DataFrame:
@@ -35,40 +36,56 @@ def recommend_products(events: DataFrame, learn_before: datetime, count: int = 1
         F.col("event_type").isin(*TOUCH_TYPES) & (F.col("event_time") < as_utc(learn_before))
     )
     touched = materialize(touches.select("customer_id", "product_id").distinct())
-    popular = materialize(_popularity(touched))
-
-    linked = touched.join(materialize(_links(touches)), "product_id").select(
-        "customer_id", F.col("neighbour").alias("product_id"), "strength"
-    )
-    # Enough of the most popular products that `count` remain when the touched ones are taken out.
-    needed = touched.groupBy("customer_id").agg((F.count("*") + count).alias("needed"))
-    fallback = (
-        with_range(needed, "popularity_rank", F.lit(1), F.col("needed"))
-        .join(popular, "popularity_rank")
-        .select("customer_id", "product_id", F.lit(0.0).alias("strength"))
-    )
-    candidates = (
-        union_all([linked, fallback, touched.withColumn("is_touched", F.lit(True))])
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("strength").alias("strength"), F.count("is_touched").alias("touches"))
-        .where("touches = 0")
-        .join(popular, "product_id")
-        .withColumn("score", F.col("strength") + _POPULARITY_WEIGHT * F.col("popularity"))
-    )
-    best_first = [F.desc("score"), "popularity_rank"]
-    return top_per_key(candidates, ["customer_id"], best_first, count, "product_rank").select(
+    offers = union_all(_offers(touched, _ranked_lists(touches, touched), count))
+    scores = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    best_first = [F.desc("score"), "product_id"]
+    return top_per_key(scores, ["customer_id"], best_first, count, "product_rank").select(
         "customer_id", "product_rank", "product_id", "score"
     )
 
 
-def _popularity(touched: DataFrame) -> DataFrame:
-    """Each product's share of all customer-product pairs, and its rank by that."""
-    counts = touched.groupBy("product_id").count().withColumn("negated", -F.col("count"))
-    ranked = Sequences.whole(counts, ["negated", "product_id"]).scan(
-        popularity_rank=running_sum(F.lit(1))
-    )
-    share = F.col("count") / max(touched.count(), 1)
-    return ranked.rows.select("product_id", "popularity_rank", share.alias("popularity"))
+def _ranked_lists(touches: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each `list` with its `product_id`s, their `score` and their `place` from 1."""
+    audiences = Groups.of(touched, ["product_id"])
+    linked = _links(touches).select(_own_list(), F.col("neighbour").alias("product_id"), "strength")
+    unlinked = audiences.totals.withColumns({"list": F.lit(_ALL_PRODUCTS), "strength": F.lit(0.0)})
+    entries = materialize(union_all([linked, unlinked]))
+    popularity = F.max(ROW_COUNT) / max(audiences.all_rows, 1)
+    products = Groups.of(entries, ["product_id"], popularity.alias("popularity"))
+    negated = (-F.col("strength") - F.col("popularity")).alias("negated")
+    scored = products.join_to(entries.drop(ROW_COUNT)).select("list", "product_id", negated)
+    lists = Sequences.by_key(scored, ["list"], ["negated", "product_id"], is_costly=True)
+    ranked = lists.scan(place=running_sum(F.lit(1))).rows
+    return materialize(ranked.selectExpr("list", "product_id", "-negated as score", "place"))
+
+
+def _offers(touched: DataFrame, lists: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Read each customer's lists in growing stretches, until each has given `count` new products."""
+    shared = touched.select("customer_id", F.lit(_ALL_PRODUCTS)).distinct()
+    readers = touched.select("customer_id", _own_list()).union(shared).withColumn("found", F.lit(0))
+    marks = touched.withColumn("is_touched", F.lit(True))
+    first, last = 1, _READ_AHEAD * count
+    while True:
+        readers = materialize(readers)
+        demand = Groups.of(readers, ["list"])
+        if first > 1 and not demand.all_rows:
+            return
+        read = demand.join_many(readers, lists.where(F.col("place").between(first, last)), "customer_id")
+        read = materialize(read.join(marks, ["customer_id", "product_id"], "left"))
+        yield read.where(F.isnull("is_touched"))
+
+        found = F.max("found") + F.count_if(F.isnull("is_touched"))
+        readers = (
+            read.groupBy("customer_id", "list")
+            .agg(found.alias("found"), F.max("place").alias("reached"))
+            .where((F.col("found") < count) & (F.col("reached") == last))
+            .drop("reached")
+        )
+        first, last = last + 1, last * _READ_AHEAD
+
+
+def _own_list() -> Column:
+    return F.concat(F.lit("#"), "product_id").alias("list")
 
 
 def _links(touches: DataFrame) -> DataFrame:
@@ -90,6 +107,5 @@ def _links(touches: DataFrame) -> DataFrame:
     return (
         Groups.of(moves, ["product_id"], F.sum("count").alias("total"))
         .join_to(moves)
-        .where(strength >= _MIN_LINK_STRENGTH)
         .select(product, neighbour, strength.alias("strength"))
     )

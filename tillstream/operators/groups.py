@@ -63,3 +63,18 @@ class Groups:
         hot = F.broadcast(self.totals.where(F.col(ROW_COUNT) > hot_above))
         others = rows.join(hot, keys, "left_anti")
         return rows.join(hot, keys).unionByName(others.join(self.totals, keys))
+
+    def join_many(self, rows: DataFrame, others: DataFrame, spread_by: str) -> DataFrame:
+        """Inner-join the rows that were counted to `others`, which may hold many rows per key.
+
+        The rows of a hot key are dealt into lanes by `spread_by`, and each lane gets its own copy
+        of the key's `others`.
+        """
+        keys = list(self.keys)
+        lanes = F.ceil(F.col(ROW_COUNT) / hot_key_rows(rows.sparkSession))
+        counts = replace(self, totals=self.totals.select(*keys, ROW_COUNT))
+        dealt = counts.join_to(rows).withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes) + 1)
+        copies = others.join(counts.totals, keys)
+        copies = copies.withColumn("_lane", F.explode(F.sequence(F.lit(1), lanes)))
+        joined = dealt.drop(ROW_COUNT).join(copies.drop(ROW_COUNT), [*keys, "_lane"])
+        return joined.drop("_lane")

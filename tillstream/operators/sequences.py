@@ -5,10 +5,11 @@ cut into slices along its order. Each slice is scanned by its own task, and what
 running total, the last row) comes from one summary row per slice. Every row is processed and the
 result equals that of the plain window. Without a hot key, the plan is the plain window.
 
-A sample only chooses where to cut. The cuts are written down before use, so a task that is retried
-puts each row in the same slice again.
+A sample only chooses where to cut. The cuts, the sliced rows and what is carried are each written
+down once, so the source is read twice in all, and a retried task puts each row where it was.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.operators.groups import hot_key_rows
-from tillstream.scratch import materialize_and_measure
+from tillstream.scratch import materialize, materialize_and_measure
 
 SLICE = "_slice"
 IS_SLICED = "_is_sliced"
@@ -105,19 +106,22 @@ class Sequences:
 
     @classmethod
     def by_key(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_costly: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        is_costly: bool = False,
+        most_rows: float = math.inf,
     ) -> "Sequences":
-        """Find the hot keys and slice them.
+        """Find the hot keys and slice them. A caller who knows `most_rows` may spare the search.
 
-        `rows` is read several times, so it is written down first if it `is_costly` to compute.
+        `rows` is read twice, so it is written down first if it `is_costly` to compute.
         """
         if is_costly:
-            rows, row_count = materialize_and_measure(rows, F.count("*"))
-        else:
-            row_count = rows.count()
-        cuts, most_cuts = _choose_cuts(rows, row_count, keys, order)
+            rows, most_rows = materialize_and_measure(rows, F.count("*"))
+        cuts, most_cuts = _choose_cuts(rows, most_rows, keys, order)
         if most_cuts:
-            return cls(_slice(rows, keys, order, cuts, most_cuts), keys, order, True)
+            return cls(materialize(_slice(rows, keys, order, cuts, most_cuts)), keys, order, True)
         return cls(rows.withColumns({SLICE: F.lit(0), IS_SLICED: F.lit(False)}), keys, order, False)
 
     @classmethod
@@ -139,7 +143,7 @@ class Sequences:
         columns = rows.columns
         carried = dict.fromkeys(scans, F.lit(None))
         if self.has_hot_keys:
-            rows = _attach(rows, self._carries(scans), [*self.keys, SLICE])
+            rows = _attach(rows, materialize(self._carries(scans)), [*self.keys, SLICE])
             carried = {name: F.col(f"_carried_{name}") for name in scans}
         rows = rows.withColumns(
             {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
@@ -194,16 +198,19 @@ def _ordered(window: WindowSpec, order: Sequence[str], descending: bool) -> Wind
 
 
 def _choose_cuts(
-    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, most_rows: float, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame | None, int]:
     """Per hot key the ascending positions at which a new slice starts, and the most of any key."""
     min_rows = hot_key_rows(rows.sparkSession)
-    if row_count <= min_rows:
+    if most_rows <= min_rows:
         return None, 0
-    fraction = min(1.0, _SAMPLES_PER_SLICE / min_rows, _MAX_SAMPLE_ROWS / row_count)
+    sampled = rows.select(*keys, *order).sample(min(1.0, _SAMPLES_PER_SLICE / min_rows), seed=0)
+    sampled, sample_rows = materialize_and_measure(sampled, F.count("*"))
+    if sample_rows < _SAMPLES_PER_SLICE:
+        return None, 0
+    sampled = sampled.sample(min(1.0, _MAX_SAMPLE_ROWS / sample_rows), seed=1)
     positions = F.sort_array(F.collect_list(F.struct(*order)))
     spaced = F.filter(positions, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    sampled = rows.select(*keys, *order).sample(fraction, seed=0)
     cuts = sampled.groupBy(*keys).agg(spaced.alias("_cuts")).where("size(_cuts) > 0")
     cuts, most_cuts = materialize_and_measure(cuts, F.max(F.size("_cuts")))
     return cuts, most_cuts or 0
@@ -212,18 +219,18 @@ def _choose_cuts(
 def _slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """Number each row's slice by a binary search of its key's cuts."""
-
-    def advance(cuts_passed: Column, stride: Column) -> Column:
-        further = cuts_passed + stride
-        is_past_cut = F.get("_cuts", further - 1) <= F.struct(*order)
-        return F.when(is_past_cut, further).otherwise(cuts_passed)
-
-    strides = F.lit([2**power for power in reversed(range(most_cuts.bit_length()))])
-    is_sliced = F.isnotnull("_cuts")
-    number = F.when(is_sliced, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
-    sliced = _attach(rows, cuts, keys).withColumns({SLICE: number, IS_SLICED: is_sliced})
-    return sliced.drop("_cuts")
+    """Number each row's slice by a binary search of its key's cuts.
+
+    Each step is a plain column, so the search runs within the generated code of the join and reads
+    the broadcast cuts in place. A higher-order function would copy them for every row.
+    """
+    start = {SLICE: F.lit(0), IS_SLICED: F.isnotnull("_cuts"), "_position": F.struct(*order)}
+    sliced = _attach(rows, cuts, keys).withColumns(start)
+    for power in reversed(range(most_cuts.bit_length())):
+        further = F.col(SLICE) + 2**power
+        is_past_cut = F.get("_cuts", further - 1) <= F.col("_position")
+        sliced = sliced.withColumn(SLICE, F.when(is_past_cut, further).otherwise(F.col(SLICE)))
+    return sliced.drop("_cuts", "_position")
 
 
 def _attach(rows: DataFrame, per_cut: DataFrame, keys: Sequence[str]) -> DataFrame:
