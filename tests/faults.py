@@ -32,7 +32,7 @@ def lose_cached_batches() -> AbstractContextManager:
 def _around_sinks(wrapper: Callable) -> AbstractContextManager:
     start = runner.start
 
-    def start_wrapped(stream, sink, *arguments):
-        return start(stream, partial(wrapper, sink), *arguments)
+    def start_wrapped(stream, sink, *arguments, **options):
+        return start(stream, partial(wrapper, sink), *arguments, **options)
 
     return patch.object(runner, "start", start_wrapped)

@@ -2,16 +2,17 @@
 
 from dataclasses import replace
 from decimal import Decimal
-from hashlib import sha256
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.compare import assert_same_table, by_key, tuples
+from tests.compare import assert_same_table, by_key, run_sql, sorted_tuples, tuples
 from tests.faults import crash_after_writing
 from tests.rows import at, log_frame, logged, payload, table_of, uuid
 from tillstream.jobs.sync import LOG_TARGET, WINDOW_TARGETS, Mirror
-from tillstream.plans.maintenance import sync_tables_to_database
+from tillstream.plans import sql
+from tillstream.plans.maintenance import overlapping_deliveries, sync_tables_to_database
 from tillstream.schemas import EVENT_TYPE_COUNTS, WINDOW_TABLES
 from tillstream.session import temporary_settings
 from tillstream.sinks.database import (
@@ -21,6 +22,7 @@ from tillstream.sinks.database import (
     configured_database,
     create_statements,
     embedded_database,
+    merge_statements,
 )
 from tillstream.sources.dataset import Dataset, Tables
 from tillstream.streaming import runner
@@ -59,9 +61,9 @@ def test_a_sync_goes_to_the_configured_database_or_else_is_a_trial(spark, databa
     def report(**options) -> list[tuple]:
         return tuples(sync_tables_to_database(spark, store.root, **options).where("sent_rows > 0"))
 
-    assert report() == [("events", 2, 2, 2)]
+    assert report() == [("events", 1, 2, 2, 0)]
     with temporary_settings(spark, {"spark.tillstream.jdbc.url": database.url}):
-        assert report(since=at(days=1)) == [("events", 1, 1, 1)]
+        assert report(since=at(days=1)) == [("events", 1, 1, 1, 0)]
     assert tuples(database.read(LOG_TARGET.name).select("log_id")) == [(2,)]
 
 
@@ -70,7 +72,7 @@ def test_a_delivered_event_is_never_replaced(spark, database):
     database.deliver(log_frame(spark, [logged(1)]), LOG_TARGET)
     repeat = logged(3, event_id=uuid(2))
     again = log_frame(spark, [logged(1, quantity=9), logged(2, quantity=9), repeat])
-    assert database.deliver(again, LOG_TARGET) == 1
+    assert database.deliver(again, LOG_TARGET).changed_rows == 1
     stored = database.read(LOG_TARGET.name)
     assert by_key(stored, "event_id", "quantity") == {uuid(1): 2, uuid(2): 9}
 
@@ -83,21 +85,42 @@ def test_a_window_is_replaced_only_by_a_newer_write(spark, database):
     assert by_key(stored, "event_type", "event_count") == {"login": 1, "login ": 5}
 
 
-def test_text_that_no_database_takes_stops_no_delivery(spark, database):
+def test_long_keys_come_back_unchanged_and_what_no_column_holds_is_reported(spark, database):
     # These keys are made up for the test.
-    longest, too_long = "x" * database.dialect.max_key_bytes, "x" * 40_000
-    rows = [(0, key, count, 0) for count, key in enumerate(["a\0b", longest, too_long])]
-    Mirror(database).upsert_windows(counts(spark, *rows))
-    assert by_key(database.read(EVENT_TYPE_COUNTS.name), "event_type", "event_count") == {
-        "a\N{REPLACEMENT CHARACTER}b": 0,
-        longest: 1,
-        f"sha256:{sha256(too_long.encode()).hexdigest()}": 2,
-    }
+    keys = ["a\0b", "a\N{REPLACEMENT CHARACTER}b", "x" * 30_000, "x" * 30_001, "x" * 40_000]
+    [rows] = counts(spark, *[(0, key, count, 0) for count, key in enumerate(keys)]).values()
+    target = WINDOW_TARGETS[EVENT_TYPE_COUNTS]
+    database.ensure_table(target)
+    assert database.deliver(rows, target) == (4, 1)
+    assert by_key(database.read(target.name), "event_count", "event_type") == dict(enumerate(keys[:4]))
+
+    postgres = replace(database, url="jdbc:postgresql://db.invalid/shop")
+    assert sorted_tuples(postgres.refused(rows, target).select("event_count")) == [(0,), (4,)]
+
+
+def test_a_large_delivery_goes_in_ascending_batches_sized_by_rows(spark, database, store):
+    store.log.replace(log_frame(spark, map(logged, range(1, 101))))
+    batches, deliver = [], Database.deliver
+
+    def noting(self, rows, target):
+        batches.append(sorted_tuples(rows.select("log_id")))
+        return deliver(self, rows, target)
+
+    with patch.object(Database, "deliver", noting):
+        Mirror(database, batch_rows=30).follow_log(store.log)
+    assert sum(batches, []) == [(number,) for number in range(1, 101)]
+    assert max(map(len, batches)) <= 30
+    assert_same_table(database.read(LOG_TARGET.name), store.events())
+
+
+def test_overlapping_loads_leave_the_same_rows_in_a_database_as_in_a_store(spark, awkward_dir):
+    expected = run_sql(sql.statement("overlapping_deliveries"), awkward_dir)
+    assert_same_table(overlapping_deliveries(spark, awkward_dir, to_database=True), expected)
 
 
 def test_a_batch_that_the_database_refuses_is_rolled_back_whole(spark, database):
     columns = {"name": "string", "amount": "decimal(14,2)", "stamp": "int"}
-    target = Target("amounts", columns, ["name"], version="stamp")
+    target = Target("amounts", columns, ["name"], replaces=True, version="stamp")
     database.ensure_table(replace(target, columns={**columns, "amount": "decimal(3,2)"}))
 
     def deliver(*rows: tuple) -> None:
@@ -143,7 +166,32 @@ def test_the_database_comes_from_the_session_settings(spark):
     assert database.dialect is DIALECTS["postgresql"]
 
 
-def test_keys_are_unique_where_the_database_compares_text_exactly():
-    _, index = create_statements(WINDOW_TARGETS[EVENT_TYPE_COUNTS], DIALECTS["postgresql"])
-    assert index.startswith("CREATE UNIQUE INDEX")
-    assert index.endswith('("window_start", "event_type")')
+def test_tables_declare_their_required_columns_keys_and_indexes():
+    log, *indexes = create_statements(LOG_TARGET, DIALECTS["postgresql"])
+    assert log.count("NOT NULL") == len(LOG_TARGET.columns)
+    assert indexes == [
+        'CREATE UNIQUE INDEX events_key ON events ("event_id")',
+        *[
+            f'CREATE INDEX events_{name} ON events ("{name}")'
+            for name in ("log_id", "event_time", "event_type", "category")
+        ],
+    ]
+    _, unique, by_time = create_statements(WINDOW_TARGETS[EVENT_TYPE_COUNTS], DIALECTS["postgresql"])
+    assert unique.startswith("CREATE UNIQUE") and unique.endswith('("window_start", "key_digest")')
+    assert by_time.endswith('("window_start")')
+
+
+def test_postgresql_resolves_key_conflicts_within_one_statement():
+    def statements(**options) -> list[str]:
+        target = Target("t1", {"id": "int", "stamp": "int"}, ["id"], **options)
+        return merge_statements(target, "s1", DIALECTS["postgresql"])
+
+    insert = (
+        'INSERT INTO t1 AS t ("id", "stamp") SELECT DISTINCT "id", "stamp" FROM s1 ORDER BY "id" '
+        'ON CONFLICT ("id") DO'
+    )
+    update = f'{insert} UPDATE SET "stamp" = excluded."stamp"'
+    assert statements() == [f"{insert} NOTHING"]
+    assert statements(replaces=True) == [update]
+    newer_only = f'{update} WHERE excluded."stamp" > t."stamp"'
+    assert statements(replaces=True, version="stamp") == [newer_only]

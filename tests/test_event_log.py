@@ -4,8 +4,10 @@ import pytest
 
 from tests.compare import by_key, sorted_tuples
 from tests.rows import at, frame, log_frame, logged, uuid
+from tillstream.analytics.alerts import event_freshness
 from tillstream.schemas import LOGGED_EVENT
-from tillstream.sinks.event_log import EventLog
+from tillstream.sinks import id_index
+from tillstream.sinks.event_log import EventLog, Memory
 from tillstream.sinks.manifest import Batch
 
 
@@ -37,17 +39,17 @@ def test_each_insert_gets_unused_and_greater_log_ids(spark, store, events):
 
 def test_a_replayed_batch_adds_nothing(store, events):
     for _ in range(2):
-        store.log.insert(events(1, 2).repartition(2), Batch("live", 0), new_to_stream=True)
+        store.log.insert(events(1, 2).repartition(2), Batch("live", 0), Memory(at=1, until=9))
     assert (store.log.manifest().version, store.events().count()) == (1, 2)
 
 
 def test_a_stream_that_knows_its_own_ids_still_finds_those_of_others(store, events):
-    store.log.insert(events(1), Batch("live", 0), new_to_stream=True)
+    store.log.insert(events(1), Batch("live", 0), Memory(at=1, until=9))
     store.log.insert(events(2))
     store.log.compact()
     assert {folder.stream for folder in store.log.manifest().folders} == {"live", None}
 
-    store.log.insert(events(2, 3, quantity=9), Batch("live", 1), new_to_stream=True)
+    store.log.insert(events(2, 3, quantity=9), Batch("live", 1), Memory(at=1, until=9))
     assert by_key(store.events(), "event_id", "quantity") == {uuid(1): 2, uuid(2): 2, uuid(3): 9}
 
 
@@ -59,3 +61,40 @@ def test_an_insert_that_is_overtaken_looks_its_ids_up_again(spark, store, events
 
     store.log.insert(events(1, 2, quantity=9))
     assert by_key(store.events(), "event_id", "quantity") == {uuid(1): 2, uuid(2): 9}
+
+
+def test_a_stream_searches_just_the_days_whose_ids_it_may_have_forgotten(store, events):
+    store.log.insert(events(1), Batch("live", 0), Memory(at=0, until=10))
+    store.log.insert(events(2, event_time=at(days=1)), Batch("live", 1), Memory(at=5, until=15))
+    store.log.compact()
+    assert [folder.remembered_until for folder in store.log.manifest().folders] == [10, 15]
+
+    store.log.insert(events(1, 3, quantity=9), Batch("live", 2), Memory(at=10, until=20))
+    assert by_key(store.events(), "event_id", "quantity") == {uuid(1): 2, uuid(2): 2, uuid(3): 9}
+
+
+def test_a_small_batch_reads_a_few_buckets_of_a_large_folder(spark, store, events, monkeypatch):
+    store.log.replace(log_frame(spark, map(logged, range(3000))))
+    [day] = store.log.manifest().folders
+    monkeypatch.setattr(id_index, "BUCKET_BYTES", day.size // 32)
+    store.log.insert(events(7, 2999, 3000), Batch("live", 0), Memory(at=1, until=9))
+    assert store.events().count() == 3001
+
+    index = id_index.IdIndex(spark, store.log.files, store.log.path)
+    searched = sorted_tuples(index.ids_near(events(7, 8), [day]))
+    assert {(uuid(7),), (uuid(8),)} <= set(searched) and len(searched) < 300
+
+
+def test_freshness_reads_no_filed_day_and_follows_retention(spark, store, events):
+    topics = {-40: "retired", -9: "payments", -8: "payments", -1: "orders"}
+    old = [logged(-day, event_time=at(days=day), kafka_topic=name) for day, name in topics.items()]
+    store.log.replace(log_frame(spark, old))
+    store.log.insert(events(100))
+    store.log.drop_before(at(days=-30))
+
+    freshness = event_freshness(store, at(1))
+    assert by_key(freshness, "kafka_topic", "latest_event_time") == {
+        **dict.fromkeys(["user-events", "inventory", "notifications"]),
+        **{"orders": at(), "payments": at(days=-8)},
+    }
+    assert not [path for path in freshness.inputFiles() if "epoch_day" in path]

@@ -1,7 +1,10 @@
 """The ingest across batches, restarts, replays and failures."""
 
+import os
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward
 from tests.compare import by_key, sorted_tuples, tuples
 from tests.faults import crash_after_writing
-from tests.rows import at, payload, records, uuid
+from tests.rows import Inbox, at, payload, records, uuid
 from tillstream.plans.ingest import stream_live_ingest
 from tillstream.schemas import EVENT_TYPE_COUNTS, SALES_BY_CATEGORY
-from tillstream.sources.records import Broker, from_kafka_rows
+from tillstream.session import temporary_settings
+from tillstream.sources.dataset import Dataset
+from tillstream.sources.records import BACKLOG_BATCH_SETTING, Broker, from_kafka_rows
 from tillstream.streaming import runner
 from tillstream.streaming.ingest import Ingest
 from tillstream.streaming.runner import BACKLOG, LIVE
@@ -57,13 +62,56 @@ def test_windows_carry_on_across_restarts_and_a_replay_changes_no_figure(store,
     assert after["Books"] > before["Books"] and after["Toys"] == before["Toys"]
 
 
-def test_a_sum_that_outgrows_the_stream_state_is_null_and_stops_nothing(store, inbox):
+def test_an_id_that_comes_again_after_the_stream_forgot_it_is_logged_once(store, inbox):
+    ingest = Ingest(inbox.source, store, replace(LIVE_IN_RUNS, memory=timedelta(milliseconds=1)))
+    for number in (1, 2, 3, 4, 1):
+        inbox.deliver(payload(number))
+        runner.run(ingest.start_log)
+    assert sorted_tuples(store.events().select("event_id")) == [(uuid(n),) for n in (1, 2, 3, 4)]
+
+
+def test_the_live_log_reads_and_parses_each_record_once(store, inbox):
+    inbox.deliver(*map(payload, range(7)))
+    with runner.running(Ingest(inbox.source, store, LIVE_IN_RUNS).start_log) as [query]:
+        query.awaitTermination()
+    assert query.lastProgress.numInputRows == 7
+
+
+@pytest.mark.parametrize("is_ordered", [True, False], ids=["ordered", "shuffled"])
+def test_a_large_backlog_resumes_partway_and_the_first_arrival_wins(spark, store, tmp_path, is_ordered):
+    inbox = Inbox(tmp_path / "topic_records.parquet")
+    for number in (1, 2, 3):
+        inbox.deliver(payload(0, quantity=number), payload(number))
+    files = sorted(tmp_path.glob("topic_records.parquet/*"), reverse=not is_ordered)
+    for second, file in enumerate(files):
+        os.utime(file, (second, second))
+    with temporary_settings(spark, {BACKLOG_BATCH_SETTING: "1"}):
+        ingest = Ingest(Dataset(spark, str(tmp_path)).record_source(), store, BACKLOG)
+
+    with patch.object(runner, "cached", side_effect=AssertionError), crash_after_writing():
+        runner.run(ingest.start_log)
+    assert store.events().count() == (2 if is_ordered else 4)
+    runner.run(ingest.start_log)
+    assert sorted_tuples(store.events().select("quantity")) == [(1,), (2,), (2,), (2,)]
+
+
+def test_a_restart_works_with_the_checkpoint_settings_of_a_cluster(store, inbox):
+    ingest = Ingest(inbox.source, store, LIVE_IN_RUNS, tables=[EVENT_TYPE_COUNTS])
+    with patch.object(runner, "is_local", return_value=False):
+        for numbers in ([1, 2], [2, 3]):
+            inbox.deliver(*map(payload, numbers))
+            ingest.run()
+    assert store.events().count() == 3
+    assert tuples(store.windows(EVENT_TYPE_COUNTS).select("event_count")) == [(4,)]
+
+
+def test_sums_stay_exact_in_the_stream_state_and_stop_nothing_if_they_overflow(store, inbox):
     ingest = Ingest(inbox.source, store, BACKLOG, tables=[SALES_BY_CATEGORY])
-    for prices in ([9e19], [9e19, 9e19], [1]):
-        inbox.deliver(*[payload(price=price, quantity=1) for price in prices])
+    for prices in ({"a": 1e21, "b": 9e37}, {"a": 7.005, "b": 9e37}, {"a": -1e21, "b": 1}):
+        inbox.deliver(*[payload(category=key, price=prices[key], quantity=1) for key in prices])
         runner.run(ingest.start_windows)
-    figures = store.windows(SALES_BY_CATEGORY).select(*SALES_BY_CATEGORY.figures)
-    assert tuples(figures) == [(None, 4, None)]
+    figures = store.windows(SALES_BY_CATEGORY).select("category", *SALES_BY_CATEGORY.figures)
+    assert sorted_tuples(figures) == [("a", Decimal("7.01"), 3, Decimal("2.34")), ("b", None, 3, None)]
 
 
 def test_a_window_closes_once_it_ends_two_minutes_before_the_newest_event(store, inbox):

@@ -95,3 +95,12 @@ def test_generated_events_survive_the_wire_and_fit_the_log(spark, tmp_path):
     records = RecordFiles(str(tmp_path)).read(spark)
     assert_same_table(typed_events(decode(records)).select(*EVENT), events)
     assert refused(validate(records)).isEmpty()
+
+
+def test_offsets_go_on_from_one_send_and_one_sender_to_the_next(spark, tmp_path):
+    messages, path = to_messages(generate_events(spark, 30)), str(tmp_path / "topics")
+    sender = TopicFolders(path)
+    for topics in (sender, sender, TopicFolders(path)):
+        topics.send(messages)
+    places = spark.read.parquet(path).select("topic", "partition_id", "record_offset")
+    assert places.distinct().count() == 90

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from itertools import product
 from operator import itemgetter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,14 @@ from tests.compare import assert_same_table, run_sql, sorted_tuples, tuples
 from tests.faults import crash_after_writing
 from tests.rows import at, payload
 from tillstream.functions.times import MICROSECOND
+from tillstream.jobs import upkeep
 from tillstream.plans import sql
 from tillstream.schemas import ARRIVAL_ORDER
+from tillstream.scratch import shared_folder
+from tillstream.session import temporary_settings
 from tillstream.sources.dataset import Dataset
 from tillstream.streaming.carts import OpenCarts
+from tillstream.streaming.catalog import streamed_tables
 from tillstream.streaming.payments import CheckoutPayments
 from tillstream.streaming.runner import BACKLOG, LIVE
 from tillstream.streaming.sales import DeduplicatedSales, SalesByCustomerStatus
@@ -59,7 +64,10 @@ def test_a_cart_line_leaves_the_table_when_emptied_and_can_come_back(store, inbo
     added = payload(1, event_type="add_to_cart", quantity=2)
     assert units_after(added, added) == [(2,)]
     assert units_after(added, payload(2, event_type="purchase", quantity=3)) == []
-    assert units_after(payload(3, event_type="add_to_cart", quantity=5)) == [(4,)]
+    tables = streamed_tables(store)
+    upkeep.compact(store.spark, tables)
+    upkeep.purge_expired(store.spark, tables, at(days=90))
+    assert units_after(added, payload(3, event_type="add_to_cart", quantity=5)) == [(4,)]
 
 
 def test_a_checkout_is_unpaid_until_a_payment_within_ten_minutes_arrives(store, inbox):
@@ -84,3 +92,16 @@ def test_senders_with_absurd_clocks_stop_no_matching(store, inbox):
         inbox.deliver(*[payload(event_type=kind, event_time=time) for kind, time in steps])
         job.run()
     assert tuples(job.read().select("payment_count")) == [(1,)] * 3
+
+
+def test_twenty_batches_leave_no_scratch_data(spark, store, inbox):
+    def scratch() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("tillstream/*/*"))
+
+    for number in range(20):
+        inbox.deliver(payload(number, event_type="checkout", event_time=at(days=number)))
+    job = CheckoutPayments(replace(inbox.source, files_per_batch=1), store, BACKLOG)
+    before = scratch()
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert job.run().count() == job.table.manifest().version == 20
+    assert scratch() == before

@@ -1,19 +1,23 @@
 """Upserts, compaction and retention of stored tables, also when jobs fail or meet."""
 
+import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import physical_plan, sorted_tuples
+from tests.compare import by_key, physical_plan, sorted_tuples
 from tests.rows import at, table_of
 from tillstream.files import Files
 from tillstream.functions.times import DAY, MICROSECOND, WEEK
 from tillstream.sinks import table as table_module
+from tillstream.sinks.leftovers import leftover_folders
 from tillstream.sinks.manifest import Batch, ConcurrentChange, Folder, Manifests, until_committed
 from tillstream.sinks.table import Table, TableSpec
 
@@ -80,13 +84,65 @@ def test_compaction_keeps_the_rows_and_spares_readers_the_shuffle(table, rows):
     table.compact()
     assert sorted_tuples(table.read()) == before
     assert "Exchange" not in physical_plan(table.read())
-    assert len(list(table.retired_folders(0 * DAY, WEEK))) == 2
-    assert not [*table.retired_folders(DAY, WEEK), *table.retired_folders(0 * DAY, 0 * DAY)]
     version = table.manifest().version
     table.compact()
     assert table.manifest().version == version
 
 
+def test_of_two_overlapping_upserts_the_one_that_commits_last_wins(table, rows):
+    commit_slow = table.stage(rows((at(), "a", 1), (at(), "b", 1)))
+    reopened(table).upsert(rows((at(), "a", 2), (at(), "c", 2)))
+    reopened(table).compact()
+    assert sorted_tuples(table.read()) == [(at(), "a", 2), (at(), "c", 2)]
+
+    commit_slow()
+    expected = [(at(), "a", 1), (at(), "b", 1), (at(), "c", 2)]
+    assert sorted_tuples(table.read()) == expected
+    table.compact()
+    assert sorted_tuples(table.read()) == expected
+
+
+def test_a_small_batch_makes_a_read_shuffle_only_its_own_keys(spark, table, rows, monkeypatch):
+    table.replace(rows(*[(at(), f"name {number}", 1) for number in range(5000)]))
+    monkeypatch.setattr(table_module, "SMALL_FOLDER_BYTES", table.manifest().folders[0].size)
+    table.upsert(rows((at(), "name 1", 7), (at(), "name 2", 0), (at(), "new", 7)))
+    assert by_key(table.read().groupBy("units").count(), "units", "count") == {1: 4998, 7: 2}
+    assert "LeftAnti" in physical_plan(table.read())
+
+
+@pytest.mark.parametrize("layout", [{}, {"time_column": None, "buckets": 8}], ids=["days", "buckets"])
+def test_looking_keys_up_reads_only_the_folders_that_can_hold_them(spark, tmp_path, rows, layout):
+    table = Table(spark, str(tmp_path), replace(SPEC, never_forgets=True, **layout))
+    table.upsert(rows(*[(at(days=day), "a", day) for day in range(20)]))
+    table.compact()
+    found = table.last_writes(rows((at(), "a", 9), (at(days=19), "a", 9)))
+    assert sorted_tuples(found) == [(at(), "a", 0), (at(days=19), "a", 19)]
+    assert len(found.inputFiles()) <= 2 < len(table.manifest().folders)
+
+
+def test_leftovers_are_complete_at_any_age_and_the_table_works_without_them(table, rows):
+    for units in (1, 2):
+        table.upsert(rows((at(), "a", units), (at(days=1), "a", units)))
+        table.compact()
+    idle = reopened(table)
+    idle.manifest()
+    table.stage(rows((at(), "abandoned", 1)))
+    table.drop_before(at(days=1))
+    table.upsert(rows((at(days=2), "b", 1)))
+    assert not list(leftover_folders(table, DAY))
+
+    with patch("time.time", return_value=time.time() + 40 * DAY.total_seconds()):
+        leftovers = list(leftover_folders(table, DAY))
+    for folder in leftovers:
+        shutil.rmtree(folder)
+    assert not list(leftover_folders(table, 0 * DAY))
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 2
+    assert len(list(Path(table.path).rglob("manifest.json"))) == 1
+
+    idle.upsert(rows((at(days=2), "b", 5)))
+    assert sorted_tuples(reopened(table).read()) == [(at(days=1), "a", 2), (at(days=2), "b", 5)]
+
+
 def test_a_time_range_reads_only_its_own_folders(table, rows):
     table.replace(rows(*[(at(days=day), "a", 1) for day in range(5)]))
     recent = table.read(since=at(days=3), before=at(days=4))
@@ -109,8 +165,8 @@ def test_batches_are_gathered_without_rewriting_large_folders(table, rows, monke
 def test_retention_removes_rows_strictly_before_the_cutoff(spark, tmp_path, rows, period):
     table = Table(spark, str(tmp_path), replace(SPEC, period=period))
     cutoff = at(minutes=30, days=10)
-    times = [at(), cutoff - MICROSECOND, cutoff, at(days=20)]
-    table.replace(rows(*[(time, "a", 1) for time in times]))
+    moments = [at(), cutoff - MICROSECOND, cutoff, at(days=20)]
+    table.replace(rows(*[(moment, "a", 1) for moment in moments]))
     table.upsert(rows((at(), "a", 2), (cutoff, "a", 2)))
     [untouched] = table.read(since=at(days=20)).inputFiles()
 

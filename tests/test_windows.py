@@ -1,15 +1,15 @@
 """The figures of the four window tables."""
 
 import random
-from decimal import ROUND_HALF_UP, Context, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
 from tests.compare import parsing_steps, physical_plan, sorted_tuples, tuples
 from tests.rows import START, at, payload, record_frame
-from tillstream.functions.money import EXACT_AMOUNT, mean_in_cents
+from tillstream.functions.money import mean_in_cents
 from tillstream.functions.times import HOUR, MICROSECOND, MINUTE
-from tillstream.operators.windows import decode_for, table_rows, window_figures
+from tillstream.operators.windows import as_served, decode_for, table_rows, window_figures
 from tillstream.schemas import (
     DEVICE_STATS,
     EVENT_TYPE_COUNTS,
@@ -22,7 +22,7 @@ from tillstream.sources.dataset import Dataset
 
 def windows(spark, table, *payloads, length=MINUTE):
     events = decode_for(record_frame(spark, payloads), [table])
-    return table_rows(window_figures(events, [table], length), table)
+    return as_served(table_rows(window_figures(events, [table], length), table), table)
 
 
 def figures(spark, table, *payloads) -> list[tuple]:
@@ -86,6 +86,36 @@ def test_the_last_digits_of_a_price_decide_a_tie(spark):
     assert totals == [Decimal("20.99"), Decimal("0.01"), 10**9]
 
 
+def test_totals_are_those_of_exact_arithmetic_from_the_tiniest_prices_to_the_largest(spark):
+    rng = random.Random(1)
+    sales = [[("1e21", 1), ("-1e21", 1), ("7", 1)], [("0.0049999999999999999999", 1)]]
+    sales += [[("-0.005", 1), ("1e-25", sign)] for sign in (-1, 0, 1)] + [[("1e300", 0), ("2", 1)]]
+    sales += [[("123456789012.0049999999999999999", 1)], [("0.999999999999999999", 2**31 - 1)] * 99]
+    prices = ["0.005", "-0.015", "2.5e-3", "19.99", "1.5E+9", "-0.0049999999999999999999999", "-0"]
+    for _ in range(200):
+        huge = rng.choice(["1e25", "98765432109876543210.123456789"]), rng.randrange(2**31)
+        some = [(rng.choice(prices), rng.randint(-3, 3)) for _ in range(rng.randrange(4))]
+        sales.append([huge, *some, (huge[0], -huge[1])])
+
+    events, expected = [], []
+    for number, orders in enumerate(sales):
+        key = f"{number:03d}"
+        events += [
+            payload(category=key, quantity=quantity).replace(b"10.0", price.encode())
+            for price, quantity in orders
+        ]
+        with localcontext(prec=400, rounding=ROUND_HALF_UP):
+            total = sum(Decimal(price) * quantity for price, quantity in orders)
+            expected.append((key, round(total, 2), len(orders), round(total / len(orders), 2)))
+    assert figures(spark, SALES_BY_CATEGORY, *events) == expected
+
+
+def test_windows_of_any_length_are_aligned_to_the_epoch(spark):
+    rows = windows(spark, EVENT_TYPE_COUNTS, payload(), length=13 * MINUTE)
+    [(start,)] = tuples(rows.selectExpr("unix_seconds(window_start)"))
+    assert start == START.timestamp() // 780 * 780
+
+
 def test_a_window_includes_its_start_but_not_its_end(spark):
     events = [payload(event_time=time) for time in (START, at(60) - MICROSECOND, at(60))]
     rows = windows(spark, EVENT_TYPE_COUNTS, *events, length=HOUR).drop("event_type")
@@ -99,7 +129,7 @@ def test_means_are_those_of_exact_arithmetic_even_a_hair_from_a_tie(spark):
         count = rng.choice([1, 3, 7, 10**6 + 3, 2**31 - 1])
         tie = Decimal(rng.randrange(-(10**6), 10**6) * 10 + 5) / 1000 * count
         cases.append((exact.add(tie, rng.choice([-1, 0, 1]) * Decimal("1e-18")), count))
-    rows = spark.createDataFrame(cases, f"amount {EXACT_AMOUNT}, count bigint")
+    rows = spark.createDataFrame(cases, "amount decimal(38,18), count bigint")
     means = rows.withColumn("mean", mean_in_cents(F.col("amount"), F.col("count")))
     for amount, count, mean in tuples(means):
         assert mean == exact.divide(amount, count).quantize(Decimal("0.01"), ROUND_HALF_UP)

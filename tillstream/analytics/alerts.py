@@ -79,7 +79,7 @@ def event_freshness(tables: Tables, as_of: datetime | None = None) -> DataFrame:
     subscribed = literal_rows(tables.spark, [{"kafka_topic": topic} for topic in TOPICS])
     age = seconds_between("latest_event_time", F.lit(as_utc(as_of or tables.now())))
     return (
-        union_all([tables.events().select("kafka_topic", "event_time"), subscribed])
+        union_all([tables.newest_events(), subscribed])
         .groupBy("kafka_topic")
         .agg(F.max("event_time").alias("latest_event_time"))
         .withColumn("age_seconds", age)

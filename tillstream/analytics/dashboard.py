@@ -19,7 +19,7 @@ TREND_LOOKBACK = 6 * HOUR
 def headline_stats(tables: Tables, as_of: datetime | None = None) -> DataFrame:
     """One row: the last hour's revenue, orders and logged events, each 0 if there are none."""
     since = as_utc(as_of or tables.now()) - LOOKBACK
-    sales = tables.windows(SALES_BY_CATEGORY, since).select("total_revenue", "order_count")
+    sales = tables.sales(SALES_BY_CATEGORY, since).select("total_revenue", "order_count")
     events = tables.events(since).select(F.lit(True).alias("is_event"))
     return union_all([sales, events]).agg(
         money.total("total_revenue").alias("total_revenue"),
@@ -31,7 +31,7 @@ def headline_stats(tables: Tables, as_of: datetime | None = None) -> DataFrame:
 def revenue_by_key(tables: Tables, table: WindowTable, as_of: datetime | None = None) -> DataFrame:
     """The last hour's revenue per key of a sales table, largest first."""
     return (
-        tables.windows(table, as_utc(as_of or tables.now()) - LOOKBACK)
+        tables.sales(table, as_utc(as_of or tables.now()) - LOOKBACK)
         .groupBy(table.key)
         .agg(money.total("total_revenue").alias("revenue"))
         .orderBy(F.desc("revenue"), table.key)
@@ -47,7 +47,7 @@ def revenue_over_time(
         for length in bucket_minutes
     )
     return (
-        tables.windows(SALES_BY_CATEGORY, as_utc(as_of or tables.now()) - TREND_LOOKBACK)
+        tables.sales(SALES_BY_CATEGORY, as_utc(as_of or tables.now()) - TREND_LOOKBACK)
         .select(buckets, "total_revenue")
         .groupBy("bucket_minutes", "bucket_start")
         .agg(money.total("total_revenue").alias("revenue"))
@@ -83,7 +83,7 @@ def refresh(tables: Tables, as_of: datetime | None = None) -> DataFrame:
             [cell(panel, F.lit(0)) for panel in ("total_revenue", "orders", "events_ingested")],
         ),
         (
-            tables.windows(SALES_BY_CATEGORY, as_of - TREND_LOOKBACK),
+            tables.sales(SALES_BY_CATEGORY, as_of - TREND_LOOKBACK),
             [
                 cell("total_revenue", F.when(is_recent, revenue)),
                 cell("orders", F.when(is_recent, F.col("order_count"))),
@@ -92,7 +92,7 @@ def refresh(tables: Tables, as_of: datetime | None = None) -> DataFrame:
             ],
         ),
         (
-            tables.windows(SALES_BY_COUNTRY, since),
+            tables.sales(SALES_BY_COUNTRY, since),
             [cell("revenue_by_country", revenue, key=F.col("country"))],
         ),
         (

@@ -77,7 +77,7 @@ def sales_summary(
     """
     since = _lookback_start(minutes, as_of or tables.now())
     per_key = (
-        stack_tables({table: tables.windows(table, since) for table in SALES_TABLES})
+        stack_tables({table: tables.sales(table, since) for table in SALES_TABLES})
         .groupBy("table_name", "group_value")
         .agg(money.total("total_revenue").alias("revenue"), F.sum("record_count").alias("orders"))
     )

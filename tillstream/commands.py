@@ -9,18 +9,23 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.routing import TOPICS
-from tillstream.functions.times import DAY, SECOND, WEEK
+from tillstream.functions.times import SECOND
 from tillstream.jobs import loading, upkeep
+from tillstream.jobs.erasure import erase_customers
 from tillstream.jobs.publish import publish_events, to_messages
-from tillstream.jobs.rollup import roll_up_sales
+from tillstream.jobs.repair import RENAMED_FIELDS, replay_quarantined
+from tillstream.jobs.rollup import ROLLUPS, roll_up_sales, rollup_table
 from tillstream.jobs.sync import Mirror
 from tillstream.operators.windows import WINDOW_LENGTH
 from tillstream.schemas import EVENT, ddl
 from tillstream.scratch import scratch_path
 from tillstream.sinks.database import configured_database
+from tillstream.sinks.leftovers import leftover_folders
 from tillstream.sinks.store import Store
+from tillstream.sinks.table import Table
 from tillstream.sinks.topics import BrokerTopics, TopicFolders, Topics
 from tillstream.sources.dataset import Dataset
 from tillstream.sources.generator import EVENTS_PER_SECOND, generate_events, generate_stream
@@ -30,6 +35,8 @@ from tillstream.streaming.catalog import SIDE_STREAMS, run_with_side_streams, st
 from tillstream.streaming.ingest import Ingest, table_sizes
 from tillstream.streaming.runner import LIVE, Pace
 
+_RENAMED = tuple(map("=".join, RENAMED_FIELDS.items()))
+
 
 def ingest(
     spark: SparkSession,
@@ -146,18 +153,50 @@ def compact(spark: SparkSession, root: str) -> None:
     upkeep.compact(spark, streamed_tables(Store(spark, root)))
 
 
-def retired(
-    spark: SparkSession, root: str, min_age: timedelta = DAY, max_age: timedelta = WEEK
-) -> None:
-    """List folders that are no longer part of any table, for the storage's clean-up.
+def retired(spark: SparkSession, root: str, min_age: timedelta = upkeep.GRACE) -> None:
+    """Print all folders that no table needs: retired rows, abandoned writes and old manifests.
 
-    A query may still be reading a folder that left its table less than `min_age` ago.
+    A query or a write may still be using what was in use less than `min_age` ago.
     """
-    for table in streamed_tables(Store(spark, root)).values():
-        for path in table.retired_folders(min_age, max_age):
+    for table in _all_tables(Store(spark, root)).values():
+        for path in leftover_folders(table, min_age):
             print(path)
 
 
+def reclaim(spark: SparkSession, root: str, grace: timedelta = upkeep.GRACE) -> DataFrame:
+    """Compact, then write the list of all files that clean-up may remove, under `root`/released.
+
+    What a query or a write that began within `grace` may need is spared.
+    """
+    store = Store(spark, root)
+    tables = _all_tables(store)
+    upkeep.compact(spark, tables)
+    released = upkeep.release_storage(store, tables, grace).groupBy("table_name")
+    return released.agg(F.count("*").alias("files"), F.sum("bytes").alias("released_bytes"))
+
+
+def repair(spark: SparkSession, root: str, renamed: Sequence[str] = _RENAMED) -> DataFrame:
+    """Log the quarantined records that only have quoted numbers or `renamed` fields.
+
+    Each rename is written as column=other_name.
+    """
+    pairs = dict(entry.split("=", 1) for entry in renamed if entry)
+    return replay_quarantined(Store(spark, root), pairs).groupBy("outcome").count()
+
+
+def erase(spark: SparkSession, root: str, requests: str) -> DataFrame:
+    """Erase customers from the event log, and list the files that must then be removed.
+
+    `requests` is a text file or folder with one customer id per line.
+    """
+    customers = spark.read.text(requests).toDF("customer_id").where("customer_id != ''")
+    return erase_customers(Store(spark, root), customers).files
+
+
+def _all_tables(store: Store) -> dict[str, Table]:
+    return {**streamed_tables(store), ROLLUPS: rollup_table(store)}
+
+
 def _destination(broker: str | None, folder: str | None) -> Topics:
     _check_one_way(broker, folder)
     return BrokerTopics(broker) if broker else TopicFolders(folder)

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,14 @@ class Draft(NamedTuple):
     discard: Callable[[], object]
 
 
+class File(NamedTuple):
+    """A file of `size` bytes, last `modified_at` so many seconds after the epoch."""
+
+    path: str
+    size: int
+    modified_at: float
+
+
 class Files:
     """The Hadoop file system that holds `root`, with the session's own credentials."""
 
@@ -31,9 +39,17 @@ class Files:
         return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
-        """Names of the entries of a folder, sorted."""
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        """Names of the entries of a folder, sorted. A missing folder has none."""
+        return sorted(entry.getPath().getName() for entry in self._entries(folder))
+
+    def walk(self, folder: str) -> Iterator[File]:
+        """All files under a folder, hidden ones too."""
+        for entry in self._entries(folder):
+            path = f"{folder}/{entry.getPath().getName()}"
+            if entry.isDirectory():
+                yield from self.walk(path)
+            else:
+                yield File(path, entry.getLen(), entry.getModificationTime() / 1000)
 
     def size(self, folder: str) -> int:
         """Bytes in all files under a folder."""
@@ -85,3 +101,7 @@ class Files:
         self.write_bytes(f"{draft}/{name}", text.encode())
         self.move(draft, folder)
         return self.read_text(path) == text
+
+    def _entries(self, folder: str) -> list:
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return [entries[index] for index in range(len(entries))]

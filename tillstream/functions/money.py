@@ -2,17 +2,16 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_purchase
 
 AMOUNT = "decimal(38,2)"
-EXACT_AMOUNT = "decimal(38,18)"
-
-# Spark multiplies at most 27 digits by a 32-bit quantity without dropping any. Between them, these
-# types hold all 17 digits that a sender's double can have, from a cent up to 10^20.
-_EXACT_PRICES = ("decimal(27,18)", "decimal(27,7)")
+# A sum of prices as written needs more digits than one decimal has. It is kept as a whole part and
+# a fraction that is never negative. Spark multiplies 27 decimals by a quantity without rounding.
+WHOLE_PART, FRACTION_PART = "decimal(38,0)", "decimal(38,27)"
+_DECIMALS = 27
 
 
 def line_value() -> Column:
@@ -25,14 +24,44 @@ def purchase_value() -> Column:
     return F.when(is_purchase(), line_value())
 
 
-def written_value(price_text: Column, quantity: Column) -> Column:
-    """A price as its sender wrote it, times quantity. Null if that is 10^20 or more."""
-    price = F.when(price_text.isNotNull() & (quantity == 0), F.lit("0")).otherwise(price_text)
-    return F.coalesce(
-        *[(price.try_cast(kind) * quantity).try_cast(EXACT_AMOUNT) for kind in _EXACT_PRICES]
+def with_revenue_parts(events: DataFrame) -> DataFrame:
+    """Add the `whole` part and the `fraction` of each purchase's price times quantity.
+
+    Decoded records bring their `price_text`, logged events a `price`. Both parts are null if the
+    row is no priced purchase. The whole part alone is null if it is beyond any decimal, from 10^38.
+    """
+    quantity = F.col("quantity")
+    if "price_text" in events.columns:
+        price = F.when(quantity == 0, F.lit("0")).otherwise(F.col("price_text"))
+        events = _with_price_parts(events, F.when(is_purchase() & F.isnotnull("price_text"), price))
+        products = F.try_multiply("whole", quantity), F.col("fraction") * quantity
+    else:
+        products = F.lit(0).cast(WHOLE_PART), purchase_value()
+    return events.withColumns(dict(zip(("whole", "fraction"), products))).withColumns(
+        {"whole": F.try_add("whole", F.floor("fraction")), "fraction": F.pmod("fraction", 1)}
     )
 
 
+def summed_parts() -> tuple[Column, Column]:
+    """Aggregates: the sums of `whole` and `fraction`. The first is null if a part was too large."""
+    priced = F.count("fraction")
+    whole = F.when(priced == 0, F.lit(0)).when(F.count("whole") == priced, F.try_sum("whole"))
+    return whole, F.zeroifnull(F.sum("fraction"))
+
+
+def parts_in_cents(whole: Column, fraction: Column) -> Column:
+    """The sum of both parts in whole cents, halves away from zero; null if it is no `AMOUNT`."""
+    halves_down = F.ceil(F.ceil(fraction, 3) - Decimal("0.005"), 2)
+    cents = F.when(_is_negative(whole, fraction), halves_down).otherwise(F.round(fraction, 2))
+    return F.try_add(whole.try_cast(AMOUNT), cents)
+
+
+def mean_of_parts(whole: Column, fraction: Column, count: Column, digits: int) -> Column:
+    """`mean_in_cents` of the sum of both parts, for which its first three decimals are enough."""
+    mills = F.when(_is_negative(whole, fraction), F.ceil(fraction, 3)).otherwise(F.floor(fraction, 3))
+    return mean_in_cents(whole.try_cast("decimal(32,3)") + mills, count, digits)
+
+
 def to_cents(amount: Column, digits: int = 38) -> Column:
     """Whole cents, halves away from zero. Null if the result needs more than `digits` digits."""
     return amount.try_cast(f"decimal({digits},2)")
@@ -56,3 +85,28 @@ def mean_in_cents(amount: Column, count: Column, digits: int = 38) -> Column:
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities."""
     return F.abs(number) < float("inf")
+
+
+def _is_negative(whole: Column, fraction: Column) -> Column:
+    return whole < -F.floor(fraction)
+
+
+def _with_price_parts(rows: DataFrame, price_text: Column) -> DataFrame:
+    """Cut a number's digits at its decimal point, wherever an exponent puts that."""
+    digits, point, zero = F.col("_digits"), F.col("_point"), F.lit("0")
+    mantissa = F.ltrim(F.substring_index("_text", "E", 1), F.lit("-"))
+    exponent = F.when(F.contains("_text", F.lit("E")), F.substring_index("_text", "E", -1))
+    located = {
+        "_digits": F.replace(mantissa, F.lit(".")),
+        "_point": F.length(F.substring_index(mantissa, ".", 1)) + F.zeroifnull(exponent.cast("int")),
+    }
+    sign = F.when(F.startswith("_text", F.lit("-")), "-0").otherwise("0")
+    before = F.rpad(digits, F.greatest(point, F.lit(0)), zero)
+    after = F.concat(F.repeat(zero, -point), F.substr(digits, F.greatest(point, F.lit(0)) + 1))
+    decimals = F.concat(sign, F.lit("."), F.substring(after, 1, _DECIMALS))
+    parts = {
+        "whole": F.concat(sign, before).try_cast(WHOLE_PART),
+        "fraction": decimals.cast(f"decimal({_DECIMALS},{_DECIMALS})"),
+    }
+    cut = rows.withColumn("_text", price_text).withColumns(located).withColumns(parts)
+    return cut.drop("_text", *located)

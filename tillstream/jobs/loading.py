@@ -2,20 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import from_micros, micros, to_micros
+from tillstream.functions.times import from_micros, micros, time_literal, to_micros
 from tillstream.operators.decode import first_deliveries, refused, storable, validate
 from tillstream.operators.frames import union_all
 from tillstream.operators.keyed import current_rows, first_per_key, look_up
 from tillstream.operators.windows import WINDOW_LENGTH, decode_for, window_figures
-from tillstream.schemas import WINDOW_TABLES, WindowTable
-from tillstream.scratch import cached, materialize
+from tillstream.schemas import EVENTS, WINDOW_TABLES, WindowTable
+from tillstream.scratch import materialize
 from tillstream.session import concurrently
 from tillstream.sinks.store import Store
-from tillstream.sources.dataset import Tables
+from tillstream.sources.dataset import Dataset, Tables
 
 
 def import_tables(
@@ -47,6 +48,36 @@ def apply_window_writes(store: Store, writes_by_table: Mapping[WindowTable, Data
     concurrently(store.spark, apply, writes_by_table)
 
 
+def load_between(
+    export: Dataset, since: datetime | None = None, before: datetime | None = None
+) -> dict[str, DataFrame]:
+    """What an export's five tables took in a span of time, by table name.
+
+    That is every logged row, and for each window its last write within the span.
+    """
+
+    def stamped_within(rows: DataFrame, stamp: str) -> DataFrame:
+        rows = rows if since is None else rows.where(F.col(stamp) >= time_literal(since))
+        return rows if before is None else rows.where(F.col(stamp) < time_literal(before))
+
+    load = {EVENTS: stamped_within(export.events(), "ingested_at")}
+    for table in WINDOW_TABLES:
+        writes = stamped_within(export.window_writes(table), "updated_at")
+        load[table.name] = current_rows(writes, table.keys, "updated_at")
+    return load
+
+
+def load_records(store: Store, records: DataFrame) -> DataFrame:
+    """Log the records whose ids the log lacks, quarantine unstorable ones; return all, validated."""
+    validated = materialize(validate(records))
+    writes = [
+        lambda: store.quarantine.upsert(refused(validated)),
+        lambda: store.log.insert(first_deliveries(storable(validated))),
+    ]
+    concurrently(store.spark, call, writes)
+    return validated
+
+
 def merge_records(store: Store, records: DataFrame) -> DataFrame:
     """Catch-up load: log the records whose ids the log lacks and quarantine the unstorable ones.
 
@@ -54,12 +85,10 @@ def merge_records(store: Store, records: DataFrame) -> DataFrame:
     its `outcome`: inserted or already_stored. Stored rows never change.
     """
     last_serial = store.log.manifest().last_serial
-    with cached(validate(records)) as validated:
-        store.quarantine.upsert(refused(validated))
-        store.log.insert(first_deliveries(storable(validated)))
-        deliveries = materialize(
-            storable(validated).groupBy("event_id").agg(F.count("*").alias("deliveries"))
-        )
+    validated = load_records(store, records)
+    deliveries = materialize(
+        storable(validated).groupBy("event_id").agg(F.count("*").alias("deliveries"))
+    )
     outcome = F.when(F.col("log_id") > last_serial, "inserted").otherwise("already_stored")
     # An imported log may hold an id twice.
     logged = look_up(deliveries, store.events(), "event_id", "inner")

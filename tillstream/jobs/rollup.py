@@ -11,9 +11,10 @@ from tillstream.operators.frames import fan_out, union_all
 from tillstream.operators.keyed import first_per_key
 from tillstream.schemas import SALES_TABLES
 from tillstream.sinks.store import Store
-from tillstream.sinks.table import TableSpec
+from tillstream.sinks.table import Table, TableSpec
 from tillstream.sources.dataset import Tables
 
+ROLLUPS = "sales_rollups"
 GRAINS = {"hour": HOUR, "day": DAY, "week": WEEK}
 
 _KEYS = ("breakdown", "group_value", "grain", "period_start")
@@ -32,6 +33,10 @@ _SPEC = TableSpec(
 )
 
 
+def rollup_table(store: Store) -> Table:
+    return store.table(ROLLUPS, _SPEC)
+
+
 def roll_up_sales(source: Tables, store: Store) -> DataFrame:
     """Bring the store's `sales_rollups` table up to date with `source` and return it.
 
@@ -40,14 +45,14 @@ def roll_up_sales(source: Tables, store: Store) -> DataFrame:
     """
     hour_keys = ["breakdown", "group_value", "hour"]
     windows = union_all(
-        source.windows(table)
+        source.sales(table)
         .withColumnRenamed(table.key, "group_value")
         .withColumns({"breakdown": F.lit(table.key), "window_count": F.lit(1)})
         for table in SALES_TABLES
     )
     fresh = _summed(windows.withColumn("hour", floor_time("window_start", HOUR)), hour_keys)
 
-    rollups = store.table("sales_rollups", _SPEC)
+    rollups = rollup_table(store)
     stored = rollups.read().where("grain = 'hour'").withColumnRenamed("period_start", "hour")
     candidates = [
         fresh.withColumn("is_stored", F.lit(False)),

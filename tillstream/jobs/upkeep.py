@@ -1,7 +1,7 @@
-"""Daily upkeep of stored tables: retention and compaction. Both can run beside the ingest."""
+"""Daily upkeep of stored tables: retention, compaction and release. All can run beside the ingest."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import DAY, as_utc
 from tillstream.operators.frames import union_all
 from tillstream.session import concurrently
+from tillstream.sinks.leftovers import (
+    data_files,
+    file_key,
+    leftover_folders,
+    read_files,
+    write_file_list,
+)
 from tillstream.sinks.manifest import until_committed
-from tillstream.sinks.table import Table
+from tillstream.sinks.store import RELEASED, Store
+from tillstream.sinks.table import DATA, Table
 
 RETENTION_DAYS = 30
+GRACE = DAY
 
 
 def retention_cutoff(days: int = RETENTION_DAYS, as_of: datetime | None = None) -> datetime:
@@ -23,7 +32,7 @@ def retention_cutoff(days: int = RETENTION_DAYS, as_of: datetime | None = None)
 
 
 def purge_expired(spark: SparkSession, tables: Mapping[str, Table], cutoff: datetime) -> DataFrame:
-    """Delete the rows from before `cutoff` and report per table. Undated tables are left out.
+    """Delete the rows from before `cutoff` from the tables that expire, and report per table.
 
     Rows exactly on the cutoff stay. Each table changes in one commit, so a run that was stopped
     has lost nothing and can simply be repeated.
@@ -39,10 +48,49 @@ def purge_expired(spark: SparkSession, tables: Mapping[str, Table], cutoff: date
             F.min(table.spec.time_column).alias("oldest_kept"),
         )
 
-    dated = [name for name, table in tables.items() if table.spec.time_column]
-    return union_all(concurrently(spark, purge, dated))
+    specs = {name: table.spec for name, table in tables.items()}
+    expiring = [name for name, spec in specs.items() if spec.time_column and not spec.never_forgets]
+    return union_all(concurrently(spark, purge, expiring))
 
 
 def compact(spark: SparkSession, tables: Mapping[str, Table]) -> None:
     """Fold each table's many small writes together, so that reads need no shuffle."""
     concurrently(spark, until_committed, [table.compact for table in tables.values()])
+
+
+def release_storage(store: Store, tables: Mapping[str, Table], grace: timedelta = GRACE) -> DataFrame:
+    """List every file that `tables` no longer need, in a new folder under the store's `released`.
+
+    Returns the list: `table_name`, `path` and `bytes`. It spares what a query or a write that began
+    within `grace` may need. Nothing is deleted or changed, so a stopped run can be repeated.
+    Compact first, or replaced rows stay beside their successors.
+    """
+    files = (
+        (name, file)
+        for name, table in tables.items()
+        for folder in leftover_folders(table, grace)
+        for file in table.files.walk(folder)
+    )
+    return write_file_list(store.spark, f"{store.root}/{RELEASED}", files)
+
+
+def storage_report(tables: Mapping[str, Table], released: DataFrame) -> DataFrame:
+    """Per dated table its `live_rows`, the rows in its unreleased files, and its `released_bytes`."""
+    parts = [released.select("table_name", "bytes")]
+    for name, table in tables.items():
+        time, files = table.spec.time_column, data_files(table, [f"{table.path}/{DATA}"])
+        per_file = read_files(table, files).groupBy(file_key(F.col("_metadata.file_path")))
+        per_file = per_file.agg(F.count("*").alias("held"), F.min(time).alias("oldest"))
+        held = per_file.join(released.select(file_key(F.col("path"))), "file", "left_anti")
+        live = table.read().agg(F.count("*").alias("live"))
+        parts.append(union_all([held, live]).withColumn("table_name", F.lit(name)))
+    return (
+        union_all(parts)
+        .groupBy("table_name")
+        .agg(
+            F.sum("live").alias("live_rows"),
+            F.zeroifnull(F.sum("held")).alias("held_rows"),
+            F.min("oldest").alias("oldest_held"),
+            F.zeroifnull(F.sum("bytes")).alias("released_bytes"),
+        )
+    )

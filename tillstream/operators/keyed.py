@@ -40,23 +40,26 @@ def look_up(
 ) -> DataFrame:
     """Join `rows` to a `table` that has unique ids and may be far larger.
 
-    If `rows` is counted to be within `limit`, `table` is filtered where it is scanned and never
-    shuffled. `rows` is read several times, so it should be cached.
+    If `rows` is counted to be within `limit`, `table` is filtered where it is scanned, and only the
+    matches move. `rows` is read several times, so it should be cached or written.
     """
-    if rows.count() <= limit:
-        table = F.broadcast(_filter_by_broadcast(table, rows, [id_column]))
-    return rows.join(table, id_column, how)
+    return rows.join(narrowed_to(table, rows, [id_column], limit), id_column, how)
 
 
 def narrowed_to(
     table: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_IDS
 ) -> DataFrame:
     """At least the rows of `table` whose key is in `rows`. Others go if that needs no shuffle."""
-    return _filter_by_broadcast(table, rows, keys) if rows.count() <= limit else table
+    return filter_by_hashes(table, rows, keys) if rows.count() <= limit else table
 
 
-def _filter_by_broadcast(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys travel as 8-byte hashes, so their number alone bounds the size of the broadcast."""
+def filter_by_hashes(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """Semi- or anti-join `table` to the key hashes of `rows`, which the caller has counted.
+
+    Keys travel as 8-byte hashes, so their number alone bounds the size of the broadcast.
+    """
     key_hash = F.xxhash64(*keys)
     wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
-    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+    return table.join(wanted, key_hash == F.col("_wanted"), how)

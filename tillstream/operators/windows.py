@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import money
 from tillstream.functions.events import is_purchase
-from tillstream.functions.times import MINUTE, interval
+from tillstream.functions.times import MINUTE, WEEK, interval, shift
 from tillstream.operators.decode import decode, decode_types
 from tillstream.operators.frames import fan_out, union_all
 from tillstream.schemas import WindowTable
 
 WINDOW_LENGTH = MINUTE
-_STORED_DIGITS = 14
+_SERVED_DIGITS = 14
+
+# Spark's lateness mark starts at the epoch, which would close all earlier windows at the outset.
+# So windows and marks run on a clock that is ahead of event time by over 2,000 years.
+WINDOW_CLOCK = "window_clock"
+_CLOCK_LEAD = 110_000 * WEEK
 
 
 def decode_for(records: DataFrame, tables: Sequence[WindowTable]) -> DataFrame:
@@ -45,44 +50,61 @@ def window_figures(
     A purchase without price or quantity counts as an order but adds no revenue. Unique sessions
     are estimated within 5% unless `exact_sessions` is set, which only batch input allows.
     """
-    entries = events.select("event_time", fan_out(_entry(events, table) for table in tables))
     measures = [F.count("*").cast("int").alias("record_count")]
     if any(table.is_sales for table in tables):
-        figures = sales_figures(exact_total("revenue", "is_priced"), F.count_if("is_priced"))
-        measures += [figure.alias(name) for name, figure in figures.items()]
+        events, parts = money.with_revenue_parts(events), money.summed_parts()
+        mean = money.mean_of_parts(*parts, F.count("fraction"), _SERVED_DIGITS)
+        measures.append(money.parts_in_cents(*parts).alias("total_revenue"))
+        measures.append(mean.alias("avg_order_value"))
     if any(_counts_sessions(table) for table in tables):
         count_distinct = F.count_distinct if exact_sessions else F.approx_count_distinct
         measures.append(count_distinct("session_id").cast("int").alias("unique_sessions"))
     return (
-        entries.where(F.isnotnull("group_value"))
-        .groupBy("table_name", F.window("event_time", interval(length)), "group_value")
+        with_window_clock(events)
+        .select(WINDOW_CLOCK, fan_out(map(_entry, tables)))
+        .where(F.isnotnull("group_value"))
+        .groupBy("table_name", time_window(length), "group_value")
         .agg(*measures)
         .transform(with_window_bounds)
     )
 
 
-def with_window_bounds(grouped: DataFrame) -> DataFrame:
-    """Replace the `window` struct of a windowed aggregate by `window_start` and `window_end`."""
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return grouped.withColumns(bounds).drop("window")
+def with_window_clock(events: DataFrame) -> DataFrame:
+    """Add the `WINDOW_CLOCK`, unless a stream has put its lateness mark on one already."""
+    if WINDOW_CLOCK in events.columns:
+        return events
+    return events.withColumn(WINDOW_CLOCK, shift("event_time", _CLOCK_LEAD))
+
+
+def time_window(length: timedelta, slide: timedelta | None = None) -> Column:
+    """Windows on the `WINDOW_CLOCK` that are aligned to the epoch in event time."""
+    slide = slide or length
+    return F.window(WINDOW_CLOCK, *map(interval, (length, slide, _CLOCK_LEAD % slide)))
 
 
-def exact_total(revenue: str, is_priced: str) -> Column:
-    """Aggregate: summed revenue; 0 if no row is priced, null if an amount was too large to hold."""
-    priced = F.count_if(is_priced)
-    return F.when(priced == 0, F.lit(0)).when(F.count(revenue) == priced, F.try_sum(revenue))
+def with_window_bounds(grouped: DataFrame) -> DataFrame:
+    """Replace the `time_window` of an aggregate by `window_start` and `window_end` in event time."""
+    bounds = {f"window_{end}": shift(f"window.{end}", -_CLOCK_LEAD) for end in ("start", "end")}
+    return grouped.withColumns(bounds).drop("window")
 
 
 def sales_figures(revenue: Column, orders: Column) -> dict[str, Column]:
-    """Total and mean of `orders` orders as stored: in cents, and null if too large."""
+    """Total and mean of `orders` orders as served: in cents, and null if too large."""
     return {
-        "total_revenue": money.to_cents(revenue, _STORED_DIGITS),
-        "avg_order_value": money.mean_in_cents(revenue, orders, _STORED_DIGITS),
+        "total_revenue": money.to_cents(revenue, _SERVED_DIGITS),
+        "avg_order_value": money.mean_in_cents(revenue, orders, _SERVED_DIGITS),
     }
 
 
+def as_served(rows: DataFrame, table: WindowTable) -> DataFrame:
+    """Rows of a window table in its declared types, where too large a revenue is null."""
+    if not table.is_sales:
+        return rows
+    return rows.withColumn("total_revenue", money.to_cents(F.col("total_revenue"), _SERVED_DIGITS))
+
+
 def table_rows(figures: DataFrame, table: WindowTable) -> DataFrame:
-    """One table's share of `window_figures`, under that table's column names."""
+    """One table's share of `window_figures`, under its column names. Revenue has its full size."""
     return (
         figures.where(F.col("table_name") == table.name)
         .withColumnsRenamed({"group_value": table.key, "record_count": table.count_column})
@@ -104,22 +126,12 @@ def _counts_sessions(table: WindowTable) -> bool:
     return "unique_sessions" in table.figures
 
 
-def _entry(events: DataFrame, table: WindowTable) -> dict[str, Column]:
+def _entry(table: WindowTable) -> dict[str, Column | str | None]:
     """What one event contributes to one table. `group_value` is null if it doesn't count there."""
-    entry = {
-        "table_name": F.lit(table.name),
-        "group_value": F.col(table.key),
-        "session_id": F.col("session_id") if _counts_sessions(table) else F.lit(None),
-        "revenue": F.lit(None),
-        "is_priced": F.lit(False),
+    key = F.col(table.key)
+    return {
+        "table_name": table.name,
+        "group_value": F.when(is_purchase(), key) if table.is_sales else key,
+        "session_id": F.col("session_id") if _counts_sessions(table) else None,
+        **{part: F.col(part) if table.is_sales else None for part in ("whole", "fraction")},
     }
-    if table.is_sales:
-        if "price_text" in events.columns:
-            price = F.col("price_text")
-            revenue = money.written_value(price, F.col("quantity"))
-        else:
-            price, revenue = F.col("price"), money.line_value()
-        entry["group_value"] = F.when(is_purchase(), F.col(table.key))
-        entry["revenue"] = F.when(is_purchase(), revenue)
-        entry["is_priced"] = price.isNotNull() & F.isnotnull("quantity")
-    return entry

@@ -14,6 +14,11 @@ AS_OF = datetime(2025, 6, 9, tzinfo=timezone.utc)
 OUTBOX_AS_OF = datetime(2025, 6, 9, 4, tzinfo=timezone.utc)
 # When the restart drill stops its stream, by the broker's clock.
 RESTART_AT = datetime(2025, 6, 9, 0, 20, 30, tzinfo=timezone.utc)
+# Where the load drills end their history and begin their recent rows, by the time of writing.
+HISTORY_BEFORE = datetime(2025, 6, 8, 23, 38, tzinfo=timezone.utc)
+RECENT_SINCE = datetime(2025, 6, 8, 23, tzinfo=timezone.utc)
+# Who has asked to be erased from the exported log.
+ERASURE_REQUESTS = ("CUST-70007",)
 # Models learn from what happened before these times and are measured on what followed.
 LEARN_BEFORE = datetime(2025, 6, 2, tzinfo=timezone.utc)
 FORECAST_FROM = datetime(2025, 6, 1, tzinfo=timezone.utc)

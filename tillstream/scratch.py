@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tillstream.files import Files
 from tillstream.session import temporary_settings
 
+_SCOPE_PROPERTY = "tillstream.scratchScope"
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
@@ -38,8 +39,29 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is put there lasts until the application exits."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder.
+
+    What is put there lasts until the application exits, or until the enclosing `scratch_scope` does.
+    """
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch data that this thread and its helpers wrote in it."""
+    context, parent = spark.sparkContext, _scratch_folder(spark)
+    outer, folder = context.getLocalProperty(_SCOPE_PROPERTY), Files(spark, parent).new_draft(parent)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folder.discard()
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return scope or _session_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

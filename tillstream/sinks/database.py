@@ -5,12 +5,16 @@ table in a single transaction, so readers see all of a batch or none, and no row
 this process. Repeating a batch changes nothing.
 """
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,36 +27,55 @@ from tillstream.scratch import is_local
 
 SETTINGS_PREFIX = "spark.tillstream.jdbc."
 
+_DIGEST = "key_digest"
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dialect:
     """What differs between databases. Some compare "a" and "a " as equal (`pads_text`)."""
 
     type_names: Mapping[str, str]
-    max_key_bytes: int
+    max_text_bytes: int
+    max_indexed_bytes: int
+    holds_nul: bool = False
     pads_text: bool = False
+    resolves_conflicts: bool = False
 
 
 # By the name that follows "jdbc:" in the URL.
 DIALECTS = {
-    "postgresql": Dialect({"string": "TEXT", "timestamp": "TIMESTAMPTZ"}, max_key_bytes=2_000),
-    "derby": Dialect({"string": "VARCHAR(32672)"}, max_key_bytes=8_000, pads_text=True),
+    "postgresql": Dialect(
+        {"string": "TEXT", "timestamp": "TIMESTAMPTZ"}, 10**9, 2_000, resolves_conflicts=True
+    ),
+    "derby": Dialect({"string": "VARCHAR(32672)"}, 32_672, 8_000, holds_nul=True, pads_text=True),
 }
 
 
 @dataclass(frozen=True)
 class Target:
-    """A table of the database.
+    """A table of the database, whose columns are NOT NULL unless they are `optional`.
 
-    Without `version`, a stored key keeps its row (insert if absent). With it, a row is replaced by
-    one whose `version` column is greater (upsert). The columns it is `searched_by` get an index.
+    A stored key keeps its row (insert if absent), unless the table `replaces` it (upsert). With a
+    `version` column, only a greater version does so. The columns it is `searched_by` get an index.
+    If it `has_long_keys`, their text is stored in full but is unique by a column with its digest.
     """
 
     name: str
     columns: Columns
     keys: Sequence[str]
+    replaces: bool = False
     version: str | None = None
+    optional: Sequence[str] = ()
     searched_by: Sequence[str] = ()
+    has_long_keys: bool = False
+
+
+class Delivery(NamedTuple):
+    """The rows that a batch inserted or replaced, and those that the database can't hold."""
+
+    changed_rows: int
+    refused_rows: int
 
 
 @dataclass(frozen=True)
@@ -73,7 +96,7 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A table, or a parenthesised query with an alias."""
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties)).drop(_DIGEST)
 
     def ensure_table(self, target: Target) -> None:
         """Create the table with its indexes, unless it exists."""
@@ -101,34 +124,45 @@ class Database:
             delete.setTimestamp(1, getattr(java.sql.Timestamp, "from")(instant))
             return delete.executeLargeUpdate()
 
-    def deliver(self, rows: DataFrame, target: Target) -> int:
-        """Apply a batch, one row per key. Returns how many rows it inserted or replaced."""
-        staging = f"staging_{uuid.uuid4().hex}"
-        self._transact([_create_table(staging, target.columns, self.dialect)])
+    def deliver(self, rows: DataFrame, target: Target) -> Delivery:
+        """Apply a batch, one row per key, in one transaction."""
+        with self.staged(rows, target) as commit:
+            return commit()
+
+    @contextmanager
+    def staged(self, rows: DataFrame, target: Target) -> Iterator[Callable[[], Delivery]]:
+        """Send a batch, which takes effect if the result is called within the block.
+
+        A row that the database can't hold would fail its batch for ever. It is counted and left
+        out, never altered; `refused` lists such rows.
+        """
+        staging, stored = f"staging_{uuid.uuid4().hex}", _stored(target, self.dialect)
+        self._transact([_create_table(staging, stored, self.dialect)])
         try:
+            if refused_rows := self.refused(rows, target).count():
+                _log.warning("%s can't hold %d rows of a batch", target.name, refused_rows)
+            fit = rows.where(self._fits(target)).withColumn(_DIGEST, _key_digest(target))
             # Spark would narrow the whole preceding stage to this many tasks, so shuffle instead.
-            spread = self._fitted(rows, target).repartition(self.max_connections, *target.keys)
-            batch = first_per_key(spread, target.keys, list(target.columns))
+            spread = fit.select(*stored.columns).repartition(self.max_connections, *stored.keys)
+            batch = first_per_key(spread, stored.keys, list(target.columns))
             batch.write.jdbc(self.url, staging, "append", dict(self.properties))
-            return self._transact(merge_statements(target, staging, self.dialect))
+            merge = merge_statements(target, staging, self.dialect)
+            yield lambda: Delivery(self._transact(merge), refused_rows)
         finally:
             self._transact([f"DROP TABLE {staging}"])
 
-    def _fitted(self, rows: DataFrame, target: Target) -> DataFrame:
-        """Stand-ins for the text that a database refuses, which would fail its batch for ever.
-
-        A NUL becomes the replacement character, and a key too long for an index its SHA-256 digest.
-        """
-
-        def fitted(name: str) -> Column:
-            text = F.replace(name, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}"))
-            if name not in target.keys:
-                return text
-            fits = F.octet_length(text) <= self.dialect.max_key_bytes
-            return F.when(fits, text).otherwise(F.concat(F.lit("sha256:"), F.sha2(name, 256)))
+    def refused(self, rows: DataFrame, target: Target) -> DataFrame:
+        """The rows that lack a required value, or have a text that this database can't store."""
+        return rows.where(~self._fits(target))
 
-        texts = {name: fitted(name) for name, kind in target.columns.items() if kind == "string"}
-        return rows.select(*target.columns).withColumns(texts)
+    def _fits(self, target: Target) -> Column:
+        dialect, indexed = self.dialect, {*_stored(target, self.dialect).keys, *target.searched_by}
+        checks = [F.isnotnull(name) for name in target.columns if name not in target.optional]
+        for name in (name for name, kind in target.columns.items() if kind == "string"):
+            most = dialect.max_indexed_bytes if name in indexed else dialect.max_text_bytes
+            is_plain = ~F.col(name).contains("\0") | F.lit(dialect.holds_nul)
+            checks.append(F.isnull(name) | ((F.octet_length(name) <= most) & is_plain))
+        return reduce(and_, checks)
 
     def _transact(self, statements: Sequence[str]) -> int:
         """Run statements as one transaction and return the row count of the last."""
@@ -152,11 +186,11 @@ class Database:
 
 
 def create_statements(target: Target, dialect: Dialect) -> list[str]:
-    """The table and its indexes. That on its keys is unique where text compares exactly."""
-    kind = "INDEX" if dialect.pads_text else "UNIQUE INDEX"
+    """The table, the unique index on its keys, and its other indexes."""
+    stored = _stored(target, dialect)
     return [
-        _create_table(target.name, target.columns, dialect),
-        f"CREATE {kind} {target.name}_key ON {target.name} ({_listed(target.keys)})",
+        _create_table(target.name, stored, dialect),
+        f"CREATE UNIQUE INDEX {target.name}_key ON {target.name} ({_listed(stored.keys)})",
         *[
             f'CREATE INDEX {target.name}_{column} ON {target.name} ("{column}")'
             for column in target.searched_by
@@ -165,30 +199,51 @@ def create_statements(target: Target, dialect: Dialect) -> list[str]:
 
 
 def merge_statements(target: Target, staging: str, dialect: Dialect) -> list[str]:
-    """Move staged rows into the target. DISTINCT absorbs what a retried task staged twice."""
-    same_values = [f't."{key}" = s."{key}"' for key in target.keys]
-    columns = distinct = _listed(target.columns)
-    for key in target.keys:
-        if dialect.pads_text and target.columns[key] == "string":
-            same_values.append(f'LENGTH(t."{key}") = LENGTH(s."{key}")')
-            distinct += f', LENGTH("{key}") AS length_of_{key}'
-    same_key = " AND ".join(same_values)
+    """Move staged rows into the target. DISTINCT absorbs what a retried task staged twice.
+
+    With ON CONFLICT, deliveries that overlap wait for each other's keys instead of failing, and
+    taking the keys in order keeps them from deadlocking.
+    """
+    stored = _stored(target, dialect)
+    columns, keys, version = _listed(stored.columns), _listed(stored.keys), target.version
+    staged = f"SELECT DISTINCT {columns} FROM {staging}"
+    if dialect.resolves_conflicts:
+        values = [name for name in stored.columns if name not in stored.keys]
+        update = "UPDATE SET " + ", ".join(f'"{name}" = excluded."{name}"' for name in values)
+        update += f' WHERE excluded."{version}" > t."{version}"' if version else ""
+        return [
+            f"INSERT INTO {target.name} AS t ({columns}) {staged} ORDER BY {keys} "
+            f"ON CONFLICT ({keys}) DO {update if target.replaces else 'NOTHING'}"
+        ]
+    same_key = " AND ".join(f't."{key}" = s."{key}"' for key in stored.keys)
     insert = (
-        f"INSERT INTO {target.name} ({columns}) "
-        f"SELECT {columns} FROM (SELECT DISTINCT {distinct} FROM {staging}) s "
+        f"INSERT INTO {target.name} ({columns}) SELECT {columns} FROM ({staged}) s "
         f"WHERE NOT EXISTS (SELECT 1 FROM {target.name} t WHERE {same_key})"
     )
-    if target.version is None:
-        return [insert]
-    delete_outdated = (
-        f"DELETE FROM {target.name} t WHERE EXISTS (SELECT 1 FROM {staging} s "
-        f'WHERE {same_key} AND s."{target.version}" > t."{target.version}")'
-    )
-    return [delete_outdated, insert]
+    replaces = same_key + (f' AND s."{version}" > t."{version}"' if version else "")
+    delete = f"DELETE FROM {target.name} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {replaces})"
+    return [delete, insert] if target.replaces else [insert]
+
 
+def _stored(target: Target, dialect: Dialect) -> Target:
+    """The table as the database has it: with a digest where an index can't tell its keys apart."""
+    if not (target.has_long_keys or dialect.pads_text):
+        return target
+    keys = [key for key in target.keys if target.columns[key] != "string"]
+    return replace(target, columns={**target.columns, _DIGEST: "CHAR(64)"}, keys=[*keys, _DIGEST])
 
-def _create_table(name: str, columns: Columns, dialect: Dialect) -> str:
-    typed = [f'"{column}" {dialect.type_names.get(kind, kind)}' for column, kind in columns.items()]
+
+def _key_digest(target: Target) -> Column:
+    texts = [F.hex(key) for key in target.keys if target.columns[key] == "string"]
+    return F.sha2(F.concat_ws(" ", *texts), 256)
+
+
+def _create_table(name: str, target: Target, dialect: Dialect) -> str:
+    typed = [
+        f'"{column}" {dialect.type_names.get(kind, kind)}'
+        + ("" if column in target.optional else " NOT NULL")
+        for column, kind in target.columns.items()
+    ]
     return f"CREATE TABLE {name} ({', '.join(typed)})"
 
 

@@ -1,15 +1,37 @@
 """The event log: a table that takes each event id once and never changes a stored row."""
 
+from collections import defaultdict
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import DAY, floor_time
+from tillstream.operators.frames import literal_rows, union_all
 from tillstream.operators.keyed import look_up
 from tillstream.schemas import EVENT_LOG
-from tillstream.scratch import cached
-from tillstream.sinks.manifest import Batch, Manifest, until_committed
-from tillstream.sinks.table import Table, TableSpec
+from tillstream.scratch import materialize, scratch_scope
+from tillstream.sinks import table
+from tillstream.sinks.id_index import IdIndex
+from tillstream.sinks.manifest import Batch, ConcurrentChange, Folder, Manifest, until_committed
+from tillstream.sinks.table import Commit, Filter, Table, TableSpec
 
 _SPEC = TableSpec(EVENT_LOG, time_column="event_time", serial_column="log_id")
+# The most notes that one write adds to the manifest. Folders without notes are read instead.
+_MAX_NOTES = 10_000
+
+
+@dataclass(frozen=True)
+class Memory:
+    """A stream's word that, `at` some time, its state held none of the ids that it now inserts.
+
+    It will remember them at least `until` a later time. Both are epoch microseconds.
+    """
+
+    at: int
+    until: int
 
 
 class EventLog(Table):
@@ -17,43 +39,112 @@ class EventLog(Table):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SPEC)
+        self._stored_columns["_remembered_until"] = "bigint"
+        self._index = IdIndex(spark, self.files, self.path)
 
     def insert(
-        self, events: DataFrame, batch: Batch | None = None, new_to_stream: bool = False
+        self, events: DataFrame, batch: Batch | None = None, memory: Memory | None = None
     ) -> None:
         """Add the events, one per id, that the log lacks; stamp `log_id` and `ingested_at`.
 
-        Ids are looked up in the whole log, however old. If the stream of `batch` knows that it
-        has never written these ids (`new_to_stream`), only what others wrote is searched.
+        Ids are looked up in the whole log, however old. The `memory` of the batch's stream spares
+        only the folders whose ids it is sure to hold still. The others are searched by their index.
         """
-        until_committed(lambda: self._insert(events, batch, new_to_stream))
+        until_committed(lambda: self._write_absent(events, batch, memory)())
+
+    def stage_insert(self, events: DataFrame) -> Commit:
+        """Write an `insert` that takes effect when the result is called, and is redone if overtaken."""
+        commit = self._write_absent(events)
+
+        def commit_or_redo() -> None:
+            try:
+                commit()
+            except ConcurrentChange:
+                self.insert(events)
+
+        return commit_or_redo
 
     def read_after(self, log_id: int, manifest: Manifest) -> DataFrame:
         """The rows of one version of the log that were inserted after `log_id` was given out."""
         folders = [folder for folder in manifest.folders if folder.last_serial > log_id]
-        return self._scan(folders).where(F.col("log_id") > log_id)
+        return self._current(folders).where(F.col("log_id") > log_id)
+
+    def read_version(self, manifest: Manifest) -> DataFrame:
+        return self._current(manifest.folders)
 
-    def _insert(self, events: DataFrame, batch: Batch | None, new_to_stream: bool) -> None:
-        base = self.manifest()
+    def rewrite(self, manifest: Manifest, folders: Collection[Folder], keep: Filter) -> None:
+        """Swap some folders of one version for their rows to `keep`, in a single commit.
+
+        This fails if rows were inserted since that version, and so does any insert under way.
+        """
+        kept = self._copy(folders, keep)
+        self._manifests.commit(kept, removed=folders, after_serial=manifest.last_serial)
+
+    def newest_events(self) -> DataFrame:
+        """Rows of `kafka_topic` and `event_time`, among them the newest of each topic.
+
+        Filed days answer from the manifest, so only the latest small batches are read.
+        """
+        folders = self.manifest().folders
+        newest = dict(sorted(note for folder in folders for note in (folder.newest or {}).items()))
+        noted = [
+            {"kafka_topic": topic, "event_time": F.timestamp_micros(F.lit(instant))}
+            for topic, instant in newest.items()
+        ]
+        unnoted = self._scan([folder for folder in folders if folder.newest is None])
+        rows = unnoted.select("kafka_topic", "event_time")
+        return union_all([rows, literal_rows(self.spark, noted)]) if noted else rows
+
+    def _write_absent(
+        self, events: DataFrame, batch: Batch | None = None, memory: Memory | None = None
+    ) -> Commit:
+        base, stream = self.manifest(), batch and batch.stream
         if batch and base.includes(batch):
-            return
+            return lambda: None
         to_search = [
             folder
             for folder in base.folders
-            if not (new_to_stream and folder.stream == batch.stream)
+            if not (memory and folder.stream == stream and memory.at < folder.remembered_until)
+        ]
+        with scratch_scope(self.spark):
+            if to_search:
+                events = materialize(events)
+                stored = self._index.ids_near(events, to_search) if memory else self._scan(to_search)
+                absent = look_up(events, stored.select("event_id"), "event_id", "left_anti")
+                events = absent.hint("rebalance", "event_id")
+            until = memory.until if memory else 0
+            stamps = {"ingested_at": F.now(), "_remembered_until": F.lit(until)}
+            stamped = _with_log_ids(events, base.last_serial + 1).withColumns(stamps)
+            folder = self._write(stamped, stream)
+        if folder and folder.size >= table.SMALL_FOLDER_BYTES:
+            [folder] = self._with_notes([folder])
+        folder = folder and replace(folder, remembered_until=until)
+        return partial(self._commit_batch, folder, batch, after_serial=base.last_serial)
+
+    def _write_periods(self, rows: DataFrame, stream: str | None = None) -> list[Folder]:
+        days = super()._write_periods(rows, stream)
+        return days and self._with_notes(days)
+
+    def _with_notes(self, folders: list[Folder]) -> list[Folder]:
+        """Fill in `newest` and `remembered_until` for one batch, or for the days of one write."""
+        day = F.unix_micros(floor_time("event_time", DAY))
+        start = F.lit(folders[0].first_time) if folders[0].is_batch else day
+        notes = (
+            self._scan(folders)
+            .groupBy(start.alias("start"), "kafka_topic")
+            .agg(F.max(F.unix_micros("event_time")), F.min(F.zeroifnull("_remembered_until")))
+            .head(_MAX_NOTES + 1)
+        )
+        if len(notes) > _MAX_NOTES or any(None in tuple(note) for note in notes):
+            return folders
+        newest, until = defaultdict(dict), defaultdict(list)
+        for first_time, topic, instant, remembered_until in notes:
+            newest[first_time][topic] = instant
+            until[first_time].append(remembered_until)
+        return [
+            replace(one, newest=newest[one.first_time], remembered_until=min(until[one.first_time]))
+            for one in folders
         ]
-        if not to_search:
-            return self._append(events, base, batch)
-        stored_ids = self._scan(to_search).select("event_id")
-        with cached(events):
-            absent = look_up(events, stored_ids, "event_id", "left_anti")
-            self._append(absent.hint("rebalance", "event_id"), base, batch)
-
-    def _append(self, events: DataFrame, base: Manifest, batch: Batch | None) -> None:
-        stamped = _with_log_ids(events, base.last_serial + 1).withColumn("ingested_at", F.now())
-        folder = self._write(stamped, stream=batch and batch.stream)
-        if folder:
-            self._commit_batch(folder, batch, after_serial=base.last_serial)
 
 
 def _with_log_ids(events: DataFrame, first: int) -> DataFrame:

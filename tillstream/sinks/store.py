@@ -1,21 +1,29 @@
 """The shop's stored tables: the event log, the quarantine and the four window tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.files import Files
+from tillstream.functions.money import AMOUNT
 from tillstream.functions.times import WEEK
-from tillstream.operators.windows import table_rows
+from tillstream.operators.windows import as_served, table_rows
 from tillstream.schemas import EVENTS, QUARANTINE, WINDOW_TABLES, WindowTable
 from tillstream.session import concurrently
 from tillstream.sinks.event_log import EventLog
-from tillstream.sinks.table import MANIFESTS, Table, TableSpec
+from tillstream.sinks.table import MANIFESTS, Commit, Table, TableSpec
 
-_QUARANTINE_SPEC = TableSpec(schemas.QUARANTINED_RECORD, schemas.ARRIVAL_ORDER, "appended_at")
+# The folder of a store that holds the lists of files for clean-up to remove.
+RELEASED = "released"
+
+_QUARANTINE_SPEC = TableSpec(
+    schemas.QUARANTINED_RECORD, schemas.ARRIVAL_ORDER, "appended_at", removed_when="reasons = ''"
+)
 
 
 class Store:
@@ -27,10 +35,7 @@ class Store:
         self.log = EventLog(spark, f"{self.root}/{EVENTS}")
         self.quarantine = self.table(QUARANTINE, _QUARANTINE_SPEC)
         self.window_tables = {
-            table: self.table(
-                table.name, TableSpec(table.columns, table.keys, "window_start", WEEK)
-            )
-            for table in WINDOW_TABLES
+            table: self.table(table.name, _window_spec(table)) for table in WINDOW_TABLES
         }
 
     @staticmethod
@@ -58,8 +63,25 @@ class Store:
         return self.log.read(since)
 
     def windows(self, table: WindowTable, since: datetime | None = None) -> DataFrame:
+        return as_served(self.window_tables[table].read(since), table)
+
+    def sales(self, table: WindowTable, since: datetime | None = None) -> DataFrame:
         return self.window_tables[table].read(since)
 
+    def newest_events(self) -> DataFrame:
+        return self.log.newest_events()
+
+    @contextmanager
+    def staged(self, load: Mapping[str, DataFrame]) -> Iterator[Commit]:
+        """Write rows, one per key, for some `served_tables`. They show once the result is called.
+
+        The log then takes the ids that it lacks, and windows replace those of the same key.
+        """
+        stagers = {name: table.stage for name, table in self.served_tables().items()}
+        stagers[EVENTS] = self.log.stage_insert
+        commits = concurrently(self.spark, lambda name: stagers[name](load[name]), load)
+        yield lambda: concurrently(self.spark, call, commits)
+
     def upsert_windows(
         self, figures: DataFrame, tables: Sequence[WindowTable]
     ) -> dict[WindowTable, DataFrame]:
@@ -72,7 +94,7 @@ class Store:
             lambda table: self.window_tables[table].upsert(_stamped_rows(figures, table)),
             tables,
         )
-        return {table: rows for table, rows in zip(tables, written) if rows is not None}
+        return {table: as_served(rows, table) for table, rows in zip(tables, written) if rows}
 
     def replace_windows(self, figures: DataFrame, tables: Sequence[WindowTable]) -> None:
         """Like `upsert_windows`, but the figures become the whole content of their tables."""
@@ -83,5 +105,11 @@ class Store:
         )
 
 
+def _window_spec(table: WindowTable) -> TableSpec:
+    """Revenue is stored at its full size, so that sums over windows leave none out."""
+    columns = {**table.columns, **({"total_revenue": AMOUNT} if table.is_sales else {})}
+    return TableSpec(columns, table.keys, "window_start", WEEK)
+
+
 def _stamped_rows(figures: DataFrame, table: WindowTable) -> DataFrame:
     return table_rows(figures, table).withColumn("updated_at", F.now())

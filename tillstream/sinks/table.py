@@ -1,14 +1,16 @@
 """Parquet tables with upserts, compaction and retention, each of them one Spark job.
 
-An upsert writes only its own rows, as a new folder; the newest row of a key wins on reading.
+An upsert writes only its own rows, as a new folder; a key's last committed row wins on reading.
 Compaction files such batches under their day or week. No data file is ever overwritten or deleted,
-so running readers are safe; `retired_folders` names what the storage's own clean-up may remove.
+so running readers are safe; `leftovers` names what the storage's own clean-up may remove.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from bisect import bisect
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +18,18 @@ from pyspark.sql import functions as F
 from tillstream.files import Files
 from tillstream.functions.times import DAY, floor_time, micros, slot_of, time_literal, to_micros
 from tillstream.operators.frames import union_all
-from tillstream.operators.keyed import first_per_key
+from tillstream.operators.keyed import MAX_BROADCAST_IDS, filter_by_hashes, first_per_key
 from tillstream.schemas import Columns, ddl
 from tillstream.session import temporary_settings
 from tillstream.sinks.manifest import Batch, ConcurrentChange, Folder, Manifest, Manifests
 
-MANIFESTS = "manifests"
+DATA, MANIFESTS = "data", "manifests"
 MAX_LOOSE_BATCHES = 60
 SMALL_FOLDER_BYTES = 32 * 2**20
 
+Commit = Callable[[], object]
+Filter = Callable[[DataFrame], DataFrame]
+
 _PERIOD = "epoch_day"
 # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -35,16 +40,20 @@ class TableSpec:
     """What a table holds.
 
     `time_column` files each row under a `period`, a day or a week; with `keys` it must be one of
-    them. The table keeps track of the greatest value of `serial_column`. An upserted row that meets
-    the SQL condition `removed_when` removes its key.
+    them. Without it, a hash of the keys files rows under so many `buckets`. The table keeps track
+    of the greatest value of `serial_column`. An upserted row that meets the SQL condition
+    `removed_when` removes its key. A table that `never_forgets` is exempt from retention, and
+    keeps removed rows for `last_writes`.
     """
 
     columns: Columns
     keys: Sequence[str] = ()
     time_column: str | None = None
     period: timedelta = DAY
+    buckets: int = 1
     serial_column: str | None = None
     removed_when: str = "false"
+    never_forgets: bool = False
 
 
 class Table:
@@ -54,35 +63,61 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
-        self._files = Files(spark, self.path)
-        self._manifests = Manifests(self._files, f"{self.path}/{MANIFESTS}")
+        self.files = Files(spark, self.path)
+        self._manifests = Manifests(self.files, f"{self.path}/{MANIFESTS}")
         self._stored_columns = {**spec.columns, **({"_version": "bigint"} if spec.keys else {})}
 
     def manifest(self) -> Manifest:
         return self._manifests.latest()
 
+    def history(self) -> Iterator[Manifest]:
+        return self._manifests.history()
+
     def read(self, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
         """The current rows, optionally within a time range. Other folders aren't even listed."""
         return self._current(self.manifest().folders, since, before)
 
+    def last_writes(self, rows: DataFrame) -> DataFrame:
+        """The last write, removals too, of each key of `rows`, which should be cached or written.
+
+        Only the folders of those keys' periods or buckets are read.
+        """
+        keys, counts = list(self.spec.keys), dict(rows.groupBy(self._period()).count().collect())
+        writes = self._scan(self.folders_of(self.manifest(), counts))
+        if sum(counts.values()) <= MAX_BROADCAST_IDS:
+            writes = filter_by_hashes(writes, rows, keys)
+        return self._newest(writes.join(rows, keys, "left_semi")).select(*self.spec.columns)
+
+    def folders_of(self, manifest: Manifest, periods: Collection[int]) -> list[Folder]:
+        """The folders that can hold rows of some periods, given by the numbers of their first days."""
+        starts, length = sorted(micros(day * DAY) for day in periods), micros(self.spec.period)
+        return [
+            folder
+            for folder in manifest.folders
+            if bisect(starts, folder.last_time) > bisect(starts, folder.first_time - length)
+        ]
+
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame | None:
         """Insert or replace rows, which must hold each key once. Returns what was written."""
-        folder = self._write(self._versioned(rows).hint("rebalance", *self.spec.keys))
-        if folder is None:
-            return None
+        folder = self._write_batch(rows)
         self._commit_batch(folder, batch)
-        return self._scan([folder]).drop("_version")
+        return folder and self._scan([folder]).select(*self.spec.columns)
+
+    def stage(self, rows: DataFrame) -> Commit:
+        """Write an upsert that takes effect, after all earlier commits, when the result is called."""
+        return partial(self._commit_batch, self._write_batch(rows), None)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
+        """Make `rows` the whole content of the table. An upsert that overlaps this comes on top."""
         base = self.manifest()
-        added = self._write_periods(self._versioned(rows))
+        added = self._write_periods(rows.withColumn("_version", F.lit(base.version)))
         self._manifests.commit(added, removed=base.folders, after_serial=base.last_serial)
 
     def compact(self) -> None:
         """File all batches under their periods, each key once, so that reads need no shuffle."""
         folders = self.manifest().folders
-        self._refile(_scraps(folders) | self._contested(folders), keep=self._is_present())
+        kept = self._is_present() | F.lit(self.spec.never_forgets)
+        self._refile(_scraps(folders) | self._contested(folders), lambda rows: rows.where(kept))
 
     def drop_before(self, cutoff: datetime) -> int:
         """Remove the rows older than `cutoff` and return their number.
@@ -92,20 +127,11 @@ class Table:
         affected = _within(self.manifest().folders, before=cutoff)
         expired = self._current(affected, before=cutoff).count()
         if expired:
-            kept = self._copy(_within(affected, since=cutoff), self._in_range(since=cutoff))
+            spanning, is_kept = _within(affected, since=cutoff), self._in_range(since=cutoff)
+            kept = self._copy(spanning, lambda rows: rows.where(is_kept))
             self._manifests.commit(kept, removed=affected)
         return expired
 
-    def retired_folders(self, min_age: timedelta, max_age: timedelta) -> Iterator[str]:
-        """The folders that were taken out of the table between `min_age` and `max_age` ago."""
-        now = datetime.now().timestamp()
-        for manifest in self._manifests.history():
-            age = timedelta(seconds=now - manifest.committed_at)
-            if age > max_age:
-                return
-            if age >= min_age:
-                yield from (f"{self.path}/{path}" for path in manifest.retired)
-
     def _current(
         self,
         folders: Collection[Folder],
@@ -113,23 +139,43 @@ class Table:
         before: datetime | None = None,
     ) -> DataFrame:
         rows = self._latest_writes(_within(folders, since, before))
-        return rows.where(self._is_present() & self._in_range(since, before)).drop("_version")
+        rows = rows.where(self._is_present() & self._in_range(since, before))
+        return rows.select(*self.spec.columns)
 
     def _latest_writes(self, folders: Collection[Folder]) -> DataFrame:
-        """The last write of each key. Only folders that overlap in time need a shuffle."""
+        """The last write of each key. Only folders that overlap in time need a shuffle.
+
+        Where a few small folders overlap large ones, only the keys of the small ones do.
+        """
         contested = self._contested(folders)
         if not contested:
             return self._scan(folders)
-        latest = first_per_key(self._scan(contested), self.spec.keys, [F.desc("_version")])
-        settled = set(folders) - contested
-        return union_all([latest, self._scan(settled)]) if settled else latest
+        settled = [self._scan(others)] if (others := set(folders) - contested) else []
+        large = {folder for folder in contested if folder.size >= SMALL_FOLDER_BYTES}
+        few = sum(folder.most_rows for folder in contested - large) <= MAX_BROADCAST_IDS
+        if not large or not few or _overlapping(large):
+            return union_all([self._newest(self._scan(contested)), *settled])
+        recent = self._scan(contested - large)
+        touched, untouched = (
+            filter_by_hashes(self._scan(large), recent, self.spec.keys, how)
+            for how in ("left_semi", "left_anti")
+        )
+        return union_all([self._newest(touched.unionByName(recent)), untouched, *settled])
+
+    def _newest(self, writes: DataFrame) -> DataFrame:
+        return first_per_key(writes, self.spec.keys, [F.desc("_version")])
 
     def _contested(self, folders: Collection[Folder]) -> set[Folder]:
         return _overlapping(folders) if self.spec.keys else set()
 
     def _scan(self, folders: Collection[Folder]) -> DataFrame:
+        """The stored rows. Those of a batch trade their ticket for the version of its commit."""
         paths = sorted(f"{self.path}/{folder.path}" for folder in folders)
-        return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
+        rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
+        cases = [f"when {_ticket(one.path)} then {one.version}" for one in folders if one.is_batch]
+        if not (self.spec.keys and cases):
+            return rows
+        return rows.withColumn("_version", F.expr(f"case _version {' '.join(cases)} else _version end"))
 
     def _is_present(self) -> Column:
         return F.expr(f"not ({self.spec.removed_when})")
@@ -142,37 +188,44 @@ class Table:
             condition &= F.col(self.spec.time_column) < time_literal(before)
         return condition
 
-    def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_version", F.lit(self.manifest().version + 1))
+    def _period(self) -> Column:
+        """The number of the first day of a row's period. A bucket stands in for a day."""
+        if self.spec.time_column:
+            return slot_of(floor_time(self.spec.time_column, self.spec.period), DAY)
+        return F.pmod(F.xxhash64(*self.spec.keys), self.spec.buckets)
 
     def _commit_batch(
-        self, folder: Folder, batch: Batch | None, after_serial: int | None = None
+        self, folder: Folder | None, batch: Batch | None, after_serial: int | None = None
     ) -> None:
         """Add a batch. Now and then, gather what a stream has left; large folders stay as is."""
+        if folder is None:
+            return
         self._manifests.commit([folder], batch=batch, after_serial=after_serial)
         folders = self.manifest().folders
         if sum(folder.is_batch for folder in folders) >= MAX_LOOSE_BATCHES:
             with suppress(ConcurrentChange):
-                self._refile(_scraps(folders), keep=F.lit(True))
+                self._refile(_scraps(folders), lambda rows: rows)
 
-    def _refile(self, folders: Collection[Folder], keep: Column) -> None:
+    def _refile(self, folders: Collection[Folder], keep: Filter) -> None:
         if folders:
             self._manifests.commit(self._copy(folders, keep), removed=folders)
 
-    def _copy(self, folders: Collection[Folder], keep: Column) -> list[Folder]:
+    def _copy(self, folders: Collection[Folder], keep: Filter) -> list[Folder]:
         """Write the rows to `keep` anew, by period. Those of different streams stay apart."""
         copies = []
         for stream in {folder.stream for folder in folders}:
             rows = self._latest_writes([folder for folder in folders if folder.stream == stream])
-            copies += self._write_periods(rows.where(keep), stream)
+            copies += self._write_periods(keep(rows), stream)
         return copies
 
+    def _write_batch(self, rows: DataFrame) -> Folder | None:
+        return self._write(rows.select(*self.spec.columns).hint("rebalance", *self.spec.keys))
+
     def _write_periods(self, rows: DataFrame, stream: str | None = None) -> list[Folder]:
         """Write one folder per period. Rebalancing splits a busy period over many tasks."""
-        time = self.spec.time_column
-        first_day = slot_of(floor_time(time, self.spec.period), DAY) if time else F.lit(0)
-        spread_by = [_PERIOD] if time else self.spec.keys
-        rows = rows.withColumn(_PERIOD, first_day).hint("rebalance", *spread_by)
+        is_split = self.spec.time_column or self.spec.buckets > 1
+        spread_by = [_PERIOD] if is_split else self.spec.keys
+        rows = rows.withColumn(_PERIOD, self._period()).hint("rebalance", *spread_by)
         whole = self._write(rows, stream, split_by=[_PERIOD])
         if whole is None:
             return []
@@ -182,7 +235,7 @@ class Table:
             bounds = {"first_time": start, "last_time": start + micros(self.spec.period) - 1}
             return replace(whole, path=path, size=self._size(path), is_batch=False, **bounds)
 
-        names = self._files.names(f"{self.path}/{whole.path}")
+        names = self.files.names(f"{self.path}/{whole.path}")
         return [part(name) for name in names if name.startswith(_PERIOD)]
 
     def _write(
@@ -190,30 +243,40 @@ class Table:
     ) -> Folder | None:
         """Evaluate `rows` once, into a new folder that no manifest lists yet. None without rows."""
         time, serial = self.spec.time_column, self.spec.serial_column
-        instant = F.unix_micros(time) if time else F.lit(0)
-        typed = [f"cast({name} as {kind}) as {name}" for name, kind in self._stored_columns.items()]
+        instant = F.unix_micros(time) if time else self._period() * micros(DAY)
+        draft = self.files.new_draft(f"{self.path}/{DATA}")
+        missing = self._stored_columns.keys() - self.spec.columns.keys() - set(rows.columns)
+        defaults = {name: _ticket(draft.path) if name == "_version" else 0 for name in missing}
+        typed = [
+            f"cast({defaults.get(name, name)} as {kind}) as {name}"
+            for name, kind in self._stored_columns.items()
+        ]
         seen = Observation()
         rows = rows.selectExpr(*typed, *split_by).observe(
             seen,
-            F.count("*").alias("row_count"),
+            F.count("*").alias("most_rows"),
             F.min(instant).alias("first_time"),
             F.max(instant).alias("last_time"),
             F.max(serial or F.lit(0)).alias("last_serial"),
         )
         if time:
             rows = rows.sortWithinPartitions(*split_by, time)
-        draft = self._files.new_draft(f"{self.path}/data")
         with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
             rows.write.parquet(draft.path, partitionBy=split_by or None)
         bounds = seen.get
-        if not bounds.pop("row_count"):
+        if not bounds["most_rows"]:
             draft.discard()
             return None
         path = draft.path.removeprefix(f"{self.path}/")
         return Folder(path, self._size(path), is_batch=True, stream=stream, **bounds)
 
     def _size(self, path: str) -> int:
-        return self._files.size(f"{self.path}/{path}")
+        return self.files.size(f"{self.path}/{path}")
+
+
+def _ticket(path: str) -> int:
+    """What a batch's rows carry in place of their version, which only its commit decides."""
+    return -int(path[-15:], 16)
 
 
 def _within(

@@ -1,11 +1,14 @@
 """Destinations for messages, which are rows of `topic` and `payload`."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillstream.files import Files
+from tillstream.sources.records import RecordFiles
+
 
 class Topics(Protocol):
     def send(self, messages: DataFrame) -> None:
@@ -27,18 +30,32 @@ class BrokerTopics:
         rows.write.save(format="kafka", **self.options())
 
 
-@dataclass(frozen=True)
+@dataclass
 class TopicFolders:
-    """One folder of record files per topic, which `RecordFiles` reads. Each task is a partition."""
+    """One folder of record files per topic, which `RecordFiles` reads. Each task is a partition.
+
+    Offsets go on from the last one in the folders, so only one sender may write at a time.
+    """
 
     path: str
+    _next_offset: int | None = field(default=None, init=False)
 
     def send(self, messages: DataFrame) -> None:
+        first, seen = self._next_offset or self._offset_after_stored(messages), Observation()
+        place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         records = messages.select(
             "topic",
             F.spark_partition_id().cast("bigint").alias("partition_id"),
-            F.monotonically_increasing_id().alias("record_offset"),
+            (first + place_in_task).alias("record_offset"),
             F.current_timestamp().alias("appended_at"),
             "payload",
-        )
+        ).observe(seen, (F.max("record_offset") + 1).alias("next"))
+        self._next_offset = None
         records.write.partitionBy("topic").mode("append").parquet(self.path)
+        self._next_offset = seen.get["next"] or first
+
+    def _offset_after_stored(self, messages: DataFrame) -> int:
+        spark = messages.sparkSession
+        if not Files(spark, self.path).exists(self.path):
+            return 0
+        return RecordFiles(self.path).read(spark).agg(F.max("record_offset") + 1).first()[0] or 0

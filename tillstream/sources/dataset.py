@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.files import Files
 from tillstream.functions.times import as_utc
 from tillstream.operators.keyed import current_rows
 from tillstream.schemas import Columns, WindowTable, ddl
@@ -36,6 +37,12 @@ class Tables(Protocol):
     def windows(self, table: WindowTable, since: datetime | None = None) -> DataFrame:
         """One row per window and key, or only those with `window_start` at or after `since`."""
 
+    def sales(self, table: WindowTable, since: datetime | None = None) -> DataFrame:
+        """`windows` of a sales table to be summed: no revenue is null for being too large."""
+
+    def newest_events(self) -> DataFrame:
+        """Rows of `kafka_topic` and `event_time`, among them each topic's newest in the log."""
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -58,6 +65,12 @@ class Dataset:
             writes = writes.where(F.col("window_start") >= since)
         return current_rows(writes, table.keys, "updated_at")
 
+    def sales(self, table: WindowTable, since: datetime | None = None) -> DataFrame:
+        return self.windows(table, since)
+
+    def newest_events(self) -> DataFrame:
+        return self.events().select("kafka_topic", "event_time")
+
     def window_writes(self, table: WindowTable) -> DataFrame:
         """Every upsert made to a window table, replaced ones too."""
         return self._read(WRITE_LOGS[table], table.columns)
@@ -67,9 +80,14 @@ class Dataset:
         return self._read("topic_records", schemas.RECORD)
 
     def record_source(self) -> RecordFiles:
-        """The delivered records, of all topics, as the source of a stream."""
+        """The delivered records, of all topics, as the source of a stream.
+
+        A large export comes in several batches if its files are in arrival order.
+        """
         # A stream can't be read from the plain path of a single file, but it can from a pattern.
-        return RecordFiles(f"{self.folder}/{{topic_records.parquet}}")
+        source = RecordFiles(f"{self.folder}/{{topic_records.parquet}}")
+        size = Files(self.spark, self.folder).size(f"{self.folder}/topic_records.parquet")
+        return source.as_backlog(self.spark, size)
 
     def outbox(self) -> DataFrame:
         """Unchecked events that wait to be published."""

@@ -1,14 +1,20 @@
 """Sources of broker records. Each yields the columns of `schemas.RECORD`."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.routing import TOPICS
-from tillstream.schemas import RECORD, ddl
+from tillstream.operators.sequences import Sequences, previous
+from tillstream.schemas import ARRIVAL_ORDER, RECORD, ddl
+
+BACKLOG_BATCH_SETTING = "spark.tillstream.backlogBatchBytes"
+_BACKLOG_BATCH_BYTES = 16 * 2**30
+# Each batch looks its ids up in what the earlier ones have logged, so there mustn't be many.
+_MAX_BACKLOG_BATCHES = 16
 
 # Spark puts a column that comes from folder names last, even if those appear only later.
 _FILE_SCHEMA = ddl(dict(sorted(RECORD.items(), key=lambda column: column[0] == "topic")))
@@ -68,17 +74,44 @@ class RecordFiles:
     path: str
     topics: Sequence[str] | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(_FILE_SCHEMA)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return self._subscribed(reader.parquet(self.path))
 
+    def as_backlog(self, spark: SparkSession, size: int) -> "RecordFiles":
+        """Take files of `size` bytes in several batches, so that a stopped run resumes partway.
+
+        A stream takes files by modification time, and the first delivery of an id must come first.
+        Files that aren't in arrival order therefore stay one batch.
+        """
+        least = int(spark.conf.get(BACKLOG_BATCH_SETTING, str(_BACKLOG_BATCH_BYTES)))
+        if size <= least or not self._is_in_arrival_order(spark):
+            return self
+        return replace(self, bytes_per_batch=max(least, size // _MAX_BACKLOG_BATCHES))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that are there now, as a table."""
         return self._subscribed(spark.read.schema(_FILE_SCHEMA).parquet(self.path))
 
+    def _is_in_arrival_order(self, spark: SparkSession) -> bool:
+        arrival, modified = F.struct(*ARRIVAL_ORDER), F.col("_metadata.file_modification_time")
+        files = (
+            spark.read.schema(_FILE_SCHEMA)
+            .parquet(self.path)
+            .groupBy(modified.alias("modified"), F.col("_metadata.file_path").alias("path"))
+            .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        )
+        neighbours = Sequences.whole(files, ["modified", "path"]).scan(
+            before=previous(F.struct("modified", "last"))
+        )
+        return neighbours.rows.where("before.modified = modified or before.last > first").isEmpty()
+
     def _subscribed(self, records: DataFrame) -> DataFrame:
         records = records.select(*RECORD)
         return records if self.topics is None else records.where(F.col("topic").isin(*self.topics))

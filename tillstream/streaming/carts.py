@@ -1,22 +1,35 @@
 """What lies in each session's cart."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.decode import decode_types
+from tillstream.scratch import materialize
+from tillstream.sinks.manifest import Batch
 from tillstream.sinks.table import TableSpec
 from tillstream.streaming.job import StreamJob
-from tillstream.streaming.runner import without_repeats
+from tillstream.streaming.totals import add_to_totals
 
 _CART_EVENTS = ("add_to_cart", "remove_from_cart", "purchase")
-_FIELDS = ("event_id", "event_type", "session_id", "product_id", "quantity", "event_time")
+_CHANGE = {
+    "event_id": "string",
+    "event_type": "string",
+    "session_id": "string",
+    "product_id": "string",
+    "quantity": "int",
+    "event_time": "timestamp",
+}
+CHANGES = "cart_changes"
+CHANGES_SPEC = TableSpec(_CHANGE, tuple(_CHANGE), "event_time", never_forgets=True)
 
 
 class OpenCarts(StreamJob):
     """Units per session and product: those added, less those removed or bought.
 
-    The balance lives in the stream's state and may dip below zero, so the order of arrival doesn't
-    matter. The table shows only lines with units left. Redelivered events count once.
+    The stream has no state. Balances live in the table and may dip below zero, so the order of
+    arrival doesn't matter; it shows only lines with units left. A change counts once, however late
+    it comes again: a repeat has the same event time, so it is looked up among that day's changes.
     """
 
     name = "open_carts"
@@ -28,16 +41,21 @@ class OpenCarts(StreamJob):
             "last_change_at": "timestamp",
         },
         keys=("session_id", "product_id"),
+        buckets=256,
         removed_when="units <= 0",
+        never_forgets=True,
     )
-    has_large_state = True
 
     def start(self) -> StreamingQuery:
-        changes = decode_types(self.records(), _CART_EVENTS, _FIELDS).select(*_FIELDS).dropna()
+        changes = decode_types(self.records(), _CART_EVENTS, _CHANGE).select(*_CHANGE).dropna()
+        return self.start_with(changes, self._apply)
+
+    def _apply(self, delivered: DataFrame, batch: Batch) -> None:
+        """Balances go first: they know their batches, and a replay must find the changes new."""
+        counted = self.store.table(CHANGES, CHANGES_SPEC)
+        new = materialize(delivered.subtract(counted.last_writes(delivered)))
         quantity = F.col("quantity").cast("bigint")
         units = F.when(F.col("event_type") == "add_to_cart", quantity).otherwise(-quantity)
-        return self.start_with(
-            without_repeats(changes, self.pace)
-            .groupBy(*self.spec.keys)
-            .agg(F.sum(units).alias("units"), F.max("event_time").alias("last_change_at"))
-        )
+        steps = new.withColumns({"units": units, "last_change_at": F.col("event_time")})
+        add_to_totals(self.table, steps, batch)
+        counted.upsert(new)

@@ -6,7 +6,7 @@ from dataclasses import replace
 from tillstream.schemas import QUARANTINE
 from tillstream.sinks.store import Store
 from tillstream.sinks.table import Table
-from tillstream.streaming import payments, runner
+from tillstream.streaming import carts, payments, runner
 from tillstream.streaming.carts import OpenCarts
 from tillstream.streaming.ingest import Ingest
 from tillstream.streaming.payments import CheckoutPayments
@@ -43,6 +43,6 @@ def run_with_side_streams(ingest: Ingest, names: Collection[str]) -> None:
 def streamed_tables(store: Store) -> dict[str, Table]:
     """Every table that some stream may write in a store, by name."""
     specs = {name: job.spec for name, job in SIDE_STREAMS.items()}
-    specs[payments.STEPS] = payments.STEPS_SPEC
+    specs |= {payments.STEPS: payments.STEPS_SPEC, carts.CHANGES: carts.CHANGES_SPEC}
     side_tables = {name: store.table(name, spec) for name, spec in specs.items()}
     return {**store.served_tables(), QUARANTINE: store.quarantine, **side_tables}

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.times import interval, micros
 from tillstream.jobs.sync import Mirror
 from tillstream.operators.decode import first_deliveries, refused, storable, validate
 from tillstream.operators.frames import union_all
 from tillstream.operators.windows import WINDOW_LENGTH, decode_for, window_figures
 from tillstream.schemas import EVENTS, QUARANTINE, WINDOW_TABLES, WindowTable
 from tillstream.session import concurrently
+from tillstream.sinks.event_log import Memory
 from tillstream.sinks.manifest import Batch
 from tillstream.sinks.store import Store
 from tillstream.sources.records import RecordSource
@@ -55,15 +57,13 @@ class Ingest:
 
         A backlog comes in few, large batches, and each looks its ids up in the log. A live run
         can't scan the log every ten seconds. With `Pace.memory` it keeps the ids it has seen in
-        stream state, so that a batch costs the same however long the log has grown.
+        stream state, and searches only what others wrote and what it may have forgotten.
         """
         rows = validate(self.source.stream(self.store.spark))
         if self.pace.memory is not None:
-            # Each id's first sighting rides along with the batch, as a row without `reasons`.
-            new_ids = runner.without_repeats(storable(rows).select("event_id"), self.pace)
-            rows = union_all([rows, new_ids])
+            rows = _with_first_sightings(rows, self.pace.memory)
         checkpoint = self.store.checkpoint(EVENTS)
-        return runner.start(rows, self._write_log, checkpoint, self.pace, _LOG_SETTINGS)
+        return runner.start(rows, self._write_log, checkpoint, self.pace, _LOG_SETTINGS, is_bulky=True)
 
     def start_windows(self) -> StreamingQuery:
         """Upsert the windows that each batch changes. Rows carry full figures, never increments."""
@@ -73,13 +73,8 @@ class Ingest:
         return runner.start(figures, self._write_windows, checkpoint, self.pace)
 
     def _write_log(self, rows: DataFrame, batch: Batch) -> None:
-        remembers_ids = self.pace.memory is not None
-        events = first_deliveries(storable(rows))
-        if remembers_ids:
-            new_ids = rows.where(F.isnull("reasons")).select("event_id")
-            events = events.join(new_ids, "event_id", "left_semi")
         writes = [
-            lambda: self.store.log.insert(events, batch, new_to_stream=remembers_ids),
+            lambda: self._insert(rows, batch),
             lambda: self.store.quarantine.upsert(refused(rows)),
         ]
         concurrently(self.store.spark, call, writes)
@@ -88,12 +83,39 @@ class Ingest:
         for follower in self.followers:
             follower()
 
+    def _insert(self, rows: DataFrame, batch: Batch) -> None:
+        events, memory = first_deliveries(storable(rows)), None
+        if self.pace.memory is not None:
+            sightings = rows.where(F.isnotnull("seen_at"))
+            if (now := sightings.agg(F.max(F.unix_micros("seen_at"))).first()[0]) is None:
+                return
+            events = events.join(sightings.select("event_id"), "event_id", "left_semi")
+            memory = Memory(at=now, until=now + micros(self.pace.memory))
+        self.store.log.insert(events, batch, memory)
+
     def _write_windows(self, figures: DataFrame, _: Batch) -> None:
         written = self.store.upsert_windows(figures, self.tables)
         if self.mirror:
             self.mirror.upsert_windows(written)
 
 
+def _with_first_sightings(validated: DataFrame, memory: timedelta) -> DataFrame:
+    """Add a row of `event_id` and `seen_at` for each storable id that the stream doesn't remember.
+
+    Memory runs on the clock, so no record is ever late. Both kinds of rows come out of one shuffle
+    of whole records, which Spark computes once, so no payload is parsed again for its id.
+    """
+    packed = validated.select(F.struct("*").alias("record")).repartition("record.record_offset")
+    records = packed.select(F.inline(F.array("record")))
+    sightings = (
+        storable(records)
+        .select("event_id", F.current_timestamp().alias("seen_at"))
+        .withWatermark("seen_at", interval(memory))
+        .dropDuplicatesWithinWatermark(["event_id"])
+    )
+    return union_all([records, sightings])
+
+
 def table_sizes(store: Store) -> DataFrame:
     """Per table of the ingest, its rows and the number of records that they stand for."""
     counted = {

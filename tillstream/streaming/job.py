@@ -27,7 +27,8 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     spec: ClassVar[TableSpec]
-    has_large_state: ClassVar[bool] = False
+    # Whether the stream's state and batches grow with the traffic, not just with the time covered.
+    is_bulky: ClassVar[bool] = True
 
     @abstractmethod
     def start(self) -> StreamingQuery:
@@ -54,5 +55,5 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start `stream`. Unless `sink` is given, each batch's rows are upserted as they are."""
         checkpoint = self.store.checkpoint(self.name)
-        settings = runner.LARGE_STATE if self.has_large_state else None
-        return runner.start(stream, sink or self.table.upsert, checkpoint, self.pace, settings)
+        sink, settings = sink or self.table.upsert, runner.LARGE_STATE if self.is_bulky else None
+        return runner.start(stream, sink, checkpoint, self.pace, settings, self.is_bulky)

@@ -12,7 +12,7 @@ from tillstream.operators.decode import decode_types
 from tillstream.operators.frames import fan_out
 from tillstream.operators.keyed import narrowed_to
 from tillstream.operators.sequences import Sequences, remaining_min, running_sum
-from tillstream.scratch import cached
+from tillstream.scratch import materialize_and_measure
 from tillstream.sinks.manifest import Batch
 from tillstream.sinks.table import TableSpec
 from tillstream.streaming.job import StreamJob
@@ -54,11 +54,11 @@ class CheckoutPayments(StreamJob):
         keys=("checkout_id", "session_id", "checkout_at"),
         time_column="checkout_at",
     )
-    has_large_state = True
 
     def start(self) -> StreamingQuery:
         steps = decode_types(self.records(), ["checkout", "payment"], _STEP).select(*_STEP).dropna()
-        return self.start_with(bound_lateness(steps, self.pace).dropDuplicates(), self._update)
+        distinct = bound_lateness(steps, self.pace).dropDuplicates().select(*_STEP)
+        return self.start_with(distinct, self._update)
 
     def _update(self, new_steps: DataFrame, batch: Batch) -> None:
         steps = self.store.table(STEPS, STEPS_SPEC)
@@ -66,13 +66,13 @@ class CheckoutPayments(StreamJob):
         instant, wait = F.unix_micros("event_time"), micros(self.wait)
         first, last = new_steps.agg(F.min(instant), F.max(instant)).first()
         nearby = steps.read(since=_bound(first - wait), before=_bound(last + wait + 1))
-        with cached(narrowed_to(nearby, new_steps, ["session_id"])) as affected:
-            matches = match_payments(affected, self.wait)
-            self.table.upsert(matches.where(F.unix_micros("checkout_at") <= last), batch)
+        affected = narrowed_to(nearby, new_steps, ["session_id"])
+        matches = match_payments(*materialize_and_measure(affected, F.count("*")), self.wait)
+        self.table.upsert(matches.where(F.unix_micros("checkout_at") <= last), batch)
 
 
-def match_payments(steps: DataFrame, wait: timedelta) -> DataFrame:
-    """For each checkout among distinct `steps`, the payments from its time until `wait` later.
+def match_payments(steps: DataFrame, count: int, wait: timedelta) -> DataFrame:
+    """For each checkout among `count` distinct `steps`, the payments from then until `wait` later.
 
     Their number is the session's running payment count at the end of the wait, less that at its
     start, so no pairs are formed.
@@ -87,7 +87,8 @@ def match_payments(steps: DataFrame, wait: timedelta) -> DataFrame:
     timeline = steps.select("*", fan_out(marks)).where(
         is_payment == (F.col("event_type") == "payment")
     )
-    scanned = Sequences.by_key(timeline, ["session_id"], ["at", "kind", "event_id"]).scan(
+    order = ["at", "kind", "event_id"]
+    scanned = Sequences.by_key(timeline, ["session_id"], order, most_rows=2 * count).scan(
         paid=running_sum(is_payment.cast("int")),
         next_payment_at=remaining_min(F.when(is_payment, event_time)),
     )

@@ -3,7 +3,7 @@
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.files import Files
 from tillstream.functions.times import DAY, MINUTE, SECOND, interval
-from tillstream.scratch import cached, is_local
+from tillstream.operators.windows import WINDOW_CLOCK, with_window_clock
+from tillstream.scratch import cached, is_local, materialize_and_measure, scratch_scope
 from tillstream.session import shuffle_partitions, temporary_settings
 from tillstream.sinks.manifest import Batch
 
@@ -38,7 +39,8 @@ class Pace:
 
     trigger: time between batches; None works off what is there and then stops.
     lateness: how far an event may trail the newest before its window closes; None closes none.
-    memory: how long a delivered event is remembered to recognise its repeats; None is for ever.
+    memory: how long the log's stream keeps an id in its state, which spares looking it up in the
+        log; None keeps no ids. The log holds each id once either way.
 
     A stream can resume with another `trigger`, but not gain or lose its `memory`.
     """
@@ -53,25 +55,11 @@ LIVE = Pace(trigger=10 * SECOND, lateness=2 * MINUTE, memory=30 * DAY)
 
 
 def bound_lateness(events: DataFrame, pace: Pace) -> DataFrame:
-    """Let windows over `event_time` close, which drops later arrivals and frees their state.
-
-    Spark's lateness mark starts at the epoch, so windows from before 1970 are closed at the outset.
-    """
+    """Add the window clock and let its windows close, which drops later arrivals and frees state."""
+    clocked = with_window_clock(events)
     if pace.lateness is None:
-        return events
-    return events.withWatermark("event_time", interval(pace.lateness))
-
-
-def without_repeats(rows: DataFrame, pace: Pace) -> DataFrame:
-    """Pass each distinct row of a stream once. Memory runs on the clock, so no row is ever late."""
-    if pace.memory is None:
-        return rows.dropDuplicates()
-    return (
-        rows.withColumn("_seen_at", F.current_timestamp())
-        .withWatermark("_seen_at", interval(pace.memory))
-        .dropDuplicatesWithinWatermark(rows.columns)
-        .drop("_seen_at")
-    )
+        return clocked
+    return clocked.withWatermark(WINDOW_CLOCK, interval(pace.lateness))
 
 
 def start(
@@ -80,18 +68,27 @@ def start(
     checkpoint: str,
     pace: Pace,
     settings: Mapping[str, str] | None = None,
+    is_bulky: bool = False,
 ) -> StreamingQuery:
     """Pass each batch's new and changed rows to `sink`, saving progress under `checkpoint`.
 
-    The rows come cached, and an empty batch doesn't come at all. After a failure the last batch
-    comes again, so `sink` must be safe to repeat. `settings` apply to this stream alone.
+    The rows are computed once, and an empty batch doesn't come at all. They are cached, unless the
+    stream `is_bulky`, with rows in proportion to its records, and works off a backlog: then they
+    are written to the shared folder. Scratch data lasts as long as its batch.
+
+    After a failure the last batch comes again, so `sink` must be safe to repeat. `settings` apply
+    to this stream alone.
     """
     spark = stream.sparkSession
 
     def deliver(rows: DataFrame, number: int) -> None:
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        with cached(rows):
-            if row_count := rows.count():
+        with scratch_scope(spark), ExitStack() as held:
+            if is_bulky and pace.trigger is None:
+                rows, row_count = materialize_and_measure(rows, F.count("*"))
+            else:
+                row_count = held.enter_context(cached(rows)).count()
+            if row_count:
                 # A stateful stream turns adaptive execution off; sinks need it for file sizes.
                 with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     sink(rows, batch)

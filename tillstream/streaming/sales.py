@@ -11,14 +11,16 @@ from tillstream.functions import money
 from tillstream.functions.events import is_purchase
 from tillstream.functions.times import WEEK, floor_time, shift
 from tillstream.operators.decode import decode_types
-from tillstream.operators.frames import union_all
-from tillstream.operators.keyed import look_up
-from tillstream.operators.windows import WINDOW_LENGTH, exact_total, sales_figures
-from tillstream.scratch import cached, materialize
+from tillstream.operators.windows import WINDOW_LENGTH, sales_figures
+from tillstream.scratch import materialize, materialize_and_measure, scratch_path, scratch_scope
 from tillstream.sinks.manifest import Batch
 from tillstream.sinks.table import Table, TableSpec
 from tillstream.streaming.ingest import Ingest
 from tillstream.streaming.job import StreamJob
+from tillstream.streaming.totals import add_to_totals
+
+_CUSTOMERS_PER_BUCKET = 100_000
+_MAX_CUSTOMER_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -54,13 +56,14 @@ class DeduplicatedSales(StreamJob):
         counted_up_to = table.manifest().last_batches.get("log", 0)
         if log.last_serial <= counted_up_to:
             return
-        increments = (
-            self.store.log.read_after(counted_up_to, log)
-            .where(is_purchase())
-            .groupBy(floor_time("event_time", self.window).alias("window_start"), "category")
-            .agg(money.total(money.line_value()).alias("revenue"), F.count("*").alias("orders"))
+        orders = self.store.log.read_after(counted_up_to, log).where(is_purchase())
+        increments = orders.select(
+            floor_time("event_time", self.window).alias("window_start"),
+            "category",
+            money.line_value().alias("revenue"),
+            F.lit(1).alias("orders"),
         )
-        _add_to_totals(table, increments, Batch("log", log.last_serial))
+        add_to_totals(table, increments, Batch("log", log.last_serial))
 
     def read(self) -> DataFrame:
         figures = sales_figures(F.col("revenue"), F.col("orders"))
@@ -78,8 +81,9 @@ class DeduplicatedSales(StreamJob):
 class SalesByCustomerStatus(StreamJob):
     """Orders per window, split by whether `history` knows the customer as a buyer or a visitor.
 
-    `history`, by default the store's log, is read once, when the stream starts. A batch is totalled
-    per customer before the lookup, so a shared account is one row per window there.
+    `history`, by default the store's log, is read once, when the stream starts. Its customers are
+    filed by a hash of their id, and a batch reads only the buckets of its own. It is totalled per
+    customer before the lookup, so a shared account is one row per window there.
     """
 
     history: DataFrame | None = None
@@ -90,7 +94,8 @@ class SalesByCustomerStatus(StreamJob):
         {
             "window_start": "timestamp",
             "customer_status": "string",
-            "revenue": money.EXACT_AMOUNT,
+            "whole": money.WHOLE_PART,
+            "fraction": money.FRACTION_PART,
             "orders": "bigint",
         },
         keys=("window_start", "customer_status"),
@@ -100,20 +105,14 @@ class SalesByCustomerStatus(StreamJob):
 
     def start(self) -> StreamingQuery:
         history = self.store.events() if self.history is None else self.history
-        customers = materialize(
-            history.groupBy("customer_id").agg(F.bool_or(is_purchase()).alias("bought"))
-        )
-        price, quantity = F.col("price_text"), F.col("quantity")
+        customers = _known_customers(history)
         fields = ["event_time", "customer_id", "price", "quantity"]
+        window_start = floor_time("event_time", self.window).alias("window_start")
         orders = (
             decode_types(self.records(), ["purchase"], fields)
             .where(F.isnotnull("event_time"))
-            .select(
-                floor_time("event_time", self.window).alias("window_start"),
-                "customer_id",
-                money.written_value(price, quantity).alias("revenue"),
-                (price.isNotNull() & quantity.isNotNull()).alias("is_priced"),
-            )
+            .transform(money.with_revenue_parts)
+            .select(window_start, "customer_id", "whole", "fraction")
         )
         return self.start_with(orders, lambda rows, batch: self._add(rows, customers, batch))
 
@@ -121,43 +120,35 @@ class SalesByCustomerStatus(StreamJob):
         return self.table.read().select(
             *self.spec.keys,
             F.col("orders").alias("order_count"),
-            money.to_cents(F.col("revenue")).alias("total_revenue"),
+            money.parts_in_cents(F.col("whole"), F.col("fraction")).alias("total_revenue"),
         )
 
-    def _add(self, orders: DataFrame, customers: DataFrame, batch: Batch) -> None:
+    def _add(self, orders: DataFrame, customers: Table, batch: Batch) -> None:
         status = (
             F.when(F.isnull("customer_id"), "unknown")
             .when(F.isnull("bought"), "new")
             .when(F.col("bought"), "buyer")
             .otherwise("visitor")
         )
-        per_customer = orders.groupBy("window_start", "customer_id").agg(
-            exact_total("revenue", "is_priced").alias("revenue"), F.count("*").alias("orders")
+        whole, fraction = money.summed_parts()
+        per_customer = materialize(
+            orders.groupBy("window_start", "customer_id").agg(
+                whole.alias("whole"), fraction.alias("fraction"), F.count("*").alias("orders")
+            )
         )
-        with cached(per_customer):
-            known = look_up(per_customer, customers, "customer_id", "left")
-            increments = _totals(known.withColumn("customer_status", status), self.spec)
-            _add_to_totals(self.table, increments, batch)
-
-
-def _totals(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Sum the other columns per key. An amount that was too large to hold stays null."""
-    return rows.groupBy(*spec.keys).agg(
-        *[
-            F.when(F.count(name) == F.count("*"), F.try_sum(name)).alias(name)
-            for name in spec.columns
-            if name not in spec.keys
-        ]
-    )
-
-
-def _add_to_totals(table: Table, increments: DataFrame, batch: Batch) -> None:
-    """Add one row of increments per key to a table of sums, unless `batch` is in it already."""
-    manifest = table.manifest()
-    if manifest.includes(batch):
-        return
-    if not manifest.folders:
-        return table.upsert(increments, batch)
-    with cached(increments):
-        stored = table.read().join(increments, list(table.spec.keys), "left_semi")
-        table.upsert(_totals(union_all([stored, increments]), table.spec), batch)
+        known = per_customer.join(customers.last_writes(per_customer), "customer_id", "left")
+        add_to_totals(self.table, known.withColumn("customer_status", status), batch)
+
+
+def _known_customers(history: DataFrame) -> Table:
+    """A scratch table of each `customer_id` in `history`, and whether they have `bought`."""
+    spark = history.sparkSession
+    path = scratch_path(spark, "customers")
+    with scratch_scope(spark):
+        rows = history.groupBy("customer_id").agg(F.bool_or(is_purchase()).alias("bought"))
+        rows, count = materialize_and_measure(rows, F.count("*"))
+        buckets = min(count // _CUSTOMERS_PER_BUCKET + 1, _MAX_CUSTOMER_BUCKETS)
+        columns = {"customer_id": "string", "bought": "boolean"}
+        customers = Table(spark, path, TableSpec(columns, ["customer_id"], buckets=buckets))
+        customers.replace(rows)
+    return customers

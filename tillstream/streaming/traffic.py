@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import MINUTE, WEEK, interval
+from tillstream.functions.times import MINUTE, WEEK
 from tillstream.operators.decode import decode, decode_types
 from tillstream.operators.keyed import top_per_key
-from tillstream.operators.windows import with_window_bounds
+from tillstream.operators.windows import time_window, with_window_bounds
 from tillstream.sinks.table import TableSpec
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.runner import bound_lateness
@@ -32,11 +32,12 @@ class EventRates(StreamJob):
         time_column="window_start",
         period=WEEK,
     )
+    is_bulky = False
 
     def start(self) -> StreamingQuery:
         return self.start_with(
             bound_lateness(decode(self.records(), ["event_time"]), self.pace)
-            .groupBy(F.window("event_time", interval(self.window), interval(self.slide)), "topic")
+            .groupBy(time_window(self.window, self.slide), "topic")
             .agg(F.count("*").alias("event_count"))
             .withColumn("events_per_second", F.col("event_count") / self.window.total_seconds())
             .transform(with_window_bounds)
@@ -60,13 +61,12 @@ class TrendingProducts(StreamJob):
         keys=("window_start", "product_id"),
         time_column="window_start",
     )
-    has_large_state = True
 
     def start(self) -> StreamingQuery:
         views = decode_types(self.records(), ["product_view"], ["product_id", "event_time"])
         return self.start_with(
             bound_lateness(views.where(F.isnotnull("product_id")), self.pace)
-            .groupBy(F.window("event_time", interval(self.window)), "product_id")
+            .groupBy(time_window(self.window), "product_id")
             .agg(F.count("*").alias("view_count"))
             .transform(with_window_bounds)
         )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.events import is_purchase
-from tillstream.functions.times import MINUTE, interval, shift
+from tillstream.functions.times import MINUTE, shift
 from tillstream.operators.decode import decode
-from tillstream.operators.windows import with_window_bounds
+from tillstream.operators.windows import time_window, with_window_bounds
 from tillstream.sinks.table import TableSpec
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.runner import bound_lateness
@@ -41,13 +41,12 @@ class CustomerVisits(StreamJob):
         keys=("window_start", "customer_id"),
         time_column="window_start",
     )
-    has_large_state = True
 
     def start(self) -> StreamingQuery:
         events = decode(self.records(), ["customer_id", "event_type", "event_time"])
         return self.start_with(
             bound_lateness(events.where(F.isnotnull("customer_id")), self.pace)
-            .groupBy(F.window("event_time", interval(self.gap)), "customer_id")
+            .groupBy(time_window(self.gap), "customer_id")
             .agg(
                 F.min("event_time").alias("started_at"),
                 F.max("event_time").alias("ended_at"),
