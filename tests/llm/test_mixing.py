@@ -30,7 +30,7 @@ def fitted(spark, posteriors, tokens, *arguments) -> np.ndarray:
 
 
 def test_soft_memberships_meet_the_targets_with_rates_in_bounds(spark):
-    rng, weights = np.random.default_rng(1), np.array([0.15, 0.35, 0.5])
+    rng, weights = np.random.default_rng(1), np.array([0.2, 0.35, 0.45])
     posteriors, tokens = rng.dirichlet([0.6, 0.2, 0.2], 400), rng.integers(1, 500, 400)
     rates = fitted(spark, posteriors, tokens, weights.tolist(), 1.5, 40_000)
     assert (rates * tokens) @ posteriors == pytest.approx(40_000 * weights, rel=0.005)

@@ -15,8 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.text import ascii_lower
 from tillstream.llm import tasks
-from tillstream.llm.tables import ascii_lower, keep_once, lean_scratch, row_key, unused_name
+from tillstream.llm.tables import keep_once, lean_scratch, row_key, unused_name
 from tillstream.llm.tasks import Batches, Columns
 from tillstream.operators.frames import union_all
 from tillstream.operators.groups import Groups

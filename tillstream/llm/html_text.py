@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.llm import tasks
 from tillstream.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, parse, tags
-from tillstream.llm.tables import text_of
+from tillstream.llm.tables import text_of, unused_name
 from tillstream.llm.tasks import Batches, Columns
 
 # How a browser's default style sheet shows elements.
@@ -44,15 +44,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     and the title is null if there is none. Each row gives one row, without a shuffle. Other
     columns pass through, except those named `title` or `text`.
     """
-    pages = pages.drop("title", "text").withColumn("html", text_of("html"))
-    others = pages.drop("html").columns
+    html = unused_name(pages, "html")
+    pages = pages.withColumn(html, text_of("html")).drop("html", "title", "text")
+    # Columns travel under their numbers, since a task can't be given names with dots in them.
+    others = [str(number) for number in range(len(pages.columns) - 1)]
 
     def task(batches: Batches) -> Iterator[Columns]:
         for batch in tasks.text_slices(batches, "html"):
             titles, texts = zip(*map(render_page, batch["html"].to_pylist()))
             yield {name: batch[name] for name in others} | {"title": titles, "text": texts}
 
-    return tasks.map_batches(pages, task, "title string, text string", carry=others)
+    texts = tasks.map_batches(pages.toDF(*others, "html"), task, "title string, text string", others)
+    return texts.toDF(*pages.columns[:-1], "title", "text")
 
 
 def render_page(html: str) -> tuple[str | None, str]:

@@ -39,7 +39,8 @@ class Profile:
 
     @cached_property
     def plain(self) -> np.ndarray:
-        return self.matches(_PLAIN_WORD)
+        """Whether each word is spelled as in prose, and differs from the one before it."""
+        return self.matches(_PLAIN_WORD) & ~self.stutters
 
     @cached_property
     def stutters(self) -> np.ndarray:

@@ -8,6 +8,7 @@ domain comes back from it.
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,31 +88,34 @@ def fit_rates(
     members, *sizes = materialize_and_measure(
         members, F.count("*"), *[F.sum(mass * share) for share in shares]
     )
-    sizes = [size or 0.0 for size in sizes[1:]]
-    weights = [weight if size >= 1 else 0.0 for weight, size in zip(weights, sizes)]
-    if not any(weights):
+    sizes = np.array([size or 0.0 for size in sizes[1:]])
+    weights = np.where(sizes >= 1, weights, 0.0)
+    if not weights.any():
         return members.withColumn("rate", F.lit(1.0))
 
-    weights = [weight / sum(weights) for weight in weights]
+    weights /= weights.sum()
     if total_tokens is None:
-        limits = [max_rate * size / weight for size, weight in zip(sizes, weights) if weight]
-        total_tokens = min(sum(sizes), *limits)
-    start = min(total_tokens / sum(sizes), max_rate)
-    members = members.withColumn("rate", F.lit(start))
-    expected, steps = [start * size for size in sizes], []
-    for _ in range(_MOST_STEPS):
-        errors = [got - weight * total_tokens for got, weight in zip(expected, weights)]
-        steps.append([error / max(size, 1.0) for error, size in zip(errors, sizes)])
-        rated, before = members.withColumn("rate", _descend(steps, max_rate)), expected
-        totals = [F.sum(F.col("rate") * mass * share) for share in shares]
+        total_tokens = min(sizes.sum(), *(max_rate * sizes[weights > 0] / weights[weights > 0]))
+    start = min(total_tokens / sizes.sum(), max_rate)
+    members = members.withColumn("rates", F.lit([float(start)] * 2))
+    expected = before = start * sizes
+    steps = []
+    for number in range(_MOST_STEPS):
+        momentum = number / (number + 3)
+        errors = expected + momentum * (expected - before) - weights * total_tokens
+        steps.append([*(errors / np.maximum(sizes, 1)).tolist(), momentum])
+        rated = members.withColumn("rates", _descend(steps, max_rate))
+        totals = [F.sum(F.get("rates", 0) * mass * share) for share in shares]
         if len(steps) == _STEPS_PER_CUT:
-            rated, *expected = materialize_and_measure(rated, *totals)
+            rated, *reached = materialize_and_measure(rated, *totals)
             members, steps = rated, []
         else:
-            expected = rated.agg(*totals).first()
-        if max(abs(new - old) for new, old in zip(expected, before)) <= _TOLERANCE * total_tokens:
+            reached = rated.agg(*totals).first()
+        before, expected = expected, np.array(reached)
+        if np.abs(expected - before).max() <= _TOLERANCE * total_tokens:
             break
-    return rated.withColumn("rate", F.when(F.col("tokens") > 0, F.col("rate")).otherwise(0.0))
+    rate = F.when(F.col("tokens") > 0, F.get("rates", 0)).otherwise(0.0)
+    return rated.withColumn("rate", rate).drop("rates")
 
 
 def _rated(
@@ -126,13 +130,18 @@ def _rated(
 
 
 def _descend(steps: list[list[float]], max_rate: float) -> Column:
-    """`rate` after gradient steps, each given by the domains' scaled errors and then projected."""
+    """`rates`, the latest and the one before, after accelerated and projected gradient steps.
 
-    def step(rate: Column, errors: Column) -> Column:
-        pulls = [F.get("posteriors", n) * F.get(errors, n) for n in range(len(steps[0]))]
-        return F.least(F.greatest(rate - sum(pulls), F.lit(0.0)), F.lit(float(max_rate)))
+    A step is given by each domain's scaled error, followed by the momentum.
+    """
+
+    def step(rates: Column, given: Column) -> Column:
+        *errors, momentum = (given[number] for number in range(len(steps[0])))
+        slope = sum(F.get("posteriors", number) * error for number, error in enumerate(errors))
+        moved = rates[0] + momentum * (rates[0] - rates[1]) - slope
+        return F.array(F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))), rates[0])
 
-    return F.aggregate(F.lit(steps), F.col("rate").cast("double"), step)
+    return F.aggregate(F.lit(steps), "rates", step)
 
 
 def _draws(seed: int) -> Column:

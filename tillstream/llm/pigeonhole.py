@@ -6,7 +6,7 @@ threshold in some part. Any such thresholds are exact, so each fingerprint takes
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from itertools import combinations
 from math import comb
 
@@ -37,7 +37,7 @@ def near_links(nodes: DataFrame, distance: int, tile_side: int = buckets.TILE_SI
         raise ValueError(f"the distance must be from 0 to {BITS - 1}")
     total = nodes.count()
     nodes = nodes.select("node").repartition(total // _FINGERPRINTS_PER_TASK + 1)
-    together = tasks.sum_arrays(nodes, _bit_pair_counts, (BITS, BITS))
+    together = tasks.sum_arrays(nodes, partial(map, _bit_pair_counts), (BITS, BITS))
     parts = group_bits(together, total, _part_count(total, distance))
     shared = nodes.sparkSession.sparkContext.broadcast(_Estimator(nodes, total, parts, distance))
 
@@ -114,12 +114,13 @@ class _Estimator:
             for number, part in enumerate(parts)
             for piece in np.array_split(part, -(-len(part) // _HISTOGRAM_BITS))
         ]
+        cells = 1 << _HISTOGRAM_BITS
 
         def count(batch: pa.RecordBatch) -> np.ndarray:
-            bits, cells = _bits(batch), 1 << _HISTOGRAM_BITS
+            bits = _bits(batch)
             return np.array([np.bincount(_value(bits, one), minlength=cells) for _, one in pieces])
 
-        histograms = tasks.sum_arrays(nodes, count, (len(pieces), 1 << _HISTOGRAM_BITS))
+        histograms = tasks.sum_arrays(nodes, partial(map, count), (len(pieces), cells))
         self.rings = [
             self._rings(histogram, len(piece)) for histogram, (_, piece) in zip(histograms, pieces)
         ]

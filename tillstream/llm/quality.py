@@ -2,25 +2,23 @@
 
 Heuristic labellers vote on every document. Expectation-maximisation estimates each labeller's
 accuracy from how they agree, which turns the votes into posterior labels. Those train a logistic
-regression on hashed features, which also has an opinion where all labellers abstain.
+regression on hashed features, which also has an opinion where all labellers abstain. Tasks fit it
+to random shards of a bounded sample, and their weights are averaged.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillstream.llm import tasks
 from tillstream.llm.labellers import FEATURES, LABELLERS, Profile, votes
 from tillstream.llm.tables import lean_scratch, text_of, unused_name
-from tillstream.llm.tasks import Batches, Columns
-from tillstream.operators.frames import fan_out
+from tillstream.llm.tasks import Batches
 from tillstream.scratch import materialize
 
 TRAINING_ROWS = 20_000
@@ -30,6 +28,8 @@ _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
 _LEAST_ACCURACY, _MOST_ACCURACY = 0.55, 0.99
 _MOST_EM_STEPS = 500
 _EXAMPLES_PER_TASK = 2500
+_VALUES_PER_SHARD = 2_000_000
+_TRAINING_STEPS, _STEP_LENGTH = 200, 1.5
 
 
 @dataclass(frozen=True)
@@ -64,11 +64,13 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear scorer of hashed features, and the label model that taught it."""
+    """A linear scorer of hashed features, and the label model that taught it.
+
+    Scores start from the share of good documents, so a text with little evidence stays near that.
+    """
 
     labels: LabelModel
     weights: np.ndarray
-    intercept: float
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add `quality`, the probability that `text` is good, and `kept` from `threshold` up.
@@ -86,7 +88,7 @@ class QualityModel:
 
     def _with_score(self, docs: DataFrame, name: str) -> DataFrame:
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
-        intercept = self.intercept
+        intercept = _logit(self.labels.good_share)
 
         def score(texts: pa.Array) -> np.ndarray:
             profile = Profile(texts)
@@ -114,37 +116,42 @@ def fit_quality_model(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Qu
     drawn = voted.select("draw").distinct().orderBy("draw").limit(training_rows)
     last_draw, size = drawn.agg(F.max("draw"), F.count("*")).first()
     if not size:
-        return QualityModel(labels, np.zeros(FEATURES), 0.0)
+        return QualityModel(labels, np.zeros(FEATURES))
     sample = materialize(texts.where(F.col("draw") <= last_draw).dropDuplicates(["draw"]))
-    examples = _examples(sample.repartition(size // _EXAMPLES_PER_TASK + 1), labels)
-    scorer = LogisticRegression(
-        weightCol="weight", regParam=1e-5, standardization=False, maxIter=40, tol=1e-4
-    ).fit(examples)
-    return QualityModel(labels, scorer.coefficients.toArray(), scorer.intercept)
-
-
-def _examples(sample: DataFrame, labels: LabelModel) -> DataFrame:
-    """Each text as a good and as a bad example, weighted by its posterior label."""
-
-    def task(batches: Batches) -> Iterator[Columns]:
-        for batch in tasks.text_slices(batches):
-            rows, columns, values = Profile(batch["text"]).features()
-            offsets = tasks.offsets_of(np.bincount(rows, minlength=len(batch)))
-            sparse = {
-                "type": np.zeros(len(batch), np.int8),
-                "size": np.full(len(batch), FEATURES, np.int32),
-                "indices": pa.ListArray.from_arrays(offsets, columns.astype(np.int32)),
-                "values": pa.ListArray.from_arrays(offsets, values),
-            }
-            yield {
-                "good": labels.posterior(_ballots(votes(batch["text"]))),
-                "features": pa.StructArray.from_arrays(sparse.values(), list(sparse)),
-            }
-
-    schema = StructType().add("good", "double").add("features", VectorUDT())
-    good = F.col("good")
-    both_ways = fan_out([{"label": 1.0, "weight": good}, {"label": 0.0, "weight": 1 - good}])
-    return materialize(tasks.map_batches(sample, task, schema)).select("features", both_ways)
+    learn = partial(_learn_from_shards, labels)
+    shards = sample.select("text").repartition(size // _EXAMPLES_PER_TASK + 1)
+    return QualityModel(labels, tasks.sum_arrays(shards, learn, (FEATURES,), np.float64) / size)
+
+
+def _learn_from_shards(labels: LabelModel, batches: Batches) -> Iterator[np.ndarray]:
+    """A scorer for each random shard of the sample, times the shard's rows, to be averaged."""
+    shard: list[tuple] = []
+    for batch in tasks.text_slices(batches):
+        rows, columns, values = Profile(batch["text"]).features()
+        good = labels.posterior(_ballots(votes(batch["text"])))
+        shard.append((good, rows + sum(len(part[0]) for part in shard), columns, values))
+        if sum(len(part[1]) for part in shard) >= _VALUES_PER_SHARD:
+            yield _logistic_regression(labels, *map(np.concatenate, zip(*shard)))
+            shard = []
+    if shard:
+        yield _logistic_regression(labels, *map(np.concatenate, zip(*shard)))
+
+
+def _logistic_regression(
+    labels: LabelModel, good: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    """Weights for the soft labels `good`, times their number, by accelerated gradient descent.
+
+    Features are shares, which bounds the curvature of the loss, so no step length is searched for.
+    """
+    weights = before = np.zeros(FEATURES)
+    for step in range(_TRAINING_STEPS):
+        ahead = weights + step / (step + 3) * (weights - before)
+        margins = np.bincount(rows, ahead[columns] * values, len(good)) + _logit(labels.good_share)
+        errors = (_sigmoid(margins) - good) / len(good)
+        slope = np.bincount(columns, errors[rows] * values, FEATURES)
+        before, weights = weights, ahead - _STEP_LENGTH * slope
+    return weights * len(good)
 
 
 def _ballots(masks: np.ndarray) -> np.ndarray:

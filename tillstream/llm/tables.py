@@ -1,6 +1,5 @@
 """What all corpus operators share: how rows are told apart, and how scratch space is kept small."""
 
-import string
 from collections.abc import Callable
 from functools import wraps
 
@@ -32,11 +31,6 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def ascii_lower(text: Column) -> Column:
-    """A-Z in lower case, and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def row_key() -> Column:
     """What tells documents apart, even where `doc_id` is null or is used for several texts.
 

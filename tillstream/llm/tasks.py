@@ -28,7 +28,7 @@ _SLICE_BYTES = 2 << 20
 def map_batches(
     rows: DataFrame,
     task: Callable[[Batches], Iterable[Columns]],
-    schema: str | StructType,
+    schema: str,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Run `task` over each partition. It yields the columns `carry`, and then those of `schema`.
@@ -36,8 +36,7 @@ def map_batches(
     The carried columns have the types that they have in `rows`.
     """
     _ship_library(rows.sparkSession.sparkContext)
-    added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    result = StructType([rows.schema[name] for name in carry] + added.fields)
+    result = StructType([rows.schema[name] for name in carry] + StructType.fromDDL(schema).fields)
     layout = to_arrow_schema(result)
 
     def run(batches: Batches) -> Batches:
@@ -60,18 +59,21 @@ def text_function(compute: Callable[[pa.Array], np.ndarray], kind: str) -> Calla
 
 
 def sum_arrays(
-    rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame,
+    arrays: Callable[[Batches], Iterable[np.ndarray]],
+    shape: tuple[int, ...],
+    kind: type = np.int64,
 ) -> np.ndarray:
-    """The sum, over all batches, of an integer array of a fixed `shape`."""
+    """The sum, over all partitions, of `arrays` of a fixed `shape`. Only that sum is collected."""
 
     def task(batches: Batches) -> Iterator[Columns]:
-        total = sum(map(count, batches), np.zeros(shape, np.int64)).ravel()
+        total = sum(arrays(batches), np.zeros(shape, kind)).ravel()
         cells = np.flatnonzero(total)
         yield {"cell": cells, "total": total[cells]}
 
-    partial = map_batches(rows, task, "cell long, total long")
+    partial = map_batches(rows, task, f"cell long, total {'long' if kind is np.int64 else 'double'}")
     sums = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    result = np.zeros(shape, np.int64)
+    result = np.zeros(shape, kind)
     result.flat[sums["cell"].to_numpy()] = sums["total"].to_numpy()
     return result
 

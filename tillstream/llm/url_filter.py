@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.tables import ascii_lower, lean_scratch
+from tillstream.functions.text import ascii_lower
+from tillstream.llm.tables import lean_scratch
 from tillstream.operators.groups import ROW_COUNT, Groups
 from tillstream.scratch import materialize
 
@@ -53,8 +54,8 @@ def judge_urls(
     without labels inherits from its domain or suffix; ports and user names don't set it apart.
 
     A URL that is null or lacks `://` has an empty host and path, and is judged with others like
-    it. Null outcomes are ignored and repeated ones count again; with none at all, only rules
-    block. Each row gives one row. Other columns pass through, unless they bear one of the new names.
+    it. Null outcomes are ignored and repeated ones count again; with none at all, any share is
+    as likely as another. Each row gives one row. Other columns pass through, unless they bear one of the new names.
     """
     pages = pages.drop("rule", "verdict", "bad_share", "bad_share_bound").withColumns(_url_parts())
     seen = pages.select("host", F.lit(True).alias("judged"), F.lit(None).alias("bad"))
@@ -137,7 +138,7 @@ def _reputations(hosts: DataFrame) -> Groups:
     below, posteriors = hosts.withColumn("prior", F.lit(overall)), None
     for level in _LEVELS:
         groups = Groups.of(below, [level], *sums, F.max("prior").alias("prior"))
-        strength = _prior_strength(groups.totals)
+        strength = min(_prior_strength(groups.totals), (labelled or 0) + _WEAKEST_PRIOR)
         weight = F.col("labelled") + strength
         mean = (F.col("bad") + strength * F.col("prior")) / weight
         totals = groups.totals.select(level, ROW_COUNT, mean.alias("mean"), weight.alias("weight"))
@@ -162,7 +163,10 @@ def _prior_strength(groups: DataFrame) -> float:
 
 
 def _lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """A lower quantile of a beta distribution, in Wilson's closed-form approximation."""
-    spread = NormalDist().inv_cdf(confidence) ** 2 / (weight + 1)
-    margin = F.sqrt(spread * mean * (1 - mean) + spread**2 / 4)
-    return (mean + spread / 2 - margin) / (1 + spread)
+    """A lower quantile of a beta distribution, by Paulson's cube-root approximation (1942)."""
+    bad, good = (F.greatest(share * weight, F.lit(1 / 8)) for share in (mean, 1 - mean))
+    bad_spread, good_spread, z = 1 / (9 * bad), 1 / (9 * good), NormalDist().inv_cdf(confidence)
+    room = F.greatest((1 - bad_spread) ** 2 - z**2 * bad_spread, F.lit(0.0))
+    margin = z * F.sqrt(good_spread * room + (1 - good_spread) ** 2 * bad_spread)
+    odds = bad / good * (room / ((1 - bad_spread) * (1 - good_spread) + margin)) ** 3
+    return 1 - 1 / (1 + odds)
