@@ -19,7 +19,7 @@ from tillstream.operators.groups import ROW_COUNT, Groups
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 TILE_SIDE = 1024
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 18
 
 
 def deal_to_tiles(entries: DataFrame, keys: Sequence[str], side: int) -> DataFrame:

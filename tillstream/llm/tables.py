@@ -12,6 +12,8 @@ _LEAN_SCRATCH = {
     # Every step ends in a written table, after which nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Arrow batches lie outside the heap, in the executor and again in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
