@@ -78,7 +78,7 @@ def test_the_live_log_reads_and_parses_each_record_once(store, inbox):
 
 
 @pytest.mark.parametrize("is_ordered", [True, False], ids=["ordered", "shuffled"])
-def test_a_large_backlog_resumes_partway_and_the_first_arrival_wins(spark, store, tmp_path, is_ordered):
+def test_a_backlog_resumes_partway_and_the_first_arrival_wins(spark, store, tmp_path, is_ordered):
     inbox = Inbox(tmp_path / "topic_records.parquet")
     for number in (1, 2, 3):
         inbox.deliver(payload(0, quantity=number), payload(number))
@@ -111,7 +111,8 @@ def test_sums_stay_exact_in_the_stream_state_and_stop_nothing_if_they_overflow(s
         inbox.deliver(*[payload(category=key, price=prices[key], quantity=1) for key in prices])
         runner.run(ingest.start_windows)
     figures = store.windows(SALES_BY_CATEGORY).select("category", *SALES_BY_CATEGORY.figures)
-    assert sorted_tuples(figures) == [("a", Decimal("7.01"), 3, Decimal("2.34")), ("b", None, 3, None)]
+    expected = [("a", Decimal("7.01"), 3, Decimal("2.34")), ("b", None, 3, None)]
+    assert sorted_tuples(figures) == expected
 
 
 def test_a_window_closes_once_it_ends_two_minutes_before_the_newest_event(store, inbox):

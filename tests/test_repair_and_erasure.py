@@ -33,7 +33,8 @@ def test_only_the_two_repairs_are_made_and_only_refused_records_stay(spark, stor
     refused = sorted_tuples(store.quarantine.read())
 
     replayed = replay_quarantined(store).orderBy("record_offset")
-    assert tuples(replayed.select("outcome", "session_id", "price", "quantity")) == [*outcomes.values()]
+    found = tuples(replayed.select("outcome", "session_id", "price", "quantity"))
+    assert found == list(outcomes.values())
     assert by_key(store.events(), "event_id", "quantity") == {uuid(1): 2, uuid(2): -3, uuid(3): 2}
     assert sorted_tuples(store.quarantine.read()) == refused[4:]
 
@@ -60,7 +61,7 @@ def test_erasure_takes_named_and_linked_rows_and_lists_every_file_with_one(
     store.log.replace(log_frame(spark, rows))
     store.log.stage(log_frame(spark, rows[1:2]))
     untouched = store.events(at(days=2)).inputFiles()
-    requests = table_of(spark, [("CUST-1",), ("cust-1",), ("CUST-9",), (None,)], customer_id="string")
+    requests = table_of(spark, zip(["CUST-1", "cust-1", "CUST-9", None]), customer_id="string")
 
     done = erasure.erase_customers(store, requests)
     report = sorted_tuples(erasure.erasure_report(done, store.events()))
@@ -81,7 +82,8 @@ def test_the_commands_erase_and_then_release_the_old_files(spark, store, tmp_pat
     (tmp_path / "requests.txt").write_text("CUST-2\n\n")
     assert commands.erase(spark, store.root, str(tmp_path / "requests.txt")).count() == 1
     assert commands.reclaim(spark, store.root).isEmpty()
-    assert tuples(commands.reclaim(spark, store.root, 0 * DAY).select("table_name")) == [("events",)]
+    released = commands.reclaim(spark, store.root, 0 * DAY)
+    assert tuples(released.select("table_name")) == [("events",)]
     assert tuples(store.events().select("log_id")) == [(1,)]
 
 

@@ -110,7 +110,7 @@ def test_a_small_batch_makes_a_read_shuffle_only_its_own_keys(spark, table, rows
     assert "LeftAnti" in physical_plan(table.read())
 
 
-@pytest.mark.parametrize("layout", [{}, {"time_column": None, "buckets": 8}], ids=["days", "buckets"])
+@pytest.mark.parametrize("layout", [{}, {"time_column": None, "buckets": 8}], ids=["day", "hash"])
 def test_looking_keys_up_reads_only_the_folders_that_can_hold_them(spark, tmp_path, rows, layout):
     table = Table(spark, str(tmp_path), replace(SPEC, never_forgets=True, **layout))
     table.upsert(rows(*[(at(days=day), "a", day) for day in range(20)]))

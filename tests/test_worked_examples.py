@@ -83,8 +83,9 @@ def broker_partition_load():
 
 @example
 def quarantine_reason_trend():
-    tables = delivered(payload(), payload(event_id="x", device=None), payload(event_id="x"), payload())
-    return tables, [(at(), "orders", "bad_uuid", 2, 0.5), (at(), "orders", "missing:device", 1, 0.25)]
+    refused = payload(event_id="x", device=None), payload(event_id="x")
+    reasons = [("bad_uuid", 2, 0.5), ("missing:device", 1, 0.25)]
+    return delivered(payload(), *refused, payload()), [(at(), "orders", *row) for row in reasons]
 
 
 @example
@@ -103,7 +104,8 @@ def reconcile_windows_with_log():
 
 @example
 def payload_schema_drift():
-    tables = delivered(b'{"price": 1, "x": null}', b'{"price": 1.0}', b'{"price": "", "price": 2}', b"[]")
+    objects = b'{"price": 1, "x": null}', b'{"price": 1.0}', b'{"price": "", "price": 2}'
+    tables = delivered(*objects, b"[]")
     return tables, [
         ("price", "integer", 2, at(), at(seconds=2), True),
         ("price", "number", 1, at(seconds=1), at(seconds=1), True),
@@ -137,7 +139,7 @@ def overwritten_window_audit():
 
 @example
 def overlapping_deliveries():
-    writes = [("both", 1, RECENT_SINCE), ("both", 20, HISTORY_BEFORE), ("recent", 300, HISTORY_BEFORE)]
+    writes = [("both", 1, RECENT_SINCE), ("both", 20, HISTORY_BEFORE), ("new", 300, HISTORY_BEFORE)]
     copies = [(uuid(1), at(), RECENT_SINCE - MICROSECOND), (uuid(1), at(60), RECENT_SINCE)]
     tables = counts_written(*writes) | log("event_id event_time ingested_at", *copies)
     return tables, [("event_type_counts", at(), 2, 301, None), ("events", at(60), 1, 1, None)]
@@ -154,7 +156,7 @@ def session_summary():
 
 @example
 def ordered_session_funnel():
-    steps = [("a", "search"), ("a", "login"), ("a", ADD), ("b", "login"), ("b", VIEW), ("b", "search")]
+    steps = zip("aaabbb", ["search", "login", ADD, "login", VIEW, "search"])
     return log("session_id event_type", *steps, ("c", BUY)), [
         *[(1, "login", 2, 2 / 3), (2, "search", 1, 0.5), (3, ADD, 0, 0)],
         *[(4, "checkout", 0, None), (5, BUY, 0, None)],
@@ -270,14 +272,15 @@ def cart_abandonment():
 
 @example
 def product_price_history():
-    tables = log("price event_time event_type", (5, at(0)), (5, at(1)), (0, at(2), VIEW), (5, at(2)))
+    rows = [(5, at(0)), (5, at(1)), (0, at(2), VIEW), (5, at(2))]
+    tables = log("price event_time event_type", *rows)
     periods = [(1, 5, at(0), at(2), 2, 4), (2, 0, at(2), at(2), 1, 0), (3, 5, at(2), None, 1, 2)]
     return tables, [("PROD-1", *period) for period in periods]
 
 
 @example
 def product_navigation_rank():
-    # The score of a settles at 20/57, and its distance from there is multiplied by -0.425 each time.
+    # The score of a settles at 20/57, and each step multiplies its distance from there by -0.425.
     score = 20 / 57 + (0.5 - 20 / 57) * 0.425**20
     tables = log("product_id event_type", ("a", VIEW), ("a", VIEW), ("c", BUY), ("b", VIEW))
     return tables, [("a", score, 0), ("b", 1 - score, 1)]
@@ -285,7 +288,7 @@ def product_navigation_rank():
 
 @example
 def purchase_reach_probability():
-    steps = [("1", "a", VIEW), ("1", "a", VIEW), ("1", "x", BUY), ("1", "b", VIEW), ("2", "c", VIEW)]
+    steps = zip("11112", "aaxbc", [VIEW, VIEW, BUY, VIEW, VIEW])
     tables = log("session_id product_id event_type", *steps)
     return tables, [("a", 2, 0.5, 1 - 0.5**15), ("c", 1, 0, 0)]
 
@@ -370,7 +373,7 @@ def stream_restart_resume():
     arrivals = enumerate(first_run + second_run)
     rows = [record(n, arrived, payload(event_time=time)) for n, (arrived, time) in arrivals]
     counts = {ancient: 1, at(0): 1, at(3): 1, at(5): 2}
-    return {"topic_records": rows}, [(start, start + MINUTE, BUY, counts[start]) for start in counts]
+    return {"topic_records": rows}, [(start, start + MINUTE, BUY, n) for start, n in counts.items()]
 
 
 @example
@@ -391,7 +394,8 @@ def stream_trending_products():
 @example
 def stream_customer_visits():
     later = at(60) + MICROSECOND
-    tables = delivered(payload(event_time=later), payload(event_time=at(30)), payload(event_type=VIEW))
+    purchases = [payload(event_time=time) for time in (later, at(30))]
+    tables = delivered(*purchases, payload(event_type=VIEW))
     return tables, [("CUST-1", at(), at(30), 2, 1), ("CUST-1", later, later, 1, 1)]
 
 
@@ -400,7 +404,8 @@ def results(request, spark, tmp_path_factory):
     """The selected examples, run a few at a time since none of them fills the machine."""
 
     def run(name: str, folder) -> list[tuple]:
-        return sorted_tuples(all_plans()[name](spark, awkward.write_export(folder, EXAMPLES[name][0])))
+        export = awkward.write_export(folder, EXAMPLES[name][0])
+        return sorted_tuples(all_plans()[name](spark, export))
 
     tests = [item for item in request.session.items if item.module is request.module]
     names = [item.callspec.params["name"] for item in tests]
@@ -412,7 +417,7 @@ def results(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_a_plan_gives_the_rows_worked_out_by_hand(results, name):
     expected = [
-        tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in row)
+        tuple(pytest.approx(one, rel=1e-12) if isinstance(one, float) else one for one in row)
         for row in EXAMPLES[name][1]
     ]
     assert results[name].result() == expected

@@ -58,7 +58,8 @@ def parts_in_cents(whole: Column, fraction: Column) -> Column:
 
 def mean_of_parts(whole: Column, fraction: Column, count: Column, digits: int) -> Column:
     """`mean_in_cents` of the sum of both parts, for which its first three decimals are enough."""
-    mills = F.when(_is_negative(whole, fraction), F.ceil(fraction, 3)).otherwise(F.floor(fraction, 3))
+    up, down = F.ceil(fraction, 3), F.floor(fraction, 3)
+    mills = F.when(_is_negative(whole, fraction), up).otherwise(down)
     return mean_in_cents(whole.try_cast("decimal(32,3)") + mills, count, digits)
 
 
@@ -95,10 +96,11 @@ def _with_price_parts(rows: DataFrame, price_text: Column) -> DataFrame:
     """Cut a number's digits at its decimal point, wherever an exponent puts that."""
     digits, point, zero = F.col("_digits"), F.col("_point"), F.lit("0")
     mantissa = F.ltrim(F.substring_index("_text", "E", 1), F.lit("-"))
-    exponent = F.when(F.contains("_text", F.lit("E")), F.substring_index("_text", "E", -1))
+    after_e = F.when(F.contains("_text", F.lit("E")), F.substring_index("_text", "E", -1))
+    exponent = F.zeroifnull(after_e.cast("int"))
     located = {
         "_digits": F.replace(mantissa, F.lit(".")),
-        "_point": F.length(F.substring_index(mantissa, ".", 1)) + F.zeroifnull(exponent.cast("int")),
+        "_point": F.length(F.substring_index(mantissa, ".", 1)) + exponent,
     }
     sign = F.when(F.startswith("_text", F.lit("-")), "-0").otherwise("0")
     before = F.rpad(digits, F.greatest(point, F.lit(0)), zero)

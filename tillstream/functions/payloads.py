@@ -62,9 +62,9 @@ def number_text(value: Column) -> Column:
     A number beyond the range of doubles has become infinite, and reads as 1E999.
     """
     text = F.to_json(value)
-    return F.when(F.ascii(text).between(ord("-"), ord("9")), text).when(
-        F.schema_of_variant(value) == "DOUBLE", F.regexp_replace(text, '"(-?)Infinity"', "$1\\1E999")
-    )
+    is_finite = F.ascii(text).between(ord("-"), ord("9"))
+    infinite = F.when(text.contains("-"), "-1E999").otherwise("1E999")
+    return F.when(is_finite, text).when(F.schema_of_variant(value) == "DOUBLE", infinite)
 
 
 def iso_instant(text: Column) -> Column:
@@ -100,7 +100,7 @@ def encode_event() -> Column:
 
 
 def _instant_of(parts: Column) -> Column:
-    """The instant that the `_TIME_PARTS` spell. A fraction belongs to the last unit that is given."""
+    """The instant that the `_TIME_PARTS` spell. A fraction belongs to the last unit given."""
     text = {name: parts[place] for place, name in enumerate(_TIME_PARTS)}
     number = {name: part.try_cast("int") for name, part in text.items()}
 

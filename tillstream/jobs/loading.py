@@ -68,7 +68,7 @@ def load_between(
 
 
 def load_records(store: Store, records: DataFrame) -> DataFrame:
-    """Log the records whose ids the log lacks, quarantine unstorable ones; return all, validated."""
+    """Log the records whose ids the log lacks and quarantine unstorable ones. Returns them all."""
     validated = materialize(validate(records))
     writes = [
         lambda: store.quarantine.upsert(refused(validated)),

@@ -1,4 +1,4 @@
-"""Daily upkeep of stored tables: retention, compaction and release. All can run beside the ingest."""
+"""Daily upkeep of stored tables, beside the running ingest: retention, compaction and release."""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
@@ -58,7 +58,7 @@ def compact(spark: SparkSession, tables: Mapping[str, Table]) -> None:
     concurrently(spark, until_committed, [table.compact for table in tables.values()])
 
 
-def release_storage(store: Store, tables: Mapping[str, Table], grace: timedelta = GRACE) -> DataFrame:
+def release_storage(store: Store, tables: Mapping[str, Table], grace: timedelta) -> DataFrame:
     """List every file that `tables` no longer need, in a new folder under the store's `released`.
 
     Returns the list: `table_name`, `path` and `bytes`. It spares what a query or a write that began
@@ -75,7 +75,7 @@ def release_storage(store: Store, tables: Mapping[str, Table], grace: timedelta
 
 
 def storage_report(tables: Mapping[str, Table], released: DataFrame) -> DataFrame:
-    """Per dated table its `live_rows`, the rows in its unreleased files, and its `released_bytes`."""
+    """Per dated table its `live_rows`, the rows in its unreleased files, and `released_bytes`."""
     parts = [released.select("table_name", "bytes")]
     for name, table in tables.items():
         time, files = table.spec.time_column, data_files(table, [f"{table.path}/{DATA}"])

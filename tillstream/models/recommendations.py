@@ -60,7 +60,7 @@ def _ranked_lists(touches: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def _offers(touched: DataFrame, lists: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Read each customer's lists in growing stretches, until each has given `count` new products."""
+    """Read each customer's lists in growing stretches, until each has given `count` new ones."""
     shared = touched.select("customer_id", F.lit(_ALL_PRODUCTS)).distinct()
     readers = touched.select("customer_id", _own_list()).union(shared).withColumn("found", F.lit(0))
     marks = touched.withColumn("is_touched", F.lit(True))
@@ -70,7 +70,8 @@ def _offers(touched: DataFrame, lists: DataFrame, count: int) -> Iterator[DataFr
         demand = Groups.of(readers, ["list"])
         if first > 1 and not demand.all_rows:
             return
-        read = demand.join_many(readers, lists.where(F.col("place").between(first, last)), "customer_id")
+        stretch = lists.where(F.col("place").between(first, last))
+        read = demand.join_many(readers, stretch, spread_by="customer_id")
         read = materialize(read.join(marks, ["customer_id", "product_id"], "left"))
         yield read.where(F.isnull("is_touched"))
 

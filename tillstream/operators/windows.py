@@ -83,7 +83,7 @@ def time_window(length: timedelta, slide: timedelta | None = None) -> Column:
 
 
 def with_window_bounds(grouped: DataFrame) -> DataFrame:
-    """Replace the `time_window` of an aggregate by `window_start` and `window_end` in event time."""
+    """Replace an aggregate's `time_window` by `window_start` and `window_end` in event time."""
     bounds = {f"window_{end}": shift(f"window.{end}", -_CLOCK_LEAD) for end in ("start", "end")}
     return grouped.withColumns(bounds).drop("window")
 

@@ -41,16 +41,22 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder.
 
-    What is put there lasts until the application exits, or until the enclosing `scratch_scope` does.
+    What is put there lasts until the enclosing `scratch_scope` ends, or else the application.
     """
     return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """Like `scratch_path`, but outside of any scope."""
+    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the scratch data that this thread and its helpers wrote in it."""
+    """Remove, when the block ends, the scratch data that this thread and its helpers wrote."""
     context, parent = spark.sparkContext, _scratch_folder(spark)
-    outer, folder = context.getLocalProperty(_SCOPE_PROPERTY), Files(spark, parent).new_draft(parent)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    folder = Files(spark, parent).new_draft(parent)
     context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
     try:
         yield

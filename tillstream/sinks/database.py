@@ -221,7 +221,8 @@ def merge_statements(target: Target, staging: str, dialect: Dialect) -> list[str
         f"WHERE NOT EXISTS (SELECT 1 FROM {target.name} t WHERE {same_key})"
     )
     replaces = same_key + (f' AND s."{version}" > t."{version}"' if version else "")
-    delete = f"DELETE FROM {target.name} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {replaces})"
+    is_replaced = f"EXISTS (SELECT 1 FROM {staging} s WHERE {replaces})"
+    delete = f"DELETE FROM {target.name} t WHERE {is_replaced}"
     return [delete, insert] if target.replaces else [insert]
 
 

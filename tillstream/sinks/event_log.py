@@ -53,7 +53,7 @@ class EventLog(Table):
         until_committed(lambda: self._write_absent(events, batch, memory)())
 
     def stage_insert(self, events: DataFrame) -> Commit:
-        """Write an `insert` that takes effect when the result is called, and is redone if overtaken."""
+        """Write an `insert` that takes effect, if need be redone, when the result is called."""
         commit = self._write_absent(events)
 
         def commit_or_redo() -> None:
@@ -109,7 +109,8 @@ class EventLog(Table):
         with scratch_scope(self.spark):
             if to_search:
                 events = materialize(events)
-                stored = self._index.ids_near(events, to_search) if memory else self._scan(to_search)
+                search = partial(self._index.ids_near, events) if memory else self._scan
+                stored = search(to_search)
                 absent = look_up(events, stored.select("event_id"), "event_id", "left_anti")
                 events = absent.hint("rebalance", "event_id")
             until = memory.until if memory else 0

@@ -38,7 +38,7 @@ def leftover_folders(table: Table, grace: timedelta) -> Iterator[str]:
 
 
 def unused_data(table: Table, since: float) -> tuple[list[str], int]:
-    """The data folders in no version that was current `since` some time, and the first such version.
+    """The data folders in no version that was current `since` some time, and the first of those.
 
     Writes that are still under way are among them.
     """
@@ -74,8 +74,10 @@ def file_key(path: Column) -> Column:
     return F.substring_index(path, "/", -2).alias("file")
 
 
-def write_file_list(spark: SparkSession, parent: str, files: Iterable[tuple[str, File]]) -> DataFrame:
-    """List the files of named tables as JSON lines, in a new folder under `parent`; read it back."""
+def write_file_list(
+    spark: SparkSession, parent: str, files: Iterable[tuple[str, File]]
+) -> DataFrame:
+    """Write the files of named tables as JSON lines to a new folder under `parent`; read it."""
     storage = Files(spark, parent)
     folder = storage.new_draft(parent).path
     storage.make_folder(folder)

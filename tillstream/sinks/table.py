@@ -89,7 +89,7 @@ class Table:
         return self._newest(writes.join(rows, keys, "left_semi")).select(*self.spec.columns)
 
     def folders_of(self, manifest: Manifest, periods: Collection[int]) -> list[Folder]:
-        """The folders that can hold rows of some periods, given by the numbers of their first days."""
+        """The folders that can hold rows of some periods, each given as its first day's number."""
         starts, length = sorted(micros(day * DAY) for day in periods), micros(self.spec.period)
         return [
             folder
@@ -104,7 +104,7 @@ class Table:
         return folder and self._scan([folder]).select(*self.spec.columns)
 
     def stage(self, rows: DataFrame) -> Commit:
-        """Write an upsert that takes effect, after all earlier commits, when the result is called."""
+        """Write an upsert that takes effect, on top of all others, when the result is called."""
         return partial(self._commit_batch, self._write_batch(rows), None)
 
     def replace(self, rows: DataFrame) -> None:
@@ -175,7 +175,8 @@ class Table:
         cases = [f"when {_ticket(one.path)} then {one.version}" for one in folders if one.is_batch]
         if not (self.spec.keys and cases):
             return rows
-        return rows.withColumn("_version", F.expr(f"case _version {' '.join(cases)} else _version end"))
+        version = F.expr(f"case _version {' '.join(cases)} else _version end")
+        return rows.withColumn("_version", version)
 
     def _is_present(self) -> Column:
         return F.expr(f"not ({self.spec.removed_when})")

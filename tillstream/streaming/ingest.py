@@ -63,7 +63,9 @@ class Ingest:
         if self.pace.memory is not None:
             rows = _with_first_sightings(rows, self.pace.memory)
         checkpoint = self.store.checkpoint(EVENTS)
-        return runner.start(rows, self._write_log, checkpoint, self.pace, _LOG_SETTINGS, is_bulky=True)
+        return runner.start(
+            rows, self._write_log, checkpoint, self.pace, _LOG_SETTINGS, is_bulky=True
+        )
 
     def start_windows(self) -> StreamingQuery:
         """Upsert the windows that each batch changes. Rows carry full figures, never increments."""

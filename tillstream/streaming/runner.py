@@ -55,7 +55,7 @@ LIVE = Pace(trigger=10 * SECOND, lateness=2 * MINUTE, memory=30 * DAY)
 
 
 def bound_lateness(events: DataFrame, pace: Pace) -> DataFrame:
-    """Add the window clock and let its windows close, which drops later arrivals and frees state."""
+    """Add the window clock and let its windows close, which drops late rows and frees state."""
     clocked = with_window_clock(events)
     if pace.lateness is None:
         return clocked
