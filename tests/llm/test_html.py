@@ -14,7 +14,7 @@ from tillstream.llm import queries
 from tillstream.llm.html_text import extract_text, render_page
 
 LAYOUTS = {
-    "<h1>Top</h1><p>one  \n two<p>three<div>four</div>five": "Top\n\none two\n\nthree\n\nfour\nfive",
+    "<h1>Top</h1><p>one  \n two<p>three<div>4</div>5": "Top\n\none two\n\nthree\n\n4\n5",
     "un<b>brok</b>en <i> and</i> spaced": "unbroken and spaced",
     "<p><b>a<br><p>b<br>c<br><br>d</p>": "a\n\nb\nc\n\nd",
     "<p>x</p><pre>\n  a\n\n   b </pre>y": "x\n\n  a\n\n   b \n\ny",
@@ -97,5 +97,6 @@ def test_the_query_keeps_every_visible_character_without_a_shuffle(spark, export
     texts = by_key(rendered, "page_id", "text")
     for page in read_rows(export_dir, "pages"):
         visible = re.sub(r"(?s)<head>.*?</head>|<!--.*?-->|<[^>]*>", "", page["html"])
-        assert re.sub(r"[\s-]", "", texts[page["page_id"]]) == re.sub(r"[\s-]", "", unescape(visible))
+        shown, expected = texts[page["page_id"]], unescape(visible)
+        assert re.sub(r"[\s-]", "", shown) == re.sub(r"[\s-]", "", expected)
     assert "Exchange" not in physical_plan(rendered)

@@ -25,8 +25,9 @@ def labelled(spark):
 
 def fitted(spark, posteriors, tokens, *arguments) -> np.ndarray:
     rows = [(n, 1, int(tokens[n]), own.tolist()) for n, own in enumerate(posteriors)]
-    members = spark.createDataFrame(rows, "n int, copies int, tokens long, posteriors array<double>")
-    return np.array(sorted_tuples(fit_rates(members.coalesce(1), *arguments).select("n", "rate")))[:, 1]
+    schema = "n int, copies int, tokens long, posteriors array<double>"
+    rated = fit_rates(spark.createDataFrame(rows, schema).coalesce(1), *arguments)
+    return np.array(sorted_tuples(rated.select("n", "rate")))[:, 1]
 
 
 def test_soft_memberships_meet_the_targets_with_rates_in_bounds(spark):

@@ -89,7 +89,8 @@ def test_odd_rows_have_their_defined_result(spark, tokenizer):
     rows += [(6, "twice"), (6, "twice"), (7, prose(random.Random(2), 5000))]
     docs = with_clashing_columns(documents(spark, rows), "ids", "offset")
     pieces = pack_documents(docs, capacity=8, search=Search(pool_pieces=4))
-    assert sorted_tuples(pieces.where("doc_id < 6").select("doc_id", "piece", "start", "length")) == [
+    cuts = pieces.where("doc_id < 6").select("doc_id", "piece", "start", "length")
+    assert sorted_tuples(cuts) == [
         *[(1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 0, 8), (4, 0, 0, 1), (4, 1, 1, 8)],
         *[(5, 0, 0, 8), (5, 1, 8, 8)],
     ]
@@ -111,7 +112,7 @@ def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, [])).count() == 0
 
 
-def test_the_query_cuts_every_document_and_packs_no_worse_than_greedily(spark, export_dir, tokenizer):
+def test_the_query_cuts_all_documents_and_packs_as_well_as_best_fit(spark, export_dir, tokenizer):
     expected = []
     for row in read_rows(export_dir, "documents"):
         ids = np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 2], "<u4")

@@ -22,7 +22,7 @@ def results_of_stages(spark, docs, data_dir: str) -> list:
 def test_each_stage_takes_effect_and_passes_rows_on_unchanged(spark, export_dir):
     clean = prose(random.Random(1), 3000)
     # The planted copies and the junk are made up for the test.
-    planted = [(-1, None), (-2, "BUY!! " * 90), (-4, clean), (-3, clean.lower()), (-3, clean.lower())]
+    planted = [(-1, None), (-2, "BUY!! " * 90), (-4, clean), *[(-3, clean.lower())] * 2]
     planted += [(-5, clean + " Postscript."), (None, prose(random.Random(2), 90))]
     docs = read_table(spark, export_dir, "documents")
     docs = docs.unionByName(documents(spark, planted), allowMissingColumns=True)

@@ -11,7 +11,7 @@ from tillstream.llm import queries
 from tillstream.llm.quality import LabelModel, fit_quality_model
 
 ENGLISH = (
-    "The harbour was quiet when the ferry came in, and nobody (not even the pilot) had noticed that "
+    "The harbour was quiet when the ferry came in, and nobody (not even the pilot) noticed that "
     "it was 20 minutes early. Passengers waited on the deck with their bags. A gull took a "
     "sandwich; its owner, who'd paid well for it, only laughed. By noon the pier was empty again."
 )
@@ -61,7 +61,8 @@ def test_odd_rows_have_their_defined_result(spark, model):
     assert sorted_tuples(model.classify(docs).where("not kept").select("quality")) == [(0.0,)] * 3
     kept = model.keep_good(docs)
     assert kept.columns == docs.columns
-    assert sorted_tuples(kept.select("doc_id", "quality")) == [(n, "extra") for n in (None, 4, 4, 5)]
+    expected = [(doc_id, "extra") for doc_id in (None, 4, 4, 5)]
+    assert sorted_tuples(kept.select("doc_id", "quality")) == expected
 
 
 @pytest.mark.parametrize("size", [0, 1, 50])

@@ -37,7 +37,7 @@ def pages(spark, urls):
 
 def outcomes(spark, counts: dict[str, tuple[int, int]]):
     """For each host, so many labelled pages, and so many bad ones among them."""
-    rows = [(f"http://{host}/", n < bad) for host, (seen, bad) in counts.items() for n in range(seen)]
+    rows = [(f"x://{host}", n < bad) for host, (seen, bad) in counts.items() for n in range(seen)]
     return spark.createDataFrame([*rows, ("http://unrated.test/", None)], "url string, bad boolean")
 
 

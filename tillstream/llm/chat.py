@@ -76,7 +76,7 @@ def format_chats(
     tokenizer_path: str | None = None,
     part_tokens: int = PART_TOKENS,
 ) -> DataFrame:
-    """Rows of `conv_id`, `part`, `input_ids` and `loss_mask` from (`conv_id`, `turn`, `role`, `text`).
+    """`conv_id`, `part`, `input_ids` and `loss_mask` from (`conv_id`, `turn`, `role`, `text`).
 
     A conversation is one row, part 0, unless it is very long: a turn belongs to the part in whose
     `part_tokens` it starts, and the parts in order make up the whole. No text is ever cut.
@@ -234,7 +234,8 @@ class _Codec:
         turns = []
         for (_, before), (mark, text) in zip(pieces, pieces[1:]):
             if mark in role_of or mark == self.template.other_role[1]:
-                turns.append({"role": role_of.get(mark, _unescape(before)), "text": _unescape(text)})
+                role = role_of.get(mark, _unescape(before))
+                turns.append({"role": role, "text": _unescape(text)})
         learned = "".join(mark + _unescape(text) for mark, text in self._pieces(ids[mask]))
         return "".join(mark + text for mark, text in pieces), turns, learned
 

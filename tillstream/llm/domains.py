@@ -52,7 +52,8 @@ class DomainModel:
             for domain, _, words in totals
         ]
         likelihoods = counts.where("bucket is not null").groupBy("bucket")
-        likelihoods = likelihoods.agg(F.array(*map(F.log, blended)).cast("array<double>").alias("logs"))
+        logs = F.array(*map(F.log, blended)).cast("array<double>")
+        likelihoods = likelihoods.agg(logs.alias("logs"))
         priors = [math.log(texts) for _, texts, _ in totals]
         return cls([domain for domain, _, _ in totals], priors, materialize(likelihoods))
 
@@ -81,7 +82,8 @@ class DomainModel:
         ]
         return (
             sums.withColumn("logits", F.array(*logits).cast("array<double>"))
-            .withColumn("odds", F.transform("logits", lambda one: F.exp(one - F.array_max("logits"))))
+            .withColumn("top", F.array_max("logits"))
+            .withColumn("odds", F.transform("logits", lambda one: F.exp(one - F.col("top"))))
             .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, one: total + one))
             .select(
                 F.struct("doc_id", "digest").alias("key"),

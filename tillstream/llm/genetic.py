@@ -101,7 +101,7 @@ class Island:
 def lower_bound(sizes: np.ndarray, capacity: int) -> int:
     """No packing has fewer bins than this (Martello and Toth, 1990).
 
-    For any k up to half the capacity, an item above capacity - k shares no bin with one of k or more.
+    For any k up to half the capacity, no item above capacity - k fits beside one of k or more.
     """
     counts = np.bincount(sizes, minlength=capacity + 2)
     items_from = np.cumsum(counts[::-1])[::-1]

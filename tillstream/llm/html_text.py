@@ -54,7 +54,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
             titles, texts = zip(*map(render_page, batch["html"].to_pylist()))
             yield {name: batch[name] for name in others} | {"title": titles, "text": texts}
 
-    texts = tasks.map_batches(pages.toDF(*others, "html"), task, "title string, text string", others)
+    numbered = pages.toDF(*others, "html")
+    texts = tasks.map_batches(numbered, task, "title string, text string", carry=others)
     return texts.toDF(*pages.columns[:-1], "title", "text")
 
 

@@ -64,7 +64,7 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The tree of any text. Nothing is an error: stray end tags are ignored, missing ones implied."""
+    """The tree of any text. Nothing is an error: stray end tags are ignored, others implied."""
     tree = _TreeBuilder()
     for text, is_end, tag, attributes in _tokens(html):
         if text:
@@ -136,7 +136,8 @@ class _TreeBuilder:
         elif tag == "table" or tag in _TABLE_PARTS:
             self._close((tag,), _TABLE_SCOPE)
         elif tag in BLOCKS:
-            self._close(HEADINGS if tag in HEADINGS else (tag,), _LIST_SCOPE if tag == "li" else _SCOPE)
+            scope = _LIST_SCOPE if tag == "li" else _SCOPE
+            self._close(HEADINGS if tag in HEADINGS else (tag,), scope)
         else:
             self._close((tag,), _SCOPE if tag == "button" or tag in _SCOPE else _INLINE_SCOPE)
 

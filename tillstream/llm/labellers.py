@@ -1,4 +1,4 @@
-"""Cheap, language-neutral heuristics that vote on the quality of texts, and features to learn it."""
+"""Cheap heuristics, free of word lists, that vote on a text's quality, and features to learn it."""
 
 from collections.abc import Callable
 from functools import cached_property

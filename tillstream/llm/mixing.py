@@ -68,7 +68,8 @@ def mix(
     """Each row of `docs`, with all its columns unchanged, as often as `plan_mix` draws it."""
     rated = _rated(DomainModel.fit(labelled), docs, targets, max_rate, total_tokens)
     draws = unused_name(docs, "draws")
-    drawn = with_results(docs, rated.select("key", _draws(seed).alias(draws)).where(F.col(draws) > 0))
+    counts = rated.select("key", _draws(seed).alias(draws))
+    drawn = with_results(docs, counts.where(F.col(draws) > 0))
     return drawn.withColumn(draws, F.explode(F.sequence(F.lit(1), draws))).drop(draws)
 
 

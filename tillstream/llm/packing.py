@@ -77,21 +77,23 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of `pack_documents`: its `ids`, and its pieces' `doc_ids` and `lengths`."""
+    """One row per sequence of `pack_documents`: `ids`, and its pieces' `doc_ids` and `lengths`."""
     contents = in_order(F.struct("doc_id", "length", "ids"), ["offset"]).alias("pieces")
     return (
         pieces.groupBy("sequence_id")
         .agg(contents)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda one, two: F.concat(one, two)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )
     )
 
 
-def _cut_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None) -> DataFrame:
+def _cut_pieces(
+    docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None
+) -> DataFrame:
     definition = share_tokenizer(docs.sparkSession.sparkContext, tokenizer_path)
 
     def task(batches: Batches) -> Iterator[Columns]:
@@ -111,7 +113,8 @@ def _cut_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str
             }
 
     texts = docs.select("doc_id", text_of().alias("text"))
-    return tasks.map_batches(texts, task, "piece int, start long, length long, ids binary", ["doc_id"])
+    schema = "piece int, start long, length long, ids binary"
+    return tasks.map_batches(texts, task, schema, carry=["doc_id"])
 
 
 def _place(items: DataFrame, count: int, capacity: int, search: Search) -> DataFrame:
@@ -138,7 +141,8 @@ def _place(items: DataFrame, count: int, capacity: int, search: Search) -> DataF
 
     best = F.min_by(F.get("population", 0), F.struct("cost", "island")).alias("packing")
     packed = islands.groupBy("pool").agg(best).join(pools, "pool")
-    return materialize(tasks.map_batches(packed, _lay_out, "item long, sequence_id long, offset long"))
+    schema = "item long, sequence_id long, offset long"
+    return materialize(tasks.map_batches(packed, _lay_out, schema))
 
 
 def _migrate(islands: DataFrame, ring_size: int, task_count: int) -> DataFrame:

@@ -108,7 +108,8 @@ def fit_quality_model(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Qu
     Null texts are empty. Without any rows, the model keeps every text that has a word.
     """
     texts = docs.select(text_of().alias("text")).withColumn("draw", F.xxhash64("text"))
-    voted = materialize(texts.select("draw", tasks.text_function(votes, "long")("text").alias("votes")))
+    vote = tasks.text_function(votes, "long")
+    voted = materialize(texts.select("draw", vote("text").alias("votes")))
     # There are at most two to the power of the number of labellers such rows.
     patterns = np.array(sorted(voted.groupBy("votes").count().collect()), np.int64).reshape(-1, 2)
     labels = LabelModel.fit(_ballots(patterns[:, 0]), patterns[:, 1])

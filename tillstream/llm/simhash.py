@@ -80,7 +80,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     owners, firsts = tasks.owners_of(shingles), tasks.ranges(words.offsets[:-1], shingles)
 
     # Once all words are joined by one space, every shingle is a slice of that text.
-    line = words.joined(np.arange(words.offsets[-1]), words.offsets[-1:])[0].as_buffer().to_pybytes()
+    [joined] = words.joined(np.arange(words.offsets[-1]), words.offsets[-1:])
+    line = joined.as_buffer().to_pybytes()
     starts = tasks.offsets_of(tasks.numbers(pc.binary_length(words.words)) + 1)
     bounds = zip(memoryview(starts[firsts]), memoryview(starts[firsts + widths[owners]] - 1))
     hashed = (xxh64_intdigest(line[start:end], _HASH_SEED) for start, end in bounds)

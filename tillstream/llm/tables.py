@@ -49,11 +49,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_results(docs: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add `results`, one row per `key`, to documents. They replace columns of the same names."""
     key = unused_name(docs, "key")
     keyed = docs.withColumn(key, row_key()).drop(*results.drop("key").columns)
-    return keyed.join(results.withColumnRenamed("key", key), key, how).drop(key)
+    return keyed.join(results.withColumnRenamed("key", key), key).drop(key)
 
 
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:

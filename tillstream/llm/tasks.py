@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream.files import Files
-from tillstream.scratch import scratch_path
+from tillstream.scratch import lasting_path
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, Sequence]
@@ -71,7 +71,8 @@ def sum_arrays(
         cells = np.flatnonzero(total)
         yield {"cell": cells, "total": total[cells]}
 
-    partial = map_batches(rows, task, f"cell long, total {'long' if kind is np.int64 else 'double'}")
+    total_type = "long" if kind is np.int64 else "double"
+    partial = map_batches(rows, task, f"cell long, total {total_type}")
     sums = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
     result = np.zeros(shape, kind)
     result.flat[sums["cell"].to_numpy()] = sums["total"].to_numpy()
@@ -157,7 +158,7 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(packed, "w") as archive:
         for path, source in _sources(resources.files(name), name):
             archive.writestr(path, source)
-    path = f"{scratch_path(spark, name)}.zip"
+    path = f"{lasting_path(spark, name)}.zip"
     Files(spark, path).write_bytes(path, packed.getvalue())
     context.addPyFile(path)
 

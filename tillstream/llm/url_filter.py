@@ -46,7 +46,7 @@ def judge_urls(
     confidence: float = 0.95,
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
-    """Add `host`, `path`, `rule`, `verdict`, `bad_share` and `bad_share_bound` to rows with a `url`.
+    """Add `host`, `path`, `rule`, `verdict`, `bad_share` and `bad_share_bound` to each `url`.
 
     The longest rule that fits decides; of equally long ones, a blocking one. Without a rule, a
     page is blocked if its host's share of bad pages exceeds `max_bad_share` with the given
@@ -55,7 +55,8 @@ def judge_urls(
 
     A URL that is null or lacks `://` has an empty host and path, and is judged with others like
     it. Null outcomes are ignored and repeated ones count again; with none at all, any share is
-    as likely as another. Each row gives one row. Other columns pass through, unless they bear one of the new names.
+    as likely as another. Each row gives one row, and an empty table none. Other columns pass
+    through, unless they bear one of the new names.
     """
     pages = pages.drop("rule", "verdict", "bad_share", "bad_share_bound").withColumns(_url_parts())
     seen = pages.select("host", F.lit(True).alias("judged"), F.lit(None).alias("bad"))
@@ -100,7 +101,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == "allow"))
     fitting = [
         F.when(
-            F.concat(F.lit("."), "host").endswith(f".{host.lower()}") & F.col("path").startswith(path),
+            dotted_host.endswith(f".{host.lower()}") & F.col("path").startswith(path),
             F.struct(F.lit(host + path).alias("name"), F.lit(verdict).alias("verdict")),
         )
         for verdict, host, path in ranked
@@ -118,7 +119,8 @@ def _lineage(host: Column, long_suffixes: Sequence[str]) -> dict[str, Column]:
     labels = F.lit(1)
     for count in sorted({suffix.count(".") + 1 for suffix in long_suffixes}):
         of_length = [suffix for suffix in long_suffixes if suffix.count(".") + 1 == count]
-        labels = F.when(F.substring_index(site, ".", -count).isin(of_length), count).otherwise(labels)
+        is_listed = F.substring_index(site, ".", -count).isin(of_length)
+        labels = F.when(is_listed, count).otherwise(labels)
 
     def last(count: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -count)
