@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.llm import exact_dedup, mixing, packing, quality, simhash
 from tillstream.llm.queries import LANGUAGE_TARGETS, labelled_languages, read_table
-from tillstream.scratch import materialize
+from tillstream.scratch import scratch_path, scratch_scope
 from tillstream.session import build_session
 
 
@@ -53,10 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read again."""
+    """Apply the stages to `documents`. Each result is written as Parquet and read again.
+
+    A stage's own intermediate tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
