@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import islice
+from itertools import islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -133,6 +133,34 @@ def test_recommendations_are_new_and_beat_the_bestsellers(spark, data_dir, log,
         assert hits > bestseller_hits
 
 
+def test_recommendations_have_the_best_scores_over_all_products_and_all_moves(spark, export_dir):
+    touches = [
+        row
+        for row in read_rows(export_dir, "event_log")
+        if row["event_type"] in TOUCH_TYPES and row["event_time"] < LEARN_BEFORE
+    ]
+    touches.sort(key=itemgetter("event_time", "log_id"))
+    moves = defaultdict(Counter)
+    for rows in grouped(touches, "session_id").values():
+        for one, other in pairwise(row["product_id"] for row in rows):
+            moves[one][other] += one != other
+            moves[other][one] += one != other
+    by_customer = grouped(touches, "customer_id")
+    touched = {name: {row["product_id"] for row in rows} for name, rows in by_customer.items()}
+    audience = Counter(product for products in touched.values() for product in products)
+    totals = {product: moves[product].total() + 10 for product in audience}
+
+    found = defaultdict(list)
+    for name, _, _, score in sorted_tuples(predictions.product_recommendations(spark, export_dir)):
+        found[name].append(score)
+    for name, own in touched.items():
+        scores = [
+            max(moves[seen][new] / totals[seen] for seen in own) + audience[new] / audience.total()
+            for new in set(audience) - own
+        ]
+        assert found[name] == pytest.approx(sorted(scores, reverse=True)[:10])
+
+
 def test_the_order_forecast_beats_a_flat_one(spark, data_dir, log, has_patterns):
     def hour_of(row: dict) -> datetime:
         return row["event_time"].replace(minute=0, second=0, microsecond=0)

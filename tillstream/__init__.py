@@ -1,3 +1,3 @@
 """Event analytics for a web shop on Spark: from broker records to tables, reports and alerts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -95,7 +95,7 @@ def _is_negative(whole: Column, fraction: Column) -> Column:
 def _with_price_parts(rows: DataFrame, price_text: Column) -> DataFrame:
     """Cut a number's digits at its decimal point, wherever an exponent puts that."""
     digits, point, zero = F.col("_digits"), F.col("_point"), F.lit("0")
-    mantissa = F.ltrim(F.substring_index("_text", "E", 1), F.lit("-"))
+    mantissa = F.replace(F.substring_index("_text", "E", 1), F.lit("-"))
     after_e = F.when(F.contains("_text", F.lit("E")), F.substring_index("_text", "E", -1))
     exponent = F.zeroifnull(after_e.cast("int"))
     located = {

@@ -19,14 +19,14 @@ from tillstream.operators.frames import fan_out, union_all
 from tillstream.operators.groups import ROW_COUNT, Groups
 from tillstream.operators.keyed import top_per_key
 from tillstream.operators.sequences import Sequences, previous, running_sum
-from tillstream.scratch import materialize
+from tillstream.scratch import materialize, materialize_and_measure
 
 TOUCH_TYPES = ("product_view", "add_to_cart", "purchase")
 
 # A link's strength is its share of a product's moves, shrunk towards 0 by this many unseen moves.
 _PRIOR_MOVES = 10
-# Lists are first read this many times as far as needed, and then further by the same factor.
-_READ_AHEAD = 4
+# A list that hasn't given enough yet is read this many times further.
+_DEEPENING = 16
 _ALL_PRODUCTS = "all"
 
 
@@ -64,14 +64,13 @@ def _offers(touched: DataFrame, lists: DataFrame, count: int) -> Iterator[DataFr
     shared = touched.select("customer_id", F.lit(_ALL_PRODUCTS)).distinct()
     readers = touched.select("customer_id", _own_list()).union(shared).withColumn("found", F.lit(0))
     marks = touched.withColumn("is_touched", F.lit(True))
-    first, last = 1, _READ_AHEAD * count
+    first, last = 1, 2 * count
     while True:
-        readers = materialize(readers)
-        demand = Groups.of(readers, ["list"])
-        if first > 1 and not demand.all_rows:
+        readers, still_reading = materialize_and_measure(readers, F.count("*"))
+        if first > 1 and not still_reading:
             return
         stretch = lists.where(F.col("place").between(first, last))
-        read = demand.join_many(readers, stretch, spread_by="customer_id")
+        read = Groups.of(readers, ["list"]).join_many(readers, stretch, spread_by="customer_id")
         read = materialize(read.join(marks, ["customer_id", "product_id"], "left"))
         yield read.where(F.isnull("is_touched"))
 
@@ -82,7 +81,7 @@ def _offers(touched: DataFrame, lists: DataFrame, count: int) -> Iterator[DataFr
             .where((F.col("found") < count) & (F.col("reached") == last))
             .drop("reached")
         )
-        first, last = last + 1, last * _READ_AHEAD
+        first, last = last + 1, last * _DEEPENING
 
 
 def _own_list() -> Column:

@@ -51,15 +51,15 @@ def window_figures(
     are estimated within 5% unless `exact_sessions` is set, which only batch input allows.
     """
     measures = [F.count("*").cast("int").alias("record_count")]
-    if any(table.is_sales for table in tables):
-        events, parts = money.with_revenue_parts(events), money.summed_parts()
-        mean = money.mean_of_parts(*parts, F.count("fraction"), _SERVED_DIGITS)
-        measures.append(money.parts_in_cents(*parts).alias("total_revenue"))
-        measures.append(mean.alias("avg_order_value"))
+    has_sales = any(table.is_sales for table in tables)
+    if has_sales:
+        events, (whole, fraction) = money.with_revenue_parts(events), money.summed_parts()
+        measures += [whole.alias("whole"), fraction.alias("fraction")]
+        measures.append(F.count("fraction").alias("priced"))
     if any(_counts_sessions(table) for table in tables):
         count_distinct = F.count_distinct if exact_sessions else F.approx_count_distinct
         measures.append(count_distinct("session_id").cast("int").alias("unique_sessions"))
-    return (
+    figures = (
         with_window_clock(events)
         .select(WINDOW_CLOCK, fan_out(map(_entry, tables)))
         .where(F.isnotnull("group_value"))
@@ -67,6 +67,7 @@ def window_figures(
         .agg(*measures)
         .transform(with_window_bounds)
     )
+    return _with_rounded_sales(figures) if has_sales else figures
 
 
 def with_window_clock(events: DataFrame) -> DataFrame:
@@ -122,6 +123,15 @@ def stack_tables(rows_by_table: Mapping[WindowTable, DataFrame]) -> DataFrame:
     )
 
 
+def _with_rounded_sales(sums: DataFrame) -> DataFrame:
+    parts = F.col("whole"), F.col("fraction")
+    rounded = {
+        "total_revenue": money.parts_in_cents(*parts),
+        "avg_order_value": money.mean_of_parts(*parts, F.col("priced"), _SERVED_DIGITS),
+    }
+    return sums.withColumns(rounded).drop("whole", "fraction", "priced")
+
+
 def _counts_sessions(table: WindowTable) -> bool:
     return "unique_sessions" in table.figures
 

@@ -15,12 +15,12 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that two minutes of allowed lateness would keep out of the windows."""
-    return delivery.late_records(Dataset(spark, data_dir).records())
+    return delivery.late_records(Dataset(spark, data_dir).records_to_parse())
 
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each choice of allowed lateness would keep out of the windows."""
-    return delivery.lateness_tradeoff(Dataset(spark, data_dir).records())
+    return delivery.lateness_tradeoff(Dataset(spark, data_dir).records_to_parse())
 
 
 def broker_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,22 +30,22 @@ def broker_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and topic, how many records each rule of the event log refuses."""
-    return delivery.refusal_trend(Dataset(spark, data_dir).records())
+    return delivery.refusal_trend(Dataset(spark, data_dir).records_to_parse())
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that were delivered more than once."""
-    return delivery.repeated_deliveries(Dataset(spark, data_dir).records())
+    return delivery.repeated_deliveries(Dataset(spark, data_dir).records_to_parse())
 
 
 def reconcile_windows_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why window counts exceed the log: unstorable and redelivered records per window."""
-    return delivery.reconcile_with_log(Dataset(spark, data_dir).records())
+    return delivery.reconcile_with_log(Dataset(spark, data_dir).records_to_parse())
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON kinds that senders really use."""
-    return delivery.schema_drift(Dataset(spark, data_dir).records())
+    return delivery.schema_drift(Dataset(spark, data_dir).records_to_parse())
 
 
 def vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:

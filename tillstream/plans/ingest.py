@@ -26,7 +26,7 @@ from tillstream.streaming.runner import BACKLOG, LIVE, Pace
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker record as a typed event row; unreadable fields are null."""
-    return typed_events(decode(Dataset(spark, data_dir).records()))
+    return typed_events(decode(Dataset(spark, data_dir).records_to_parse()))
 
 
 def quarantine_bad_records(
@@ -34,7 +34,7 @@ def quarantine_bad_records(
 ) -> DataFrame:
     """Quarantine the records that the event log refuses, and list them with all their reasons."""
     quarantine = open_store(spark, output).quarantine
-    quarantine.upsert(refused(validate(Dataset(spark, data_dir).records())))
+    quarantine.upsert(refused(validate(Dataset(spark, data_dir).records_to_parse())))
     return quarantine.read().select("topic", "partition_id", "record_offset", "event_id", "reasons")
 
 

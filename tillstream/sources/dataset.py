@@ -12,7 +12,7 @@ from tillstream.files import Files
 from tillstream.functions.times import as_utc
 from tillstream.operators.keyed import current_rows
 from tillstream.schemas import Columns, WindowTable, ddl
-from tillstream.sources.records import RecordFiles
+from tillstream.sources.records import RecordFiles, spread_for_parsing
 
 # The exported log of upserts behind each window table.
 WRITE_LOGS = {
@@ -79,6 +79,10 @@ class Dataset:
         """What the broker delivered."""
         return self._read("topic_records", schemas.RECORD)
 
+    def records_to_parse(self) -> DataFrame:
+        """The same records for jobs that decode them, on as many cores as that can use."""
+        return spread_for_parsing(self.records(), self._record_bytes())
+
     def record_source(self) -> RecordFiles:
         """The delivered records, of all topics, as the source of a stream.
 
@@ -86,8 +90,7 @@ class Dataset:
         """
         # A stream can't be read from the plain path of a single file, but it can from a pattern.
         source = RecordFiles(f"{self.folder}/{{topic_records.parquet}}")
-        size = Files(self.spark, self.folder).size(f"{self.folder}/topic_records.parquet")
-        return source.as_backlog(self.spark, size)
+        return source.as_backlog(self.spark, self._record_bytes())
 
     def outbox(self) -> DataFrame:
         """Unchecked events that wait to be published."""
@@ -103,5 +106,8 @@ class Dataset:
         """The spellings that senders are meant to use, each once."""
         return self._read("known_values", schemas.KNOWN_VALUE).distinct()
 
+    def _record_bytes(self) -> int:
+        return Files(self.spark, self.folder).size(f"{self.folder}/topic_records.parquet")
+
     def _read(self, name: str, columns: Columns) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}.parquet")

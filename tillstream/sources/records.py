@@ -16,6 +16,9 @@ _BACKLOG_BATCH_BYTES = 16 * 2**30
 # Each batch looks its ids up in what the earlier ones have logged, so there mustn't be many.
 _MAX_BACKLOG_BATCHES = 16
 
+# A usual Parquet row group, which one task has to read, and the least that is worth a task.
+_ROW_GROUP_BYTES, _TASK_BYTES = 128 * 2**20, 2**19
+
 # Spark puts a column that comes from folder names last, even if those appear only later.
 _FILE_SCHEMA = ddl(dict(sorted(RECORD.items(), key=lambda column: column[0] == "topic")))
 
@@ -67,6 +70,17 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def spread_for_parsing(records: DataFrame, size: int | None) -> DataFrame:
+    """Deal records out to all cores if their `size` bytes are too few row groups to occupy them.
+
+    Parsing a payload costs several times more than shuffling it. Larger inputs stay where they are.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if size is None or not _TASK_BYTES < size < cores * _ROW_GROUP_BYTES // 4:
+        return records
+    return records.repartition(min(cores, size // _TASK_BYTES + 1), "record_offset")
+
+
 @dataclass(frozen=True)
 class RecordFiles:
     """Parquet files of records in a folder, or matching a pattern. No `topics` means all."""
@@ -75,6 +89,7 @@ class RecordFiles:
     topics: Sequence[str] | None = None
     files_per_batch: int | None = None
     bytes_per_batch: int | None = None
+    total_bytes: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(_FILE_SCHEMA)
@@ -82,7 +97,7 @@ class RecordFiles:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         elif self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        return self._subscribed(reader.parquet(self.path))
+        return spread_for_parsing(self._subscribed(reader.parquet(self.path)), self.total_bytes)
 
     def as_backlog(self, spark: SparkSession, size: int) -> "RecordFiles":
         """Take files of `size` bytes in several batches, so that a stopped run resumes partway.
@@ -92,7 +107,7 @@ class RecordFiles:
         """
         least = int(spark.conf.get(BACKLOG_BATCH_SETTING, str(_BACKLOG_BATCH_BYTES)))
         if size <= least or not self._is_in_arrival_order(spark):
-            return self
+            return replace(self, total_bytes=size)
         return replace(self, bytes_per_batch=max(least, size // _MAX_BACKLOG_BATCHES))
 
     def read(self, spark: SparkSession) -> DataFrame:
