@@ -10,6 +10,7 @@ from tests.llm.corpus import ascii_lower, documents, prose, with_clashing_column
 from tests.test_lost_work import failing_once
 from tillstream.llm.queries import read_table
 from tillstream.scratch import materialize
+from tillstream.session import concurrently
 
 
 def results_of_stages(spark, docs, data_dir: str) -> list:
@@ -37,6 +38,20 @@ def test_each_stage_takes_effect_and_passes_rows_on_unchanged(spark, export_dir)
     assert sorted_tuples(first_pieces) == sorted_tuples(steps[-1].select("doc_id"))
 
 
+def test_each_stage_takes_odd_rows_on_its_own(spark, export_dir):
+    twice, other = (prose(random.Random(seed), 60) for seed in (4, 5))
+    rows = [(1, None), (2, ""), (3, twice), (3, twice), (None, other)]
+    docs = with_clashing_columns(documents(spark, rows))
+    results = concurrently(
+        spark,
+        lambda stage: [row[0] for row in sorted_tuples(stage[1](spark, docs, export_dir))],
+        corpus_pipeline.STAGES,
+    )
+    good, distinct, dissimilar, mixed, packed = results
+    assert (good, distinct, dissimilar) == ([None, 3, 3], [None, 2, 3], [None, 1, 3])
+    assert mixed in ([], [None], [3, 3], [None, 3, 3]) and packed == [None, 1, 2, 3, 3]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, export_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, export_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -34,9 +34,10 @@ def plan_mix(
     """For each (`doc_id`, `text`): `tokens`, `posteriors` by domain, its `rate` and its `draws`.
 
     `labelled` holds (`text`, `domain`) to train the classifier, and `targets` the domains' weights.
-    Tokens are words. A rate, from 0 to `max_rate`, is the expected number of times that a document
-    is drawn; `draws` rounds it up or down by a seeded hash, so retries and reruns agree. By default
-    `total_tokens` is the corpus's size, or less if `max_rate` can't fill the scarcest domain.
+    Tokens are the words of the whole text. A rate, from 0 to `max_rate`, is the expected number of
+    times that a document is drawn; `draws` rounds it up or down by a seeded hash, so retries and
+    reruns agree. By default `total_tokens` is the corpus's size, or less if `max_rate` can't fill
+    the scarcest domain.
 
     A labelled domain without a target gets weight 0, and a target without labels or without any
     document is left out. If no target remains, all rates are 1. Targets that can't be met are

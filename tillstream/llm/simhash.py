@@ -33,7 +33,7 @@ def near_copy_groups(
     """`doc_id`, `fingerprint` and `component_id` for every row of (`doc_id`, `text`).
 
     A fingerprint, a signed 64-bit integer, has the bits that are set in more than half of the
-    XXH64 hashes of the text's word shingles, with A-Z in lower case. A text that is shorter than a
+    XXH64 hashes of the whole text's word shingles, with A-Z in lower case. A text shorter than a
     shingle is one shingle. Null, empty and blank texts have fingerprint 0 and link like any other.
 
     Fingerprints link at up to `max_distance` differing bits, and `component_id` is the least id

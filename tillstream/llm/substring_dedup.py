@@ -58,8 +58,9 @@ def remove_repeats(
     far as their shards fit into `broadcast_words`, at about 35 bytes a word. Those of the other
     shards are built in the tasks that their passages are sent to, with the same result.
 
-    A null text is empty, and a text below `min_words` loses nothing. Repeated rows are repeats of
-    each other. Ids may be null or shared. An empty table gives no rows; other columns are ignored.
+    A null text is empty, a text below `min_words` loses nothing, and long ones are searched whole.
+    Repeated rows are repeats of each other. Ids may be null or shared. An empty table gives no
+    rows, and other columns are ignored.
     """
     if min_words < 1 or shard_words < 1:
         raise ValueError("min_words and shard_words must be positive")
