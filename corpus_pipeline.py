@@ -3,9 +3,8 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but
-the last return rows of `documents` unchanged. Odd rows are settled early: the first stage drops
-null and blank texts, and the second leaves one of any repeated row. Null ids and extra columns
-pass through, an empty table stays empty, and each stage also accepts such rows on its own.
+the last return rows of `documents` unchanged, extra columns and null ids included. All read whole
+texts of any length, and give no rows for an empty table.
 """
 
 import argparse
@@ -19,27 +18,42 @@ from tillstream.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality model, learned from these very documents, rejects."""
+    """Drop what a quality model, learned from these very documents, rejects.
+
+    Null and blank texts go. Repeated rows go or stay together.
+    """
     return quality.fit_quality_model(docs).keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep that with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep that with the largest id.
+
+    A null text is empty and a null id ranks lowest. Of repeated rows, one stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by SimHashes of 4-word shingles within 4 bits, keep the least id."""
+    """Of each group linked by SimHashes of 4-word shingles within 4 bits, keep the least id.
+
+    Texts without words form one group, and a null id ranks last. Of repeated rows, one stays.
+    """
     return simhash.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the plentiful languages to their target shares. No document is repeated."""
+    """Thin out the plentiful languages to their target shares. No document is repeated.
+
+    Null and blank texts go. Repeated rows go or stay together.
+    """
     return mixing.mix(docs, labelled_languages(spark, sf_dir), LANGUAGE_TARGETS, max_rate=1.0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows are each packed.
+    """
     return packing.pack_documents(docs)
 
 
