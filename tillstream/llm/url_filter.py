@@ -99,6 +99,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict is allow or block")
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == "allow"))
+    dotted_host = F.concat(F.lit("."), "host")
     fitting = [
         F.when(
             dotted_host.endswith(f".{host.lower()}") & F.col("path").startswith(path),
