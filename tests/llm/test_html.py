@@ -46,6 +46,8 @@ HIDDEN = [
     "<dialog>no</dialog><svg><title>no</title><path/></svg>",
 ]
 TAGS = "p div b a li ul ol dd table tbody tr td th caption col pre br h1 button select option body"
+RARE_TAGS = f"{TAGS} title script svg template details summary textarea thead colgroup !--"
+ENDINGS = [">", ">", "/>", " hidden>", " colspan=99 rowspan=-1>", " colspan=0 rowspan=9>", ' a="']
 
 
 @pytest.mark.parametrize("html", LAYOUTS)
@@ -74,6 +76,13 @@ def test_any_soup_of_visible_tags_shows_each_word_once(soup):
     assert sorted(map(int, re.findall(r"w(\d+);", render_page(html)[1]))) == list(range(len(soup)))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.tuples(*map(st.sampled_from, (["<", "</", "x<"], RARE_TAGS.split(), ENDINGS)))))
+def test_no_markup_is_an_error(soup):
+    title, text = render_page("".join(map("".join, soup)))
+    assert isinstance(title, str | None) and isinstance(text, str)
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<table><b>"])
 def test_endless_nesting_loses_no_text(opening):
     assert render_page(f"{opening}x" * 3000)[1].count("x") == 3000

@@ -43,6 +43,11 @@ def test_targets_out_of_reach_are_approached_as_far_as_possible(spark):
     assert rates == pytest.approx([0.5, 2.0])
 
 
+def test_a_domain_that_the_corpus_all_but_lacks_does_not_shrink_the_others(spark):
+    rates = fitted(spark, np.eye(3), [6000, 3000, 5], [1, 1, 1], 1.0)
+    assert rates == pytest.approx([0.5, 1.0, 1.0])
+
+
 def test_drawn_documents_have_the_target_shares_and_all_their_columns(spark, labelled):
     rng = random.Random(2)
     domains = rng.choices(list(WORDS), [4, 1], k=3000)

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import by_key, physical_plan, read_rows, sorted_tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
 from tillstream.llm import queries
+from tillstream.llm.labellers import GOOD, LABELLERS, votes
 from tillstream.llm.quality import LabelModel, fit_quality_model
 
 ENGLISH = (
@@ -45,6 +47,14 @@ def test_the_accuracies_of_labellers_are_recovered_from_their_votes_alone():
     assert np.mean((fitted.posterior(ballots) > 0.5) == (truth > 0)) > by_majority + 0.02
 
 
+@pytest.mark.parametrize("script", ["कमलनरसी", "山川日月木火水"], ids=["Devanagari", "Han"])
+def test_no_labeller_objects_to_prose_in_a_script_without_case(script):
+    rng = random.Random(6)
+    text = " ".join("".join(rng.choices(script, k=9)) + "。”" for _ in range(200))
+    [mask] = votes(pa.array([text]))
+    assert {vote for bit, (vote, _) in enumerate(LABELLERS.values()) if mask >> bit & 1} == {GOOD}
+
+
 def test_unseen_prose_is_kept_and_unseen_junk_rejected(spark, model):
     rng = random.Random(3)
     good = [ENGLISH, *[prose(rng, count) for count in (1, 5, 80, 3000)]]

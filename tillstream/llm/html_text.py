@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -241,7 +241,9 @@ def _rows(parent: Element, style: _Style) -> Iterator[tuple[Element, _Style]]:
         yield from [(child, own)] if child.tag == "tr" else _rows(child, own)
 
 
-def _shown(parent: Element, wanted, style: _Style) -> Iterator[tuple[Element, _Style]]:
+def _shown(
+    parent: Element, wanted: Container[str], style: _Style
+) -> Iterator[tuple[Element, _Style]]:
     for child in _elements(parent.children):
         if child.tag in wanted and (own := _style_of(child, style)):
             yield child, own

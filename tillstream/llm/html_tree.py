@@ -1,7 +1,7 @@
 """Building a tree from HTML as it is written in the wild, with the tags that HTML5 implies."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html import unescape
 
 
@@ -80,8 +80,8 @@ def parse(html: str) -> Element:
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag with the text before it. Comments and the end of the page come without a tag."""
-    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
-    position = 0
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    position = int(html.startswith("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(html, position):
         slash, name, attributes = markup.groups("")
         tag = name.lower()
@@ -118,10 +118,10 @@ class _TreeBuilder:
                 self.open.pop()
             elif tag == "table" and self.open[-1].tag in _TABLE_FRAME:
                 self.end("table")
-        is_empty = tag in _VOID or (
-            attributes.endswith("/") and (tag in _FOREIGN or self._depth_of(_FOREIGN, ()))
+        closes_itself = attributes.endswith("/") and (
+            tag in _FOREIGN or tag in _RAW_TEXT or self._depth_of(_FOREIGN, ()) > 0
         )
-        self._push(Element(tag, attributes), is_empty)
+        self._push(Element(tag, attributes), is_empty=tag in _VOID or closes_itself)
 
     def end(self, tag: str) -> None:
         if tag == self.open[-1].tag:
@@ -169,12 +169,12 @@ class _TreeBuilder:
         else:
             self.open[-1].children.append(node)
 
-    def _close(self, wanted, barriers) -> bool:
+    def _close(self, wanted: Container[str], barriers: Container[str]) -> bool:
         if depth := self._depth_of(wanted, barriers):
             del self.open[depth:]
         return bool(depth)
 
-    def _depth_of(self, wanted, barriers) -> int:
+    def _depth_of(self, wanted: Container[str], barriers: Container[str]) -> int:
         """The depth of the innermost wanted element that no barrier shields, or else 0."""
         for depth in range(len(self.open) - 1, 0, -1):
             if (tag := self.open[depth].tag) in wanted:

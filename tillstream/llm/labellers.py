@@ -14,7 +14,8 @@ from tillstream.llm.words import Words, hash_strings
 GOOD, BAD = 1, -1
 FEATURES = 1 << 16
 
-_PLAIN_WORD = r"""^[("'“„«¿¡]?\pL?[\p{Ll}\p{Lo}\pM'’-]*\pL[)"'”“»]?[.,;:?!]?$"""
+# A word with usual case and punctuation, or a stretch of a script that has no case.
+_PLAIN_WORD = r"""^[("'“„«¿¡]?\pL[\p{Ll}\pM\pN'’-]*[)"'”“»]?[.,;:?!]?$|^\PS*\p{Lo}\PS*$"""
 _SHAPES = [(r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\p{Lu}\p{Lu}+", "AA"), (r"\p{Lu}", "A"), (r"\pN+", "0")]
 # A share is taken as if the text had this many more words, so that a few words prove nothing.
 _DOUBT_WORDS = 8
@@ -96,7 +97,7 @@ def _has_sentences(text: Profile) -> np.ndarray:
 # Each labeller casts its vote where its test holds, and abstains elsewhere.
 LABELLERS: dict[str, tuple[int, Callable[[Profile], np.ndarray]]] = {
     "symbols": (BAD, lambda text: text.share(text.matches(r"[\pS#%&*@\\_]")) > 0.25),
-    "punctuation_runs": (BAD, lambda text: text.share(text.matches(r"[\pP\pS]{2}")) > 0.25),
+    "punctuation_runs": (BAD, lambda text: text.share(text.matches("[[:punct:]]{2}")) > 0.25),
     "letterless_words": (BAD, lambda text: text.share(~text.matches(r"\pL")) > 0.3),
     "shouting": (BAD, lambda text: text.share(text.matches(r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$")) > 0.35),
     "odd_words": (BAD, lambda text: text.share(~text.plain) > 0.35),

@@ -16,6 +16,7 @@ from tillstream.llm.domains import DomainModel
 from tillstream.llm.tables import lean_scratch, unused_name, with_results
 from tillstream.scratch import materialize_and_measure
 
+_SCARCE_SHARE = 0.1
 _MOST_STEPS = 200
 _STEPS_PER_CUT = 16
 # Descent ends when a step moves no domain by more than this share of the token budget.
@@ -39,11 +40,14 @@ def plan_mix(
     reruns agree. By default `total_tokens` is the corpus's size, or less if `max_rate` can't fill
     the scarcest domain.
 
-    A labelled domain without a target gets weight 0, and a target without labels or without any
-    document is left out. If no target remains, all rates are 1. Targets that can't be met are
-    approached as far as possible. Null and blank texts have no tokens, and rate 0 whenever a mix is
-    fitted. Ids may be null; repeated rows all count and get equal results. An empty table gives no
-    rows, and other columns are ignored.
+    A labelled domain without a target gets weight 0, and a target without labels is left out. So is
+    a domain that can't fill a tenth of its share of the corpus: it keeps the tokens it has, and
+    doesn't shrink all the others. If no target remains, all rates are 1. Targets that can't be met
+    are approached as far as possible.
+
+    Null and blank texts have no tokens, and rate 0 whenever a mix is fitted. Ids may be null;
+    repeated rows all count and get equal results. An empty table gives no rows, and other columns
+    are ignored.
     """
     model = DomainModel.fit(labelled)
     rated = _rated(model, docs, targets, max_rate, total_tokens)
@@ -91,20 +95,17 @@ def fit_rates(
         members, F.count("*"), *[F.sum(mass * share) for share in shares]
     )
     sizes = np.array([size or 0.0 for size in sizes[1:]])
-    weights = np.where(sizes >= 1, weights, 0.0)
-    if not weights.any():
+    targets = _token_targets(sizes, np.array(weights, float), max_rate, total_tokens)
+    if targets is None:
         return members.withColumn("rate", F.lit(1.0))
 
-    weights /= weights.sum()
-    if total_tokens is None:
-        total_tokens = min(sizes.sum(), *(max_rate * sizes[weights > 0] / weights[weights > 0]))
-    start = min(total_tokens / sizes.sum(), max_rate)
+    start = min(targets.sum() / sizes.sum(), max_rate)
     members = members.withColumn("rates", F.lit([float(start)] * 2))
     expected = before = start * sizes
     steps = []
     for number in range(_MOST_STEPS):
         momentum = number / (number + 3)
-        errors = expected + momentum * (expected - before) - weights * total_tokens
+        errors = expected + momentum * (expected - before) - targets
         steps.append([*(errors / np.maximum(sizes, 1)).tolist(), momentum])
         rated = members.withColumn("rates", _descend(steps, max_rate))
         totals = [F.sum(F.get("rates", 0) * mass * share) for share in shares]
@@ -114,12 +115,26 @@ def fit_rates(
         else:
             reached = rated.agg(*totals).first()
         before, expected = expected, np.array(reached)
-        if np.abs(expected - before).max() <= _TOLERANCE * total_tokens:
+        if np.abs(expected - before).max() <= _TOLERANCE * targets.sum():
             break
     rate = F.when(F.col("tokens") > 0, F.get("rates", 0)).otherwise(0.0)
     return rated.withColumn("rate", rate).drop("rates")
 
 
+def _token_targets(
+    sizes: np.ndarray, weights: np.ndarray, max_rate: float, total_tokens: float | None
+) -> np.ndarray | None:
+    """The tokens wanted of domains of these natural `sizes`. None if there is nothing to mix by."""
+    is_scarce = max_rate * sizes * weights.sum() <= _SCARCE_SHARE * weights * sizes.sum()
+    mixed = (weights > 0) & ~is_scarce
+    if not mixed.any():
+        return None
+    shares = weights * mixed / weights[mixed].sum()
+    if total_tokens is None:
+        total_tokens = min(sizes.sum(), *(max_rate * sizes[mixed] / shares[mixed]))
+    return np.where(is_scarce, sizes, shares * total_tokens)
+
+
 def _rated(
     model: DomainModel,
     docs: DataFrame,
