@@ -91,10 +91,10 @@ def fit_rates(
         raise ValueError("max_rate must be positive, and no weight negative")
     mass = F.col("copies") * F.col("tokens")
     shares = [F.get("posteriors", number) for number in range(len(weights))]
-    members, *sizes = materialize_and_measure(
+    members, _, *sizes = materialize_and_measure(
         members, F.count("*"), *[F.sum(mass * share) for share in shares]
     )
-    sizes = np.array([size or 0.0 for size in sizes[1:]])
+    sizes = np.array([size or 0.0 for size in sizes])
     targets = _token_targets(sizes, np.array(weights, float), max_rate, total_tokens)
     if targets is None:
         return members.withColumn("rate", F.lit(1.0))
