@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, by_key, sorted_tuples, tuples
 from tests.rows import at, log_frame, logged, payload, record_frame, uuid
+from tillstream.analytics.serving import sales_summary
 from tillstream.jobs import loading, upkeep
 from tillstream.jobs.rollup import roll_up_sales
 from tillstream.plans import maintenance
@@ -93,3 +94,12 @@ def test_rollups_outlive_the_windows_they_come_from(spark, store):
     upkeep.purge_expired(spark, store.served_tables(), cutoff=at(90))
     assert store.windows(SALES_BY_CATEGORY).count() == 2
     assert sorted_tuples(roll_up_sales(store, store)) == before
+
+
+def test_revenue_beyond_any_decimal_stops_no_summary_or_rollup(spark, store):
+    prices = [payload(price=9e35, quantity=1, event_time=at(minutes)) for minutes in (0, 60)]
+    loading.upsert_record_windows(store, record_frame(spark, prices), SALES_BY_CATEGORY)
+    summary = sales_summary(store, as_of=at()).select("total_revenue", "total_orders")
+    assert tuples(summary) == [(None, 2)]
+    totals = roll_up_sales(store, store).select("grain", "total_revenue")
+    assert set(tuples(totals)) == {("hour", 9 * 10**35), ("day", None), ("week", None)}

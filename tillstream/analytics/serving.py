@@ -79,7 +79,10 @@ def sales_summary(
     per_key = (
         stack_tables({table: tables.sales(table, since) for table in SALES_TABLES})
         .groupBy("table_name", "group_value")
-        .agg(money.total("total_revenue").alias("revenue"), F.sum("record_count").alias("orders"))
+        .agg(
+            money.total_of_totals(F.col("total_revenue")).alias("revenue"),
+            F.sum("record_count").alias("orders"),
+        )
     )
 
     def of(table: WindowTable, value: Column) -> Column:
@@ -87,12 +90,13 @@ def sales_summary(
 
     revenue, tops = F.col("revenue"), []
     for table in SALES_TABLES:
-        best_first = of(table, F.struct(-revenue, "group_value"))
+        best_first = of(table, F.struct(revenue.isNull(), -revenue, "group_value"))
         tops.append(F.min_by("group_value", best_first).alias(f"top_{table.key}"))
         tops.append(F.max(of(table, revenue)).alias(f"top_{table.key}_revenue"))
+    by_category = F.col("table_name") == SALES_BY_CATEGORY.name
     return per_key.agg(
         F.lit(minutes).alias("window_minutes"),
-        money.total(of(SALES_BY_CATEGORY, revenue)).alias("total_revenue"),
+        money.total_of_totals(revenue, by_category).alias("total_revenue"),
         F.zeroifnull(F.sum(of(SALES_BY_CATEGORY, F.col("orders")))).alias("total_orders"),
         *tops,
     )

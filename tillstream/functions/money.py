@@ -69,8 +69,14 @@ def to_cents(amount: Column, digits: int = 38) -> Column:
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum, 0 if there is nothing to add."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT)
+    """Aggregate: the exact sum, 0 if there is nothing to add, and null if it is no `AMOUNT`."""
+    return F.when(F.count(amount) > 0, F.try_sum(amount)).otherwise(0).cast(AMOUNT)
+
+
+def total_of_totals(amount: Column, is_counted: Column | bool = True) -> Column:
+    """Aggregate: the `total` of the counted rows, or null if one of them was too large already."""
+    is_complete = F.count_if(F.lit(is_counted) & amount.isNull()) == 0
+    return F.when(is_complete, total(F.when(F.lit(is_counted), amount)))
 
 
 def mean_in_cents(amount: Column, count: Column, digits: int = 38) -> Column:
@@ -79,8 +85,8 @@ def mean_in_cents(amount: Column, count: Column, digits: int = 38) -> Column:
     Spark's own quotient has six decimals, which would turn 0.0049996 into 0.005 and then 0.01.
     Taking off the remainder first makes the quotient exact at three decimals.
     """
-    divisible = amount - amount % (count * F.lit(Decimal("0.001")))
-    return to_cents(F.when(count == 0, F.lit(0)).otherwise(divisible / count), digits)
+    divisible = F.try_subtract(amount, amount % (count * F.lit(Decimal("0.001"))))
+    return to_cents(F.when(count == 0, F.lit(0)).otherwise(F.try_divide(divisible, count)), digits)
 
 
 def is_finite(number: Column) -> Column:

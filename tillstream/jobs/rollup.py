@@ -72,6 +72,6 @@ def roll_up_sales(source: Tables, store: Store) -> DataFrame:
 def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.sum("window_count").alias("window_count"),
-        money.total("total_revenue").alias("total_revenue"),
+        money.total_of_totals(F.col("total_revenue")).alias("total_revenue"),
         F.sum("order_count").alias("order_count"),
     )
