@@ -45,6 +45,24 @@ HIDDEN = [
     '<span style="visibility:hidden">no</span>',
     "<dialog>no</dialog><svg><title>no</title><path/></svg>",
 ]
+STYLED = '<body class=home><div id=top>a <p class="ad Big">b <i>c</i></p><i class=md:ad>d</i></div>'
+SHEETS = {
+    ".ad{display:none}": "ad",
+    "P.ad.Big, #none { color: red; DISPLAY: None }": "ad",
+    ".big, .ad.small, b, body, .{display:none}": "abcd",
+    "#top i{display:none}": "ab",
+    "html > .home > div>i{display:none}": "abc",
+    r".md\:ad{display:none}": "abc",
+    "*{visibility:hidden} p i{visibility:visible}": "c",
+    "#top p{display:block} .ad{display:none}": "abcd",
+    ".ad{display:block} .Big{display:none}": "ad",
+    "p{display:none !important} #top p{display:block}": "ad",
+    '@import "x"; /* i{display:none} */ p{content:"}"; display:none': "ad",
+    "@media print{i{display:none} p{display:block!important}} @media screen{p{display:none}}": "ad",
+    "p{display:none} @media (min-width:40em){p{display:block} i{display:none}}": "abcd",
+    "p:not(.x, .ad), i[lang], b + i, p::after{display:none}": "abcd",
+    "i{display:none} p:hover i{display:inline} i:after{display:block}": "abc",
+}
 TAGS = "p div b a li ul ol dd table tbody tr td th caption col pre br h1 button select option body"
 RARE_TAGS = f"{TAGS} title script svg template details summary textarea thead colgroup !--"
 ENDINGS = [">", ">", "/>", " hidden>", " colspan=99 rowspan=-1>", " colspan=0 rowspan=9>", ' a="']
@@ -60,6 +78,27 @@ def test_what_a_browser_hides_is_left_out(html):
     assert render_page(f"before {html} after")[1] == "before after"
 
 
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_style_sheets_hide_only_what_is_surely_hidden(sheet):
+    for html in (f"<style>{sheet}</style>{STYLED}", f"{STYLED}<style>{sheet}"):
+        assert "".join(render_page(html)[1].split()) == SHEETS[sheet]
+
+
+def test_sheets_lay_out_text_and_yield_to_inline_styles():
+    html = (
+        "<style>b{display:block} div{display:inline} u{white-space:pre} i{display:none}</style>"
+        "<style media=print>b{display:none}</style><template><style>u{display:none}</style>"
+        '</template>a<b>b</b><div>c</div><u>d  e</u><i>no</i><i style="display:inline">f</i>'
+    )
+    assert render_page(html)[1] == "a\nb\ncd  ef"
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"{}{};,>+*.#:()[]\\\"' p", "@media", "/*", "{display:block}"])))
+def test_no_broken_sheet_is_an_error_or_loses_text(soup):
+    assert "".join(render_page(f"<style>{''.join(soup)}</style>{STYLED}")[1].split()) == "abcd"
+
+
 def test_hiding_ends_where_the_tree_says():
     html = (
         "<p hidden>no<p>one<ul><li hidden>no<li>two</ul>"

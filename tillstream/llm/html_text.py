@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillstream.llm import tasks
+from tillstream.llm.html_style import declared, inline_style_sheets
 from tillstream.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, parse, tags
 from tillstream.llm.tables import text_of, unused_name
 from tillstream.llm.tasks import Batches, Columns
@@ -23,9 +24,9 @@ _LISTS = tags("dir menu ol ul")
 _PREFORMATTED = tags("listing pre textarea xmp")
 _SPACED = HEADINGS | tags("blockquote dl figure hr listing p pre xmp")
 _ON_OWN_LINE = BLOCKS | tags("caption legend optgroup option")
+_BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-row")
 
 _BLANKS = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _SEPARATOR = " | "
 # Padding is bounded, so that one odd cell can't blow up every row. Wider cells just stick out.
 _WIDEST_COLUMN = 80
@@ -37,8 +38,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Paragraphs and headings are parted by an empty line, other blocks start a new one, list items
     get markers and indents, and table cells are aligned in columns. Scripts, styles, comments,
-    closed dialogs and details, and what `hidden` or an inline style hides are left out; style
-    sheets aren't read. Navigation and footers are visible, and so they stay.
+    closed dialogs and details, and what `hidden` or the page's own CSS surely hides are left out;
+    linked style sheets aren't fetched. Navigation and footers are visible, and so they stay.
 
     Any text is accepted as HTML, at any length and depth. A null or empty page has an empty text,
     and the title is null if there is none. Each row gives one row, without a shuffle. Other
@@ -61,9 +62,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render_page(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
-    page = parse(html).children
-    titles = ("".join(node.children) for node in _elements(page) if node.tag == "title")
-    return next((" ".join(title.split()) for title in titles), None), _text(page, _Style())
+    page = parse(html)
+    inline_style_sheets(page)
+    nodes = page.root.children
+    titles = ("".join(node.children) for node in _elements(nodes) if node.tag == "title")
+    return next((" ".join(title.split()) for title in titles), None), _text(nodes, _Style())
 
 
 class _Style(NamedTuple):
@@ -130,12 +133,21 @@ def _render(nodes: Iterable[Element | str], inherited: _Style, flow: _Flow) -> N
         elif node.tag == "li":
             flow.block(_item("- ", node, style), 1)
         else:
-            breaks = 2 if node.tag in _SPACED else int(node.tag in _ON_OWN_LINE)
+            breaks = _breaks_around(node)
             flow.gap(breaks)
             _render(_shown_children(node), style, flow)
             flow.gap(breaks)
 
 
+def _breaks_around(element: Element) -> int:
+    display = declared(element).get("display")
+    if display == "inline":
+        return 0
+    if element.tag in _SPACED:
+        return 2
+    return int(element.tag in _ON_OWN_LINE or display in _BLOCK_DISPLAYS)
+
+
 def _style_of(element: Element, style: _Style) -> _Style | None:
     """The style inside an element, or None if nothing in it can be seen."""
     tag, attributes = element.tag, element.attributes
@@ -145,8 +157,7 @@ def _style_of(element: Element, style: _Style) -> _Style | None:
         return None
     if tag in _PREFORMATTED:
         style = style._replace(preformatted=True)
-    if "style" in attributes:
-        rules = dict(_STYLE.findall(attributes["style"].lower()))
+    if rules := declared(element):
         if rules.get("display") == "none":
             return None
         if rules.get("visibility") in ("visible", "hidden", "collapse"):

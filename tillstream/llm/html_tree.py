@@ -3,6 +3,7 @@
 import re
 from collections.abc import Container, Iterator
 from html import unescape
+from typing import NamedTuple
 
 
 def tags(names: str) -> frozenset[str]:
@@ -63,19 +64,28 @@ class Element:
         self.attributes = {name.lower(): "".join(value) for name, *value in found}
 
 
-def parse(html: str) -> Element:
+class Page(NamedTuple):
+    """The `root` stands for html, head and body, and has their classes and ids."""
+
+    root: Element
+    sheets: list[Element]
+
+
+def parse(html: str) -> Page:
     """The tree of any text. Nothing is an error: stray end tags are ignored, others implied."""
     tree = _TreeBuilder()
+    root = tree.open[0]
     for text, is_end, tag, attributes in _tokens(html):
         if text:
             tree.add_text(text)
-        if not tag or tag in _DOCUMENT:
-            continue
-        if is_end:
+        if tag in _DOCUMENT:
+            for name, value in Element(tag, attributes).attributes.items():
+                root.attributes[name] = f"{root.attributes.get(name, '')} {value}"
+        elif is_end:
             tree.end(tag)
-        else:
+        elif tag:
             tree.start(tag, attributes)
-    return tree.open[0]
+    return Page(root, tree.sheets)
 
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -102,6 +112,7 @@ def _decoded(text: str) -> str:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.open = [Element("")]
+        self.sheets: list[Element] = []
 
     def add_text(self, text: str) -> None:
         if self.open[-1].tag not in _TABLE_FRAME or text.strip():
@@ -121,7 +132,10 @@ class _TreeBuilder:
         closes_itself = attributes.endswith("/") and (
             tag in _FOREIGN or tag in _RAW_TEXT or self._depth_of(_FOREIGN, ()) > 0
         )
-        self._push(Element(tag, attributes), is_empty=tag in _VOID or closes_itself)
+        element = Element(tag, attributes)
+        if tag == "style" and not self._depth_of(("template",), ()):
+            self.sheets.append(element)
+        self._push(element, is_empty=tag in _VOID or closes_itself)
 
     def end(self, tag: str) -> None:
         if tag == self.open[-1].tag:
