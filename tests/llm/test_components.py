@@ -13,7 +13,7 @@ from tillstream.llm import buckets
 from tillstream.llm.components import component_roots
 
 
-@pytest.mark.parametrize("links_per_task", [120, 10**6], ids=["several tasks", "one task"])
+@pytest.mark.parametrize("links_per_task", [16, 10**6], ids=["tiny tasks", "a task per core"])
 def test_chains_hubs_and_clumps_find_their_least_node(spark, tiny_slices, links_per_task):
     rng = random.Random(1)
     nodes = rng.sample(range(-1000, 1000), 300)
@@ -24,6 +24,13 @@ def test_chains_hubs_and_clumps_find_their_least_node(spark, tiny_slices, links_
     assert by_key(roots, "node", "parent") == {n: root for n, root in expected.items() if n != root}
 
 
+def test_one_giant_component_stays_spread_over_tasks(spark, tiny_slices):
+    tree = spark.range(1, 3000).selectExpr("id as node", "id div 9 as parent")
+    roots = component_roots(tree, links_per_task=500)
+    assert by_key(roots, "node", "parent") == dict.fromkeys(range(1, 3000), 0)
+    assert max(Counter(tuples(roots.select("_metadata.file_path"))).values()) < 750
+
+
 def test_each_probe_meets_each_other_indexed_entry_once_and_no_tile_is_large(spark, fragmented):
     rng = random.Random(2)
     roles = [(True, True), (True, False), (False, True)]

@@ -5,14 +5,13 @@ only have to agree on the nodes that several of them have seen.
 """
 
 from collections.abc import Iterator
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.tasks import Batches, Columns, map_batches, numbers
-from tillstream.operators.groups import Groups
+from tillstream.operators.groups import ROW_COUNT, Groups
 from tillstream.scratch import materialize, materialize_and_measure
 
 LINKS = "node long, parent long"
@@ -37,25 +36,23 @@ def stars(left: np.ndarray, right: np.ndarray) -> Columns:
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each linked `node` but the least of its component, that least node as its `parent`.
 
-    Each pass flattens the links within tasks of about `links_per_task`, which unites the parents
-    of a node, and then moves every link up to its parent's parent, which halves all paths.
+    Each pass flattens the links within tasks of at most about `links_per_task`, which unites the
+    parents of a node, and then moves every link up to its parent's parent, which halves all paths.
+    Graphs of every size are spread over all cores, and a component never has to fit into a task.
     """
     links, count = materialize_and_measure(links.select("node", "parent"), F.count("*"))
-    while count > links_per_task:
-        dealt = links.repartition(count // links_per_task + 1, "node")
-        links = materialize(map_batches(dealt, _flatten, LINKS))
-        parents = Groups.of(links, ["node"], F.min("parent").alias("above"))
-        children = Groups.of(links, ["parent"])
-        above = children.totals.join(
-            parents.totals.selectExpr("node as parent", "above"), "parent", "left"
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    while count:
+        dealt = links.repartition(max(count // links_per_task + 1, cores), "node")
+        links, count = materialize_and_measure(map_batches(dealt, _flatten, LINKS), F.count("*"))
+        junctions, most_children, unsettled = materialize_and_measure(
+            _junctions(links), F.max(ROW_COUNT), F.count("above")
         )
-        above, inner_nodes = materialize_and_measure(above, F.count("above"))
-        if parents.most_rows <= 1 and not inner_nodes:
-            return links
-        moved = replace(children, totals=above).join_to(links)
-        moved = moved.select("node", F.coalesce("above", "parent").alias("parent")).distinct()
-        links, count = materialize_and_measure(moved, F.count("*"))
-    return materialize(map_batches(links.coalesce(1), _flatten, LINKS))
+        if not unsettled:
+            break
+        moved = Groups(["parent"], junctions, count, most_children).join_to(links)
+        links = moved.select("node", F.coalesce("above", "parent").alias("parent"))
+    return links
 
 
 def with_component_minimum(
@@ -72,6 +69,22 @@ def with_component_minimum(
     return materialize(joined.withColumn(column, F.coalesce("minimum", column)).drop("minimum"))
 
 
+def _junctions(links: DataFrame) -> DataFrame:
+    """Each node that has children or several parents, with the least of those as `above`.
+
+    If none has anything above it, every component is a star around its least node.
+    """
+    as_parent = links.select("parent", F.lit(None).cast("long").alias("above"))
+    as_child = links.selectExpr("node as parent", "parent as above")
+    nodes = as_parent.union(as_child).groupBy("parent")
+    nodes = nodes.agg(
+        F.count_if(F.isnull("above")).alias(ROW_COUNT),
+        F.count("above").alias("parents"),
+        F.min("above").alias("above"),
+    )
+    return nodes.where((F.col(ROW_COUNT) > 0) | (F.col("parents") > 1)).drop("parents")
+
+
 def _flatten(batches: Batches) -> Iterator[Columns]:
     if held := list(batches):
         ends = ([numbers(batch[end]) for batch in held] for end in ("node", "parent"))
