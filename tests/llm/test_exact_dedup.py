@@ -1,12 +1,14 @@
 """Block naming finds exactly the equal texts."""
 
 import random
+import re
 from collections import defaultdict
 
-from tests.compare import assert_same_table, by_key, sorted_tuples
+from tests.compare import assert_same_table, by_key, physical_plan, sorted_tuples
 from tests.llm.corpus import ascii_lower, documents, run_sql, with_clashing_columns
 from tillstream.llm import queries, sql
 from tillstream.llm.exact_dedup import drop_copies, mark_copies
+from tillstream.scratch import materialize
 
 RESULT = ["doc_id", "keep_id", "group_size", "kept"]
 
@@ -57,3 +59,9 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_equals_its_sql(spark, export_dir):
     expected = run_sql(sql.EXACT_COPIES, export_dir)
     assert_same_table(queries.exact_copies(spark, export_dir), expected)
+
+
+def test_a_text_that_is_not_asked_for_stays_out_of_the_join(spark):
+    docs = materialize(documents(spark, [(1, "a"), (2, "A")]))
+    plan = physical_plan(mark_copies(docs).select(*RESULT))
+    assert not re.search(r"Project \[.*(?<!xxhash64\()text#", plan), plan

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import ascii_lower
 from tillstream.llm import tasks
-from tillstream.llm.tables import keep_once, lean_scratch, row_key, unused_name
+from tillstream.llm.tables import boxed, by_row_key, keep_once, lean_scratch, row_key
 from tillstream.llm.tasks import Batches, Columns
 from tillstream.operators.frames import union_all
-from tillstream.operators.groups import Groups
+from tillstream.operators.groups import ROW_COUNT, Groups
 from tillstream.scratch import materialize, materialize_and_measure
 from tillstream.session import temporary_settings
 
@@ -28,6 +28,7 @@ BLOCK_BYTES = 1024
 
 # A block's document, its place among the document's `width` blocks, and the rows it stands for.
 _PLACE = ["key", "place", "width", "copies"]
+_MARKS = ["identity", "keep_id", "group_size", "kept"]
 _MOST_LEVELS = 64
 _SMALL_SORT_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "20"}
 
@@ -47,33 +48,33 @@ def mark_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     gives no rows. Other columns pass through, unless they bear one of the four new names.
     """
     identities = _identities(docs, block_bytes)
-    key = unused_name(docs, "key")
-    verdicts = (
-        _groups(identities)
-        .join_to(identities)
-        .select(
-            F.col("key").alias(key),
-            "identity",
-            F.col("keeper.doc_id").alias("keep_id"),
-            "group_size",
-            (F.col("key") == F.col("keeper")).alias("kept"),
-        )
-    )
-    marked = docs.drop(*verdicts.columns).withColumn(key, row_key()).join(verdicts, key)
-    is_first = F.row_number().over(Window.partitionBy(key).orderBy(key)) == 1
-    return marked.withColumn("kept", F.col("kept") & is_first).drop(key)
+    marks = {"keep_id": F.col("keeper.key.doc_id"), "kept": F.col("key") == F.col("keeper.key")}
+    verdicts = _groups(identities).join_to(identities).withColumns(marks)
+    verdicts = by_row_key(verdicts.select("key", "copies", *_MARKS))
+    marked = verdicts.join_to(boxed(docs.drop(*_MARKS)))
+    return (_break_ties(marked) if verdicts.most_rows > 1 else marked).select("row.*", *_MARKS)
 
 
 @lean_scratch
 def drop_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that `mark_copies` keeps, with all their columns unchanged."""
     groups = _groups(_identities(docs, block_bytes))
-    return keep_once(docs, groups.totals.selectExpr("keeper as key"))
+    return keep_once(docs, groups.totals.select("keeper.*"))
 
 
 def _groups(identities: DataFrame) -> Groups:
-    totals = F.max("key").alias("keeper"), F.sum("copies").alias("group_size")
-    return Groups.of(identities, ["identity"], *totals)
+    keeper = F.max(F.struct("key", "copies")).alias("keeper")
+    return Groups.of(identities, ["identity"], keeper, F.sum("copies").alias("group_size"))
+
+
+def _break_ties(marked: DataFrame) -> DataFrame:
+    """Leave `kept` on one of a repeated row. Only serial numbers, once written, tell them apart."""
+    is_tied = F.col("kept") & (F.col(ROW_COUNT) > 1)
+    tied = marked.where(is_tied).drop(ROW_COUNT)
+    tied = materialize(tied.withColumn("serial", F.monotonically_increasing_id()))
+    decided = Groups.of(tied, ["key"], F.min("serial").alias("first")).join_to(tied)
+    decided = decided.withColumn("kept", F.col("serial") == F.col("first"))
+    return marked.where(~is_tied).union(decided.select(*marked.columns))
 
 
 def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -124,10 +125,12 @@ def _name_blocks(blocks: DataFrame) -> tuple[DataFrame, int]:
     """Replace each `block` by its dense rank as `name`. Also gives the greatest `width`.
 
     The sort key goes on past the block, so a block that fills a third of the corpus is spread
-    over a third of the tasks. Each task ranks its own blocks, and one summary row per task then
-    shifts those ranks into place.
+    over a third of the tasks, even if it comes from one repeated row. Each task ranks its own
+    blocks, and one summary row per task then shifts those ranks into place.
     """
-    in_order = blocks.repartitionByRange("block", "key", "place").sortWithinPartitions("block")
+    blocks = blocks.withColumn("origin", F.spark_partition_id())
+    in_order = blocks.repartitionByRange("block", "key", "place", "origin")
+    in_order = in_order.select("block", *_PLACE).sortWithinPartitions("block")
     ranked = tasks.map_batches(in_order, _rank, "task int, rank long, edge binary", carry=_PLACE)
     with temporary_settings(blocks.sparkSession, _SMALL_SORT_SAMPLE):
         ranked, widest = materialize_and_measure(ranked, F.max("width"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.domains import DomainModel
-from tillstream.llm.tables import lean_scratch, unused_name, with_results
+from tillstream.llm.tables import boxed, by_row_key, each_copy, lean_scratch
 from tillstream.scratch import materialize_and_measure
 
 _SCARCE_SHARE = 0.1
@@ -52,7 +52,7 @@ def plan_mix(
     model = DomainModel.fit(labelled)
     rated = _rated(model, docs, targets, max_rate, total_tokens)
     names = F.lit(list(model.domains)).cast("array<string>")
-    return rated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return each_copy(rated).select(
         "key.doc_id",
         "tokens",
         F.map_from_arrays(names, "posteriors").alias("posteriors"),
@@ -72,10 +72,9 @@ def mix(
 ) -> DataFrame:
     """Each row of `docs`, with all its columns unchanged, as often as `plan_mix` draws it."""
     rated = _rated(DomainModel.fit(labelled), docs, targets, max_rate, total_tokens)
-    draws = unused_name(docs, "draws")
-    counts = rated.select("key", _draws(seed).alias(draws))
-    drawn = with_results(docs, counts.where(F.col(draws) > 0))
-    return drawn.withColumn(draws, F.explode(F.sequence(F.lit(1), draws))).drop(draws)
+    counts = rated.select("key", "copies", _draws(seed).alias("draws")).where("draws > 0")
+    drawn = by_row_key(counts).join_to(boxed(docs))
+    return drawn.withColumn("draw", F.explode(F.sequence(F.lit(1), "draws"))).select("row.*")
 
 
 def fit_rates(

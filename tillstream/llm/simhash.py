@@ -51,9 +51,10 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the `near_copy_groups`: that with the least id."""
-    _, groups = _grouped(docs, shingle_words, max_distance)
-    leaders = groups.totals.where("first.node = node")
-    return keep_once(docs, leaders.select("first.key"))
+    prints, groups = _grouped(docs, shingle_words, max_distance)
+    leaders = groups.totals.where("first.node = node").select("first.key")
+    rows = prints.groupBy("key").agg(F.count("*").alias("copies"))
+    return keep_once(docs, rows.join(leaders, "key", "left_semi"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, Groups]:

@@ -6,6 +6,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.groups import ROW_COUNT, Groups, hot_key_rows
 from tillstream.session import temporary_settings
 
 _LEAN_SCRATCH = {
@@ -49,16 +50,26 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add `results`, one row per `key`, to documents. They replace columns of the same names."""
-    key = unused_name(docs, "key")
-    keyed = docs.withColumn(key, row_key()).drop(*results.drop("key").columns)
-    return keyed.join(results.withColumnRenamed("key", key), key).drop(key)
+def boxed(docs: DataFrame) -> DataFrame:
+    """Each document's `key`, and all its columns as one `row`, where no name can clash."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+
+
+def by_row_key(results: DataFrame) -> Groups:
+    """Results per `key`, to be joined to `boxed` documents however many `copies` a row has."""
+    return Groups.counted(results.withColumnRenamed("copies", ROW_COUNT), ["key"])
 
 
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each `key`."""
-    key = unused_name(docs, "key")
-    wanted = keys.select(F.col("key").alias(key))
-    kept = docs.withColumn(key, row_key()).join(wanted, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    """One row of `docs` for each (`key`, `copies`). Tasks drop their own repeats first."""
+    wanted = by_row_key(keys)
+    kept = wanted.join_to(boxed(docs))
+    return (kept.dropDuplicates(["key"]) if wanted.most_rows > 1 else kept).select("row.*")
+
+
+def each_copy(results: DataFrame) -> DataFrame:
+    """Each row of (`key`, `copies`) so many times. Many tasks share a row that has very many."""
+    step, first = hot_key_rows(results.sparkSession), F.col("first")
+    lanes = results.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(step))))
+    copies = F.explode(F.sequence(first, F.least(first + step - 1, "copies")))
+    return lanes.repartition("key", first).withColumn("copy", copies).drop("first", "copy")
