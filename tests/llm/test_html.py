@@ -93,6 +93,12 @@ def test_sheets_lay_out_text_and_yield_to_inline_styles():
     assert render_page(html)[1] == "a\nb\ncd  ef"
 
 
+@pytest.mark.parametrize("style", ["display:block", "display:inline", "white-space:pre"])
+def test_a_rule_that_may_not_fit_changes_no_layout(style):
+    sheet = f"<style>i{{display:block}} [lang]{{{style}}}</style>"
+    assert render_page(f"{sheet}<p>un<b>brok</b>en  a<i>b</i><p>c")[1] == "unbroken a\nb\n\nc"
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from([*"{}{};,>+*.#:()[]\\\"' p", "@media", "/*", "{display:block}"])))
 def test_no_broken_sheet_is_an_error_or_loses_text(soup):

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from tillstream.llm.html_tree import Element, Page
 
 _HIDING_VALUES = ("none", "hidden", "collapse")
+# Stands for the display of a rule that may not fit: it undoes `none`, and changes no layout.
+_UNHIDDEN = "unhidden"
 _ANY_SCREEN = ("", "all", "screen", "only screen")
 
 _NOISE = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*+"|'[^'\n]*+'|<!--|-->""", re.DOTALL)
@@ -49,11 +51,15 @@ def declared(element: Element) -> dict[str, str]:
     if "style" not in element.attributes:
         return {}
     found = _DECLARATION.findall(_NOISE.sub("", element.attributes["style"]).lower())
-    return {name: value for name, value, _ in sorted(found, key=lambda one: bool(one[2]))}
+    winners: dict[str, str] = {}
+    for name, value, _ in sorted(found, key=lambda one: bool(one[2])):
+        if value != _UNHIDDEN or winners.get(name) == "none":
+            winners[name] = value
+    return winners
 
 
 def inline_style_sheets(page: Page) -> None:
-    """Put the rules that fit each element in front of its own style, the weakest first."""
+    """Give each element the style that results from the rules that fit it, and then its own."""
     rules: dict[str, list[_Rule]] = defaultdict(list)
     for order, found in enumerate(chain.from_iterable(map(_selectors, page.sheets))):
         if rule := _rule(order, *found):
@@ -67,6 +73,7 @@ def inline_style_sheets(page: Page) -> None:
                 if fitting := sorted(rule for rule in likely if rule.fits(lineage)):
                     own = element.attributes.get("style", "")
                     element.attributes["style"] = "".join(rule.style for rule in fitting) + own
+                    element.attributes["style"] = ";".join(map(":".join, declared(element).items()))
                 visit(element, lineage)
 
     if rules:
@@ -92,8 +99,15 @@ def _rule(order: int, selector: str, declarations: list[tuple], is_sure: bool) -
     own = re.split("[+~]", selector)[-1]
     steps = [(_NAME.findall(step[1]), step[2] is not None) for step in _STEP.finditer(own)]
     kinds = [name[0] for name in _NAME.findall(selector)]
-    if not (is_sure and _PLAIN_SELECTOR.fullmatch(selector)):
+    is_plain = _PLAIN_SELECTOR.fullmatch(selector)
+    if not (is_sure and is_plain):
         declarations = [one for one in declarations if one[1] not in _HIDING_VALUES]
+    if not is_plain:
+        declarations = [
+            (name, _UNHIDDEN if name == "display" else value, important)
+            for name, value, important in declarations
+            if name != "white-space"
+        ]
     if not steps or not declarations or _GENERATED_CONTENT.search(selector):
         return None
     ids, classes = kinds.count("#"), kinds.count(".") + kinds.count(":")
